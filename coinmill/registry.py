@@ -5,11 +5,8 @@ a fresh work folder; to choose the locations, call the function that the job wra
 """
 
 import importlib
-import inspect
 import pkgutil
-import re
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +15,6 @@ import coinmill
 Job = Callable[[SparkSession, str], DataFrame]
 
 _JOBS: dict[str, Job] = {}
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def job(function: Job) -> Job:
@@ -33,24 +29,3 @@ def all_jobs() -> dict[str, Job]:
         if not module.name.endswith("__main__"):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
-
-
-def equivalent_sql(function: Job) -> str | None:
-    """DuckDB SQL for a job's result, from the ``.sql`` file of its name beside its code, if any.
-
-    A line ``-- uses: a, b`` names other ``.sql`` files, which become common table expressions.
-    """
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not path.exists():
-        return None
-    files = {file.stem: file for file in Path(coinmill.__file__).parent.rglob("*.sql")}
-    parts: dict[str, str] = {}
-
-    def include(file: Path) -> None:
-        text = file.read_text(encoding="utf-8")
-        for name in re.findall(r"\w+", " ".join(_USES.findall(text))):
-            include(files[name])
-        parts.setdefault(file.stem, f"{file.stem} AS (\n{text})")
-
-    include(path)
-    return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {path.stem}"
