@@ -12,7 +12,7 @@ from coinmill.runtime import together
 from coinmill.schemas import LISTS_TOPIC, MARKETS_TOPIC, POSITION
 from coinmill.sources.logs import MessageLog, recorded_log, unseen
 from coinmill.sources.stores import Store
-from coinmill.sources.tables import Table
+from coinmill.sources.tables import JsonTable, Table
 
 
 def load_topic(log: MessageLog, topic: str, target: Store, label: str = "") -> None:
@@ -25,7 +25,10 @@ def load_topic(log: MessageLog, topic: str, target: Store, label: str = "") -> N
 
 
 def load_topics(spark: SparkSession, log: MessageLog, targets: Mapping[str, Store]) -> None:
-    """Load several topics side by side, each into its own target."""
+    """Load several topics side by side, each into its own target.
+
+    With a `KafkaLog` and a `DocumentStore` per topic, this is the load from broker to store.
+    """
     together(spark, *[partial(load_topic, log, *target) for target in targets.items()])
 
 
@@ -44,8 +47,8 @@ def load_missing(messages: DataFrame, targets: Mapping[str, Table], attempt: int
     together(messages.sparkSession, *[partial(load, *target) for target in targets.items()])
 
 
-def _loaded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    table = Table.scratch(spark, topic)
+def _loaded(spark: SparkSession, data_dir: str, topic: str, kind: type[Table] = Table) -> DataFrame:
+    table = kind.scratch(spark, topic)
     load_topic(recorded_log(spark, data_dir), topic, table)
     return table.read()
 
@@ -60,3 +63,9 @@ def markets_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lists topic into the coin catalog, with each coin's platforms as a map."""
     return _loaded(spark, data_dir, LISTS_TOPIC)
+
+
+@job
+def document_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the markets topic to a collection of JSON documents, and read the collection back."""
+    return _loaded(spark, data_dir, MARKETS_TOPIC, JsonTable)

@@ -1,7 +1,8 @@
 """Applying the message log to tables that hold one row per key.
 
-Each merge is a single commit of the rows that change. Stopped midway it leaves the table as it was,
-and applied again it changes no stored field.
+A table that does not exist yet is first filled from the stored history. The merge itself is a single
+commit of the rows that change: stopped midway it leaves the table as it was, and applied again it
+changes no stored field. Each merge returns the table with the ``outcome`` for every row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,36 +30,38 @@ from coinmill.sources.tables import KeyedTable, Table
 COIN_KEY = ("gecko_id",)
 
 
-def start_history(history: DataFrame, table: KeyedTable, keyless: Table) -> None:
-    """Fill ``table`` with the newest stored version of each quote; other rows go to ``keyless``."""
-    versions = last_per_key(history.where(is_keyed()), QUOTE_KEY, ["doc_id"], MARKET_FIELDS)
-    together(
-        history.sparkSession,
-        lambda: table.replace(versions.withColumns(snapshot_metrics())),
-        lambda: keyless.replace(history.where(~is_keyed())),
-    )
+def _start(table: KeyedTable, rows: DataFrame) -> None:
+    if not table.exists():
+        table.replace(rows)
 
 
-def merge_history(log: MessageLog, table: KeyedTable, keyless: Table) -> None:
-    """Let the last message for each coin and quote time replace the stored version whole."""
-    logged = pin(decode(log.read(MARKETS_TOPIC), MARKET_FIELDS, keep=PUBLISH_ORDER))
+def merge_history(history: DataFrame, log: MessageLog, table: KeyedTable) -> DataFrame:
+    """Keep one row per coin and quote time; its last message replaces the stored version whole.
+
+    Rows and messages without a key go to the side tables 'keyless_rows' and 'keyless_messages'.
+    """
+    keyless_rows, keyless_messages = map(table.side_table, ("keyless_rows", "keyless_messages"))
+    stored = last_per_key(history.where(is_keyed()), QUOTE_KEY, ["doc_id"], MARKET_FIELDS)
+    logged, *_ = together(
+        table.spark,
+        lambda: pin(decode(log.read(MARKETS_TOPIC), MARKET_FIELDS, keep=PUBLISH_ORDER)),
+        lambda: _start(table, stored.withColumns(snapshot_metrics())),
+        lambda: keyless_rows.append(history.where(~is_keyed()), label="start"),
+    )
     versions = last_per_key(logged.where(is_keyed()), QUOTE_KEY, PUBLISH_ORDER, MARKET_FIELDS)
-    stored = table.read().select(*QUOTE_KEY, F.lit("replaced").alias("outcome"))
-    changes = versions.join(stored, list(QUOTE_KEY), "left").fillna({"outcome": "inserted"})
+    known = table.read().select(*QUOTE_KEY, F.lit("replaced").alias("outcome"))
+    changes = versions.join(known, list(QUOTE_KEY), "left").fillna({"outcome": "inserted"})
     together(
         table.spark,
         lambda: table.upsert(changes.withColumns(snapshot_metrics())),
-        lambda: keyless.append(unseen(logged.where(~is_keyed()), keyless)),
+        lambda: keyless_messages.append(unseen(logged.where(~is_keyed()), keyless_messages)),
     )
+    return table.read_with_outcome()
 
 
-def start_latest(history: DataFrame, table: KeyedTable) -> None:
-    """Fill ``table`` with each coin's newest stored snapshot."""
-    table.replace(latest_snapshots(history, *MARKET_FIELDS).withColumns(snapshot_metrics()))
-
-
-def upsert_latest(log: MessageLog, table: KeyedTable) -> None:
-    """Take over each coin's newest logged snapshot, unless the stored one is newer still."""
+def upsert_latest(history: DataFrame, log: MessageLog, table: KeyedTable) -> DataFrame:
+    """Keep one row per coin; its newest message replaces the stored one unless that is newer."""
+    _start(table, latest_snapshots(history, *MARKET_FIELDS).withColumns(snapshot_metrics()))
     logged = decode(log.read(MARKETS_TOPIC), MARKET_FIELDS, keep=PUBLISH_ORDER).where(is_keyed())
     candidates = last_per_key(logged, COIN_KEY, ["last_updated", *PUBLISH_ORDER], MARKET_FIELDS)
     stored = table.read().select(*COIN_KEY, F.col("last_updated").alias("stored_at"))
@@ -67,15 +70,12 @@ def upsert_latest(log: MessageLog, table: KeyedTable) -> None:
     )
     changes = candidates.join(stored, list(COIN_KEY), "left").withColumn("outcome", outcome)
     table.upsert(changes.dropna(subset="outcome").drop("stored_at").withColumns(snapshot_metrics()))
+    return table.read_with_outcome()
 
 
-def start_catalog(catalog: DataFrame, table: KeyedTable) -> None:
-    """Fill ``table`` with each coin's current catalog entry."""
-    table.replace(current_entries(catalog, *CATALOG_FIELDS))
-
-
-def upsert_catalog(log: MessageLog, table: KeyedTable) -> None:
-    """Let each coin's last catalog message replace its entry whole."""
+def upsert_catalog(catalog: DataFrame, log: MessageLog, table: KeyedTable) -> DataFrame:
+    """Keep one catalog entry per coin; its last message replaces the stored entry whole."""
+    _start(table, current_entries(catalog, *CATALOG_FIELDS))
     logged = decode(log.read(LISTS_TOPIC), CATALOG_FIELDS, keep=PUBLISH_ORDER)
     updates = last_per_key(logged.dropna(subset=COIN_KEY), COIN_KEY, PUBLISH_ORDER, CATALOG_FIELDS)
     stored = table.read().select(*COIN_KEY, entry_content().alias("stored"))
@@ -86,31 +86,25 @@ def upsert_catalog(log: MessageLog, table: KeyedTable) -> None:
     )
     changes = updates.join(stored, list(COIN_KEY), "left").withColumn("outcome", outcome)
     table.upsert(changes.drop("stored"))
+    return table.read_with_outcome()
 
 
 @job
 def market_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the history: one row per coin and quote time, with corrections applied."""
-    table = KeyedTable.scratch(spark, "history", key=QUOTE_KEY)
-    history = read_input(spark, data_dir, "market_history")
-    start_history(history, table, Table.scratch(spark, "keyless-rows"))
-    merge_history(recorded_log(spark, data_dir), table, Table.scratch(spark, "keyless-messages"))
-    return table.read_with_outcome()
+    history, log = read_input(spark, data_dir, "market_history"), recorded_log(spark, data_dir)
+    return merge_history(history, log, KeyedTable.scratch(spark, "history", key=QUOTE_KEY))
 
 
 @job
 def latest_market_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest snapshot of every coin in a table that late messages never set back."""
-    table = KeyedTable.scratch(spark, "latest", key=COIN_KEY)
-    start_latest(read_input(spark, data_dir, "market_history"), table)
-    upsert_latest(recorded_log(spark, data_dir), table)
-    return table.read_with_outcome()
+    history, log = read_input(spark, data_dir, "market_history"), recorded_log(spark, data_dir)
+    return upsert_latest(history, log, KeyedTable.scratch(spark, "latest", key=COIN_KEY))
 
 
 @job
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current catalog entry per coin by applying the lists topic to the stored catalog."""
-    table = KeyedTable.scratch(spark, "catalog", key=COIN_KEY)
-    start_catalog(read_input(spark, data_dir, "catalog_history"), table)
-    upsert_catalog(recorded_log(spark, data_dir), table)
-    return table.read_with_outcome()
+    catalog, log = read_input(spark, data_dir, "catalog_history"), recorded_log(spark, data_dir)
+    return upsert_catalog(catalog, log, KeyedTable.scratch(spark, "catalog", key=COIN_KEY))

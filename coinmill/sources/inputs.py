@@ -14,8 +14,14 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table by its declared schema."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_path(data_dir, table))
+    """Read a table of a data folder."""
+    return read_files(spark, input_path(data_dir, table), table)
+
+
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder by a table's declared schema."""
+    schema = INPUT_TABLES[table]
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stream_files(

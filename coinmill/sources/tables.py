@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,10 @@ class Table:
         """A new table in the cluster's shared folder."""
         return cls(spark, work_folder(spark, name), **options)
 
+    def side_table(self, name: str) -> "Table":
+        """A table within this one's folder for a job's own records; readers of this one skip it."""
+        return Table(self.spark, f"{self.path}/_{name}")
+
     def exists(self) -> bool:
         """Whether anything has been committed, be it zero rows."""
         return bool(self._commits())
@@ -82,10 +86,11 @@ class Table:
         return StructType.fromJson(json.loads(text))
 
     def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
-        return self.spark.read.schema(self._schema(commits[-1])).parquet(*map(self._folder, commits))
+        reader = self.spark.read.schema(self._schema(commits[-1]))
+        return reader.parquet(*map(self._folder, commits))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
     def _commit(self, rows: DataFrame, kind: str, label: str = "") -> re.Match:
         commits = self._commits()
@@ -97,18 +102,31 @@ class Table:
         if not commit:
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        self._writer(rows).parquet(pending)
+        self._write(rows, pending)
         self._storage.write_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
         self._storage.rename(pending, self._folder(commit))
         return commit
 
 
+class JsonTable(Table):
+    """A table of JSON documents, one per line, in the form that document stores import."""
+
+    _OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.options(**self._OPTIONS).json(folder, ignoreNullFields=False)
+
+    def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(commits[-1])).options(**self._OPTIONS)
+        return reader.json(list(map(self._folder, commits)))
+
+
 class DailyTable(Table):
     """A table with one folder per ``utc_day``. Appending a day again replaces just that day."""
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", "utc_day").write.partitionBy("utc_day")
+        rows.hint("rebalance", "utc_day").write.partitionBy("utc_day").parquet(folder)
 
     def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
         newest = {

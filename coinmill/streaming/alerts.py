@@ -15,7 +15,7 @@ from coinmill.runtime import pin
 from coinmill.schemas import MARKETS_TOPIC, POSITION, PRICE_FIELDS, PUBLISH_ORDER
 from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import KeyedTable, covering_ranges, not_yet_stored
-from coinmill.streaming.batches import journal, record_new, run_stream, side_table
+from coinmill.streaming.batches import journal, record_new, run_stream
 
 ALERT_KEY = QUOTE_KEY
 ALERT_SHARE = 0.1
@@ -60,7 +60,7 @@ def _days_to_read(all_days: DataFrame, touched: DataFrame) -> DataFrame:
 
 def track_alerts(log: MessageLog, target: KeyedTable, every: str | None = None) -> None:
     """Keep the standing alerts in ``target``, which is keyed by `ALERT_KEY`."""
-    quoted_days = side_table(target, "quoted_days")
+    quoted_days = target.side_table("quoted_days")
 
     def step(batch: DataFrame, label: str) -> None:
         messages = _with_day(decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced()))

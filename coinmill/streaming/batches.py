@@ -46,11 +46,6 @@ def run_stream(
         step(spark.createDataFrame([], stream.schema), "empty")
 
 
-def side_table(target: Table, name: str) -> Table:
-    """A table in the target's folder for a job's own records; readers of the target skip it."""
-    return Table(target.spark, f"{target.path}/_{name}")
-
-
 def record_new(
     rows: DataFrame, target: Table, label: str, position: Sequence[str] = POSITION
 ) -> DataFrame:
@@ -60,7 +55,7 @@ def record_new(
 
 def journal(target: Table) -> Table:
     """The messages that a job has counted so far, each once."""
-    return side_table(target, "journal")
+    return target.side_table("journal")
 
 
 def near_times(rows: DataFrame, column: str) -> Column:

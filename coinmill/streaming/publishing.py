@@ -17,7 +17,7 @@ from coinmill.schemas import CATALOG_ENDPOINT, LISTS_TOPIC, MARKETS_ENDPOINT, MA
 from coinmill.sources.inputs import input_path, stream_files
 from coinmill.sources.logs import FolderLog, MessageLog
 from coinmill.sources.tables import Table, not_yet_stored
-from coinmill.streaming.batches import run_stream, side_table
+from coinmill.streaming.batches import run_stream
 
 
 def _publishable(responses: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def publish_responses(
     Responses that arrive before their run's good ping wait in a table, and go out with the batch
     that brings the ping.
     """
-    admitted, waiting = side_table(outbox, "admitted_runs"), side_table(outbox, "waiting")
+    admitted, waiting = outbox.side_table("admitted_runs"), outbox.side_table("waiting")
 
     def step(batch: DataFrame, label: str) -> None:
         just_admitted = admitted.append(not_yet_stored(healthy_run_ids(batch), admitted, ["run_id"]), label)
