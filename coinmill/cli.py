@@ -4,6 +4,7 @@ import argparse
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,12 @@ from coinmill.operators.history import QUOTE_KEY
 from coinmill.plans.crawl.crawlers import Publisher
 from coinmill.plans.crawl.refresh import Refresh
 from coinmill.plans.crawl.requests import Batching
+from coinmill.plans.files.archives import load_archives
 from coinmill.plans.files.downloads import download
-from coinmill.plans.ingest.loads import load_topics
+from coinmill.plans.ingest.loads import load_missing, load_topics
+from coinmill.plans.quality.messages import quarantine_messages
 from coinmill.plans.store import merges
+from coinmill.plans.store.repairs import backfill_metrics
 from coinmill.registry import all_jobs
 from coinmill.runtime import build_session
 from coinmill.schemas import TOPICS
@@ -23,7 +27,7 @@ from coinmill.sources.inputs import read_files, stream_files
 from coinmill.sources.logs import FolderLog, KafkaLog, MessageLog
 from coinmill.sources.services import LiveService, RecordedService, Service, read_response_files
 from coinmill.sources.stores import DocumentStore, Store
-from coinmill.sources.tables import KeyedTable, Table
+from coinmill.sources.tables import DailyTable, KeyedTable, Table
 from coinmill.streaming import aggregates, alerts, ingest, matching, publishing, sessions
 
 Arguments = argparse.Namespace
@@ -68,6 +72,18 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     load_topics(spark, _log(spark, args), _targets(spark, args, args.topic or TOPICS))
 
 
+def _load_missing(spark: SparkSession, args: Arguments) -> None:
+    """Store the messages whose positions the tables lack; safe to run again after a failure."""
+    load_missing(_log(spark, args).read(*TOPICS), _topic_tables(spark, args.store), args.attempt)
+
+
+def _validate(spark: SparkSession, args: Arguments) -> None:
+    """Write the fit messages to one table per topic, and the others to a quarantine table."""
+    quarantine = Table(spark, f"{args.store}/quarantine")
+    unfit = quarantine_messages(_log(spark, args), _topic_tables(spark, args.store), quarantine)
+    unfit.groupBy("topic", "reason").count().show()
+
+
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Check the ping, crawl catalog and markets, and publish both topics."""
     _workflow(spark, args).crawl(read_files(spark, args.runs, "crawl_runs"))
@@ -90,6 +106,23 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_topic(_log(spark, args), args.topic, Table(spark, args.table), args.every)
 
 
+def _dedup(spark: SparkSession, args: Arguments) -> None:
+    """Append each distinct snapshot to a table once, however often it is resent."""
+    ingest.ingest_distinct_snapshots(_log(spark, args), Table(spark, args.table), args.every)
+
+
+def _route(spark: SparkSession, args: Arguments) -> None:
+    """Append timely market messages to one table, and stale or misdated ones to another."""
+    live, aside = Table(spark, args.table), Table(spark, args.aside)
+    ingest.route_by_timeliness(_log(spark, args), live, aside, args.every)
+
+
+def _enrich(spark: SparkSession, args: Arguments) -> None:
+    """Append market messages to a table with their coin's name and platforms."""
+    catalog = read_files(spark, args.catalog, "catalog_history")
+    ingest.enrich_from_catalog(_log(spark, args), catalog, Table(spark, args.table), args.every)
+
+
 def _track(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of aggregates, alerts or matches up to date with the log."""
     track, key = _TRACKERS[args.what]
@@ -122,6 +155,19 @@ def _download(spark: SparkSession, args: Arguments) -> None:
     report.groupBy("outcome").count().show()
 
 
+def _load_archives(spark: SparkSession, args: Arguments) -> None:
+    """Append the market messages inside ZIP archives that a table does not have yet."""
+    table = Table(spark, args.table)
+    files = read_files(spark, args.files, "remote_files")
+    load_archives(files, table, table.side_table("unreadable"))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Write a stored history with its metrics by day, or redo single days."""
+    history = read_files(spark, args.history, "market_history")
+    backfill_metrics(history, DailyTable(spark, args.table), args.day)
+
+
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     if args.log.startswith(_KAFKA_SCHEME):
         return KafkaLog(spark, args.log.removeprefix(_KAFKA_SCHEME), dict(args.log_option))
@@ -131,11 +177,18 @@ def _log(spark: SparkSession, args: Arguments) -> MessageLog:
 def _targets(spark: SparkSession, args: Arguments, topics: Sequence[str]) -> dict[str, Store]:
     if args.store.startswith(_MONGO_SCHEMES):
         return {topic: DocumentStore(args.store, args.database, topic) for topic in topics}
-    return {topic: Table(spark, f"{args.store}/{topic}") for topic in topics}
+    return _topic_tables(spark, args.store, topics)
+
+
+def _topic_tables(
+    spark: SparkSession, folder: str, topics: Sequence[str] = TOPICS
+) -> dict[str, Table]:
+    return {topic: Table(spark, f"{folder}/{topic}") for topic in topics}
 
 
 def _fetcher(args: Arguments, method: str = "GET") -> Fetcher:
-    return Fetcher(HttpTransport(method, dict(args.header)), args.connections, args.rate)
+    transport = HttpTransport(method, dict(args.header))
+    return Fetcher(transport, args.connections, args.requests_per_second)
 
 
 def _service(spark: SparkSession, args: Arguments) -> Service:
@@ -174,6 +227,10 @@ def _store_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", default="coins", help="the database within MongoDB")
 
 
+def _tables_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="a folder for this command's own tables")
+
+
 def _stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="the target; it holds the checkpoint too")
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -181,7 +238,7 @@ def _stream_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _web_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=Fetcher.connections)
-    parser.add_argument("--rate", type=float, default=Fetcher.requests_per_second, help="per second")
+    parser.add_argument("--requests-per-second", type=float, default=Fetcher.requests_per_second)
     _add_pairs(parser, "--header", "an HTTP header for every request")
 
 
@@ -204,7 +261,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named jobs.")
 
     def command(run: Callable, *shared: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for add_arguments in shared:
             add_arguments(subparser)
@@ -217,14 +275,22 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, _log_arguments, _store_arguments)
     load.add_argument("--topic", choices=TOPICS, action="append", help="default: both")
+    command(_load_missing, _log_arguments, _tables_arguments).add_argument(
+        "--attempt", type=int, default=1, help="the number that new rows are marked with"
+    )
+    command(_validate, _log_arguments, _tables_arguments)
 
     command(_crawl, _crawl_arguments, _web_arguments, _log_arguments)
     command(_refresh, _crawl_arguments, _web_arguments, _log_arguments, _store_arguments)
 
     publish = command(_publish, _log_arguments, _stream_arguments)
     publish.add_argument("--responses", required=True, help="a folder of api_responses files")
-    command(_ingest, _log_arguments, _stream_arguments).add_argument("topic", choices=TOPICS)
-    command(_track, _log_arguments, _stream_arguments).add_argument("what", choices=_TRACKERS)
+    from_log = _log_arguments, _stream_arguments
+    command(_ingest, *from_log).add_argument("topic", choices=TOPICS)
+    command(_dedup, *from_log)
+    command(_route, *from_log).add_argument("--aside", required=True, help="for untimely messages")
+    command(_enrich, *from_log).add_argument("--catalog", required=True, help="a catalog_history")
+    command(_track, *from_log).add_argument("what", choices=_TRACKERS)
 
     merge = command(_merge, _log_arguments)
     merge.add_argument("what", choices=["history", "latest", "catalog"])
@@ -238,4 +304,13 @@ def _parser() -> argparse.ArgumentParser:
     host = orders.add_mutually_exclusive_group(required=True)
     host.add_argument("--url", help="a download address with {file_id} in it")
     host.add_argument("--files", help="a remote_files table to take the files from")
+
+    archives = command(_load_archives)
+    archives.add_argument("--files", required=True, help="a remote_files table")
+    archives.add_argument("--table", required=True)
+
+    backfill = command(_backfill)
+    backfill.add_argument("--history", required=True, help="a market_history table")
+    backfill.add_argument("--table", required=True)
+    backfill.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
     return parser

@@ -4,8 +4,9 @@ Two gaps in ``from_json`` are closed here:
 
 * It stops after the first value and ignores what follows. So a text is parsed as the first item
   of an array whose second item is an end mark, and counts only if that mark comes out again.
-* Read as text, the string ``"7"`` and the number ``7`` look the same. In a copy with a space
-  after every quote, strings and only strings begin with a space.
+* Read as text, the string ``"7"`` and the number ``7`` look the same. So a space is put after
+  every quote first. Then strings, and only strings, begin with a space, and taking the spaces out
+  again restores any value.
 """
 
 import json
@@ -19,6 +20,8 @@ from coinmill.schemas import record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "coinmill_end_of_text"
+# A quote that is spelled by its number, after any escaped backslashes.
+_NUMBERED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,13 +40,19 @@ def _parse_whole(
 
 
 def _spaced(text: Column) -> Column:
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    respelled = F.regexp_replace(text, _NUMBERED_QUOTE, r'$1\\"')
+    plain_quotes = F.when(text.contains("\\u0022"), respelled).otherwise(text)
+    return F.replace(plain_quotes, F.lit('"'), F.lit('" '))
 
 
-def _as_json(value: Column, spaced_value: Column) -> Column:
-    """The JSON text of a value that ``from_json`` has read as a string."""
-    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-    return F.when(spaced_value.startswith(" "), quoted).otherwise(F.coalesce(value, F.lit("null")))
+def _unspaced(spaced_json: Column) -> Column:
+    return F.replace(spaced_json, F.lit('" '), F.lit('"'))
+
+
+def _as_json(spaced_value: Column) -> Column:
+    """The spaced JSON text of a value that ``from_json`` has read as a string."""
+    quoted = F.btrim(F.to_json(F.array(spaced_value)), F.lit("[]"))
+    return F.coalesce(F.when(spaced_value.startswith(" "), quoted), spaced_value, F.lit("null"))
 
 
 def _type_of(spaced_value: Column) -> Column:
@@ -62,8 +71,11 @@ def _texts(text: Column, keys: Iterable[str]) -> Column:
     return F.from_json(text, record(**dict.fromkeys(keys, StringType())), _STRICT)
 
 
-def _spaced_texts(text: Column, keys: Iterable[str]) -> Column:
-    return _texts(_spaced(text), [f" {key}" for key in keys])
+def _spaced_values(json_object: Column, keys: Iterable[str]) -> Column:
+    """An array with the spaced value under each key."""
+    keys = [f" {key}" for key in keys]
+    parsed = _texts(_spaced(json_object), keys)
+    return let(parsed, lambda values: F.array(*map(values.getField, keys)))
 
 
 def is_json(text: Column) -> Column:
@@ -97,15 +109,7 @@ def is_array(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element, or null unless the text is exactly one valid JSON array."""
-    string_may_pass_for_object = text.contains('"{') | text.contains('"\\u007')
-
-    def restore(values: Column) -> Column:
-        only_objects = F.forall(values, is_object) & ~string_may_pass_for_object
-        return F.when(values.isNull() | only_objects, values).otherwise(
-            F.zip_with(values, _array_texts(_spaced(text)), _as_json)
-        )
-
-    return let(_array_texts(text), restore)
+    return F.transform(_array_texts(_spaced(text)), lambda value: _unspaced(_as_json(value)))
 
 
 def is_object(element: Column) -> Column:
@@ -125,11 +129,7 @@ def absent_keys(json_object: Column, keys: Iterable[str]) -> Column:
 
 def value_types(json_object: Column, keys: Iterable[str]) -> Column:
     """An array with the JSON type of the value under each key; 'null' also if it is absent."""
-    keys = list(keys)
-    return let(
-        _spaced_texts(json_object, keys),
-        lambda values: F.transform(F.array(*[values[f" {key}"] for key in keys]), _type_of),
-    )
+    return F.transform(_spaced_values(json_object, keys), _type_of)
 
 
 def typed_keys(json_object: Column) -> Column:
@@ -148,20 +148,9 @@ def project_object(json_object: Column, sources: Mapping[str, str]) -> Column:
 
     Values keep their JSON type, so ``"7"``, ``7`` and ``7.0`` stay apart. Absent ones become null.
     """
-
-    def render(parsed: Column) -> Column:
-        plain, spaced = parsed["plain"], parsed["spaced"]
-        values = F.zip_with(
-            F.array(*[plain[key] for key in sources.values()]),
-            F.array(*[spaced[f" {key}"] for key in sources.values()]),
-            _as_json,
-        )
-        labels = F.lit([f"{json.dumps(name)}:" for name in sources])
-        members = F.zip_with(labels, values, lambda label, value: F.concat(label, value))
-        return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-
-    both = F.struct(
-        _texts(json_object, sources.values()).alias("plain"),
-        _spaced_texts(json_object, sources.values()).alias("spaced"),
+    members = F.zip_with(
+        F.lit([f"{json.dumps(name)}:" for name in sources]),
+        _spaced_values(json_object, sources.values()),
+        lambda label, value: F.concat(label, _as_json(value)),
     )
-    return let(both, render)
+    return _unspaced(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))

@@ -33,14 +33,19 @@ def parse_iso_time(text: Column) -> Column:
     return spelled_out.try_cast("timestamp")
 
 
-def period_no(time: Column | str, hours: int = 1) -> Column:
+def period_no(time: Column | str, hours: int) -> Column:
     """The number of whole periods of ``hours`` between 1970 and ``time``."""
     return F.floor(F.unix_seconds(time) / (hours * SECONDS_PER_HOUR))
 
 
+def period_start(time: Column | str, hours: int) -> Column:
+    """The start of the period of ``hours`` that ``time`` lies in, counting from 1970."""
+    return F.timestamp_seconds(period_no(time, hours) * (hours * SECONDS_PER_HOUR))
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the UTC hour."""
-    return F.timestamp_seconds(period_no(time) * SECONDS_PER_HOUR)
+    return period_start(time, hours=1)
 
 
 def utc_day(time: Column | str) -> Column:

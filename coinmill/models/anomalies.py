@@ -25,7 +25,11 @@ MIN_SPREAD = 0.02
 CENTRAL_WIDTH = 3.29
 
 SIGNALS = ("price_jump", "volume_jump", "supply_jump", "cap_mismatch", "outside_range", "turnover")
-_JUMPS = {"price_jump": "current_price", "volume_jump": "total_volume", "supply_jump": "circulating_supply"}
+_JUMPS = {
+    "price_jump": "current_price",
+    "volume_jump": "total_volume",
+    "supply_jump": "circulating_supply",
+}
 _COIN_WEEK = ["gecko_id", "week"]
 
 
@@ -36,23 +40,25 @@ def _log(figure: str) -> Column:
 def snapshot_signals(history: DataFrame) -> DataFrame:
     """Every snapshot with its `SIGNALS` as log ratios, null where a figure is unknown."""
     rows = history.withColumn("week", week_start(utc_day("last_updated")))
-    usual = rows.dropna(subset=_COIN_WEEK).groupBy(*_COIN_WEEK).agg(
-        *[F.percentile_approx(_log(figure), 0.5, 100).alias(name) for name, figure in _JUMPS.items()]
-    )
+    medians = [
+        F.percentile_approx(_log(figure), 0.5, 100).alias(name) for name, figure in _JUMPS.items()
+    ]
+    usual = Lookup(rows.dropna(subset=_COIN_WEEK).groupBy(*_COIN_WEEK).agg(*medians), _COIN_WEEK)
     price, cap = _log("current_price"), _log("market_cap")
+    outside_range = F.greatest(price - _log("high_24h"), _log("low_24h") - price, F.lit(0.0))
     amounts = F.array("total_volume", "market_cap", "circulating_supply")
     impossible = (
         price.isNull()
         | F.exists(amounts, lambda amount: ~is_non_negative(amount))
         | (_log("low_24h") > _log("high_24h"))
     )
-    return Lookup(usual, _COIN_WEEK).join_to(rows, spread_by=["doc_id"], how="left").select(
+    return usual.join_to(rows, spread_by=["doc_id"], how="left").select(
         "doc_id",
         "gecko_id",
         "last_updated",
         *[(_log(figure) - F.col(name)).alias(name) for name, figure in _JUMPS.items()],
         (cap - price - _log("circulating_supply")).alias("cap_mismatch"),
-        F.greatest(price - _log("high_24h"), _log("low_24h") - price, F.lit(0.0)).alias("outside_range"),
+        outside_range.alias("outside_range"),
         (_log("total_volume") - cap).alias("turnover"),
         impossible.eqNullSafe(True).alias("impossible"),
     )

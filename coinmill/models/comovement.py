@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators.history import log_returns
-from coinmill.operators.similar_vectors import similar_pairs
+from coinmill.operators.history import return_vectors
+from coinmill.operators.vectors import similar_pairs
 from coinmill.registry import job
 from coinmill.sources.inputs import read_input
 
@@ -13,12 +13,8 @@ MIN_RETURNS = 30
 
 def moving_together(history: DataFrame, min_similarity: float = 0.75) -> DataFrame:
     """Nearly all pairs of coins whose daily log returns have at least this cosine."""
-    day_no = F.unix_date("utc_day").alias("day_no")
-    # A coin's list has at most one return per day.
-    coins = log_returns(history, MIN_RETURNS).groupBy("gecko_id")
-    series = coins.agg(F.collect_list(F.struct(day_no, "log_return")).alias("days"))
-    vectors = series.select("gecko_id", "days.day_no", "days.log_return").toDF("id", "indexes", "values")
-    pairs = similar_pairs(vectors.where(F.exists("values", lambda value: value != 0)), min_similarity)
+    moves = F.exists("values", lambda value: value != 0)
+    pairs = similar_pairs(return_vectors(history, MIN_RETURNS).where(moves), min_similarity)
     return pairs.toDF("gecko_id_a", "gecko_id_b", "similarity", "shared_days")
 
 

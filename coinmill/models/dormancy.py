@@ -43,7 +43,7 @@ def daily_activity(history: DataFrame) -> DataFrame:
 
 
 def active_coins(activity: DataFrame, cutoff: date) -> DataFrame:
-    """The coins active at ``cutoff``, with `FEATURES` from before it and whether they went silent."""
+    """The coins active at ``cutoff``, with `FEATURES` from before it and ``went_silent``."""
     offset = F.datediff("utc_day", F.lit(cutoff))
 
     def during(first: int, end: int) -> Column:
@@ -71,7 +71,9 @@ def active_coins(activity: DataFrame, cutoff: date) -> DataFrame:
     ).where(F.col("recent_quotes").isNotNull())
 
 
-def score_dormancy(history: DataFrame, model_table: Table, cutoff: date = FIRST_TEST_DAY) -> DataFrame:
+def score_dormancy(
+    history: DataFrame, model_table: Table, cutoff: date = FIRST_TEST_DAY
+) -> DataFrame:
     """Each coin active at ``cutoff`` with its ``risk`` of going silent, and whether it did."""
     activity = pin(daily_activity(history))
     earlier, current = together(

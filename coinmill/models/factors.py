@@ -1,72 +1,67 @@
 """The common factors in daily returns: leading singular vectors of the coin-by-day matrix."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators.history import log_returns
+from coinmill.operators.history import return_vectors
 from coinmill.operators.joins import Lookup
+from coinmill.operators.python_rows import small_table
+from coinmill.operators.vectors import gram_matrix
 from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
 from coinmill.sources.tables import Table
 
 MIN_RETURNS = 10
-# Singular values this far below the greatest are rounding noise, not rank.
-RANK_TOLERANCE = 1e-6
+# A factor that explains less than this share is rounding noise, not rank.
+MIN_EXPLAINED = 1e-12
 
+_EPOCH = date(1970, 1, 1)
 _FACTOR_SCHEMA = "factor_no int, utc_day date, factor_value double, explained_share double"
 
 
-def _dense_row(cells: Column, width: int) -> Column:
-    """Spread ``(column, log_return)`` cells, sorted by column, over an array of zeros."""
-
-    def with_zeros_before(cell: Column, index: Column) -> Column:
-        gap = cell["column"] - F.coalesce(F.get(cells, index - 1)["column"], F.lit(-1)) - 1
-        return F.array_append(F.array_repeat(F.lit(0.0), gap), cell["log_return"])
-
-    zeros_after = F.array_repeat(F.lit(0.0), width - 1 - F.element_at(cells, -1)["column"])
-    return F.concat(F.flatten(F.transform(cells, with_zeros_before)), zeros_after)
-
-
 def common_factors(returns: DataFrame, count: int = 3) -> DataFrame:
-    """The first ``count`` unit factors over the days of ``returns``; fewer if the rank is lower.
+    """The first ``count`` unit factors over the days of `return_vectors`; fewer at a lower rank.
 
-    The coins stay distributed. Only the list of days and a day-by-day matrix are ever gathered.
+    The cluster reduces all coins to their day-by-day products. Only that matrix, whose size the
+    calendar bounds, is gathered to find its eigenvectors.
     """
-    spark = returns.sparkSession
-    squares = dict(returns.groupBy("utc_day").agg(F.sum(F.pow("log_return", 2))).collect())
-    days, total = sorted(squares), sum(squares.values())
-    if not total:
-        return spark.createDataFrame([], _FACTOR_SCHEMA)
-
-    columns = Lookup(spark.range(1).select(F.posexplode(F.lit(days)).alias("column", "utc_day")), ["utc_day"])
-    cells = F.sort_array(F.collect_list(F.struct("column", "log_return")))
-    coins = columns.join_to(returns, spread_by=["gecko_id"]).groupBy("gecko_id").agg(cells.alias("cells"))
-    rows = coins.select(array_to_vector(_dense_row(F.col("cells"), len(days))).alias("row"))
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(rows), numCols=len(days))
-    found = matrix.computeSVD(min(count, len(days)), rCond=RANK_TOLERANCE)
+    cells = gram_matrix(returns).toArrow()
+    days = np.unique(cells["low"].to_numpy())
+    low, high = (np.searchsorted(days, cells[end].to_numpy()) for end in ("low", "high"))
+    products = np.zeros((len(days), len(days)))
+    products[low, high] = cells["product"].to_numpy()
+    strengths, vectors = np.linalg.eigh(products, UPLO="U")
+    total = products.trace()
+    leading = np.flatnonzero(strengths > MIN_EXPLAINED * total)[::-1][:count]
 
     entries = []
-    for factor_no, (strength, vector) in enumerate(zip(found.s, found.V.toArray().T), start=1):
-        sign = 1 if vector[abs(vector).argmax()] > 0 else -1
-        share = float(strength**2 / total)
-        entries += [(factor_no, day, float(sign * value), share) for day, value in zip(days, vector)]
-    return spark.createDataFrame(entries, _FACTOR_SCHEMA)
+    for factor_no, place in enumerate(leading, start=1):
+        vector = vectors[:, place]
+        sign = np.sign(vector[abs(vector).argmax()])
+        factor = {"factor_no": factor_no, "explained_share": strengths[place] / total}
+        entries += [
+            factor | {"utc_day": _EPOCH + timedelta(days=int(day)), "factor_value": sign * value}
+            for day, value in zip(days, vector, strict=True)
+        ]
+    return small_table(returns.sparkSession, entries, _FACTOR_SCHEMA)
 
 
 def exposures(returns: DataFrame, factors: DataFrame) -> DataFrame:
     """Each coin's ``exposure`` to each factor: its returns projected on the factor."""
-    loadings = Lookup(factors, ["utc_day"]).join_to(returns, spread_by=["gecko_id"])
+    cells = returns.select("id", F.inline(F.arrays_zip("indexes", "values")))
+    days = Lookup(factors.withColumn("day_no", F.unix_date("utc_day")), ["day_no"])
+    loadings = days.join_to(cells.toDF("gecko_id", "day_no", "log_return"), spread_by=["gecko_id"])
     projection = F.sum(F.col("log_return") * F.col("factor_value"))
     return loadings.groupBy("gecko_id", "factor_no").agg(projection.alias("exposure"))
 
 
 def extract_factors(history: DataFrame, exposure_table: Table) -> DataFrame:
     """Return the three leading factors, and write every coin's exposure to them."""
-    returns = pin(log_returns(history, MIN_RETURNS))
+    returns = pin(return_vectors(history, MIN_RETURNS))
     factors = common_factors(returns)
     exposure_table.replace(exposures(returns, factors))
     return factors

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinmill.operators.python_rows import small_table
 from coinmill.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,8 @@ FIRST_TEST_DAY = date(2024, 2, 15)
 # The ridge penalty counts as this many examples: decisive for a few, negligible for many.
 PRIOR_EXAMPLES = 2.0
 
+Quality = dict[str, float | None]
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -38,15 +41,12 @@ class LinearModel:
         """The score read as log-odds."""
         return 1 / (1 + F.exp(-self.score()))
 
-    def save(self, table: Table, quality: Mapping[str, float | None]) -> None:
+    def save(self, table: Table, quality: Quality) -> None:
         """Store the model as one row, with its test ``quality``, and log the latter."""
-        logger.info("model %s: %s", table.path, dict(quality))
-        row = _one_row(table.spark).select(
-            F.lit(self.intercept).alias("intercept"),
-            _number_map(self.weights).alias("weights"),
-            _number_map(quality).alias("quality"),
-        )
-        table.replace(row)
+        logger.info("model %s: %s", table.path, quality)
+        row = {"intercept": self.intercept, "weights": self.weights, "quality": quality}
+        schema = "intercept double, weights map<string,double>, quality map<string,double>"
+        table.replace(small_table(table.spark, [row], schema))
 
     @classmethod
     def load(cls, table: Table) -> "LinearModel":
@@ -55,18 +55,10 @@ class LinearModel:
         return cls(row.intercept, row.weights)
 
 
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1)
-
-
-def _number_map(numbers: Mapping[str, float | None]) -> Column:
-    values = [F.lit(value).cast("double") for value in numbers.values()]
-    return F.map_from_arrays(F.lit(list(numbers)), F.array(*values)).cast("map<string,double>")
-
-
 def _fit(examples: DataFrame, features: Sequence[str], family: str, count: int) -> LinearModel:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / count).fit(vectors)
+    regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / count)
+    fitted = regression.fit(vectors)
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)
 
@@ -89,7 +81,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str) ->
     return _fit(examples, features, "binomial", count)
 
 
-def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> dict[str, float | None]:
+def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Quality:
     """The test rows, the positives among them, the Brier score and the area under the ROC curve."""
     scored = scored.select(probability, F.col(outcome).cast("double").alias("label"))
     quality = scored.agg(

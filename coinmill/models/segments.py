@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import is_finite, is_positive, varies
 from coinmill.operators.history import daily_closes
+from coinmill.operators.python_rows import small_table
 from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
@@ -39,13 +40,16 @@ class Segmentation:
             sum(F.pow(value - middle, 2) for value, middle in zip(point, centre, strict=True))
             for centre in self.centres
         ]
-        choices = [F.struct(d.alias("distance"), F.lit(n).alias("no")) for n, d in enumerate(distances)]
-        return F.array_min(F.array(*choices))["no"]
+        choices = [
+            F.struct(distance.alias("distance"), F.lit(number).alias("segment"))
+            for number, distance in enumerate(distances)
+        ]
+        return F.array_min(F.array(*choices))["segment"]
 
     def save(self, table: Table) -> None:
         """Store scaling and centres as one row."""
-        values = [F.lit(value).alias(name) for name, value in asdict(self).items()]
-        table.replace(table.spark.range(1, numPartitions=1).select(*values))
+        schema = "means array<double>, factors array<double>, centres array<array<double>>"
+        table.replace(small_table(table.spark, [asdict(self)], schema))
 
     @classmethod
     def load(cls, table: Table) -> "Segmentation":
@@ -73,11 +77,10 @@ def coin_profiles(history: DataFrame) -> DataFrame:
 
 def fit_segments(profiles: DataFrame, count: int = 6) -> Segmentation:
     """Find ``count`` segments, starting afresh from another seed if one of them stays empty."""
-    coins, means, factors = profiles.agg(
-        F.count("*"),
-        F.array(*[F.zeroifnull(F.avg(name)) for name in FEATURES]),
-        F.array(*[F.when(varies(name), 1 / F.stddev_pop(name)).otherwise(0.0) for name in FEATURES]),
-    ).first()
+    centring = [F.zeroifnull(F.avg(name)) for name in FEATURES]
+    scaling = [F.when(varies(name), 1 / F.stddev_pop(name)).otherwise(0.0) for name in FEATURES]
+    summary = profiles.agg(F.count("*"), F.array(*centring), F.array(*scaling))
+    coins, means, factors = summary.first()
     single = Segmentation(means, factors, centres=[[0.0] * len(FEATURES)])
     if not any(factors):
         return single

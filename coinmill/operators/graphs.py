@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinmill.operators.joins import Lookup
-from coinmill.runtime import pin
+from coinmill.runtime import pin, pin_measured
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def connected_components(members: DataFrame) -> DataFrame:
 def _both_ways(edges: DataFrame) -> DataFrame:
     """The distinct edges without loops, in both directions."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    forward = pin(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    forward = pin_measured(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
     return forward.union(forward.select("other", "node"))
 
 

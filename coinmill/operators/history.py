@@ -59,19 +59,22 @@ def day_before(value: Column | str) -> Column:
     return F.when(adjacent, F.lag(value).over(calendar))
 
 
-def log_returns(history: DataFrame, min_count: int) -> DataFrame:
-    """The daily ``log_return`` values of the coins that have at least ``min_count`` of them.
+def return_vectors(history: DataFrame, min_count: int) -> DataFrame:
+    """The daily log returns of each coin that has at least ``min_count``, as a sparse vector.
 
-    Returns beyond -1 or 1 are dropped as bad ticks.
+    ``id`` is the coin, ``indexes`` its days since 1970 and ``values`` its returns on them, so the
+    calendar bounds both lists. Returns beyond -1 or 1 are dropped as bad ticks.
     """
     log_return = F.log(F.col("close_price") / day_before("close_price"))
     return (
         daily_closes(history)
-        .select(*COIN_DAY, log_return.alias("log_return"))
+        .withColumns({"day_no": F.unix_date("utc_day"), "log_return": log_return})
         .where(F.col("log_return").between(-1, 1))
-        .withColumn("count", F.count("*").over(Window.partitionBy("gecko_id")))
-        .where(F.col("count") >= min_count)
-        .drop("count")
+        .groupBy("gecko_id")
+        .agg(F.collect_list(F.struct("day_no", "log_return")).alias("days"))
+        .where(F.size("days") >= min_count)
+        .select("gecko_id", "days.day_no", "days.log_return")
+        .toDF("id", "indexes", "values")
     )
 
 

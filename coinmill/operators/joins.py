@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.runtime import pin
+from coinmill.runtime import fair_share, pin
 
 SALT = "_salt"
 # Every key with more than a thousandth of the rows is among this many most frequent ones.
@@ -29,9 +29,7 @@ class HotKeys:
         self._key_hash = F.xxhash64(*key)
         counts = rows.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
         largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        total = largest.pop(None, 0)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        share = max(total / (2 * tasks), 1)
+        share = fair_share(rows.sparkSession, total_rows=largest.pop(None, 0))
         self.parts = {key: math.ceil(n / share) for key, n in largest.items() if n > share}
 
     def _parts_of_key(self) -> Column:

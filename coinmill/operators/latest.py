@@ -8,7 +8,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def last_per_key(
@@ -18,10 +20,11 @@ def last_per_key(
 
     ``order`` must tell different rows apart and, if it is a single column, never be null.
     """
+    schema = rows.schema
     values = [name for name in columns if name not in key]
     groups = rows.groupBy(*key)
-    if len(order) == 1:
-        # Without structs, fixed-width columns are aggregated by hashing instead of sorting.
+    if len(order) == 1 and all(isinstance(schema[name].dataType, _FIXED_WIDTH) for name in values):
+        # Without structs or texts in its buffers, Spark aggregates by hashing instead of sorting.
         last = groups.agg(*[F.max_by(name, order[0]).alias(name) for name in values])
     else:
         whole = F.max_by(F.struct(*values), F.struct(*order))
@@ -32,16 +35,21 @@ def last_per_key(
 def last_filled_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Collection[str]
 ) -> DataFrame:
-    """For each key and column, the last value by ``order`` that is neither null nor ''.
+    """For each key and up to 63 columns, the last value by ``order`` that is neither null nor ''.
 
     Rows with a null in ``order`` count as the earliest.
     """
     schema = rows.schema
-    place = F.struct(*order)
-
-    def last_filled(name: str) -> Column:
-        value = F.col(name)
-        filled = value != "" if schema[name].dataType == StringType() else value.isNotNull()
-        return F.max_by(value, F.when(filled, place)).alias(name)
+    values = [name for name in columns if name not in key]
 
-    return rows.groupBy(*key).agg(*[last_filled(name) for name in columns if name not in key])
+    def filled(name: str) -> Column:
+        is_text = schema[name].dataType == StringType()
+        return F.col(name) != "" if is_text else F.isnotnull(name)
+
+    # Of rows that have the same columns filled only the last can win, which leaves few to weigh.
+    pattern = sum(F.when(filled(name), 1 << bit).otherwise(0) for bit, name in enumerate(values))
+    marked = rows.withColumns({"_pattern": pattern, "_place": F.struct(*order)})
+    contenders = last_per_key(marked, [*key, "_pattern"], ["_place"], [*values, "_place"])
+    return contenders.groupBy(*key).agg(
+        *[F.max_by(name, F.when(filled(name), F.col("_place"))).alias(name) for name in values]
+    )

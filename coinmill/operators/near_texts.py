@@ -22,14 +22,15 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
         .select("id", "place", F.xxhash64(shortened).alias("rest"))
     )
-    replaced = salted_join(
-        deletions, deletions.withColumnRenamed("id", "other_id"), ["place", "rest"], spread_by=["id"]
-    ).where(F.col("id") < F.col("other_id"))
+    others = deletions.withColumnRenamed("id", "other_id")
+    same_rest = salted_join(deletions, others, ["place", "rest"], spread_by=["id"])
+    replaced = same_rest.where(F.col("id") < F.col("other_id"))
     whole = texts.select(F.col("id").alias("other_id"), F.xxhash64(text).alias("rest"))
     inserted = deletions.join(whole, "rest")
-    candidates = replaced.select("id", "other_id").union(inserted.select("id", "other_id")).distinct()
+    candidates = replaced.select("id", "other_id").union(inserted.select("id", "other_id"))
     return (
-        candidates.join(texts, "id")
+        candidates.distinct()
+        .join(texts, "id")
         .join(texts.toDF("other", "other_id"), "other_id")
         .where(F.levenshtein("text", "other", threshold=1) == 1)
         .select("text", "other")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,12 @@ BATCH_ROWS = 10_000
 BATCH_BYTES = 16 << 20
 
 
+def small_table(spark: SparkSession, records: list[Record], schema: str) -> DataFrame:
+    """A few computed records, such as the weights of a model, as a DataFrame."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def map_records(
     rows: DataFrame, step: Callable[[Iterator[Record]], Iterable[Record]], schema: StructType | str
 ) -> DataFrame:

@@ -1,106 +1,148 @@
-"""Window functions over series that are too long for one task.
+"""Window functions over series that may be too long for one task.
 
-A window partitioned by coin would hand one task every quote of the busiest coin. So a series is cut
-into blocks, an hour long unless said otherwise. Rows meet only the rows of their own block, and the
-windows that span a whole series see just a few rows per block. Results are exact.
+A window partitioned by coin would hand one task every quote of the busiest coin. So a series with
+more than a task's fair share of the rows is cut into blocks of about that share, be its rows spread
+over years or packed into a minute. Rows meet only the rows of their own block, plus a few that are
+carried over from the other blocks. Results are exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import period_no
-from coinmill.operators.joins import SALT, HotKeys
+from coinmill.operators.ranking import top_per_group
+from coinmill.runtime import fair_share, pin
 
-_BLOCK = "_block"
+BLOCK = "_block"
+DRAWS_PER_BLOCK = 32
+
+_CARRIED = "_carried"
 
 # New column names, each with `F.sum`, `F.min` or `F.max` and its argument.
 Aggregates = Mapping[str, tuple[Callable[[Column], Column], Column]]
+Direction = Callable[[str], Column]
 
 
-@dataclass(frozen=True)
 class Series:
-    """Rows sharing a non-null ``key``, sorted by ``order``; ``block`` never falls along them."""
-
-    key: Sequence[str]
-    order: Sequence[str]
-    block: Column
-
-    def within_block(self) -> WindowSpec:
-        """The rows of one block, in order."""
-        return Window.partitionBy(*self.key, _BLOCK).orderBy(*self.order)
-
-
-def coin_series(time: str) -> Series:
-    """Each coin's rows by a time that is unique within the coin."""
-    return Series(["gecko_id"], [time], period_no(time))
+    """Rows that share a ``key``, in ascending ``order``, and where the long ones are cut.
 
+    The cuts are placed as Spark places range partitions, from a draw of ``rows`` whose size depends
+    only on the number of tasks. ``rows`` serves for nothing else, so give the cheapest table in
+    which key and order are spread about the same: a raw history for its cleaned quotes, say.
+    """
 
-def _earlier_blocks(key: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+        self.key, self.order = list(key), list(order)
+        self._locators = {"_key_hash": F.xxhash64(*key), "_place": F.struct(*order)}
+        self._cuts, self.most_cuts = self._place_cuts(rows)
+
+    def _place_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        total = rows.count()
+        share = fair_share(rows.sparkSession, total)
+        if total <= share:
+            return None, 0
+        rate = min(1.0, DRAWS_PER_BLOCK / share)
+        draws = rows.withColumns(self._locators).select(*self._locators).sample(rate, seed=0)
+        places = F.sort_array(F.collect_list("_place"))
+        cuts = F.filter(places, lambda _, index: (index + 1) % round(rate * share) == 0)
+        hot = draws.groupBy("_key_hash").agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+        longest = Observation()
+        pinned = pin(hot.observe(longest, F.max(F.size("_cuts")).alias("cuts")))
+        return pinned, longest.get["cuts"] or 0
+
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add `BLOCK`: the number of cuts up to the row, or null in a series that is not cut."""
+        if not self.most_cuts:
+            return rows.withColumn(BLOCK, F.lit(None).cast("int"))
+        # The broadcast holds about one cut per fair share, however large the data.
+        rows = rows.withColumns(self._locators).join(F.broadcast(self._cuts), "_key_hash", "left")
+        rows = rows.withColumn(BLOCK, F.when(F.isnotnull("_cuts"), 0))
+        block, cuts, place = F.col(BLOCK), F.col("_cuts"), F.col("_place")
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            reached = F.get(cuts, block + (2**bit - 1)) <= place
+            rows = rows.withColumn(BLOCK, F.when(reached, block + 2**bit).otherwise(block))
+        # A generator keeps later filters from being pushed into the steps of this binary search.
+        return rows.withColumn(BLOCK, F.explode(F.array(block))).drop("_cuts", *self._locators)
+
+
+def quote_series(snapshots: DataFrame) -> Series:
+    """Each coin's snapshots in the order of their quote times."""
+    return Series(snapshots, ["gecko_id"], ["last_updated"])
+
+
+def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    return rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
 
 
 def with_neighbours(
     rows: DataFrame,
     series: Series,
     columns: Callable[[WindowSpec], dict[str, Column]],
-    reach: int = 1,
+    *,
+    before: int = 0,
+    after: int = 0,
 ) -> DataFrame:
-    """Add window ``columns`` that look at most ``reach`` rows back or ahead in the series.
+    """Add window ``columns`` that look at most so many rows ``before`` and ``after`` their own.
 
-    Rows deep inside a block are finished there. Those near its ends are finished in a second window
-    over the ends of all blocks, which holds every neighbour they can have.
+    The order must be unique within a series. Each block borrows just those rows from beyond its
+    ends, also across blocks that are too short to supply them all.
     """
-    block = series.within_block()
+    rows = series.with_blocks(rows).withColumn(_CARRIED, F.lit(False))
+    cut, block = rows.where(F.isnotnull(BLOCK)), [*series.key, BLOCK]
 
-    def near_end(distance: int) -> Column:
-        before, after = F.lag(_BLOCK, distance).over(block), F.lead(_BLOCK, distance).over(block)
-        return before.isNull() | after.isNull()
+    def borrowed(count: int, onward: Direction, backward: Direction) -> DataFrame:
+        ends = top_per_group(cut, block, list(map(backward, series.order)), count).drop("place")
+        following = Window.partitionBy(*series.key).orderBy(*map(onward, series.order))
+        takers = F.collect_set(BLOCK).over(following.rowsBetween(1, count))
+        lent = ends.withColumn(BLOCK, F.array_remove(takers, F.col(BLOCK)))
+        return lent.withColumn(BLOCK, F.explode(BLOCK))
 
-    marked = rows.withColumn(_BLOCK, series.block).withColumns(
-        {"_unfinished": near_end(reach), "_neighbour": near_end(2 * reach)}
-    )
-    inner = marked.withColumns(columns(block)).where(~F.col("_unfinished"))
-    whole = Window.partitionBy(*series.key).orderBy(*series.order)
-    outer = marked.where("_neighbour").withColumns(columns(whole)).where("_unfinished")
-    return inner.unionByName(outer).drop(_BLOCK, "_unfinished", "_neighbour")
+    if series.most_cuts and before:
+        rows = _with_carried(rows, borrowed(before, F.asc, F.desc))
+    if series.most_cuts and after:
+        rows = _with_carried(rows, borrowed(after, F.desc, F.asc))
+    window = Window.partitionBy(*block).orderBy(*series.order)
+    return rows.withColumns(columns(window)).where(~F.col(_CARRIED)).drop(BLOCK, _CARRIED)
 
 
 def with_previous(rows: DataFrame, series: Series, **sources: str) -> DataFrame:
     """Add values of the preceding row in the series, as ``new_name="source column"``."""
-    return with_neighbours(
-        rows, series, lambda window: {new: F.lag(old).over(window) for new, old in sources.items()}
-    )
 
+    def lagged(window: WindowSpec) -> dict[str, Column]:
+        return {new: F.lag(old).over(window) for new, old in sources.items()}
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+    return with_neighbours(rows, series, lagged, before=1)
 
 
-_COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
+def _so_far(aggregates: Aggregates, group: Sequence[str], *order: Column) -> dict[str, Column]:
+    window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: combine(F.col(name)).over(window) for name, (combine, _) in aggregates.items()}
 
 
-def with_earlier(rows: DataFrame, series: Series, aggregates: Aggregates) -> DataFrame:
-    """Add aggregates over all earlier rows of the series; null for its first row."""
-    rows = rows.withColumn(_BLOCK, series.block)
-    totals = rows.groupBy(*series.key, _BLOCK).agg(
-        *[aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()]
-    )
-    carried = totals.withColumns(
-        {
-            name: aggregate(F.col(name)).over(_earlier_blocks(series.key))
-            for name, (aggregate, _) in aggregates.items()
-        }
-    )
-    earlier_rows = series.within_block().rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(carried, [*series.key, _BLOCK], "left").withColumns(
-        {
-            name: _COMBINE[aggregate](F.col(name), aggregate(value).over(earlier_rows))
-            for name, (aggregate, value) in aggregates.items()
-        }
-    ).drop(_BLOCK)
+def with_running(
+    rows: DataFrame, series: Series, earlier: Aggregates, later: Aggregates | None = None
+) -> DataFrame:
+    """Add aggregates over all ``earlier`` and all ``later`` rows of the series; null without any.
+
+    Each block gets one more row, which holds the totals of the blocks on either side of it.
+    """
+    later = later or {}
+    aggregates = {**earlier, **later}
+    block = [*series.key, BLOCK]
+    values = {name: value for name, (_, value) in aggregates.items()}
+    rows = series.with_blocks(rows).withColumns({**values, _CARRIED: F.lit(False)})
+
+    def both_ways(group: Sequence[str], order: Sequence[str], *first: Column) -> dict[str, Column]:
+        forward = _so_far(earlier, group, *first, *map(F.asc, order))
+        return forward | _so_far(later, group, *first, *map(F.desc, order))
+
+    if series.most_cuts:
+        totals = [combine(F.col(name)).alias(name) for name, (combine, _) in aggregates.items()]
+        blocks = rows.where(F.isnotnull(BLOCK)).groupBy(*block).agg(*totals)
+        rows = _with_carried(rows, blocks.withColumns(both_ways(series.key, [BLOCK])))
+    running = rows.withColumns(both_ways(block, series.order, F.desc(_CARRIED)))
+    return running.where(~F.col(_CARRIED)).drop(BLOCK, _CARRIED)
 
 
 def as_of_join(
@@ -116,38 +158,17 @@ def as_of_join(
 
     ``entry_columns`` starts with the entry's time, and entries are ordered by all of them. Rows
     with a null key or time, or without such an entry, get null. Any number of rows may share a key
-    and an instant, so hot blocks are salted by ``spread_by``.
+    and an instant; ``spread_by`` names columns of both sides by which these can be cut apart.
     """
-    entry_time = entry_columns[0]
-    rows = rows.withColumn(_BLOCK, period_no(time))
-    entries = (
-        entries.dropna(subset=[*key, entry_time])
-        .groupBy(*key, F.col(entry_time).alias("_entry_time"))
-        .agg(F.max(F.struct(*entry_columns)).alias("entry"))
-        .select(*key, period_no("_entry_time").alias(_BLOCK), "entry")
-    )
-    carried = (
-        entries.unionByName(rows.select(*key, _BLOCK).dropna(), allowMissingColumns=True)
-        .groupBy(*key, _BLOCK)
-        .agg(F.max("entry").alias("entry"), F.bool_or(F.isnull("entry")).alias("_asked"))
-        .withColumn("entry", F.max("entry").over(_earlier_blocks(key)))
-        .where(F.col("_asked") & F.col("entry").isNotNull())
-        .drop("_asked")
-    )
 
-    hot = HotKeys(rows, [*key, _BLOCK])
-    asking = hot.scatter(rows, spread_by).withColumns({"_time": F.col(time), "_asks": F.lit(True)})
-    offered = hot.replicate(entries.unionByName(carried)).withColumns(
-        {"_time": F.col("entry")[entry_time], "_asks": F.lit(False)}
-    )
-    so_far = (
-        Window.partitionBy(*key, _BLOCK, SALT)
-        .orderBy("_time", "_asks")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
-        .where("_asks")
-        .drop(_BLOCK, SALT, "_time", "_asks")
+    def on_timeline(moment: str, asks: bool) -> list[Column]:
+        spread = F.xxhash64(*spread_by).alias("_spread")
+        return [F.col(moment).alias("_time"), F.lit(asks).alias("_asks"), spread]
+
+    entry_time, order = entry_columns[0], ["_time", "_asks", "_spread"]
+    offered = entries.dropna(subset=[*key, entry_time]).select(
+        *key, F.struct(*entry_columns).alias("entry"), *on_timeline(entry_time, asks=False)
     )
+    timeline = rows.select("*", *on_timeline(time, asks=True)).unionByName(offered, True)
+    known = with_running(timeline, Series(timeline, key, order), {"entry": (F.max, F.col("entry"))})
+    return known.where("_asks").drop(*order)

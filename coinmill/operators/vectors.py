@@ -1,15 +1,15 @@
-"""Finding pairs of sparse vectors with a high cosine, without comparing every pair.
+"""Linear algebra on sparse vectors, held as rows of ``(id, indexes, values)``.
 
-Vectors are hashed by the side they lie on of random hyperplanes (Charikar, "Similarity estimation
-techniques from rounding algorithms", 2002). Those that share a bucket in any band are compared
-exactly, a tile of bounded size at a time, and only the pairs that pass leave the task.
+Spark decides which vectors meet; numpy multiplies them, a batch or tile of bounded size at a time.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,32 @@ from coinmill.runtime import pin
 MIN_BITS = 4
 
 
+def _dense(indexes: pa.Array, values: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes that occur, and the vectors over them; without ``values``, 1 for each index."""
+    axis, columns = np.unique(pc.list_flatten(indexes).to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(indexes)), pc.list_value_length(indexes).to_numpy())
+    matrix = np.zeros((len(indexes), len(axis)))
+    matrix[rows, columns] = 1 if values is None else pc.list_flatten(values).to_numpy()
+    return axis, matrix
+
+
+def gram_matrix(vectors: DataFrame) -> DataFrame:
+    """For indexes ``low <= high``, the ``product`` of their values summed over all vectors.
+
+    Its size depends on the number of indexes alone.
+    """
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            axis, matrix = _dense(batch["indexes"], batch["values"])
+            low, high = np.triu_indices(len(axis))
+            products = (matrix.T @ matrix)[low, high]
+            yield pa.record_batch({"low": axis[low], "high": axis[high], "product": products})
+
+    parts = vectors.drop("id").mapInArrow(multiply, "low int, high int, product double")
+    return parts.groupBy("low", "high").agg(F.sum("product").alias("product"))
+
+
 @dataclass(frozen=True)
 class Bands:
     """``count`` independent hashes of ``bits`` hyperplanes each."""
@@ -28,39 +54,29 @@ class Bands:
 
     @classmethod
     def plan(cls, vectors: int, bucket_size: int, threshold: float, miss_rate: float) -> "Bands":
-        """Enough bits for small buckets, and enough bands to rarely miss a pair at ``threshold``."""
+        """Enough bits for small buckets, enough bands to rarely miss a pair at ``threshold``."""
         bits = max(MIN_BITS, math.ceil(math.log2(max(vectors / bucket_size, 1))))
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
         return cls(math.ceil(-math.log(miss_rate) / same_bucket), bits)
 
 
-def _dense(indexes: pd.Series, values: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The indexes that occur, the vectors over them, and a matrix of 1 where a value is given."""
-    axis, columns = np.unique(np.concatenate(indexes.tolist()), return_inverse=True)
-    rows = np.repeat(np.arange(len(indexes)), indexes.map(len))
-    matrix, given = np.zeros((2, len(indexes), len(axis)))
-    matrix[rows, columns] = np.concatenate(values.tolist())
-    given[rows, columns] = 1
-    return axis, matrix, given
-
-
 def _with_buckets(vectors: DataFrame, bands: Bands) -> DataFrame:
-    @F.pandas_udf("array<bigint>")
-    def buckets(indexes: pd.Series, values: pd.Series) -> pd.Series:
-        axis, matrix, _ = _dense(indexes, values)
+    @F.arrow_udf("array<bigint>")
+    def buckets(indexes: pa.Array, values: pa.Array) -> pa.Array:
+        axis, matrix = _dense(indexes, values)
         # Seeding by index gives every task the same hyperplanes without shipping them.
         draws = (np.random.default_rng(int(index) % 2**32) for index in axis)
         planes = np.array([draw.standard_normal(bands.count * bands.bits) for draw in draws])
         sides = (matrix @ planes > 0).reshape(len(matrix), bands.count, bands.bits)
         codes = sides @ (1 << np.arange(bands.bits)) + (np.arange(bands.count) << bands.bits)
-        return pd.Series(list(codes))
+        return pa.array(list(codes), pa.list_(pa.int64()))
 
     hashed = pin(vectors.withColumn("buckets", buckets("indexes", "values")))
     return hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _with_tiles(members: DataFrame, bucket_size: int) -> DataFrame:
-    """Cut oversized buckets into shards, and send each row to every pair of shards it is part of."""
+    """Cut oversized buckets into shards, and send each row to every pair of shards it is in."""
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_size).alias("shards"))
     oversized = Lookup(sizes.where(F.col("shards") > 1), ["bucket"])
     return (
@@ -75,33 +91,40 @@ def _with_tiles(members: DataFrame, bucket_size: int) -> DataFrame:
 def similar_pairs(
     vectors: DataFrame, threshold: float, miss_rate: float = 0.01, bucket_size: int = 1000
 ) -> DataFrame:
-    """The pairs of ``(id, indexes, values)`` rows whose cosine is at least ``threshold``.
+    """The pairs of vectors whose cosine is at least ``threshold``, without comparing every pair.
+
+    Vectors are hashed by the side they lie on of random hyperplanes (Charikar, "Similarity
+    estimation techniques from rounding algorithms", 2002). Those that share a bucket in any band
+    are compared exactly, and only the pairs that pass leave the task.
 
     No vector may be all zero. Each pair comes once, as ``id_a < id_b`` with its exact
     ``similarity`` and the number of ``shared`` indexes; it is missed at most with ``miss_rate``.
     """
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        _, matrix, given = _dense(tile["indexes"], tile["values"])
+    def compare(tile: pa.Table) -> pa.Table:
+        _, matrix = _dense(tile["indexes"], tile["values"])
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        left, right = (np.flatnonzero(tile["shard"] == tile[end]) for end in ("low", "high"))
+        shards = tile["shard"].to_numpy()
+        left, right = (np.flatnonzero(shards == tile[end].to_numpy()) for end in ("low", "high"))
         cosines = matrix[left] @ matrix[right].T
         passes = cosines >= threshold
         rows, columns = np.nonzero(np.triu(passes, 1) if np.array_equal(left, right) else passes)
-        ids = tile["id"].to_numpy()
-        return pd.DataFrame(
+        _, given = _dense(tile["indexes"])
+        matched, among_matched = np.unique(rows, return_inverse=True)
+        shared = (given[left[matched]] @ given[right].T)[among_matched, columns]
+        return pa.table(
             {
-                "id": ids[left[rows]],
-                "other": ids[right[columns]],
+                "id": tile["id"].take(left[rows]),
+                "other": tile["id"].take(right[columns]),
                 "similarity": np.minimum(cosines[rows, columns], 1.0),
-                "shared": (given[left] @ given[right].T)[rows, columns].astype("int32"),
+                "shared": shared.astype("int32"),
             }
         )
 
     vectors = pin(vectors)
     bands = Bands.plan(vectors.count(), bucket_size, threshold, miss_rate)
     tiles = _with_tiles(_with_buckets(vectors, bands), bucket_size).groupBy("bucket", "low", "high")
-    found = tiles.applyInPandas(compare, "id string, other string, similarity double, shared int")
+    found = tiles.applyInArrow(compare, "id string, other string, similarity double, shared int")
     ends = F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")
     return found.groupBy(*ends).agg(
         F.max("similarity").alias("similarity"), F.max("shared").alias("shared")

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.catalog import entry_content
 from coinmill.functions.json_text import is_object, parse_object
-from coinmill.functions.times import period_no
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.responses import explode_elements, newest_usable
 from coinmill.operators.series import (
     Series,
     as_of_join,
-    coin_series,
-    with_earlier,
     with_neighbours,
     with_previous,
+    with_running,
 )
 from coinmill.registry import job
 from coinmill.runtime import pin
@@ -35,11 +33,12 @@ def entry_versions(catalog: DataFrame) -> DataFrame:
 
     named = catalog.where(F.col("gecko_id").isNotNull())
     loads = last_per_key(named, ["gecko_id", "loaded_at"], ["doc_id"], _CONTENT)
-    series = coin_series("loaded_at")
+    series = Series(catalog, ["gecko_id"], ["loaded_at"])
+    compared = with_neighbours(loads, series, neighbours, before=1, after=1)
     # From here on, only the first load of each version carries the texts.
     content = F.when(F.col("starts") == 1, F.struct(*_CONTENT))
-    marked = with_neighbours(loads, series, neighbours).withColumn("content", content)
-    counted = with_earlier(pin(marked.drop(*_CONTENT)), series, {"begun": (F.sum, F.col("starts"))})
+    marked = pin(compared.withColumn("content", content).drop(*_CONTENT))
+    counted = with_running(marked, series, earlier={"begun": (F.sum, F.col("starts"))})
     version_no = (F.zeroifnull("begun") + F.col("starts")).cast("int")
     return (
         counted.groupBy("gecko_id", version_no.alias("version_no"))
@@ -53,24 +52,26 @@ def entry_versions(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _successive_runs(runs: DataFrame) -> DataFrame:
-    """``(run_id, previous_run_id)`` for each run that follows another of its source."""
-    per_source = Series(["base_url"], ["started_at", "run_id"], period_no("started_at"))
-    steps = with_previous(runs, per_source, previous_run_id="run_id")
+def _successive_runs(runs: DataFrame, catalogs: DataFrame) -> DataFrame:
+    """``(run_id, previous_run_id)`` for each run with a catalog that is not its source's first."""
+    per_source = Series(runs, ["base_url"], ["started_at", "run_id"])
+    with_catalog = runs.join(catalogs, "run_id", "left_semi")
+    steps = with_previous(with_catalog, per_source, previous_run_id="run_id")
     return steps.select("run_id", "previous_run_id").dropna()
 
 
 def compare_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The coins listed, delisted or changed between each catalog of a source and the one before."""
     catalogs = pin(newest_usable(catalog_responses(responses, "lists"), ["run_id"]))
-    pairs = _successive_runs(runs.join(catalogs, "run_id", "left_semi"))
+    pairs = _successive_runs(runs, catalogs)
     sides = pairs.withColumn("side", F.explode(F.array("previous_run_id", "run_id")))
     elements = explode_elements(
         sides.join(catalogs.withColumnRenamed("run_id", "side"), "side"), *sides.columns
     )
     element = F.col("element")
-    parsed = parse_object(element, {service_key(name): kind for name, kind in CATALOG_FIELDS.items()})
-    entries = elements.where(is_object(element)).select(*sides.columns, "pos", F.inline(F.array(parsed)))
+    sent_fields = {service_key(name): kind for name, kind in CATALOG_FIELDS.items()}
+    parsed = F.inline(F.array(parse_object(element, sent_fields)))
+    entries = elements.where(is_object(element)).select(*sides.columns, "pos", parsed)
 
     def first_entry(run: str) -> Column:
         return F.min_by(entry_content(), F.when(F.col("side") == F.col(run), F.col("pos")))

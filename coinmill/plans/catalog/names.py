@@ -37,8 +37,9 @@ def similar_names(catalog: DataFrame) -> DataFrame:
     The search runs on distinct names. Coins are joined in only to write out the pairs found, and
     those joins are salted, as a name that many coins share gives many pairs.
     """
-    entries = current_entries(catalog, "name")
-    named = entries.select(plain_text("name").alias("text"), F.struct("gecko_id", "name").alias("coin"))
+    named = current_entries(catalog, "name").select(
+        plain_text("name").alias("text"), F.struct("gecko_id", "name").alias("coin")
+    )
     coins = pin(named.where(F.length("text") >= MIN_NAME_LENGTH))
     names = coins.groupBy("text").count()
     equal = names.where(F.col("count") > 1).select("text", F.col("text").alias("other"))

@@ -71,11 +71,12 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
 def bridge_hops(catalog: DataFrame) -> DataFrame:
     """Each platform's distance from the one with most coins, a step being a coin on both."""
     # Coins on the same platforms are the same bridge, which leaves few bridges to search.
-    bridges = _coin_platforms(catalog).groupBy("platforms")
     presence = pin(
-        bridges.agg(F.min("gecko_id").alias("group"), F.count("*").alias("coins")).select(
-            F.explode("platforms").alias("node"), "group", "coins", F.size("platforms").alias("ends")
-        )
+        _coin_platforms(catalog)
+        .groupBy("platforms")
+        .agg(F.min("gecko_id").alias("group"), F.count("*").alias("coins"))
+        .withColumn("ends", F.size("platforms"))
+        .select(F.explode("platforms").alias("node"), "group", "coins", "ends")
     )
     platforms = presence.groupBy("node").agg(F.sum("coins").alias("coins"))
     hub = platforms.orderBy(F.desc("coins"), "node").limit(1)

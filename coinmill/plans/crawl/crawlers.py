@@ -69,8 +69,8 @@ def catalog_element_problem(element: Column) -> Column:
 
 
 def _findings(elements: DataFrame, reason: Column, message: Column) -> DataFrame:
-    accepted = F.col("reason").isNull()
-    outcome = {"message": F.when(accepted, message), "rejected": F.when(~accepted, F.col("element"))}
+    accepted, element = F.col("reason").isNull(), F.col("element")
+    outcome = {"message": F.when(accepted, message), "rejected": F.when(~accepted, element)}
     return elements.withColumn("reason", reason).withColumns(outcome).drop("element")
 
 
@@ -121,7 +121,7 @@ def crawl_markets(
     batching: Batching = Batching(),
     legacy_atl: bool = False,
 ) -> DataFrame:
-    """Request quotes for each run's catalog and publish one message per quote to the markets topic."""
+    """Request quotes for each run's catalog, and publish each quote to the markets topic."""
     findings = market_findings(plan_requests(runs, service, batching), service, legacy_atl)
     return publisher.send(findings, MARKETS_TOPIC, label)
 

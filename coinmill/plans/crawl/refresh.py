@@ -1,11 +1,11 @@
 """The whole workflow: check the ping, crawl catalog and markets, publish, and load both tables."""
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +95,7 @@ class Refresh:
                 return action(*arguments)
             except Exception:
                 logger.exception("%s failed; trying again in %g seconds", name, self.retry_seconds)
-                time.sleep(self.retry_seconds)
+                sleep(self.retry_seconds)
         return action(*arguments)
 
 

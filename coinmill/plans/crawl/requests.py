@@ -65,7 +65,9 @@ def market_url(batching: Batching = Batching()) -> Column:
     return F.concat("base_url", F.lit(URL_BEFORE_IDS), "ids", F.lit(after_ids))
 
 
-def requests_for(runs: DataFrame, id_lists: DataFrame, batching: Batching = Batching()) -> DataFrame:
+def requests_for(
+    runs: DataFrame, id_lists: DataFrame, batching: Batching = Batching()
+) -> DataFrame:
     """The market requests of ``runs``, given the ids in their catalogs."""
     batches = join_ids(assign_batches(id_lists, batching))
     return batches.join(runs.select("run_id", "base_url"), "run_id").select(

@@ -55,7 +55,7 @@ def load_archives(files: DataFrame, markets: Table, unreadable: Table) -> None:
 
 @job
 def archive_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack all ZIP archives into a table of members, reporting unreadable ones without failing."""
+    """Unpack ZIP archives into a table of members, reporting unreadable ones without failing."""
     files = read_input(spark, data_dir, "remote_files")
     return expand_archives(files, Table.scratch(spark, "members"))
 

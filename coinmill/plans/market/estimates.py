@@ -44,7 +44,8 @@ def estimate_periods(daily_sketches: DataFrame) -> DataFrame:
     starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, THETA_BITS)).alias(name) for name in _DISTINCT
+        F.theta_sketch_estimate(F.theta_union_agg(name, THETA_BITS)).alias(name)
+        for name in _DISTINCT
     ]
     return (
         daily_sketches.select("*", F.explode(periods).alias("period_kind", "period_start"))
@@ -56,9 +57,9 @@ def estimate_periods(daily_sketches: DataFrame) -> DataFrame:
 def turnover_quantiles(history: DataFrame) -> DataFrame:
     """Per UTC day: estimated quantiles of the share of supply traded."""
     traded = history.where(F.col("last_updated").isNotNull() & has_turnover())
+    quantiles = F.percentile_approx(supply_traded(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     days = traded.groupBy(utc_day("last_updated").alias("utc_day")).agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx(supply_traded(), list(QUANTILES.values()), QUANTILE_ACCURACY).alias("at"),
+        F.count("*").alias("row_count"), quantiles.alias("at")
     )
     named = [F.col("at")[index].alias(name) for index, name in enumerate(QUANTILES)]
     return days.select("utc_day", "row_count", *named)
@@ -76,12 +77,15 @@ def frequent_coins(messages: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(gecko_id, {TRACKED_COINS})").alias("sketch"),
         )
     )
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_COINS}), {math.ceil(2 / min_share)})"
+    combined = f"approx_top_k_combine(sketch, {TRACKED_COINS})"
+    top = f"approx_top_k_estimate({combined}, {math.ceil(2 / min_share)})"
     # Grouping by the topic gives no row for no messages, where combining no sketches would fail.
     merged = sketches.groupBy(F.lit(MARKETS_TOPIC)).agg(
         F.sum("messages").alias("total_messages"), F.expr(top).alias("top")
     )
-    estimates = merged.select(F.inline("top").alias("gecko_id", "estimated_messages"), "total_messages")
+    estimates = merged.select(
+        F.inline("top").alias("gecko_id", "estimated_messages"), "total_messages"
+    )
     return estimates.where(F.col("estimated_messages") >= min_share * F.col("total_messages"))
 
 

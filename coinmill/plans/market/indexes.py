@@ -39,7 +39,7 @@ def chain_index(history: DataFrame) -> DataFrame:
 
 
 def index_betas(history: DataFrame) -> DataFrame:
-    """Per coin: the least-squares line of its daily returns on the index's, and their correlation."""
+    """Per coin: the least-squares line of its returns on the index's, and their correlation."""
     returns = pin(_returns(history).where(F.col("daily_return").isNotNull()))
     index = Lookup(_index_returns(returns).where(F.col("members") > 0), ["utc_day"])
     own, market = "daily_return", "index_return"
@@ -69,17 +69,17 @@ def cap_weights(history: DataFrame, limit: float = 0.05) -> DataFrame:
     cap = F.col("market_cap")
     closes = pin(daily_closes(history, "market_cap").where(is_positive(cap)).drop("close_price"))
     largest = top_per_group(closes, ["utc_day"], [cap.desc()], most_capped).groupBy("utc_day")
-    heads = Lookup(largest.agg(F.sort_array(F.collect_list(cap), asc=False).alias("head")), ["utc_day"])
+    head = F.sort_array(F.collect_list(cap), asc=False)
+    heads = Lookup(largest.agg(head.alias("head")), ["utc_day"])
 
     # The other caps are added up directly: subtracting one huge cap from the total would lose them.
     least = F.element_at("head", -1)
-    days = heads.join_to(closes, spread_by=["gecko_id"]).groupBy("utc_day").agg(
-        F.count("*").alias("coins"),
-        F.sum(cap).alias("total"),
-        (
-            F.sum(F.when(cap < least, cap).otherwise(0))
-            + (F.count_if(cap >= least) - most_capped) * F.max(least)
-        ).alias("tail"),
+    tied_with_head = (F.count_if(cap >= least) - most_capped) * F.max(least)
+    tail = F.sum(F.when(cap < least, cap).otherwise(0)) + tied_with_head
+    days = (
+        heads.join_to(closes, spread_by=["gecko_id"])
+        .groupBy("utc_day")
+        .agg(F.count("*").alias("coins"), F.sum(cap).alias("total"), tail.alias("tail"))
     )
 
     def weight_per_cap(_: Column, capped: Column) -> Column:
@@ -92,9 +92,9 @@ def cap_weights(history: DataFrame, limit: float = 0.05) -> DataFrame:
     weight = F.when(F.col("coins") <= most_capped, 1 / F.col("coins")).otherwise(
         F.least(F.lit(limit), cap * F.col("scale"))
     )
-    return Lookup(scales, ["utc_day"]).join_to(closes, spread_by=["gecko_id"]).select(
-        "utc_day", "gecko_id", cap, (cap / F.col("total")).alias("raw_weight"), weight.alias("weight")
-    )
+    raw_weight = (cap / F.col("total")).alias("raw_weight")
+    scaled = Lookup(scales, ["utc_day"]).join_to(closes, spread_by=["gecko_id"])
+    return scaled.select("utc_day", "gecko_id", cap, raw_weight, weight.alias("weight"))
 
 
 @job

@@ -43,7 +43,8 @@ def top_movers(history: DataFrame, count: int = 10) -> DataFrame:
         .withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
     )
     top = top_per_group(moves, ["utc_day", "side"], [F.abs(change).desc(), "gecko_id"], count)
-    return top.select("utc_day", "side", "place", "gecko_id", "previous_price", "close_price", change)
+    prices = ("previous_price", "close_price", "daily_return")
+    return top.select("utc_day", "side", "place", "gecko_id", *prices)
 
 
 def weekly_turnover_leaders(history: DataFrame, count: int = 20) -> DataFrame:

@@ -7,7 +7,7 @@ from coinmill.functions.numbers import is_positive, relative_change
 from coinmill.functions.times import days_between
 from coinmill.operators.history import QUOTE_KEY, is_keyed, quotes
 from coinmill.operators.latest import last_per_key
-from coinmill.operators.series import coin_series, with_earlier, with_previous
+from coinmill.operators.series import quote_series, with_previous, with_running
 from coinmill.registry import job
 from coinmill.sources.inputs import read_input
 
@@ -18,9 +18,8 @@ def price_records(history: DataFrame) -> DataFrame:
     # Of equal prices the earliest holds the record, which for a maximum means negating the time.
     high = F.struct(price, (-F.unix_micros(time)).alias("seniority"), time)
     low = F.struct(price, F.unix_micros(time).alias("seniority"), time)
-    rows = with_earlier(
-        quotes(history), coin_series("last_updated"), {"high": (F.max, high), "low": (F.min, low)}
-    )
+    records = {"high": (F.max, high), "low": (F.min, low)}
+    rows = with_running(quotes(history), quote_series(history), earlier=records)
     is_high, is_low = price > F.col("high.current_price"), price < F.col("low.current_price")
     broken = F.when(is_high, F.col("high")).otherwise(F.col("low"))
     return rows.where(is_high | is_low).select(
@@ -39,7 +38,7 @@ def supply_jumps(history: DataFrame, min_share: float = 0.05) -> DataFrame:
     widened = known.withColumn("new_supply", F.col("circulating_supply").cast("double"))
     steps = with_previous(
         last_per_key(widened, QUOTE_KEY, ["doc_id"], ["new_supply"]),
-        coin_series("last_updated"),
+        quote_series(history),
         previous_at="last_updated",
         old_supply="new_supply",
     )

@@ -4,9 +4,9 @@ With ``t`` counted in half-lives, the recurrence ``s = w * s + (1 - w) * price``
 
     s[n] = sum over i <= n of (1 - w[i]) * price[i] * 2 ** (t[i] - t[n])
 
-That is a running sum, so it can be taken hour by hour and carried from one hour to the next. The
-powers are always measured from the start of a nearby hour or era, which keeps them in range for a
-history of any length.
+That is a running sum, so it can be taken piece by piece and carried from one piece to the next. A
+piece is one block of a coin's series within one era of 64 half-lives. Powers are measured from the
+start of the era, which keeps them in range for a history of any length.
 """
 
 import math
@@ -14,69 +14,69 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import hour_start, hours_between, period_no
+from coinmill.functions.times import hours_between, period_start
 from coinmill.operators.history import QUOTE_KEY, quotes
+from coinmill.operators.series import BLOCK, quote_series
 from coinmill.registry import job
 from coinmill.sources.inputs import read_input
 
 HALF_LIFE_HOURS = 24
 ERA_HOURS = 64 * HALF_LIFE_HOURS
 
-_COIN_HOUR = ["gecko_id", "hour"]
+_PIECE = ["gecko_id", "era", BLOCK]
 
 
-def _decay(hours: Column) -> Column:
-    return F.pow(0.5, hours / HALF_LIFE_HOURS)
+def _decay(start: Column | str, end: Column | str) -> Column:
+    return F.pow(0.5, hours_between(start, end) / HALF_LIFE_HOURS)
 
 
 def _intake(price: str, time: str, previous_time: Column) -> Column:
-    """What a quote adds to the sum, valued at the start of its hour; a first quote counts whole."""
+    """What a quote adds to the sum, valued at the start of its era; a first quote counts whole."""
     rate = -math.log(2) / HALF_LIFE_HOURS
     share = F.coalesce(-F.expm1(rate * hours_between(previous_time, time)), F.lit(1.0))
-    return F.col(price) * share * _decay(hours_between(time, hour_start(time)))
+    return F.col(price) * share * _decay(time, "era")
 
 
-def _opening_sums(hours: DataFrame) -> DataFrame:
-    """Per coin and hour: the sum up to and including its first quote, valued at the hour's start."""
-    coin = Window.partitionBy("gecko_id").orderBy("hour")
+def _opening_sums(pieces: DataFrame) -> DataFrame:
+    """Per piece: the sum up to and including its first quote, valued at the start of its era."""
+    coin = Window.partitionBy("gecko_id").orderBy("first_at")
     earlier = coin.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_era = earlier.partitionBy("gecko_id", "era")
-    hour, era = F.col("hour"), F.col("era")
-
-    first = _intake("first_price", "first_at", F.lag("last_at").over(coin))
-    hours = hours.withColumns({"first": first, "era": F.floor(hour / ERA_HOURS) * ERA_HOURS})
-    total = (F.col("first") + F.col("rest")) * _decay(era - hour)
-    hours = hours.withColumns(
-        {
-            "in_era": F.zeroifnull(F.sum(total).over(earlier_in_era)),
-            "ends_era": F.lead("era").over(coin) != era,
-        }
-    )
+    era, total = F.col("era"), F.col("first") + F.col("rest")
+    in_era = F.zeroifnull(F.sum(total).over(earlier.partitionBy("gecko_id", "era")))
     era_total = F.when(F.col("ends_era"), F.struct(era, (F.col("in_era") + total).alias("sum")))
     from_eras = F.aggregate(
-        "past_eras", F.lit(0.0), lambda so_far, past: so_far + past["sum"] * _decay(hour - past["era"])
+        "past_eras",
+        F.lit(0.0),
+        lambda so_far, past: so_far + past["sum"] * _decay(past["era"], era),
+    )
+    return (
+        pieces.withColumn("first", _intake("first_price", "first_at", F.lag("last_at").over(coin)))
+        .withColumns({"in_era": in_era, "ends_era": F.lead("era").over(coin) != era})
+        # The list has one item per 64 days of the coin's history.
+        .withColumn("past_eras", F.collect_list(era_total).over(earlier))
+        .select(*_PIECE, (from_eras + F.col("in_era") + F.col("first")).alias("opening"))
     )
-    opening = from_eras + F.col("in_era") * _decay(hour - era) + F.col("first")
-    # The list has one item per 64 days of the coin's history.
-    hours = hours.withColumn("past_eras", F.collect_list(era_total).over(earlier))
-    return hours.select(*_COIN_HOUR, opening.alias("opening"))
 
 
 def smooth(history: DataFrame) -> DataFrame:
     """Each quote with its ``smoothed_price``, in which the past loses half its weight per day."""
-    in_hour = Window.partitionBy(*_COIN_HOUR).orderBy("last_updated")
-    previous = F.lag("last_updated").over(in_hour)
-    intake = F.when(previous.isNull(), 0.0).otherwise(_intake("current_price", "last_updated", previous))
-    ticks = quotes(history).withColumn("hour", period_no("last_updated")).withColumn("intake", intake)
-    hours = ticks.groupBy(*_COIN_HOUR).agg(
+    in_piece = Window.partitionBy(*_PIECE).orderBy("last_updated")
+    previous = F.lag("last_updated").over(in_piece)
+    intake = F.when(previous.isNotNull(), _intake("current_price", "last_updated", previous))
+    ticks = (
+        quote_series(history)
+        .with_blocks(quotes(history))
+        .withColumns({"era": period_start("last_updated", ERA_HOURS), BLOCK: F.zeroifnull(BLOCK)})
+        .withColumn("intake", intake.otherwise(0.0))
+    )
+    pieces = ticks.groupBy(*_PIECE).agg(
         F.min("last_updated").alias("first_at"),
         F.min_by("current_price", "last_updated").alias("first_price"),
         F.max("last_updated").alias("last_at"),
         F.sum("intake").alias("rest"),
     )
-    at_hour_start = F.col("opening") + F.sum("intake").over(in_hour)
-    smoothed = at_hour_start * _decay(hours_between(hour_start("last_updated"), "last_updated"))
-    return ticks.join(_opening_sums(hours), _COIN_HOUR).select(
+    smoothed = (F.col("opening") + F.sum("intake").over(in_piece)) * _decay("era", "last_updated")
+    return ticks.join(_opening_sums(pieces), _PIECE).select(
         *QUOTE_KEY, "current_price", smoothed.alias("smoothed_price")
     )
 

@@ -1,19 +1,18 @@
 """Figures over the 24 hours up to each quote.
 
-Spark recomputes a sliding frame for every row, which is quadratic for a busy coin. So each span is
-put together from three parts that take a single pass each:
-
-* the quote's own hour, up to the quote;
-* the 23 whole hours before that, from hourly totals;
-* the same hour of the day before, from the quote's time of day on.
+Spark recomputes a sliding frame for every row, which is quadratic for a busy coin. But a span of 24
+hours is the quote's own day up to the quote, plus the day before from the same time of day on. So
+every quote is echoed into the next day, and both parts become running aggregates within one day.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import relative_change
-from coinmill.functions.times import add_hours, period_no
-from coinmill.operators.history import QUOTE_KEY, quotes
+from coinmill.functions.times import add_hours, utc_day
+from coinmill.operators.history import COIN_DAY, QUOTE_KEY, quotes
+from coinmill.operators.latest import last_per_key
+from coinmill.operators.series import Aggregates, Series, with_running
 from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
@@ -21,32 +20,27 @@ from coinmill.sources.inputs import read_input
 SPAN_HOURS = 24
 REPORTED = ("high_24h", "low_24h", "price_change_percentage_24h")
 
-_COIN_HOUR = ["gecko_id", "hour"]
+# An echo sorts before an own quote of the same time.
+_ORDER = ("time", "is_own")
+_TICK = ("last_updated", "current_price")
 
 
-def _tick() -> Column:
-    return F.struct("last_updated", "current_price")
+def _with_echoes(ticks: DataFrame) -> DataFrame:
+    """Each row twice: at its own ``time`` and ``utc_day``, and as an echo 24 hours later."""
+    echo_time = add_hours("last_updated", SPAN_HOURS)
+    return (
+        ticks.withColumn("is_own", F.explode(F.lit([True, False])))
+        .withColumn("time", F.when(F.col("is_own"), F.col("last_updated")).otherwise(echo_time))
+        .withColumn("utc_day", utc_day("time"))
+    )
 
 
-def _whole_hours(ticks: DataFrame) -> DataFrame:
-    """Per coin and hour: the totals of the 23 hours before, and the last quote of the day before."""
-    hours = ticks.groupBy(*_COIN_HOUR).agg(
-        F.count("*").alias("count"),
-        F.max("current_price").alias("high"),
-        F.min("current_price").alias("low"),
-        F.max("last_updated").alias("last_updated"),
-        F.max_by("current_price", "last_updated").alias("current_price"),
-    )
-    coin = Window.partitionBy("gecko_id").orderBy("hour")
-    between = coin.rangeBetween(1 - SPAN_HOURS, -1)
-    older = coin.rangeBetween(-2 * SPAN_HOURS, -SPAN_HOURS - 1)
-    return hours.select(
-        *_COIN_HOUR,
-        F.sum("count").over(between).alias("count_between"),
-        F.max("high").over(between).alias("high_between"),
-        F.min("low").over(between).alias("low_between"),
-        F.max(_tick()).over(older).alias("older_base"),
-    )
+def _figures(part: str, price: Column) -> Aggregates:
+    return {
+        f"{part}_count": (F.sum, price.isNotNull().cast("bigint")),
+        f"{part}_high": (F.max, price),
+        f"{part}_low": (F.min, price),
+    }
 
 
 def trailing_figures(history: DataFrame) -> DataFrame:
@@ -54,42 +48,33 @@ def trailing_figures(history: DataFrame) -> DataFrame:
 
     The change is measured from the latest quote that is 24 to 48 hours older.
     """
-    ticks = pin(quotes(history, *REPORTED)).withColumn("hour", period_no("last_updated"))
-    own = ticks.withColumns({"time": F.col("last_updated"), "is_own": F.lit(True)})
-    echoes = ticks.drop(*REPORTED).withColumns(
-        {
-            "hour": F.col("hour") + SPAN_HOURS,
-            "time": add_hours("last_updated", SPAN_HOURS),
-            "is_own": F.lit(False),
-        }
+    is_own, price = F.col("is_own"), F.col("current_price")
+    rows = _with_echoes(pin(quotes(history, *REPORTED)))
+    # A day's last echo also opens the next day, as the base of the quotes before any other echo.
+    openers = last_per_key(rows.where(~is_own), COIN_DAY, ["time"], [*_ORDER, *_TICK])
+    spans = with_running(
+        rows.unionByName(openers.withColumn("utc_day", F.date_add("utc_day", 1)), True),
+        Series(_with_echoes(history), COIN_DAY, _ORDER),
+        earlier={
+            **_figures("today", F.when(is_own, price)),
+            "base": (F.max, F.when(~is_own, F.struct(*_TICK))),
+        },
+        later=_figures("yesterday", F.when(~is_own, price)),
     )
-    rows = own.unionByName(echoes, allowMissingColumns=True).join(_whole_hours(ticks), _COIN_HOUR)
 
-    # In both directions an echo sorts before an own quote of the same time, so both ends count.
-    hour = Window.partitionBy(*_COIN_HOUR).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    up_to, from_on = hour.orderBy("time", "is_own"), hour.orderBy(F.desc("time"), "is_own")
-    is_own, price = F.col("is_own"), F.col("current_price")
+    def base_within(hours: int) -> Column:
+        recent = F.col("base.last_updated") >= add_hours("last_updated", -hours)
+        return F.when(recent, F.col("base.current_price"))
 
-    def three_parts(aggregate, between: Column) -> list[Column]:
-        own_hour = aggregate(F.when(is_own, price)).over(up_to)
-        return [own_hour, between, aggregate(F.when(~is_own, price)).over(from_on)]
-
-    spans = rows.withColumns(
-        {
-            "quotes_24h": sum(three_parts(F.count, F.zeroifnull("count_between"))),
-            "seen_high": F.greatest(*three_parts(F.max, F.col("high_between"))),
-            "seen_low": F.least(*three_parts(F.min, F.col("low_between"))),
-            "base": F.coalesce(F.max(F.when(~is_own, _tick())).over(up_to), "older_base"),
-        }
-    )
-    recent = F.col("base.last_updated") >= add_hours("last_updated", -2 * SPAN_HOURS)
-    base_price = F.when(recent, F.col("base.current_price"))
+    # A base that is exactly 24 hours old is also the first quote of the span.
+    first_price, base_price = base_within(SPAN_HOURS), base_within(2 * SPAN_HOURS)
+    between = F.zeroifnull("yesterday_count") + F.zeroifnull("today_count")
     return spans.where(is_own).select(
         *QUOTE_KEY,
         price,
-        "quotes_24h",
-        "seen_high",
-        "seen_low",
+        (first_price.isNotNull().cast("int") + between + 1).alias("quotes_24h"),
+        F.greatest(first_price, "yesterday_high", "today_high", price).alias("seen_high"),
+        F.least(first_price, "yesterday_low", "today_low", price).alias("seen_low"),
         base_price.alias("base_price"),
         (relative_change(price, base_price) * 100).alias("seen_change_percentage"),
         *REPORTED,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coinmill.functions.numbers import if_finite, if_number, is_finite
 from coinmill.functions.times import days_between, hours_between, utc_day
 from coinmill.operators.history import QUOTE_KEY, is_keyed, quotes
-from coinmill.operators.series import coin_series, with_neighbours, with_previous
+from coinmill.operators.series import Series, quote_series, with_neighbours, with_previous
 from coinmill.registry import job
 from coinmill.schemas import MARKET_FIELDS, NUMBER_FIELDS, TIME_FIELDS
 from coinmill.sources.inputs import read_input
@@ -16,7 +16,8 @@ def _field_summary(name: str) -> Column:
     value, none = F.col(name), F.lit(0).cast("bigint")
     blanks, non_finite, finite = none, none, F.lit(None).cast("double")
     if name in NUMBER_FIELDS:
-        blanks, non_finite, finite = F.count_if(value == 0), F.count_if(~is_finite(name)), if_finite(name)
+        blanks, non_finite = F.count_if(value == 0), F.count_if(~is_finite(name))
+        finite = if_finite(name)
     elif name not in TIME_FIELDS:
         blanks = F.count_if(value == "")
     return F.struct(
@@ -31,7 +32,7 @@ def _field_summary(name: str) -> Column:
 
 
 def profile_fields(history: DataFrame) -> DataFrame:
-    """Per load day and market field: the null, blank and non-finite values, and the finite range."""
+    """Per load day and field: the null, blank and non-finite values, and the finite range."""
     days = history.groupBy(utc_day("loaded_at").alias("load_day"))
     summaries = days.agg(F.array(*map(_field_summary, MARKET_FIELDS)).alias("fields"))
     return summaries.select("load_day", F.inline("fields"))
@@ -94,7 +95,7 @@ def coin_freshness(history: DataFrame, max_age_hours: float = 72) -> DataFrame:
 def find_gaps(history: DataFrame, min_hours: float = 24) -> DataFrame:
     """The pauses of more than ``min_hours`` between a coin's quote times."""
     times = history.where(is_keyed()).select(*QUOTE_KEY).distinct()
-    steps = with_previous(times, coin_series("last_updated"), gap_start="last_updated")
+    steps = with_previous(times, quote_series(history), gap_start="last_updated")
     return steps.select(
         "gecko_id",
         "gap_start",
@@ -104,8 +105,8 @@ def find_gaps(history: DataFrame, min_hours: float = 24) -> DataFrame:
     ).where(F.col("gap_hours") > min_hours)
 
 
-def with_local_median(prices: DataFrame, reach: int) -> DataFrame:
-    """Add the ``median_price`` of each quote's ``neighbourhood``: itself and ``reach`` either way."""
+def with_local_median(prices: DataFrame, series: Series, reach: int) -> DataFrame:
+    """Add the ``median_price`` of each quote's ``neighbourhood``: it and ``reach`` either way."""
 
     def nearby(window: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.collect_list("current_price").over(window.rowsBetween(-reach, reach))}
@@ -113,7 +114,7 @@ def with_local_median(prices: DataFrame, reach: int) -> DataFrame:
     count, ordered = F.size("nearby"), F.sort_array("nearby")
     lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (count - 1, count))
     return (
-        with_neighbours(prices, coin_series("last_updated"), nearby, reach)
+        with_neighbours(prices, series, nearby, before=reach, after=reach)
         .withColumns({"neighbourhood": count, "median_price": lower / 2 + upper / 2})
         .drop("nearby")
     )
@@ -123,7 +124,7 @@ def find_outliers(history: DataFrame, reach: int = 5, factor: float = 4) -> Data
     """The quotes more than ``factor`` times above or below the median of their neighbourhood."""
     ratio = F.col("ratio")
     return (
-        with_local_median(quotes(history, "doc_id"), reach)
+        with_local_median(quotes(history, "doc_id"), quote_series(history), reach)
         .withColumn("ratio", F.try_divide("current_price", "median_price"))
         .where((F.col("neighbourhood") >= reach) & ((ratio > factor) | (ratio < 1 / factor)))
         .select("doc_id", *QUOTE_KEY, "current_price", "neighbourhood", "median_price", "ratio")

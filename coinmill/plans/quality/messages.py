@@ -17,8 +17,6 @@ from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import Table
 
-_OFFSET_BLOCK_BITS = 20
-
 
 def _field_problem(fields: Fields, json_types: Column) -> Column:
     """The first flaw of a decoded object, given the JSON type that each field was sent in."""
@@ -43,12 +41,13 @@ def validate(messages: DataFrame, fields: Fields) -> DataFrame:
     decoded = decode(messages, fields, keep=["topic", *POSITION, "msg_value"])
     # Only a valid object can yield an id, so most messages skip the tests that parse again.
     no_id = F.col("gecko_id").isNull()
+    json_types = json_text.value_types(text, fields)
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "no_value")
         .when(no_id & text.isNull(), "bad_encoding")
         .when(no_id & ~json_text.is_json(text), "not_json")
         .when(no_id & ~json_text.opens_object(text), "not_object")
-        .otherwise(json_text.let(json_text.value_types(text, fields), partial(_field_problem, fields)))
+        .otherwise(json_text.let(json_types, partial(_field_problem, fields)))
     )
     return decoded.withColumn("reason", reason)
 
@@ -67,10 +66,12 @@ def quarantine_messages(log: MessageLog, fit: Mapping[str, Table], quarantine: T
         checked = pin(checked.withColumn("msg_value", F.when(~is_fit, F.col("msg_value"))))
         rows = checked.where(is_fit).drop("topic", "msg_value", "reason")
         stored = fit[topic].replace(with_metrics(rows, topic))
-        return checked.where(~is_fit).select("topic", *POSITION, "reason", "msg_value"), stored.count()
+        set_aside = checked.where(~is_fit).select("topic", *POSITION, "reason", "msg_value")
+        return set_aside, stored.count()
 
     positions = log.read(*fit).select("topic", *POSITION).distinct()
-    expected, *topics = together(spark, positions.count, *[partial(sort_out, topic) for topic in fit])
+    sortings = [partial(sort_out, topic) for topic in fit]
+    expected, *topics = together(spark, positions.count, *sortings)
     unfit = reduce(DataFrame.union, [rows for rows, _ in topics])
     stored = quarantine.replace(unfit.withColumn("value_bytes", F.octet_length("msg_value")))
     found = stored.count() + sum(count for _, count in topics)
@@ -82,9 +83,7 @@ def quarantine_messages(log: MessageLog, fit: Mapping[str, Table], quarantine: T
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the messages of each topic partition."""
     present = messages.select("topic", *POSITION, "msg_time").distinct()
-    offsets = Series(
-        ["topic", "msg_partition"], ["msg_offset"], F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    )
+    offsets = Series(messages, ["topic", "msg_partition"], ["msg_offset"])
     steps = with_previous(present, offsets, previous="msg_offset", time_before="msg_time")
     return steps.where(F.col("msg_offset") > F.col("previous") + 1).select(
         "topic",

@@ -1,6 +1,6 @@
 """Applying the message log to tables that hold one row per key.
 
-A table that does not exist yet is first filled from the stored history. The merge itself is a single
+A table that does not exist yet is first filled from the stored history. The merge itself is one
 commit of the rows that change: stopped midway it leaves the table as it was, and applied again it
 changes no stored field. Each merge returns the table with the ``outcome`` for every row.
 """

@@ -21,22 +21,26 @@ from coinmill.sources.tables import DailyTable, Table
 _FRACTIONAL = [name for name, kind in MARKET_FIELDS.items() if isinstance(kind, FractionalType)]
 
 
+def _is_negative_zero(value: Column) -> Column:
+    return (value == 0) & value.cast("string").startswith("-")
+
+
 def collapse_copies(history: DataFrame) -> DataFrame:
     """One row per distinct snapshot: its lowest ``doc_id``, its ``copies`` and their load times."""
     # Grouping turns -0.0 into 0.0, so one bit per field remembers the signs of the kept row.
     negative_zeros = sum(
-        F.when((F.col(name) == 0) & F.col(name).cast("string").startswith("-"), 1 << bit).otherwise(0)
+        F.when(_is_negative_zero(F.col(name)), 1 << bit).otherwise(0)
         for bit, name in enumerate(_FRACTIONAL)
     )
     groups = history.groupBy(*MARKET_FIELDS).agg(
         F.min("doc_id").alias("doc_id"),
-        F.min_by(negative_zeros, "doc_id").alias("negative_zeros"),
+        F.min_by(negative_zeros, "doc_id").alias("signs"),
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
     signed = {
-        name: F.when(F.getbit("negative_zeros", F.lit(bit)) == 1, -F.col(name)).otherwise(F.col(name))
+        name: F.when(F.getbit("signs", F.lit(bit)) == 1, -F.col(name)).otherwise(F.col(name))
         for bit, name in enumerate(_FRACTIONAL)
     }
     return groups.withColumns(signed).select(
@@ -87,7 +91,7 @@ def backfill_metrics(
 ) -> DataFrame:
     """Write the history with its metrics by UTC day, and return the rows written.
 
-    ``days`` redoes just those days and leaves the others alone; None among them is the undated rows.
+    ``days`` redoes just those days and leaves the others alone; None among them means undated rows.
     """
     if days is not None:
         history = history.where(reduce(operator.or_, map(_quoted_on, days), F.lit(False)))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A key with no more rows than this is not worth splitting, whatever its share of the table.
+MIN_SHARE_SETTING = "spark.coinmill.minHotKeyRows"
 
 # Results are the same under any session; these settings only make the jobs faster.
 RECOMMENDED_SETTINGS = {
@@ -53,12 +55,29 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/coinmill/{name}-{uuid.uuid4().hex}"
 
 
+def fair_share(spark: SparkSession, total_rows: int) -> float:
+    """How many of a table's rows one key may send to one task before it is split."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(total_rows / (2 * tasks), int(spark.conf.get(MIN_SHARE_SETTING, "10000")))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def pin_measured(rows: DataFrame) -> DataFrame:
+    """Like `pin`, but as Parquet, so that later plans know the true size of ``rows``.
+
+    A checkpoint keeps the size that Spark had estimated. In a loop of joins those estimates are
+    multiplied again in every pass, until planning does nothing but arithmetic on them.
+    """
+    folder = work_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:

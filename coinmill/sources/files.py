@@ -43,7 +43,7 @@ class TableHost:
 
 @dataclass(frozen=True)
 class WebHost:
-    """Downloads from ``url``, in which ``{file_id}`` stands for the id. Each file is fetched once."""
+    """Downloads each file once from ``url``, in which ``{file_id}`` stands for its id."""
 
     url: str
     fetcher: Fetcher = Fetcher(HttpTransport())

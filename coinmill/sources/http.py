@@ -33,7 +33,7 @@ class HttpTransport:
             raise OSError(f"not a web address: {url}")
         escaped = urllib.parse.quote(url, safe="%/:?=&,+@[]")
         try:
-            request = urllib.request.Request(escaped, headers=dict(self.headers), method=self.method)
+            request = urllib.request.Request(escaped, headers=self.headers, method=self.method)
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status, response.read()
         except urllib.error.HTTPError as refusal:

@@ -8,10 +8,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.schemas import INPUT_TABLES, POSITION
-from coinmill.sources.inputs import input_path, stream_files
+from coinmill.schemas import POSITION
+from coinmill.sources.inputs import input_path, read_files, stream_files
 from coinmill.sources.tables import Table, not_yet_stored
 
+# A backlog in a broker is worked off in micro-batches of this size.
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 _OFFSET_BAND_BITS = 26
 # `monotonically_increasing_id` counts a task's rows in its lower bits.
 _ROW_COUNTER_MASK = (1 << 33) - 1
@@ -39,8 +42,8 @@ class FolderLog:
     max_bytes_per_batch: int | None = None
 
     def read(self, *topics: str) -> DataFrame:
-        reader = self.spark.read.schema(INPUT_TABLES["message_log"])
-        return reader.parquet(self.path, recursiveFileLookup=True).where(F.col("topic").isin(*topics))
+        messages = read_files(self.spark, self.path, "message_log", recursiveFileLookup=True)
+        return messages.where(F.col("topic").isin(*topics))
 
     def stream(self, *topics: str) -> DataFrame:
         messages = stream_files(self.spark, self.path, "message_log", self.max_bytes_per_batch)
@@ -78,7 +81,8 @@ class KafkaLog:
         return self._subscribe(self.spark.read, topics)
 
     def stream(self, *topics: str) -> DataFrame:
-        return self._subscribe(self.spark.readStream, topics)
+        batch = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self._subscribe(self.spark.readStream.option("maxOffsetsPerTrigger", batch), topics)
 
     def publish(self, messages: DataFrame, topic: str, label: str = "") -> None:
         values = messages.select(F.col("message").cast("binary").alias("value"))

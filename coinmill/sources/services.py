@@ -1,5 +1,6 @@
 """The market-data service that crawls ask: live over HTTP, or replayed from landed responses."""
 
+import threading
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -72,10 +73,12 @@ class LiveService:
     polls: int = 60
     poll_seconds: float = 60
     crawl_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    # Crawlers that run side by side take turns, which keeps the rate bounded and the ids unique.
+    _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def pings(self, runs: DataFrame) -> DataFrame:
-        calls = _run_calls(runs, PING_ENDPOINT)
-        return self._call(calls, "gate", PING_ENDPOINT, is_good_ping(), self.polls, self.poll_seconds)
+        calls, healthy = _run_calls(runs, PING_ENDPOINT), is_good_ping()
+        return self._call(calls, "gate", PING_ENDPOINT, healthy, self.polls, self.poll_seconds)
 
     def catalogs(self, runs: DataFrame, crawler: str) -> DataFrame:
         calls = _run_calls(runs, CATALOG_ENDPOINT + CATALOG_QUERY)
@@ -97,7 +100,8 @@ class LiveService:
             if attempt:
                 time.sleep(pause)
             label = f"{self.crawl_id}.{crawler}.{endpoint.replace('/', '-')}.{attempt}"
-            landed = self.landing.append(self._attempt(calls, crawler, endpoint), label)
+            with self._turn:
+                landed = self.landing.append(self._attempt(calls, crawler, endpoint), label)
             responses = landed if responses is None else responses.unionByName(landed)
             calls = landed.where(~done).select(*calls.columns)
             if calls.isEmpty():

@@ -41,9 +41,10 @@ class DocumentStore:
         """
         label = label or uuid.uuid4().hex
         spark = rows.sparkSession
-        stage = f"{shared_folder(spark)}/coinmill/documents/{self.database}.{self.collection}/{label}"
+        staging = f"{shared_folder(spark)}/coinmill/documents/{self.database}.{self.collection}"
         document_id = F.concat_ws(":", F.lit(label), F.monotonically_increasing_id())
-        documents = Table(spark, stage).append(rows.withColumn("_id", document_id), label)
+        stage = Table(spark, f"{staging}/{label}")
+        documents = stage.append(rows.withColumn("_id", document_id), label)
         options = {
             "connection.uri": self.uri,
             "database": self.database,

@@ -6,6 +6,7 @@ one writer per table and a file system with atomic renames, as streaming checkpo
 """
 
 import json
+import logging
 import operator
 import re
 import uuid
@@ -20,6 +21,8 @@ from coinmill.operators.latest import last_per_key
 from coinmill.runtime import work_folder
 from coinmill.sources.storage import Storage
 
+logger = logging.getLogger(__name__)
+
 _COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>add|all)-(?P<label>[\w.-]*)", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
 _CHANGE = "_change"
@@ -105,6 +108,7 @@ class Table:
         self._write(rows, pending)
         self._storage.write_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
         self._storage.rename(pending, self._folder(commit))
+        logger.info("wrote %s", self._folder(commit))
         return commit
 
 

@@ -4,7 +4,7 @@ The SQL is written for clarity rather than scale, over views named after the inp
 compare every job that has such a file with it.
 
 A line ``-- uses: a, b`` makes the results of other files available under their names. In
-``-- uses: a(b)``, the file ``a`` is applied to the table or file ``b``, which it calls ``$relation``.
+``-- uses: a(b)``, the file ``a`` reads the table or file ``b`` as its ``$relation``.
 """
 
 import re

@@ -64,8 +64,8 @@ def track_hourly_candles(log: MessageLog, target: KeyedTable, every: str | None
 
     def step(batch: DataFrame, label: str) -> None:
         quotes = decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced())
-        new = record_new(quotes, target, label)
-        fold_into(target, new.withColumn("hour_start", hour_start("last_updated")), aggregates, label)
+        new = record_new(quotes, target, label).withColumn("hour_start", hour_start("last_updated"))
+        fold_into(target, new, aggregates, label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)
 

@@ -1,40 +1,46 @@
 """Alerts for sudden price moves, withdrawn again when a late quote or a correction undoes them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import relative_change
-from coinmill.functions.times import period_no
+from coinmill.functions.times import add_hours, period_start
 from coinmill.operators.history import QUOTE_KEY, is_priced
 from coinmill.operators.joins import Lookup
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
-from coinmill.operators.series import coin_series, with_previous
+from coinmill.operators.series import quote_series, with_previous
 from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.schemas import MARKETS_TOPIC, POSITION, PRICE_FIELDS, PUBLISH_ORDER
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import KeyedTable, covering_ranges, not_yet_stored
-from coinmill.streaming.batches import journal, record_new, run_stream
+from coinmill.sources.tables import KeyedTable, not_yet_stored
+from coinmill.streaming.batches import journal, near_times, record_new, run_stream
 
 ALERT_KEY = QUOTE_KEY
 ALERT_SHARE = 0.1
 
-_COIN_DAY = ["gecko_id", "day_no"]
+_COIN_DAY = ["gecko_id", "day_start"]
 
 
 def price_jumps(messages: DataFrame) -> DataFrame:
     """The quotes that differ from their coin's preceding one by more than `ALERT_SHARE`."""
     quotes = last_per_key(messages, QUOTE_KEY, PUBLISH_ORDER, ["current_price"])
     steps = with_previous(
-        quotes, coin_series("last_updated"), previous_at="last_updated", previous_price="current_price"
+        quotes, quote_series(messages), previous_at="last_updated", previous_price="current_price"
     )
     changes = steps.withColumn("change_share", relative_change("current_price", "previous_price"))
     return changes.where(F.abs("change_share") > ALERT_SHARE)
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day_no", period_no("last_updated", hours=24))
+    return rows.withColumn("day_start", period_start("last_updated", hours=24))
+
+
+def _day_ends() -> Column:
+    """Generates the first and the last instant of a day."""
+    last = F.timestamp_micros(F.unix_micros(add_hours("day_start", 24)) - 1)
+    return F.explode(F.array("day_start", last))
 
 
 def _days_to_read(all_days: DataFrame, touched: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def _days_to_read(all_days: DataFrame, touched: DataFrame) -> DataFrame:
     Alerts can change on a touched day and on the next; those are marked ``redo``. The day before
     only supplies the preceding quote.
     """
-    coin = Window.partitionBy("gecko_id").orderBy("day_no")
+    coin = Window.partitionBy("gecko_id").orderBy("day_start")
     is_touched = F.col("touched").isNotNull()
     return (
         all_days.join(touched.select("gecko_id"), "gecko_id", "left_semi")
@@ -77,10 +83,11 @@ def track_alerts(log: MessageLog, target: KeyedTable, every: str | None = None)
             dated = days.join_to(_with_day(alerts), spread_by=["last_updated"])
             return dated.where("redo").select(*alerts.columns)
 
-        nearby = journal(target).read().where(covering_ranges(days.rows, "day_no", F.col("day_no")))
-        standing = on_redone_days(pin(price_jumps(days.join_to(nearby, spread_by=POSITION))))
-        undone = on_redone_days(target.read()).join(standing, list(ALERT_KEY), "left_anti")
-        target.upsert(standing, undone, label)
+        nearby = near_times(days.rows.select(_day_ends().alias("last_updated")), "last_updated")
+        needed = pin(days.join_to(journal(target).read().where(nearby), POSITION, "left_semi"))
+        standing = on_redone_days(pin(price_jumps(needed)))
+        before = on_redone_days(target.read().where(nearby))
+        target.upsert(standing, before.join(standing, list(ALERT_KEY), "left_anti"), label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)
 

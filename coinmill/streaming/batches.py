@@ -64,7 +64,7 @@ def near_times(rows: DataFrame, column: str) -> Column:
 
 
 def fold_into(target: KeyedTable, rows: DataFrame, aggregates: Aggregates, label: str) -> None:
-    """Aggregate new rows by the target's key, whose last column is a time, and revise those keys."""
+    """Aggregate new rows by the target's key, which ends in a time, and revise those keys."""
     revised = rows.groupBy(*target.key).agg(
         *[aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()]
     )

@@ -43,7 +43,7 @@ def ingest_topic(log: MessageLog, topic: str, target: Table, every: str | None =
 
 
 def ingest_distinct_snapshots(log: MessageLog, target: Table, every: str | None = None) -> None:
-    """Append each keyed snapshot once, however it is spelled and at whatever position it is sent."""
+    """Append each keyed snapshot once, however it is spelled and wherever in the log it is."""
 
     def step(batch: DataFrame, label: str) -> None:
         snapshots = decode(batch, MARKET_FIELDS).where(is_keyed())
@@ -66,7 +66,9 @@ def timeliness() -> dict[str, Column]:
     return {"lag_seconds": lag, "route": route}
 
 
-def route_by_timeliness(log: MessageLog, live: Table, aside: Table, every: str | None = None) -> None:
+def route_by_timeliness(
+    log: MessageLog, live: Table, aside: Table, every: str | None = None
+) -> None:
     """Append market messages that are on time to ``live``, and all others to ``aside``."""
 
     def step(batch: DataFrame, label: str) -> None:
@@ -84,8 +86,8 @@ def route_by_timeliness(log: MessageLog, live: Table, aside: Table, every: str |
 def enrich_from_catalog(
     log: MessageLog, catalog: DataFrame, target: Table, every: str | None = None
 ) -> None:
-    """Append market messages with the name and platforms that the catalog had at the job's start."""
-    current = current_entries(catalog, "name", "platforms").withColumnRenamed("name", "catalog_name")
+    """Append market messages with the name and platforms that the catalog had at the start."""
+    current = current_entries(catalog, "name", "platforms")
     entries = Lookup(current.withColumn("in_catalog", F.lit(True)), ["gecko_id"])
 
     def step(batch: DataFrame, label: str) -> None:
@@ -97,7 +99,7 @@ def enrich_from_catalog(
             "current_price",
             supply_traded().alias("circulating_movement"),
             F.isnotnull("in_catalog").alias("in_catalog"),
-            "catalog_name",
+            F.col("name").alias("catalog_name"),
             "platforms",
         )
         target.append(enriched, label)

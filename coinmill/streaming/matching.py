@@ -54,8 +54,8 @@ def match_listings(markets: DataFrame, lists: DataFrame) -> DataFrame:
 def _within_reach(stored: DataFrame, messages: DataFrame, direction: int) -> DataFrame:
     """The stored rows of the same coins as ``messages``, in their period or the adjacent one."""
     period = F.col("period")
-    reach = messages.select("gecko_id", F.explode(F.array(period, period + direction)).alias("period"))
-    periods = Lookup(reach.distinct(), ["gecko_id", "period"])
+    reach = F.explode(F.array(period, period + direction)).alias("period")
+    periods = Lookup(messages.select("gecko_id", reach).distinct(), ["gecko_id", "period"])
     nearby = stored.where(covering_ranges(periods.rows, "period", period))
     return periods.join_to(nearby, spread_by=POSITION, how="left_semi")
 

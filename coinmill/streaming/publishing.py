@@ -16,9 +16,17 @@ from coinmill.runtime import together, work_folder
 from coinmill.schemas import CATALOG_ENDPOINT, LISTS_TOPIC, MARKETS_ENDPOINT, MARKETS_TOPIC, TOPICS
 from coinmill.sources.inputs import input_path, stream_files
 from coinmill.sources.logs import FolderLog, MessageLog
-from coinmill.sources.tables import Table, not_yet_stored
+from coinmill.sources.tables import Table, covering_ranges, not_yet_stored
 from coinmill.streaming.batches import run_stream
 
+_RUN_BAND_BITS = 20
+
+
+def _near_runs(table: Table, rows: DataFrame) -> DataFrame:
+    """The part of a table in which the runs of ``rows`` can be."""
+    band = F.shiftright("run_id", _RUN_BAND_BITS)
+    return table.read().where(covering_ranges(rows, "run_id", band))
+
 
 def _publishable(responses: DataFrame) -> DataFrame:
     """The successful responses whose records belong on a ``topic``."""
@@ -32,7 +40,8 @@ def _publishable(responses: DataFrame) -> DataFrame:
 
 def _records(responses: DataFrame) -> DataFrame:
     element, is_listing = F.col("element"), F.col("topic") == LISTS_TOPIC
-    accepted = F.when(is_listing, catalog_element_problem(element).isNull()).otherwise(is_object(element))
+    is_entry = catalog_element_problem(element).isNull()
+    accepted = F.when(is_listing, is_entry).otherwise(is_object(element))
     message = F.when(is_listing, catalog_message(element)).otherwise(market_message(element))
     elements = explode_elements(usable(responses), "response_id", "run_id", "topic").where(accepted)
     return elements.select(
@@ -56,22 +65,28 @@ def publish_responses(
     admitted, waiting = outbox.side_table("admitted_runs"), outbox.side_table("waiting")
 
     def step(batch: DataFrame, label: str) -> None:
-        just_admitted = admitted.append(not_yet_stored(healthy_run_ids(batch), admitted, ["run_id"]), label)
-        gate = partial(Lookup(admitted.read(), ["run_id"]).join_to, _publishable(batch), ["response_id"])
-        ready = gate(how="left_semi")
+        healthy = not_yet_stored(healthy_run_ids(batch), admitted, ["run_id"])
+        just_admitted = admitted.append(healthy, label)
+        gate = Lookup(_near_runs(admitted, batch), ["run_id"])
+        ready, held = (
+            gate.join_to(_publishable(batch), ["response_id"], how)
+            for how in ("left_semi", "left_anti")
+        )
         if waiting.exists():
             released = Lookup(just_admitted, ["run_id"])
-            ready = ready.union(released.join_to(waiting.read(), ["response_id"], how="left_semi"))
+            earlier = _near_runs(waiting, just_admitted)
+            ready = ready.union(released.join_to(earlier, ["response_id"], "left_semi"))
         records, _ = together(
             outbox.spark,
             lambda: outbox.append(_records(ready), label),
-            lambda: waiting.append(gate(how="left_anti"), label),
-        )
-        together(
-            outbox.spark,
-            *[partial(log.publish, records.where(F.col("topic") == topic), topic, label) for topic in TOPICS],
+            lambda: waiting.append(held, label),
         )
 
+        def publish(topic: str) -> None:
+            log.publish(records.where(F.col("topic") == topic), topic, label)
+
+        together(outbox.spark, *[partial(publish, topic) for topic in TOPICS])
+
     run_stream(responses, outbox, step, every)
 
 

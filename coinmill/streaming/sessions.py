@@ -36,8 +36,9 @@ def unite(spans: DataFrame) -> DataFrame:
     """Join a coin's spans that overlap or lie at most the longest pause apart."""
     coin = Window.partitionBy("gecko_id").orderBy("session_start")
     reached = F.max("session_end").over(coin.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("session_start") > add_hours(reached, MAX_PAUSE_HOURS)
     return (
-        spans.withColumn("after_pause", F.col("session_start") > add_hours(reached, MAX_PAUSE_HOURS))
+        spans.withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(coin))
         .groupBy("gecko_id", "session_no")
         .agg(
@@ -49,8 +50,18 @@ def unite(spans: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The sessions that had not ended for good before the earliest of their coin's ``spans``."""
+    earliest = add_hours(F.min("session_start"), -MAX_PAUSE_HOURS).alias("earliest")
+    reach = spans.groupBy("gecko_id").agg(earliest)
+    # A plain bound lets the scan skip the old sessions, which the join alone would have to read.
+    bound = F.timestamp_micros(F.lit(reach.agg(F.min(F.unix_micros("earliest"))).first()[0]))
+    recent = sessions.where(F.col("session_end") >= bound).join(reach, "gecko_id")
+    return recent.where(F.col("session_end") >= F.col("earliest")).drop("earliest")
+
+
 def track_sessions(log: MessageLog, target: KeyedTable, every: str | None = None) -> None:
-    """Keep each coin's sessions in ``target``, keyed by `SESSION_KEY`; late quotes can unite two."""
+    """Keep each coin's sessions in ``target``, keyed by `SESSION_KEY`."""
 
     def step(batch: DataFrame, label: str) -> None:
         quotes = decode(batch, market_fields(*QUOTE_KEY), POSITION).where(is_keyed())
@@ -58,10 +69,7 @@ def track_sessions(log: MessageLog, target: KeyedTable, every: str | None = None
         if not target.exists():
             target.upsert(unite(spans), label=label)
             return
-        earliest = add_hours(F.min("session_start"), -MAX_PAUSE_HOURS)
-        reach = spans.groupBy("gecko_id").agg(earliest.alias("earliest"))
-        within = target.read().join(reach, "gecko_id").where(F.col("session_end") >= F.col("earliest"))
-        stored = pin(within.drop("earliest"))
+        stored = pin(_within_reach(target.read(), spans))
         sessions = unite(stored.unionByName(spans))
         target.upsert(sessions, stored.join(sessions, list(SESSION_KEY), "left_anti"), label)
 

@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny stages never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -34,7 +36,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Take the paths of large data: nothing is broadcast, and small partitions stay apart."""
+    """Take the paths of large data: hot keys are split, and no lookup is broadcast."""
     with settings(spark, LARGE_DATA_SETTINGS):
         yield
 

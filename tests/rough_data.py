@@ -4,6 +4,7 @@ Times and figures come from short lists, so that ties and exact boundaries are c
 holds a third of the rows, most of them within a few hours.
 """
 
+import itertools
 import json
 import math
 import random
@@ -27,7 +28,7 @@ PLATFORMS = [
     *[None, {}, {"": ""}, {"main": None}, {"main": "0x0"}, {"main": " 0X0 ", " main": "0x0"}],
     *[{"main": "0xa", "side": "0xa"}, {"side": "0xa", "main": "0xa"}, {"Main": "0xa"}],
 ]
-MISTYPED = ["2.5", "NaN", "", True, {"usd": 1, "name": "inner"}, [1], 7.0, 3_000_000_000, 1e39, None]
+MISTYPED = ["2.5", "NaN", "", True, {"usd": 1, "name": "inner"}, [1], 7.0, 3 * 10**9, 1e39, None]
 ODD_TIMES = [
     *["2024-01-02", "2024-01-02T03:04", "2024-01-02T03:04Z", "2024-01-02 03:04:05", "", "unknown"],
     *["2024-01-01T23:30:00-02:00", "2024-01-02T03:04:05.123456+0530", "2021-02-30T00:00:00Z"],
@@ -37,12 +38,14 @@ BROKEN_VALUES = [
     *[None, b"", b" ", b"null", b"7", b'"text"', b"{}", b"[]", b'[{"gecko_id": "x"}]', b"test"],
     *[b'{"gecko_id": "x"', b'{"gecko_id": "x"} tail', b'{"gecko_id": "x"}{"gecko_id": "y"}'],
     *[b'{"gecko_id": "x"},{"gecko_id": "y"}', b'{"gecko_id": "x"}]', b"{'gecko_id': 'x'}"],
-    *[b'{"gecko_id": "x", "ath": NaN}', b'{"gecko_id": "x",}', b'{"gecko_id": "\xff"}', b"\x9c\xfe"],
+    *[b'{"gecko_id": "x", "ath": NaN}', b'{"gecko_id": "x",}', b'{"gecko_id": "\xff"}'],
+    b"\x9c\xfe",
     *[b'{"gecko_id": 7, "name": true}', b'{"Gecko_Id": "x"}', b'\n {"gecko_id": "padded"} \r\n'],
 ]
 BAD_ANSWERS = [
-    *[(None, None), (None, "[]"), (429, "[]"), (503, "<html>"), (200, None), (200, ""), (200, "{}")],
-    *[(200, "null"), (200, '[{"id": "cut'), (200, '[{"id": "x"}] tail'), (200, "['x']"), (200, "[]")],
+    *[(None, None), (None, "[]"), (429, "[]"), (503, "<html>"), (200, None), (200, "")],
+    *[(200, "{}"), (200, "null"), (200, '[{"id": "cut'), (200, '[{"id": "x"}] tail')],
+    *[(200, "['x']"), (200, "[]")],
 ]
 ODD_ELEMENTS = [None, 7, "withheld", '{"id": "in a string"}', [{"id": "x"}], {}, {"ID": "x"}, True]
 
@@ -79,13 +82,14 @@ def _coin(dice: random.Random) -> str:
 
 def _snapshot(dice: random.Random, days: int) -> dict:
     coin = _coin(dice)
-    price = dice.choice([1.0, 1.0, 1.04, 1.1, 1.25, dice.uniform(1, 1.3), dice.choice([0.01, 4, 100])])
+    prices = [1.0, 1.0, 1.04, 1.1, 1.25, dice.uniform(1, 1.3), dice.choice([0.01, 4, 100])]
+    giant_or_zero = 1e25 if coin == "a,b" else 0.0
     return dict.fromkeys(NUMBER_FIELDS, 2.0) | {
         "gecko_id": coin,
         "symbol": dice.choice(["sym", "", " ", "0", None]),
         "name": dice.choice(NAMES[:-2]),
-        "current_price": price,
-        "market_cap": dice.choice([1e3, 1e3, 1e6, 10 ** dice.uniform(2, 9), 1e25 * (coin == "a,b")]),
+        "current_price": dice.choice(prices),
+        "market_cap": dice.choice([1e3, 1e3, 1e6, 10 ** dice.uniform(2, 9), giant_or_zero]),
         "market_cap_rank": dice.choice([None, 0, 1, 7]),
         "total_volume": dice.choice([0.0, 500.0, 16_777_217.0, dice.uniform(1, 1e4)]),
         "circulating_supply": dice.choice([1000.0, 1000.0, 1040.0, 1100.0, 0.0]),
@@ -101,10 +105,9 @@ def _snapshot(dice: random.Random, days: int) -> dict:
 
 def _market_history(dice: random.Random) -> list[dict]:
     rows = [_snapshot(dice, days=dice.choice([14, 60])) for _ in range(3000)]
+    fractional = [name for name in NUMBER_FIELDS if name != "market_cap_rank"]
     for row in dice.sample(rows, 900):
-        row[dice.choice([name for name in NUMBER_FIELDS if name != "market_cap_rank"])] = dice.choice(
-            ODD_NUMBERS
-        )
+        row[dice.choice(fractional)] = dice.choice(ODD_NUMBERS)
     for row in dice.sample(rows, 300):
         row[dice.choice(["current_price", "market_cap", "total_volume"])] = dice.choice(ODD_NUMBERS)
     for row in dice.sample(rows, 120):
@@ -114,15 +117,20 @@ def _market_history(dice: random.Random) -> list[dict]:
     rows += [_snapshot(dice, 1) | {"gecko_id": "undated", "last_updated": None}]
     rows += [_snapshot(dice, 1) | {"gecko_id": "unranked", "market_cap": math.nan}]
     rows += dice.sample(rows, 200) + [rows[0]] * 300 + [dict.fromkeys(MARKET_FIELDS)] * 20
-    loaded = [(row["last_updated"] or at()) + timedelta(hours=dice.choice([-1, 0, 30])) for row in rows]
-    return _numbered(dice, [row | {"loaded_at": time} for row, time in zip(rows, loaded)])
+
+    def loaded(row: dict) -> dict:
+        delay = timedelta(hours=dice.choice([-1, 0, 30]))
+        return row | {"loaded_at": (row["last_updated"] or at()) + delay}
+
+    return _numbered(dice, list(map(loaded, rows)))
 
 
 def _entry(dice: random.Random, coin: str | None) -> dict:
-    steady = random.Random(coin)
+    steady = random.Random(str(coin))
+    symbols = ["abc", " ABC ", "É", "é", "", None, coin]
     return {
         "gecko_id": coin,
-        "symbol": dice.choice([steady] * 9 + [dice]).choice(["abc", " ABC ", "É", "é", "", None, coin]),
+        "symbol": dice.choice([steady] * 9 + [dice]).choice(symbols),
         "name": dice.choice([steady] * 9 + [dice]).choice(NAMES),
         "platforms": dice.choice([steady] * 2 + [dice]).choice(PLATFORMS),
     }
@@ -138,7 +146,8 @@ def _catalog_history(dice: random.Random) -> list[dict]:
         bridged = {f"net-{number}": "0x1", f"net-{number - 1}" if number else "main": f"0xb{link}"}
         current = bridged if number < 5 or 7 < number < 10 else {"main": f"0xc{link}"}
         for day, platforms in enumerate([relisted, current]):
-            rows.append(_entry(dice, f"link-{link}") | {"platforms": platforms, "loaded_at": at(days=day)})
+            load = {"platforms": platforms, "loaded_at": at(days=day)}
+            rows.append(_entry(dice, f"link-{link}") | load)
     return _numbered(dice, rows)
 
 
@@ -163,7 +172,7 @@ def _message_log(dice: random.Random) -> list[dict]:
     values += [("markets", _snapshot(dice, 70) | {"market_cap_rank": rank}) for rank in MISTYPED]
     values += [("markets", _snapshot(dice, 14) | {"gecko_id": "logged only"})]
     values += [("lists", _flawed(dice, _entry(dice, _coin(dice)))) for _ in range(300)]
-    values += [(topic, value) for topic in ("markets", "lists", "Markets") for value in BROKEN_VALUES]
+    values += itertools.product(("markets", "lists", "Markets"), BROKEN_VALUES)
     values += dice.sample(values, 100)
     dice.shuffle(values)
     rows, offsets = [], {}
@@ -192,18 +201,21 @@ def _body(dice: random.Random, records: list[dict]) -> str:
 
 def _crawls(dice: random.Random) -> tuple[list[dict], list[dict]]:
     healthy = json.dumps({"region": "b", "gecko_says": HEALTHY_PING})
-    bad_pings = [(200, healthy.lower()), (503, healthy), (200, f"[{healthy}]"), (200, healthy + "x")]
+    bad_pings = [(200, healthy.lower()), (503, healthy)]
+    bad_pings += [(200, f"[{healthy}]"), (200, healthy + "x")]
     runs, responses = [], []
 
     def land(run_id, crawler, endpoint, good, request_no=None, bad=BAD_ANSWERS) -> None:
         for _ in range(dice.choice([0, 1, 1, 2, 2, 3])):
             status, body = (200, good()) if dice.random() < 0.6 else dice.choice(bad)
-            call = {"run_id": run_id, "crawler": crawler, "endpoint": endpoint, "request_no": request_no}
+            call = {"run_id": run_id, "crawler": crawler, "endpoint": endpoint}
             answer = {"fetched_at": at(minutes=dice.randrange(300)), "status": status, "body": body}
-            responses.append({"response_id": len(responses), **call, **answer})
+            numbers = {"response_id": len(responses), "request_no": request_no}
+            responses.append(numbers | call | answer)
 
     def catalog() -> str:
-        return _body(dice, [_entry(dice, _coin(dice)) for _ in range(dice.choice([1, 49, 50, 101]))])
+        size = dice.choice([1, 49, 50, 101])
+        return _body(dice, [_entry(dice, _coin(dice)) for _ in range(size)])
 
     def page() -> str:
         return _body(dice, [_snapshot(dice, 14) | {"roi": None} for _ in range(dice.randrange(15))])
@@ -223,18 +235,22 @@ def _crawls(dice: random.Random) -> tuple[list[dict], list[dict]]:
 
 def _files(dice: random.Random) -> dict[str, list[dict]]:
     def lines(count: int, end: bytes = b"\n") -> bytes:
-        return end.join(message(0, _flawed(dice, _snapshot(dice, 3)))["msg_value"] for _ in range(count))
+        snapshots = [_flawed(dice, _snapshot(dice, 3)) for _ in range(count)]
+        return end.join(message(0, snapshot)["msg_value"] for snapshot in snapshots)
 
     plain = zip_of(("notes.txt", b"notes"), ("m.jsonl", lines(5) + b"\n"))
     stored = zip_of(("ok.jsonl", lines(2)), ("data", b"intact"), compression=zipfile.ZIP_STORED)
     contents = [
-        *[plain, plain, plain[:-30], stored.replace(b"intact", b"broken"), b"", b"<html>", zip_of()],
+        *[plain, plain, plain[:-30], stored.replace(b"intact", b"broken"), b"", b"<html>"],
+        zip_of(),
         zip_of(("d/", b""), ("d/été b.jsonl", lines(3, b"\r\n")), ("d/empty.jsonl", b"")),
         zip_of(("m.jsonl", lines(1)), ("m.jsonl", b"\n\r\n\xff\n{}\r\r\n \n" + lines(2))),
         zip_of(("../out.jsonl", lines(1)), ("/root.jsonl", lines(1)), ("a..b", b"x"), ("", b"x")),
         zip_of(("inner.zip", plain), ("UPPER.JSONL", lines(1))),
     ]
-    paths = ["a/x.zip", "a/y z.zip", "b/données.bin", "top.zip", "c/d/e", "f/x", "g/x", "h/x.gz", "i/_x"]
+    paths = ["a/x.zip", "a/y z.zip", "b/données.bin", "top.zip", "c/d/e"]
+    paths += ["f/x", "g/x", "h/x.gz", "i/_x"]
+    landed = {"a/x.zip": b"old", "f/x": b"", "i/_x": b"1", "other": b"2"}
     unsafe = ["", "/etc/x", "a/../x", ".."]
     manifest = [
         {
@@ -251,6 +267,6 @@ def _files(dice: random.Random) -> dict[str, list[dict]]:
         "file_manifest": manifest,
         "landed_files": [
             {"file_path": path, "modified_at": at(), "content": content}
-            for path, content in [("a/x.zip", b"old"), ("f/x", b""), ("i/_x", b"1"), ("other", b"2")]
+            for path, content in landed.items()
         ],
     }

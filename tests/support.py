@@ -5,7 +5,8 @@ import json
 import math
 import warnings
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -16,12 +17,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from coinmill.runtime import MIN_SHARE_SETTING
 from coinmill.schemas import INPUT_TABLES
 from coinmill.sql import expand
 
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MIN_SHARE_SETTING: "1",
 }
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -33,14 +36,23 @@ def at(**offset: float) -> datetime:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_each(names: Iterable[str], action: Callable[[str], object]) -> dict[str, Future]:
+    """Run an action per name, a few at a time: on small data, one alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action, name) for name in names}
 
 
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
@@ -83,6 +95,19 @@ def message(offset: int, value: object, topic: str = "markets", **overrides: obj
     } | overrides
 
 
+def response(response_id: int, endpoint: str, body: object, **overrides: object) -> dict:
+    """A row of the landed responses. Any body but a text is sent as JSON."""
+    return {
+        "response_id": response_id,
+        "run_id": 1,
+        "crawler": "markets",
+        "endpoint": endpoint,
+        "fetched_at": at(seconds=response_id),
+        "status": 200,
+        "body": body if isinstance(body, str) else json.dumps(body),
+    } | overrides
+
+
 def zip_of(*members: tuple[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with warnings.catch_warnings(), zipfile.ZipFile(buffer, "w") as archive:
@@ -137,7 +162,8 @@ def assert_same_rows(actual, expected) -> None:
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
-        assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+        assert actual.schema.names == expected.schema.names
+        assert actual.schema.types == expected.schema.types
     actual, expected = (sorted(records(side), key=_sort_key) for side in (actual, expected))
     for found, wanted in zip(actual, expected):
         differing = [name for name in wanted if not _same(found[name], wanted[name])]

@@ -1,21 +1,19 @@
 """Every job that has a DuckDB statement must return exactly what the statement does."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from coinmill.registry import all_jobs
 from coinmill.sql import has_sql, sql_for
-from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, run_sql, settings
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, run_each, run_sql, settings
 
 JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if has_sql(name)]
 
 
 def run_jobs(spark, data_dir: str, names: list[str]) -> dict[str, Future]:
-    """Run jobs a few at a time; on such small data, one alone leaves most cores idle."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda n=name: JOBS[n](spark, data_dir).toArrow()) for name in names}
+    return run_each(names, lambda name: JOBS[name](spark, data_dir).toArrow())
 
 
 @pytest.fixture(scope="module")
