@@ -26,15 +26,13 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._key_hash = F.xxhash64(*key)
+        self.key, self._key_hash = list(key), F.xxhash64(*key)
         counts = rows.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
         largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         share = fair_share(rows.sparkSession, total_rows=largest.pop(None, 0))
         self.parts = {key: math.ceil(n / share) for key, n in largest.items() if n > share}
 
     def _parts_of_key(self) -> Column:
-        if not self.parts:
-            return F.lit(1)
         parts = F.create_map(*map(F.lit, chain.from_iterable(self.parts.items())))
         return F.when(self._key_hash.isin(*self.parts), parts[self._key_hash]).otherwise(1)
 
@@ -42,9 +40,14 @@ class HotKeys:
         """Give each row one of its key's salts, chosen by columns that vary within the key."""
         return rows.withColumn(SALT, F.pmod(F.hash(F.xxhash64(*spread_by)), self._parts_of_key()))
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every salt of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
+    def join(
+        self, rows: DataFrame, other: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows``, whose keys these are, to ``other``, whose rows repeat for each salt."""
+        if not self.parts:
+            return rows.join(other, self.key, how)
+        copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
+        return self.scatter(rows, spread_by).join(copies, [*self.key, SALT], how).drop(SALT)
 
 
 def salted_join(
@@ -58,8 +61,7 @@ def salted_join(
 
     ``rows`` is read twice, so pin it first if it is costly.
     """
-    hot = HotKeys(rows, key)
-    return hot.scatter(rows, spread_by).join(hot.replicate(other), [*key, SALT], how).drop(SALT)
+    return HotKeys(rows, key).join(rows, other, spread_by, how)
 
 
 class Lookup:

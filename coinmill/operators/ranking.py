@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import if_number
+from coinmill.operators.joins import Lookup
 from coinmill.runtime import pin
 
 _SLICE = "_slice"
+_ROW_NO = "_row_no"
 
 
 def by_market_cap() -> list[Column]:
@@ -27,55 +29,46 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_places(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    weight: Column | None = None,
-) -> DataFrame:
+def with_places(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's ``place`` in its group, from 1, and the ``group_size``.
 
-    ``group`` may be empty and has no nulls; ``order`` must be unique within it. A row takes up
-    ``weight`` places, one by default. The rows are cut into even slices of the sort order and
-    numbered slice by slice, so that a window over a whole group sees one count per slice.
+    ``group`` may be empty and has no nulls; ``order`` must be unique within it. The rows are sorted
+    into even slices and numbered slice by slice, so that a window over a whole group sees just one
+    count per slice.
     """
-    weight = F.lit(1) if weight is None else weight
-    # The bounds of the slices come from a sample; pinning fixes them for both uses below.
-    sliced = pin(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    slices = Window.partitionBy(*group).orderBy(_SLICE)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(F.sum(weight).alias("size"))
+    slices = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    numbers = {_SLICE: F.spark_partition_id(), _ROW_NO: F.monotonically_increasing_id()}
+    # Spark draws the bounds of the slices anew for every action; pinning fixes them.
+    numbered = pin(slices.withColumns(numbers))
+    in_order = Window.partitionBy(*group).orderBy(_SLICE)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shifts = (
+        numbered.groupBy(*group, _SLICE)
+        .agg(F.count("*").alias("size"), F.max(_ROW_NO).alias("last_row_no"))
         .select(
             *group,
             _SLICE,
-            (F.sum("size").over(slices) - F.col("size")).alias("_offset"),
-            F.sum("size").over(all_slices).alias("group_size"),
+            (F.sum("size").over(in_order) - F.col("last_row_no")).alias("_shift"),
+            F.sum("size").over(whole_group).alias("group_size"),
         )
     )
-    so_far = (
-        Window.partitionBy(*group, _SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    place = F.col("_offset") + F.sum(weight).over(so_far) - weight + 1
-    return sliced.join(offsets, [*group, _SLICE]).withColumn("place", place).drop(_SLICE, "_offset")
+    shifted = Lookup(shifts, [*group, _SLICE]).join_to(numbered, spread_by=[_ROW_NO])
+    return shifted.withColumn("place", F.col(_ROW_NO) + F.col("_shift")).drop(*numbers, "_shift")
 
 
-def value_ranks(
-    rows: DataFrame, group: Sequence[str], value: str, descending: bool = False
-) -> DataFrame:
-    """Each distinct value of a group with its number of ``ties`` and the ``place`` they share."""
-    counted = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
-    order = F.desc(value) if descending else F.asc(value)
-    return with_places(counted, group, [order], weight=F.col("ties"))
-
-
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The ``median`` of each group's non-null values, without gathering them in one task."""
-    ranked = value_ranks(rows.where(F.col(value).isNotNull()), group, value)
-    middle = (F.col("group_size") + 1) / 2
-    last_place = F.col("place") + F.col("ties") - 1
-    central = ranked.where((F.col("place") <= F.ceil(middle)) & (last_place >= F.floor(middle)))
+def with_shared_ranks(placed: DataFrame, tie: Sequence[str]) -> DataFrame:
+    """Add to rows from `with_places` the ``rank``: the first place of the rows equal in ``tie``."""
+    ties = placed.groupBy(*tie).agg(F.min("place").alias("rank"), F.count("*").alias("rows"))
+    shared = Lookup(ties.where(F.col("rows") > 1).drop("rows"), tie)
+    ranked = shared.join_to(placed, spread_by=["place"], how="left")
+    return ranked.withColumn("rank", F.coalesce("rank", "place"))
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, unique: str) -> DataFrame:
+    """The ``median`` of each group's non-null values, without gathering them in one task.
+
+    The column ``unique`` tells apart the rows of a group that have the same value.
+    """
+    placed = with_places(rows.select(*group, value, unique).dropna(), group, [value, unique])
+    central = placed.where(F.abs(F.col("place") - (F.col("group_size") + 1) / 2) < 1)
     return central.groupBy(*group).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))

@@ -16,7 +16,7 @@ from coinmill.operators.series import (
 )
 from coinmill.registry import job
 from coinmill.runtime import pin
-from coinmill.schemas import CATALOG_FIELDS, service_key
+from coinmill.schemas import CATALOG_FIELDS, service_fields
 from coinmill.sources.inputs import read_input
 from coinmill.sources.services import catalog_responses
 from coinmill.sources.tables import Table
@@ -69,8 +69,7 @@ def compare_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
         sides.join(catalogs.withColumnRenamed("run_id", "side"), "side"), *sides.columns
     )
     element = F.col("element")
-    sent_fields = {service_key(name): kind for name, kind in CATALOG_FIELDS.items()}
-    parsed = F.inline(F.array(parse_object(element, sent_fields)))
+    parsed = F.inline(F.array(parse_object(element, service_fields(CATALOG_FIELDS))))
     entries = elements.where(is_object(element)).select(*sides.columns, "pos", parsed)
 
     def first_entry(run: str) -> Column:

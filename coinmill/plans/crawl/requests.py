@@ -51,11 +51,15 @@ def assign_batches(id_lists: DataFrame, batching: Batching = Batching()) -> Data
     )
 
 
+def ids_in_order() -> Column:
+    """Aggregate: the ids of a group of one catalog's entries, in catalog order."""
+    return F.sort_array(F.collect_list(F.struct("pos", "gecko_id")))["gecko_id"]
+
+
 def join_ids(entries: DataFrame) -> DataFrame:
     """One row per batch with its ``ids`` in catalog order. The batch size bounds each list."""
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "gecko_id")))["gecko_id"]
     return entries.groupBy(*REQUEST_KEY).agg(
-        F.count("*").cast("int").alias("id_count"), F.array_join(in_order, ",").alias("ids")
+        F.count("*").cast("int").alias("id_count"), F.array_join(ids_in_order(), ",").alias("ids")
     )
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.paths import beside, is_unsafe_path, normal_path
 from coinmill.operators.archives import list_members, open_archive, open_member
-from coinmill.operators.joins import Lookup, salted_join
+from coinmill.operators.joins import HotKeys
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.python_rows import Record, map_records
 from coinmill.registry import job
-from coinmill.runtime import pin, work_folder
+from coinmill.runtime import pin, together, work_folder
 from coinmill.sources.files import FileHost, Folder, TableHost
 from coinmill.sources.inputs import read_input
 
@@ -39,12 +39,18 @@ def download(
     if landed is None:
         paths = manifest.select(F.col("dest_path").alias("file_path"))
         landed = folder.existing(paths.where(~is_unsafe_path(F.col("file_path"))).distinct())
-    orders = pin(mark_orders(manifest, landed))
+    spark = manifest.sparkSession
+    by_path, by_file = together(
+        spark, lambda: HotKeys(manifest, ["dest_path"]), lambda: HotKeys(manifest, ["file_id"])
+    )
+    orders = pin(_mark(manifest, landed, by_path))
     files = host.fetch(orders.where("wanted").select("file_id").distinct())
-    report = pin(_decide(orders, _describe(files)))
-    blocked = _write(_last_writes(report), files, folder)
-
-    bad_archives = report.where(F.col("outcome") == "bad_zip").count()
+    offered = pin(by_file.join(orders, _describe(files), spread_by=["entry_id"], how="left"))
+    report = pin(_decide(offered, by_path))
+    work = by_file.join(_last_writes(report), files, spread_by=["entry_id"])
+    blocked, bad_archives = together(
+        spark, lambda: _write(work, folder), report.where(F.col("outcome") == "bad_zip").count
+    )
     if bad_archives:
         logger.warning("%d downloads are no readable ZIP and were not unpacked", bad_archives)
     if blocked:
@@ -59,13 +65,13 @@ def download(
     )
 
 
-def mark_orders(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+def _mark(manifest: DataFrame, landed: DataFrame, by_path: HotKeys) -> DataFrame:
     """The orders, marked as ``safe`` and as ``wanted`` given the files landed at the start."""
     orders = manifest.fillna(False, ["do_overwrite", "do_unzip"]).withColumn(
         "safe", ~is_unsafe_path(F.col("dest_path"))
     )
     present = landed.select(F.col("file_path").alias("dest_path"), F.lit(True).alias("landed"))
-    marked = salted_join(orders, present, ["dest_path"], spread_by=["entry_id"], how="left")
+    marked = by_path.join(orders, present, spread_by=["entry_id"], how="left")
     return marked.withColumn("wanted", F.col("safe") & (F.col("do_overwrite") | F.isnull("landed")))
 
 
@@ -78,15 +84,15 @@ def _describe(files: DataFrame) -> DataFrame:
     return list_members(described).withColumn("members", safe)
 
 
-def _decide(orders: DataFrame, described: DataFrame) -> DataFrame:
-    offered = Lookup(described, ["file_id"]).join_to(orders, spread_by=["entry_id"], how="left")
+def _decide(offered: DataFrame, by_path: HotKeys) -> DataFrame:
+    """Each order's outcome, given what the host offers and what earlier orders do."""
     on_host = F.col("sha256").isNotNull()
     firsts = (
         offered.where(F.col("wanted") & on_host)
         .groupBy("dest_path")
         .agg(F.min("entry_id").alias("first_download"))
     )
-    ordered = salted_join(offered, firsts, ["dest_path"], spread_by=["entry_id"], how="left")
+    ordered = by_path.join(offered, firsts, spread_by=["entry_id"], how="left")
     already_there = ~F.col("do_overwrite") & (F.col("first_download") < F.col("entry_id"))
     outcome = (
         F.when(~F.col("safe"), "refused")
@@ -125,7 +131,7 @@ def _last_writes(report: DataFrame) -> DataFrame:
     return last.groupBy("entry_id", "file_id").agg(writes.alias("writes"))
 
 
-def _write(writes: DataFrame, files: DataFrame, folder: Folder) -> int:
+def _write(work: DataFrame, folder: Folder) -> int:
     """Carry out the writes, and count those whose path could not be used."""
     location = folder.location
 
@@ -143,7 +149,6 @@ def _write(writes: DataFrame, files: DataFrame, folder: Folder) -> int:
                     if not target.save(write["path"], source):
                         yield {"path": write["path"]}
 
-    work = salted_join(pin(writes), files, ["file_id"], spread_by=["entry_id"])
     return map_records(work.select("writes", "content"), step, "path string").count()
 
 
@@ -161,5 +166,6 @@ def file_download(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the safe orders whose file is not landed yet or is marked for overwriting."""
     manifest = read_input(spark, data_dir, "file_manifest")
-    orders = mark_orders(manifest, read_input(spark, data_dir, "landed_files"))
+    landed = read_input(spark, data_dir, "landed_files")
+    orders = _mark(manifest, landed, HotKeys(manifest, ["dest_path"]))
     return orders.where("wanted").select(*manifest.columns)

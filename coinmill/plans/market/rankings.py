@@ -7,27 +7,26 @@ from coinmill.functions.metrics import has_turnover, supply_traded
 from coinmill.functions.numbers import is_positive, relative_change
 from coinmill.functions.times import week_start
 from coinmill.operators.history import daily_closes, day_before
-from coinmill.operators.joins import Lookup, salted_join
-from coinmill.operators.ranking import top_per_group, value_ranks
+from coinmill.operators.joins import Lookup
+from coinmill.operators.ranking import top_per_group, with_places, with_shared_ranks
 from coinmill.registry import job
-from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
 
 
 def rank_by_cap(history: DataFrame) -> DataFrame:
     """Each day's closes with their rank and share by market cap, and the places gained in a day."""
     closes = daily_closes(history, "market_cap", "market_cap_rank").drop("close_price")
-    closes = pin(closes.where(is_positive("market_cap")))
-    ranks = value_ranks(closes, ["utc_day"], "market_cap", descending=True)
-    totals = Lookup(closes.groupBy("utc_day").agg(F.sum("market_cap").alias("total")), ["utc_day"])
-    shares = totals.join_to(closes, spread_by=["gecko_id"])
-    return salted_join(shares, ranks, ["utc_day", "market_cap"], spread_by=["gecko_id"]).select(
+    largest_first = [F.desc("market_cap"), "gecko_id"]
+    placed = with_places(closes.where(is_positive("market_cap")), ["utc_day"], largest_first)
+    ranked = with_shared_ranks(placed, tie=["utc_day", "market_cap"])
+    totals = Lookup(placed.groupBy("utc_day").agg(F.sum("market_cap").alias("total")), ["utc_day"])
+    return totals.join_to(ranked, spread_by=["gecko_id"]).select(
         "utc_day",
         "gecko_id",
         "market_cap",
-        F.col("place").alias("cap_rank"),
+        F.col("rank").alias("cap_rank"),
         (F.col("market_cap") / F.col("total")).alias("market_share"),
-        (day_before("place") - F.col("place")).alias("places_gained"),
+        (day_before("rank") - F.col("rank")).alias("places_gained"),
         F.col("market_cap_rank").alias("reported_rank"),
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.metrics import days_since_high, days_since_low
 from coinmill.functions.numbers import if_finite, if_positive, sum_positive
-from coinmill.operators.history import daily_closes, latest_snapshots
+from coinmill.operators.history import COIN_DAY, daily_closes, latest_snapshots
 from coinmill.operators.ranking import exact_medians
 from coinmill.registry import job
 from coinmill.runtime import pin
@@ -16,7 +16,7 @@ def daily_overview(history: DataFrame) -> DataFrame:
     """Per day: the market's size and volume, its rising and falling coins, its concentration."""
     closes = pin(
         daily_closes(history, "market_cap", "total_volume", "price_change_percentage_24h").select(
-            "utc_day",
+            *COIN_DAY,
             if_positive("market_cap").alias("cap"),
             "total_volume",
             if_finite("price_change_percentage_24h").alias("change"),
@@ -35,7 +35,8 @@ def daily_overview(history: DataFrame) -> DataFrame:
         "concentration": F.sum(cap * cap) / F.sum(cap) / F.sum(cap),
     }
     days = closes.groupBy("utc_day").agg(*[v.alias(name) for name, v in (totals | shares).items()])
-    return days.join(exact_medians(closes, ["utc_day"], "change"), "utc_day", "left").select(
+    medians = exact_medians(closes, ["utc_day"], "change", unique="gecko_id")
+    return days.join(medians, "utc_day", "left").select(
         "utc_day", *totals, F.col("median").alias("median_change"), *shares
     )
 

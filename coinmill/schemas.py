@@ -79,6 +79,11 @@ def service_key(field: str) -> str:
     return "id" if field == "gecko_id" else field
 
 
+def service_fields(fields: dict[str, DataType]) -> dict[str, DataType]:
+    """The same fields under the keys that the service sends them with."""
+    return {service_key(name): kind for name, kind in fields.items()}
+
+
 def market_fields(*names: str) -> dict[str, DataType]:
     """Some of the market fields, for jobs that need not decode them all."""
     return {name: MARKET_FIELDS[name] for name in names}
