@@ -9,27 +9,12 @@ from pyspark.sql import SparkSession
 
 from coinmill.runtime import build_session
 from tests.rough_data import rough_tables
-from tests.support import LARGE_DATA_SETTINGS, settings, write_tables
+from tests.support import LARGE_DATA_SETTINGS, SESSION_SETTINGS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        "coinmill-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Thousands of tiny stages never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Neither whole hours from UTC nor free of summer time: no result may depend on it.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
+def spark() -> Iterator[SparkSession]:
+    session = build_session("coinmill-tests", SESSION_SETTINGS)
     yield session
     session.stop()
 

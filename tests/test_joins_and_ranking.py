@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinmill.operators.joins import SALT, HotKeys, Lookup, salted_join
-from coinmill.operators.ranking import exact_medians, top_per_group, with_places
+from coinmill.operators.ranking import exact_medians, top_per_group, with_places, with_shared_ranks
 from tests.support import assert_same_rows, plan_of, records, settings, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -51,15 +51,17 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, names):
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])
-def test_places_equal_row_numbers(rows, group):
+def test_places_and_ranks_equal_those_of_a_window(rows, group):
     rows, order = rows.dropna(), [F.desc("value"), F.col("id")]
     whole = Window.partitionBy(*group)
     expected = rows.select(
         "id",
         F.row_number().over(whole.orderBy(*order)).cast("bigint").alias("place"),
         F.count("*").over(whole).alias("group_size"),
+        F.rank().over(whole.orderBy(order[0])).cast("bigint").alias("rank"),
     )
-    assert_same_rows(with_places(rows, group, order).select(*expected.columns), expected)
+    found = with_shared_ranks(with_places(rows, group, order), tie=[*group, "value"])
+    assert_same_rows(found.select(*expected.columns), expected)
 
 
 def test_medians_are_exact(rows):
@@ -67,7 +69,7 @@ def test_medians_are_exact(rows):
     for row in records(rows):
         groups.setdefault(row["key"], []).append(row["value"])
     expected = [{"key": key, "median": statistics.median(group)} for key, group in groups.items()]
-    assert_same_rows(exact_medians(rows, ["key"], "value"), expected)
+    assert_same_rows(exact_medians(rows, ["key"], "value", unique="id"), expected)
 
 
 def test_top_rows_are_chosen_before_the_shuffle(rows):

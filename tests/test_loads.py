@@ -53,7 +53,8 @@ def test_quarantine_keeps_the_bytes_and_decodes_the_rest(spark, tmp_path):
         message(1, b'{"gecko_id": "c", "platforms": []}', "lists"),
     ]
     fit = {topic: Table(spark, tmp_path / topic) for topic in TOPICS}
-    unfit = quarantine_messages(log_of(spark, tmp_path, sent), fit, Table(spark, tmp_path / "unfit"))
+    quarantine = Table(spark, tmp_path / "quarantine")
+    unfit = quarantine_messages(log_of(spark, tmp_path, sent), fit, quarantine)
     assert values(unfit, "reason", "msg_value") == [
         ("bad_type", sent[-1]["msg_value"]),
         ("bad_encoding", b"\xff\x00"),

@@ -19,7 +19,7 @@ def rows(spark):
     key = F.when(no % 3 == 0, "hot").when(no % 6 != 1, (no % 500).cast("string"))
     time = F.when(no % 3 == 0, no).otherwise(no * 10**9)
     value = F.when(no % 7 != 0, F.pmod(F.hash(no), F.lit(1000)))
-    return spark.range(ROWS).select("id", key.alias("key"), time.alias("time"), value.alias("value"))
+    return spark.range(ROWS).withColumns({"key": key, "time": time, "value": value})
 
 
 @pytest.fixture(params=["even", "sparse"])
