@@ -20,6 +20,7 @@ from coinmill.schemas import record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "coinmill_end_of_text"
+_FAULT = "coinmill_faulty_text"
 # A quote that is spelled by its number, after any escaped backslashes.
 _NUMBERED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
@@ -127,9 +128,16 @@ def absent_keys(json_object: Column, keys: Iterable[str]) -> Column:
     return F.array_except(F.lit(list(keys)), F.json_object_keys(json_object))
 
 
-def value_types(json_object: Column, keys: Iterable[str]) -> Column:
-    """An array with the JSON type of the value under each key; 'null' also if it is absent."""
-    return F.transform(_spaced_values(json_object, keys), _type_of)
+def value_type(json_object: Column, key: str) -> Column:
+    """The JSON type of the value under a key; 'null' also if it is absent."""
+    return F.transform(_spaced_values(json_object, [key]), _type_of)[0]
+
+
+def has_mistyped_value(json_object: Column, fields: Mapping[str, DataType]) -> Column:
+    """Whether `parse_object` would null one of ``fields`` although the object gives it a value."""
+    schema = record(**fields, **{_FAULT: StringType()})
+    parsed = F.from_json(json_object, schema, _STRICT | {"columnNameOfCorruptRecord": _FAULT})
+    return parsed[_FAULT].isNotNull()
 
 
 def typed_keys(json_object: Column) -> Column:

@@ -8,8 +8,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 _COMPLETE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-# Groups: date, hours and minutes, seconds, offset.
-_ISO_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+# The start of a text that lacks its time, its seconds or its offset, with what is to follow it.
+_DEFAULTS = {r"^.{10}\z": "T00:00", r"^.{16}(?!:)": ":00", r"^.{11}[^Z+-]*\z": "Z"}
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -17,18 +18,9 @@ def parse_iso_time(text: Column) -> Column:
 
     A plain cast would use the session time zone, and take "2024" or "12:30" for a time too.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(
-        F.regexp_extract(text, _ISO_TIME, 1),
-        F.lit("T"),
-        part(2, "00:00"),
-        part(3, ":00"),
-        part(4, "Z"),
-    )
+    completed = text
+    for incomplete, default in _DEFAULTS.items():
+        completed = F.regexp_replace(completed, incomplete, f"$0{default}")
     spelled_out = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ISO_TIME), completed)
     return spelled_out.try_cast("timestamp")
 

@@ -18,6 +18,12 @@ from coinmill.sources.tables import Table
 FEATURES = ("log_cap", "log_turnover", "swing")
 MIN_CLOSES = 5
 SEEDS = range(5)
+# A feed error beyond this size would overflow a variance, and is taken to be this large.
+MAX_FEATURE = 1e100
+
+
+def _feature(name: str) -> Column:
+    return F.least(name, F.lit(MAX_FEATURE))
 
 
 @dataclass(frozen=True)
@@ -31,7 +37,7 @@ class Segmentation:
     def scaled(self) -> list[Column]:
         """A profile's features with mean 0 and variance 1; 0 for a constant feature."""
         scaling = zip(FEATURES, self.means, self.factors, strict=True)
-        return [(F.col(name) - mean) * factor for name, mean, factor in scaling]
+        return [(_feature(name) - mean) * factor for name, mean, factor in scaling]
 
     def segment(self) -> Column:
         """The number of the centre nearest to a profile. It serves for new coins too."""
@@ -77,8 +83,9 @@ def coin_profiles(history: DataFrame) -> DataFrame:
 
 def fit_segments(profiles: DataFrame, count: int = 6) -> Segmentation:
     """Find ``count`` segments, starting afresh from another seed if one of them stays empty."""
-    centring = [F.zeroifnull(F.avg(name)) for name in FEATURES]
-    scaling = [F.when(varies(name), 1 / F.stddev_pop(name)).otherwise(0.0) for name in FEATURES]
+    features = list(map(_feature, FEATURES))
+    centring = [F.zeroifnull(F.avg(value)) for value in features]
+    scaling = [F.when(varies(value), 1 / F.stddev_pop(value)).otherwise(0.0) for value in features]
     summary = profiles.agg(F.count("*"), F.array(*centring), F.array(*scaling))
     coins, means, factors = summary.first()
     single = Segmentation(means, factors, centres=[[0.0] * len(FEATURES)])

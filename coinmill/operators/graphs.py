@@ -1,7 +1,7 @@
 """Graph searches over memberships: nodes are neighbours if they share a ``group``.
 
-The pairs within a group are never listed, so a group with a third of all nodes costs as much as
-its members. Every pass is pinned, which keeps plans short and spares lost executors a restart.
+The pairs within a group are never listed, so a group costs only as much as its members. Every pass
+is pinned, which keeps plans short and spares lost executors a restart.
 """
 
 from functools import reduce
@@ -61,17 +61,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def shortest_hops(members: DataFrame, start: DataFrame) -> DataFrame:
     """The ``hops`` from the ``start`` nodes to each reachable node of ``(node, group)``.
 
-    ``via`` is the least of a node's neighbours that are one hop closer.
+    ``via`` is the least of a node's neighbours that are one hop closer. A node may be in any number
+    of groups, but each group must fit in a task.
     """
-    members = pin(members)
+    members = pin_measured(members)
     no_node = F.lit(None).cast(members.schema["node"].dataType)
     frontier = Lookup(start.select("node", no_node.alias("via")), ["node"])
     levels = [frontier.rows]
     while not frontier.is_empty:
         touched = frontier.join_to(members, spread_by=["group"], how="left_semi")
-        entered = Lookup(touched.groupBy("group").agg(F.min("node").alias("via")), ["group"])
-        neighbours = entered.join_to(members, spread_by=["node"])
-        nearest = neighbours.groupBy("node").agg(F.min("via").alias("via"))
+        entered = touched.groupBy("group").agg(F.min("node").alias("via"))
+        nearest = members.join(entered, "group").groupBy("node").agg(F.min("via").alias("via"))
         # A neighbour of the frontier is new unless it lies on one of the last two levels.
         known = reduce(DataFrame.union, levels[-2:])
         frontier = Lookup(nearest.join(known, "node", "left_anti"), ["node"])

@@ -28,10 +28,14 @@ def value_text() -> Column:
     return F.try_validate_utf8(F.col("msg_value").cast("string"))
 
 
+def wire_fields(fields: Fields) -> Fields:
+    """The same fields in the types that a message spells them in."""
+    return {name: _WIRE_TYPES.get(kind, kind) for name, kind in fields.items()}
+
+
 def parse_value(fields: Fields) -> Column:
     """``msg_value`` as a struct in the message's own types; null unless it is one JSON object."""
-    wire_fields = {name: _WIRE_TYPES.get(kind, kind) for name, kind in fields.items()}
-    return parse_object(value_text(), wire_fields)
+    return parse_object(value_text(), wire_fields(fields))
 
 
 def flatten(messages: DataFrame, fields: Fields, keep: Sequence[str] = ()) -> DataFrame:

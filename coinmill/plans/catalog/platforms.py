@@ -70,7 +70,8 @@ def identity_clusters(catalog: DataFrame) -> DataFrame:
 
 def bridge_hops(catalog: DataFrame) -> DataFrame:
     """Each platform's distance from the one with most coins, a step being a coin on both."""
-    # Coins on the same platforms are the same bridge, which leaves few bridges to search.
+    # Coins on the same platforms are the same bridge, which leaves few bridges to search. A bridge
+    # has no more ends than one catalog entry has platforms.
     presence = pin(
         _coin_platforms(catalog)
         .groupBy("platforms")

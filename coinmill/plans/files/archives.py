@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.paths import is_unsafe_path
 from coinmill.operators.archives import UNREADABLE_ARCHIVE, member_lines, member_parts
+from coinmill.operators.increments import not_yet_stored
 from coinmill.operators.messages import table_rows
 from coinmill.registry import job
 from coinmill.runtime import pin, together
 from coinmill.schemas import MARKETS_TOPIC
 from coinmill.sources.inputs import read_input
-from coinmill.sources.tables import Table, not_yet_stored
+from coinmill.sources.tables import Table
 
 MESSAGE_SUFFIX = ".jsonl"
 

@@ -6,22 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinmill.operators.increments import unseen
 from coinmill.operators.messages import table_rows
 from coinmill.registry import job
 from coinmill.runtime import together
 from coinmill.schemas import LISTS_TOPIC, MARKETS_TOPIC, POSITION
-from coinmill.sources.logs import MessageLog, recorded_log, unseen
+from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.stores import Store
 from coinmill.sources.tables import JsonTable, Table
 
 
-def load_topic(log: MessageLog, topic: str, target: Store, label: str = "") -> None:
+def load_topic(
+    log: MessageLog, topic: str, target: Store, label: str = "", *, kind: str | None = None
+) -> None:
     """Append one row per message of the whole topic, in one pass and without a shuffle.
 
     Nothing is filtered: a broken message becomes an all-null row, and a second run appends every
     row again unless it has the same ``label``. `load_missing` stores each message once.
+
+    For a topic that is called neither 'markets' nor 'lists', ``kind`` says which of them it is.
     """
-    target.append(table_rows(log.read(topic), topic), label)
+    target.append(table_rows(log.read(topic), kind or topic), label)
 
 
 def load_topics(spark: SparkSession, log: MessageLog, targets: Mapping[str, Store]) -> None:
@@ -47,8 +52,8 @@ def load_missing(messages: DataFrame, targets: Mapping[str, Table], attempt: int
     together(messages.sparkSession, *[partial(load, *target) for target in targets.items()])
 
 
-def _loaded(spark: SparkSession, data_dir: str, topic: str, kind: type[Table] = Table) -> DataFrame:
-    table = kind.scratch(spark, topic)
+def _loaded(spark: SparkSession, data_dir: str, topic: str, form: type[Table] = Table) -> DataFrame:
+    table = form.scratch(spark, topic)
     load_topic(recorded_log(spark, data_dir), topic, table)
     return table.read()
 

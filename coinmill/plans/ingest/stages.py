@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from coinmill.functions import metrics
 from coinmill.operators.messages import decode, flatten, parse_value, table_rows, value_text
-from coinmill.operators.ranking import top_per_group
 from coinmill.registry import job
 from coinmill.schemas import (
     CATALOG_FIELDS,
@@ -29,19 +28,22 @@ logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+_DELIVERIES_PER_MESSAGE = 4
 _NAMING_FIELDS = market_fields("gecko_id", "symbol", "name")
 
 
 def first_messages(messages: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first distinct messages of each topic in publishing order.
+    """The first distinct messages of one topic in publishing order.
 
-    They are chosen by position alone, so no other message's value is shuffled.
+    Unless the earliest deliveries are nearly all copies, they show up to which time the log has to
+    be read, and no later value is touched.
     """
-    position = ["topic", *POSITION]
-    positions = messages.select("topic", *PUBLISH_ORDER).distinct()
-    first = top_per_group(positions, ["topic"], PUBLISH_ORDER, count).select(*position)
-    # The broadcast holds `count` positions per topic.
-    return messages.join(F.broadcast(first), position, "left_semi").dropDuplicates(position)
+    deliveries = messages.select(F.unix_micros("msg_time").alias("msg_time"), *POSITION)
+    earliest = sorted(set(deliveries.orderBy(*PUBLISH_ORDER).take(count * _DELIVERIES_PER_MESSAGE)))
+    if len(earliest) >= count:
+        until = F.timestamp_micros(F.lit(earliest[count - 1].msg_time))
+        messages = messages.where(F.col("msg_time") <= until)
+    return messages.dropDuplicates(list(POSITION)).orderBy(*PUBLISH_ORDER).limit(count)
 
 
 def decoded_schemas(messages: DataFrame) -> str:
@@ -58,9 +60,9 @@ def _markets(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 @job
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each topic's first five messages and decoded schema, to check a feed before loading."""
-    messages = recorded_log(spark, data_dir).read(*TOPICS)
-    logger.info("decoded schemas:\n%s", decoded_schemas(messages))
-    sized = first_messages(messages).withColumn("value_bytes", F.octet_length("msg_value"))
+    markets, lists = (first_messages(recorded_log(spark, data_dir).read(topic)) for topic in TOPICS)
+    logger.info("decoded schemas:\n%s", decoded_schemas(markets))
+    sized = markets.union(lists).withColumn("value_bytes", F.octet_length("msg_value"))
     return decode(sized, _NAMING_FIELDS, keep=["topic", *POSITION, "msg_time", "value_bytes"])
 
 

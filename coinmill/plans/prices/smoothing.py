@@ -6,7 +6,7 @@ With ``t`` counted in half-lives, the recurrence ``s = w * s + (1 - w) * price``
 
 That is a running sum, so it can be taken piece by piece and carried from one piece to the next. A
 piece is one block of a coin's series within one era of 64 half-lives. Powers are measured from the
-start of the era, which keeps them in range for a history of any length.
+end of the era, which keeps them in range for a history of any length.
 """
 
 import math
@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import hours_between, period_start
+from coinmill.functions.times import add_hours, hours_between, period_start
 from coinmill.operators.history import QUOTE_KEY, quotes
 from coinmill.operators.series import BLOCK, quote_series
 from coinmill.registry import job
@@ -31,14 +31,14 @@ def _decay(start: Column | str, end: Column | str) -> Column:
 
 
 def _intake(price: str, time: str, previous_time: Column) -> Column:
-    """What a quote adds to the sum, valued at the start of its era; a first quote counts whole."""
+    """What a quote adds to the sum, valued at the end of its era; a first quote counts whole."""
     rate = -math.log(2) / HALF_LIFE_HOURS
     share = F.coalesce(-F.expm1(rate * hours_between(previous_time, time)), F.lit(1.0))
     return F.col(price) * share * _decay(time, "era")
 
 
 def _opening_sums(pieces: DataFrame) -> DataFrame:
-    """Per piece: the sum up to and including its first quote, valued at the start of its era."""
+    """Per piece: the sum up to and including its first quote, valued at the end of its era."""
     coin = Window.partitionBy("gecko_id").orderBy("first_at")
     earlier = coin.rowsBetween(Window.unboundedPreceding, -1)
     era, total = F.col("era"), F.col("first") + F.col("rest")
@@ -63,10 +63,11 @@ def smooth(history: DataFrame) -> DataFrame:
     in_piece = Window.partitionBy(*_PIECE).orderBy("last_updated")
     previous = F.lag("last_updated").over(in_piece)
     intake = F.when(previous.isNotNull(), _intake("current_price", "last_updated", previous))
+    era_end = add_hours(period_start("last_updated", ERA_HOURS), ERA_HOURS)
     ticks = (
         quote_series(history)
         .with_blocks(quotes(history))
-        .withColumns({"era": period_start("last_updated", ERA_HOURS), BLOCK: F.zeroifnull(BLOCK)})
+        .withColumns({"era": era_end, BLOCK: F.zeroifnull(BLOCK)})
         .withColumn("intake", intake.otherwise(0.0))
     )
     pieces = ticks.groupBy(*_PIECE).agg(

@@ -1,55 +1,53 @@
 """What a plain load passes over silently: unfit messages and lost offsets."""
 
+import operator
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
 
-from coinmill.functions import json_text
-from coinmill.operators.messages import Fields, decode, value_text, with_metrics
+from coinmill.functions.json_text import has_mistyped_value, is_json, opens_object, value_type
+from coinmill.functions.times import parse_iso_time
+from coinmill.operators.messages import (
+    Fields,
+    flatten,
+    to_stored_types,
+    value_text,
+    wire_fields,
+    with_metrics,
+)
 from coinmill.operators.series import Series, with_previous
 from coinmill.registry import job
 from coinmill.runtime import pin, together
-from coinmill.schemas import POSITION, TOPIC_FIELDS, TOPICS
+from coinmill.schemas import POSITION, TIME_FIELDS, TOPIC_FIELDS, TOPICS
 from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import Table
 
-
-def _field_problem(fields: Fields, json_types: Column) -> Column:
-    """The first flaw of a decoded object, given the JSON type that each field was sent in."""
-    sent_as = {name: json_types[index] for index, name in enumerate(fields)}
-
-    def any_lost(names: list[str]) -> Column:
-        lost = [F.col(name).isNull() & (sent_as[name] != "null") for name in names]
-        return F.array_contains(F.array(F.lit(False), *lost), True)
-
-    times = [name for name, kind in fields.items() if kind == TimestampType()]
-    typed = [name for name, kind in fields.items() if kind not in (StringType(), TimestampType())]
-    return (
-        F.when((sent_as["gecko_id"] != "string") | (F.col("gecko_id") == ""), "no_id")
-        .when(any_lost(typed), "bad_type")
-        .when(any_lost(times), "bad_date")
-    )
+# How the text of a number, boolean, array or object begins.
+_LIKE_NO_STRING = r"^(?:[-\d\[{]|true|false)"
 
 
 def validate(messages: DataFrame, fields: Fields) -> DataFrame:
     """Decode messages and add the first ``reason`` that makes each unfit; null for a fit one."""
-    text = value_text()
-    decoded = decode(messages, fields, keep=["topic", *POSITION, "msg_value"])
-    # Only a valid object can yield an id, so most messages skip the tests that parse again.
-    no_id = F.col("gecko_id").isNull()
-    json_types = json_text.value_types(text, fields)
+    text, coin = value_text(), F.col("gecko_id")
+    times = [F.col(name) for name in fields if name in TIME_FIELDS]
+    lost_times = [time.isNotNull() & parse_iso_time(time).isNull() for time in times]
+    # An ordinary id can only come from a string in a valid object, which spares most messages the
+    # tests that parse them again.
+    id_is_no_string = coin.rlike(_LIKE_NO_STRING) & (value_type(text, "gecko_id") != "string")
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "no_value")
-        .when(no_id & text.isNull(), "bad_encoding")
-        .when(no_id & ~json_text.is_json(text), "not_json")
-        .when(no_id & ~json_text.opens_object(text), "not_object")
-        .otherwise(json_text.let(json_types, partial(_field_problem, fields)))
+        .when(coin.isNull() & text.isNull(), "bad_encoding")
+        .when(coin.isNull() & ~is_json(text), "not_json")
+        .when(coin.isNull() & ~opens_object(text), "not_object")
+        .when(coin.isNull() | (coin == "") | id_is_no_string, "no_id")
+        .when(has_mistyped_value(text, wire_fields(fields)), "bad_type")
+        .when(reduce(operator.or_, lost_times, F.lit(False)), "bad_date")
     )
-    return decoded.withColumn("reason", reason)
+    as_sent = flatten(messages, fields, keep=["topic", *POSITION, "msg_value"])
+    return to_stored_types(as_sent.withColumn("reason", reason), fields)
 
 
 def quarantine_messages(log: MessageLog, fit: Mapping[str, Table], quarantine: Table) -> DataFrame:

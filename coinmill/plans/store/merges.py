@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coinmill.functions.catalog import entry_content
 from coinmill.functions.metrics import snapshot_metrics
 from coinmill.operators.history import QUOTE_KEY, current_entries, is_keyed, latest_snapshots
+from coinmill.operators.increments import by_day, covering_ranges, unseen
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
 from coinmill.registry import job
@@ -24,7 +25,7 @@ from coinmill.schemas import (
     PUBLISH_ORDER,
 )
 from coinmill.sources.inputs import read_input
-from coinmill.sources.logs import MessageLog, recorded_log, unseen
+from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import KeyedTable, Table
 
 COIN_KEY = ("gecko_id",)
@@ -49,7 +50,8 @@ def merge_history(history: DataFrame, log: MessageLog, table: KeyedTable) -> Dat
         lambda: keyless_rows.append(history.where(~is_keyed()), label="start"),
     )
     versions = last_per_key(logged.where(is_keyed()), QUOTE_KEY, PUBLISH_ORDER, MARKET_FIELDS)
-    known = table.read().select(*QUOTE_KEY, F.lit("replaced").alias("outcome"))
+    nearby = table.read().where(covering_ranges(logged, by_day("last_updated")))
+    known = nearby.select(*QUOTE_KEY, F.lit("replaced").alias("outcome"))
     changes = versions.join(known, list(QUOTE_KEY), "left").fillna({"outcome": "inserted"})
     together(
         table.spark,

@@ -1,21 +1,20 @@
 """The message log: a Kafka cluster, or a folder of Parquet files with the same columns."""
 
-import uuid
-from collections.abc import Mapping, Sequence
+import time
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.schemas import POSITION
 from coinmill.sources.inputs import input_path, read_files, stream_files
-from coinmill.sources.tables import Table, not_yet_stored
+from coinmill.sources.tables import Table
 
 # A backlog in a broker is worked off in micro-batches of this size.
 BATCH_MESSAGES_PER_CORE = 2_000_000
 
-_OFFSET_BAND_BITS = 26
+_MAX_WRITING_TASKS = 2_000_000
 # `monotonically_increasing_id` counts a task's rows in its lower bits.
 _ROW_COUNTER_MASK = (1 << 33) - 1
 
@@ -51,10 +50,11 @@ class FolderLog:
 
     def publish(self, messages: DataFrame, topic: str, label: str = "") -> None:
         # Each writing task fills a log partition of its own, so offsets need no coordination.
-        partition = F.xxhash64(F.lit(uuid.uuid4().hex), F.spark_partition_id())
+        # Partitions are numbered by the millisecond, so consumers can skip the old ones by range.
+        first_partition = time.time_ns() // 1_000_000 * _MAX_WRITING_TASKS
         records = messages.select(
             F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK).alias("msg_offset"),
-            F.shiftrightunsigned(partition, 1).alias("msg_partition"),
+            (F.spark_partition_id() + first_partition).alias("msg_partition"),
             F.lit(topic).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("message").cast("binary").alias("msg_value"),
@@ -118,13 +118,3 @@ class KafkaLog:
 def recorded_log(spark: SparkSession, data_dir: str) -> FolderLog:
     """The ``message_log`` table of a data folder, as a log."""
     return FolderLog(spark, input_path(data_dir, "message_log"))
-
-
-def unseen(messages: DataFrame, table: Table, position: Sequence[str] = POSITION) -> DataFrame:
-    """The messages whose position the table lacks, redelivered ones once.
-
-    Only the stored positions near these offsets are read, so the cost follows the new messages
-    rather than the size of the table.
-    """
-    band = F.shiftright("msg_offset", _OFFSET_BAND_BITS)
-    return not_yet_stored(messages, table, position, near=("msg_offset", band))

@@ -7,13 +7,11 @@ one writer per table and a file system with atomic renames, as streaming checkpo
 
 import json
 import logging
-import operator
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,7 +146,8 @@ class KeyedTable(Table):
     """A table with one row per non-null ``key``.
 
     An upsert writes only the rows that change. Reading lays them over the last full version, and
-    after ``max_upserts`` of them a new full version is written.
+    after ``max_upserts`` of them a new full version is written, sorted by the last key column so
+    that filters on it skip most files.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 50):
@@ -173,11 +172,12 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, label: str = "") -> None:
         """Insert or replace ``rows``, one per key, and remove the other keys in ``withdrawn``.
 
-        A column ``outcome`` is no part of a row; it is kept for `read_with_outcome`.
+        A column ``outcome`` is no part of a row; it is kept for `read_with_outcome`. It is never
+        null, and 'inserted' only for a key that the table lacks.
         """
         exists = self.exists()
         if exists and len(self._live()) > self.max_upserts:
-            self.replace(self.read())
+            self.replace(self.read().orderBy(self.key[-1]))
         outcome = F.col("outcome") if "outcome" in rows.columns else F.lit("written")
         changes = rows.withColumn(_CHANGE, outcome).drop("outcome")
         if withdrawn is not None:
@@ -190,7 +190,9 @@ class KeyedTable(Table):
         rows = self._scan(commits=[base])
         if upserts:
             changed = last_per_key(self._scan(upserts), self.key, ["commit"], rows.columns)
-            untouched = rows.join(self._scan(upserts).select(*self.key), self.key, "left_anti")
+            # Newly inserted keys, usually the most by far, cannot hide a row of the full version.
+            hiding = self._scan(upserts).where(F.col(_CHANGE) != "inserted").select(*self.key)
+            untouched = rows.join(hiding, self.key, "left_anti")
             rows = untouched.unionByName(changed).select(*rows.columns)
         return rows.where(~F.col(_CHANGE).eqNullSafe("withdrawn"))
 
@@ -198,40 +200,3 @@ class KeyedTable(Table):
         schema = self._schema(commits[-1]).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
-
-
-def covering_ranges(rows: DataFrame, column: str, band: Column, limit: int = 64) -> Column:
-    """A filter that every value of ``column`` in ``rows`` passes, for Parquet scans to skip by.
-
-    It has one range per ``band`` that occurs, so a few stragglers do not widen it to everything.
-    The lowest ``limit`` bands stay apart, and the last of them is left open to take in the rest.
-    """
-    is_time = rows.schema[column].dataType.typeName() == "timestamp"
-    value = F.unix_micros(column) if is_time else F.col(column)
-
-    def bound(number: int) -> Column:
-        return F.timestamp_micros(F.lit(number)) if is_time else F.lit(number)
-
-    bands = rows.groupBy(band).agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    found = bands.dropna().orderBy("low").take(limit)
-    ranges = [F.col(column).between(bound(row.low), bound(row.high)) for row in found]
-    if len(found) == limit:
-        ranges[-1] = F.col(column) >= bound(found[-1].low)
-    return reduce(operator.or_, ranges, F.lit(False))
-
-
-def not_yet_stored(
-    rows: DataFrame, table: Table, key: Sequence[str], near: tuple[str, Column] | None = None
-) -> DataFrame:
-    """One of ``rows`` for each ``key`` that the table lacks; null equals null.
-
-    ``near`` gives a non-null key column and its band for `covering_ranges`, so that only the part
-    of the table is read where these rows could be.
-    """
-    distinct = rows.dropDuplicates(list(key))
-    if not table.exists():
-        return distinct
-    stored = table.read().where(covering_ranges(rows, *near) if near else F.lit(True))
-    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
-    same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
-    return distinct.join(known, same, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coinmill.functions.numbers import relative_change
 from coinmill.functions.times import add_hours, period_start
 from coinmill.operators.history import QUOTE_KEY, is_priced
+from coinmill.operators.increments import by_day, covering_ranges, not_yet_stored
 from coinmill.operators.joins import Lookup
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
@@ -14,8 +15,8 @@ from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.schemas import MARKETS_TOPIC, POSITION, PRICE_FIELDS, PUBLISH_ORDER
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import KeyedTable, not_yet_stored
-from coinmill.streaming.batches import journal, near_times, record_new, run_stream
+from coinmill.sources.tables import KeyedTable
+from coinmill.streaming.batches import journal, record_new, run_stream
 
 ALERT_KEY = QUOTE_KEY
 ALERT_SHARE = 0.1
@@ -38,9 +39,9 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 
 def _day_ends() -> Column:
-    """Generates the first and the last instant of a day."""
+    """Generates the first and the last quote time that a day can have."""
     last = F.timestamp_micros(F.unix_micros(add_hours("day_start", 24)) - 1)
-    return F.explode(F.array("day_start", last))
+    return F.explode(F.array("day_start", last)).alias("last_updated")
 
 
 def _days_to_read(all_days: DataFrame, touched: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def track_alerts(log: MessageLog, target: KeyedTable, every: str | None = None)
         messages = _with_day(decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced()))
         new = record_new(messages, target, label)
         touched = new.select(*_COIN_DAY).distinct()
-        quoted_days.append(not_yet_stored(touched, quoted_days, _COIN_DAY), label)
+        first_quoted = not_yet_stored(touched, quoted_days, _COIN_DAY, by_day("day_start"))
+        quoted_days.append(first_quoted, label)
         if not target.exists():
             target.upsert(price_jumps(new), label=label)
             return
@@ -83,7 +85,7 @@ def track_alerts(log: MessageLog, target: KeyedTable, every: str | None = None)
             dated = days.join_to(_with_day(alerts), spread_by=["last_updated"])
             return dated.where("redo").select(*alerts.columns)
 
-        nearby = near_times(days.rows.select(_day_ends().alias("last_updated")), "last_updated")
+        nearby = covering_ranges(days.rows.select(_day_ends()), by_day("last_updated"))
         needed = pin(days.join_to(journal(target).read().where(nearby), POSITION, "left_semi"))
         standing = on_redone_days(pin(price_jumps(needed)))
         before = on_redone_days(target.read().where(nearby))

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import utc_day
+from coinmill.operators.increments import by_day, covering_ranges, unseen
 from coinmill.operators.series import Aggregates
 from coinmill.schemas import POSITION
-from coinmill.sources.logs import unseen
-from coinmill.sources.tables import KeyedTable, Table, covering_ranges
+from coinmill.sources.tables import KeyedTable, Table
 
 # Takes a micro-batch and the label for its writes.
 Step = Callable[[DataFrame, str], object]
@@ -58,18 +57,13 @@ def journal(target: Table) -> Table:
     return target.side_table("journal")
 
 
-def near_times(rows: DataFrame, column: str) -> Column:
-    """A filter for scans that passes the times in a column of ``rows``, with a range per day."""
-    return covering_ranges(rows, column, utc_day(column))
-
-
 def fold_into(target: KeyedTable, rows: DataFrame, aggregates: Aggregates, label: str) -> None:
     """Aggregate new rows by the target's key, which ends in a time, and revise those keys."""
     revised = rows.groupBy(*target.key).agg(
         *[aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()]
     )
     if target.exists():
-        nearby = target.read().where(near_times(rows, target.key[-1]))
+        nearby = target.read().where(covering_ranges(rows, by_day(target.key[-1])))
         both = nearby.join(revised, target.key, "left_semi").unionByName(revised)
         revised = both.groupBy(*target.key).agg(
             *[aggregate(F.col(name)).alias(name) for name, (aggregate, _) in aggregates.items()]

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.metrics import snapshot_metrics, supply_traded
-from coinmill.functions.times import MICROS_PER_SECOND, micros_between, utc_day
+from coinmill.functions.times import MICROS_PER_SECOND, micros_between
 from coinmill.operators.history import current_entries, is_keyed
+from coinmill.operators.increments import by_day, not_yet_stored, unseen
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import decode, table_rows
 from coinmill.registry import job
@@ -25,8 +26,8 @@ from coinmill.schemas import (
     TURNOVER_FIELDS,
 )
 from coinmill.sources.inputs import read_input
-from coinmill.sources.logs import MessageLog, recorded_log, unseen
-from coinmill.sources.tables import Table, not_yet_stored
+from coinmill.sources.logs import MessageLog, recorded_log
+from coinmill.sources.tables import Table
 from coinmill.streaming.batches import run_stream
 
 LATE_SECONDS = 3600
@@ -47,8 +48,7 @@ def ingest_distinct_snapshots(log: MessageLog, target: Table, every: str | None
 
     def step(batch: DataFrame, label: str) -> None:
         snapshots = decode(batch, MARKET_FIELDS).where(is_keyed())
-        near = "last_updated", utc_day("last_updated")
-        new = not_yet_stored(snapshots, target, list(MARKET_FIELDS), near)
+        new = not_yet_stored(snapshots, target, list(MARKET_FIELDS), by_day("last_updated"))
         target.append(new.withColumns(snapshot_metrics()), label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.times import add_hours, period_no
+from coinmill.operators.increments import covering_ranges
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import decode
 from coinmill.operators.series import as_of_join
@@ -22,7 +23,7 @@ from coinmill.schemas import (
     market_fields,
 )
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import KeyedTable, covering_ranges
+from coinmill.sources.tables import KeyedTable
 from coinmill.streaming.batches import journal, record_new, run_stream
 
 MATCH_KEY = POSITION
@@ -56,7 +57,7 @@ def _within_reach(stored: DataFrame, messages: DataFrame, direction: int) -> Dat
     period = F.col("period")
     reach = F.explode(F.array(period, period + direction)).alias("period")
     periods = Lookup(messages.select("gecko_id", reach).distinct(), ["gecko_id", "period"])
-    nearby = stored.where(covering_ranges(periods.rows, "period", period))
+    nearby = stored.where(covering_ranges(periods.rows, {"period": period}))
     return periods.join_to(nearby, spread_by=POSITION, how="left_semi")
 
 

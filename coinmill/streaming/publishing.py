@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.json_text import is_object
+from coinmill.operators.increments import covering_ranges, not_yet_stored
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import catalog_message, market_message
 from coinmill.operators.responses import element_id, explode_elements, usable
@@ -16,7 +17,7 @@ from coinmill.runtime import together, work_folder
 from coinmill.schemas import CATALOG_ENDPOINT, LISTS_TOPIC, MARKETS_ENDPOINT, MARKETS_TOPIC, TOPICS
 from coinmill.sources.inputs import input_path, stream_files
 from coinmill.sources.logs import FolderLog, MessageLog
-from coinmill.sources.tables import Table, covering_ranges, not_yet_stored
+from coinmill.sources.tables import Table
 from coinmill.streaming.batches import run_stream
 
 _RUN_BAND_BITS = 20
@@ -25,7 +26,7 @@ _RUN_BAND_BITS = 20
 def _near_runs(table: Table, rows: DataFrame) -> DataFrame:
     """The part of a table in which the runs of ``rows`` can be."""
     band = F.shiftright("run_id", _RUN_BAND_BITS)
-    return table.read().where(covering_ranges(rows, "run_id", band))
+    return table.read().where(covering_ranges(rows, {"run_id": band}))
 
 
 def _publishable(responses: DataFrame) -> DataFrame:

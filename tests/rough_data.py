@@ -39,7 +39,7 @@ BROKEN_VALUES = [
     *[b'{"gecko_id": "x"', b'{"gecko_id": "x"} tail', b'{"gecko_id": "x"}{"gecko_id": "y"}'],
     *[b'{"gecko_id": "x"},{"gecko_id": "y"}', b'{"gecko_id": "x"}]', b"{'gecko_id': 'x'}"],
     *[b'{"gecko_id": "x", "ath": NaN}', b'{"gecko_id": "x",}', b'{"gecko_id": "\xff"}'],
-    b"\x9c\xfe",
+    *[b"\x9c\xfe", b'{"gecko_id": "1inch"}', b'{"gecko_id": "true"}', b'{"gecko_id": -1.5}'],
     *[b'{"gecko_id": 7, "name": true}', b'{"Gecko_Id": "x"}', b'\n {"gecko_id": "padded"} \r\n'],
 ]
 BAD_ANSWERS = [

@@ -24,8 +24,8 @@ from coinmill.sql import expand
 SESSION_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "6g",
-    # Thousands of tiny stages never repay the optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",

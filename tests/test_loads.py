@@ -31,6 +31,14 @@ def test_a_second_load_appends_everything_again(spark, tmp_path):
     assert values(table.read(), "gecko_id") == ["a", "a", None, None]
 
 
+def test_later_publishes_get_later_positions(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path))
+    for text in "ab":
+        log.publish(spark.range(6, numPartitions=3).select(F.lit(text).alias("message")), "lists")
+    published = log.read("lists").select("msg_partition", "msg_offset", "msg_value").distinct()
+    assert values(published, "msg_value") == [b"a"] * 6 + [b"b"] * 6
+
+
 def test_a_retry_stores_just_the_missing_positions(spark, tmp_path):
     sent = [message(offset, {}, topic) for topic in TOPICS for offset in (0, 1, 2**40)]
     sent += [message(0, None, msg_partition=1), sent[1]]

@@ -9,10 +9,11 @@ from types import SimpleNamespace
 import pytest
 
 from coinmill.operators.history import daily_closes
+from coinmill.operators.increments import unseen
 from coinmill.operators.messages import table_rows
 from coinmill.runtime import SHARED_FOLDER_SETTING, pin, shared_folder
 from coinmill.sources.inputs import read_input
-from coinmill.sources.logs import FolderLog, unseen
+from coinmill.sources.logs import FolderLog
 from coinmill.sources.tables import Table
 from tests.skewed_data import skewed_tables
 from tests.support import deliver, frame, message, plan_of, settings, write_tables
@@ -84,6 +85,14 @@ def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, tmp_path, w
     assert "EqualTo(topic,markets)" in plan
 
 
+def test_the_code_of_a_load_is_small_enough_for_the_jit_compiler(spark, tmp_path, capsys):
+    deliver(tmp_path, "message_log", [])
+    messages = FolderLog(spark, str(tmp_path)).read("markets")
+    table_rows(messages, "markets", keep=messages.columns).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_reports_read_only_their_columns_and_rows(spark, rough_dir, whole_plans):
     plan = plan_of(daily_closes(read_input(spark, rough_dir, "market_history")))
     columns = re.findall(r"(\w+):", plan.partition("ReadSchema:")[2])
@@ -97,6 +106,7 @@ def test_new_messages_are_compared_with_nearby_offsets_only(spark, tmp_path, who
     batch = frame(spark, "message_log", [message(offset, {}) for offset in (700, 900)])
     plan = plan_of(unseen(batch, table))
     assert "GreaterThanOrEqual(msg_offset,700), LessThanOrEqual(msg_offset,900)" in plan
+    assert "LessThanOrEqual(msg_partition,0)" in plan
 
 
 def test_pinned_rows_lie_in_the_shared_folder(spark):

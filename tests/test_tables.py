@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from coinmill.operators.increments import covering_ranges, not_yet_stored
 from coinmill.operators.python_rows import small_table
-from coinmill.sources.tables import DailyTable, KeyedTable, Table, covering_ranges, not_yet_stored
+from coinmill.sources.tables import DailyTable, KeyedTable, Table
 from tests.support import plan_of, values
 
 
@@ -88,12 +89,12 @@ def test_a_day_written_again_replaces_only_that_day(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(utc_day" in plan_of(table.read().where("utc_day = '2024'"))
 
 
-@pytest.mark.parametrize(("limit", "passed"), [(64, [3, 4, 5, 41, 97]), (2, [3, 4, 5, 41, 42, 43])])
+@pytest.mark.parametrize(("limit", "passed"), [(64, [3, 4, 5, 41, 97]), (2, [*range(3, 42), 97])])
 def test_covering_ranges_skip_what_lies_between_bands(spark, limit, passed):
     numbers = spark.range(100)
     wanted = numbers.where(F.col("id").isin(3, 5, 41, 97))
-    ranges = covering_ranges(wanted, "id", F.floor(F.col("id") / 10), limit)
-    assert values(numbers.where(ranges), "id")[:6] == passed
+    ranges = covering_ranges(wanted, {"id": F.floor(F.col("id") / 10)}, limit)
+    assert values(numbers.where(ranges), "id") == passed
     assert wanted.where(ranges).count() == 4
 
 
