@@ -44,6 +44,14 @@ _TRACKERS = {
     "alerts": (alerts.track_alerts, alerts.ALERT_KEY),
     "matches": (matching.track_matches, matching.MATCH_KEY),
 }
+# The batch merges, each with the table's key and the input table that it is started from.
+_MERGES = {
+    "history": (merges.merge_history, QUOTE_KEY, "market_history"),
+    "latest": (merges.upsert_latest, merges.COIN_KEY, "market_history"),
+    "catalog": (merges.upsert_catalog, merges.COIN_KEY, "catalog_history"),
+}
+# The keyed tables that store partial aggregates, each with the function that finishes them.
+_READERS = {"hourly-candles": aggregates.read_candles, "turnover": aggregates.read_turnover}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,17 +62,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:28}{job.__doc__.splitlines()[0]}")
-    else:
+        return
+    try:
         args.run(build_session(f"coinmill {args.command}", dict(args.conf)), args)
+    except KeyboardInterrupt:
+        raise SystemExit("interrupted") from None
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a named job on a data folder."""
-    result = all_jobs()[args.job](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _hand_over(all_jobs()[args.job](spark, args.data), args)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -131,18 +138,16 @@ def _track(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Apply the log to a keyed table, which the first run starts from a stored history."""
-    log = _log(spark, args)
-    table = KeyedTable(spark, args.table, QUOTE_KEY if args.what == "history" else merges.COIN_KEY)
+    merge, key, source = _MERGES[args.what]
+    stored = read_files(spark, args.start_from, source)
+    merge(stored, _log(spark, args), KeyedTable(spark, args.table, key))
 
-    def stored(name: str) -> DataFrame:
-        return read_files(spark, args.start_from, name)
 
-    if args.what == "history":
-        merges.merge_history(stored("market_history"), log, table)
-    elif args.what == "latest":
-        merges.upsert_latest(stored("market_history"), log, table)
-    else:
-        merges.upsert_catalog(stored("catalog_history"), log, table)
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Give the current rows of a table that is tracked or merged into."""
+    _, key, *_ = (_TRACKERS | _MERGES)[args.what]
+    read = _READERS.get(args.what, KeyedTable.read)
+    _hand_over(read(KeyedTable(spark, args.table, key)), args)
 
 
 def _download(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +173,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_metrics(history, DailyTable(spark, args.table), args.day)
 
 
+def _hand_over(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     if args.log.startswith(_KAFKA_SCHEME):
         return KafkaLog(spark, args.log.removeprefix(_KAFKA_SCHEME), dict(args.log_option))
@@ -183,7 +195,7 @@ def _targets(spark: SparkSession, args: Arguments, topics: Sequence[str]) -> dic
 def _topic_tables(
     spark: SparkSession, folder: str, topics: Sequence[str] = TOPICS
 ) -> dict[str, Table]:
-    return {topic: Table(spark, f"{folder}/{topic}") for topic in topics}
+    return {topic: Table(spark, f"{folder.rstrip('/')}/{topic}") for topic in topics}
 
 
 def _fetcher(args: Arguments, method: str = "GET") -> Fetcher:
@@ -217,6 +229,10 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None
     parser.add_argument(flag, action="append", default=[], type=pair, metavar="K=V", help=purpose)
 
 
+def _output_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+
+
 def _log_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="a folder, or kafka://host:port[,host:port]")
     _add_pairs(parser, "--log-option", "an option for the Kafka connector")
@@ -268,10 +284,9 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
-    run = command(_run)
+    run = command(_run, _output_arguments)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="the folder with the input tables")
-    run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 
     load = command(_load, _log_arguments, _store_arguments)
     load.add_argument("--topic", choices=TOPICS, action="append", help="default: both")
@@ -293,10 +308,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_track, *from_log).add_argument("what", choices=_TRACKERS)
 
     merge = command(_merge, _log_arguments)
-    merge.add_argument("what", choices=["history", "latest", "catalog"])
+    merge.add_argument("what", choices=_MERGES)
     merge.add_argument("--table", required=True)
     merge.add_argument("--start-from", required=True, help="market_history or catalog_history")
 
+    export = command(_export, _output_arguments)
+    export.add_argument("what", choices=_TRACKERS | _MERGES)
+    export.add_argument("--table", required=True)
+
     orders = command(_download, _web_arguments)
     orders.add_argument("--manifest", required=True, help="a file_manifest table")
     orders.add_argument("--folder", required=True, help="the folder that files are saved in")

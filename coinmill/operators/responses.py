@@ -1,4 +1,4 @@
-"""Judging and unpacking landed responses, which have the columns of ``api_responses``."""
+"""Checking and unpacking landed responses, which have the columns of ``api_responses``."""
 
 from collections.abc import Callable, Sequence
 
@@ -40,11 +40,6 @@ def transport_failure() -> Column:
     return F.when(F.col("status").isNull(), "timeout").when(F.col("status") != 200, "http_error")
 
 
-def body_elements() -> Column:
-    """The JSON text of each element of a usable body: an array under status 200. Else null."""
-    return F.when(F.col("status") == 200, json_text.array_elements(F.col("body")))
-
-
 def body_problem(body: Column) -> Column:
     """Why a response is unusable, given that it is."""
     wrong_body = F.when(json_text.is_json(body), "not_array").otherwise("not_json")
@@ -63,13 +58,23 @@ def missing_catalog_keys(element: Column) -> Column:
 
 
 def usable(responses: DataFrame) -> DataFrame:
-    """The usable responses, with their ``elements`` in place of the body."""
+    """The responses with an array under status 200, with its ``elements`` in place of the body."""
     answered = responses.where(F.col("status") == 200)
     # Exploding none or one value filters on the parse without running it a second time.
     parsed = F.explode(F.array_compact(F.array(json_text.array_elements(F.col("body")))))
     return answered.withColumn("elements", parsed).drop("body")
 
 
+def with_elements(responses: DataFrame) -> DataFrame:
+    """All responses, with ``elements`` in place of the body, which is parsed just once.
+
+    The body of an ``unusable`` response stands as its only element, so it survives an explode.
+    """
+    parsed = F.when(F.col("status") == 200, json_text.array_elements(F.col("body")))
+    marked = {"unusable": F.isnull("parsed"), "elements": F.coalesce("parsed", F.array("body"))}
+    return responses.withColumn("parsed", parsed).withColumns(marked).drop("parsed", "body")
+
+
 def newest_usable(
     responses: DataFrame, key: Sequence[str], keep: Callable[[Column], Column] | None = None
 ) -> DataFrame:

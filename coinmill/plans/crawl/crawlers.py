@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.functions.json_text import is_array, is_object
+from coinmill.functions.json_text import is_object
+from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import catalog_message, decode, market_message
 from coinmill.operators.responses import (
     WHOLE_RESPONSE,
     body_problem,
     explode_elements,
     missing_catalog_keys,
-    newest_usable,
+    with_elements,
 )
 from coinmill.plans.crawl.answers import answers
 from coinmill.plans.crawl.requests import REQUEST_KEY, Batching, plan_requests, recorded_crawl
@@ -76,17 +77,15 @@ def _findings(elements: DataFrame, reason: Column, message: Column) -> DataFrame
 
 def catalog_findings(catalogs: DataFrame) -> DataFrame:
     """The elements of each run's newest usable catalog, and all unusable responses."""
-    element = F.col("element")
-    elements = explode_elements(newest_usable(catalogs, ["run_id"]), "run_id", "response_id")
-    unusable = catalogs.where(~(F.col("status").eqNullSafe(200) & is_array(F.col("body")))).select(
-        "run_id",
-        "response_id",
-        F.lit(WHOLE_RESPONSE).alias("pos"),
-        body_problem(F.col("body")).alias("reason"),
-        F.col("body").alias("rejected"),
-    )
-    findings = _findings(elements, catalog_element_problem(element), catalog_message(element))
-    return findings.unionByName(unusable, allowMissingColumns=True)
+    element, unusable = F.col("element"), F.col("unusable")
+    # A run's usable responses compete with each other, while an unusable one has no rival.
+    marked = with_elements(catalogs).withColumn("alone", F.when(unusable, F.col("response_id")))
+    about = ["run_id", "response_id", "status", "unusable"]
+    chosen = last_per_key(marked, ["run_id", "alone"], ["response_id"], [*about, "elements"])
+    pos = F.when(unusable, WHOLE_RESPONSE).otherwise(F.col("pos"))
+    elements = explode_elements(chosen, *about).withColumn("pos", pos)
+    reason = F.when(unusable, body_problem(element)).otherwise(catalog_element_problem(element))
+    return _findings(elements, reason, catalog_message(element)).drop("status", "unusable")
 
 
 def market_findings(requests: DataFrame, service: Service, legacy_atl: bool = False) -> DataFrame:

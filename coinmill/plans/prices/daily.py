@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import relative_change
 from coinmill.functions.times import utc_day
-from coinmill.operators.history import COIN_DAY, coin_calendar, daily_closes, day_before, quotes
+from coinmill.operators.history import coin_calendar, daily_closes, day_before, quotes
 from coinmill.registry import job
 from coinmill.sources.inputs import read_input
 from coinmill.sources.tables import DailyTable

@@ -1,5 +1,5 @@
 -- uses: stored_markets(wire_markets(distinct_messages))
-WITH judged AS (
+WITH marked AS (
     SELECT
         *,
         [key FOR key IN json_keys(doc) IF json_type(doc -> key) <> 'NULL'] AS filled,
@@ -31,5 +31,5 @@ SELECT
             OR 'last_updated' IN filled AND last_updated IS NULL THEN 'bad_date'
     END AS reason,
     octet_length(msg_value)::INTEGER AS value_bytes
-FROM judged
+FROM marked
 WHERE reason IS NOT NULL

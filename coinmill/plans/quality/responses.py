@@ -8,12 +8,12 @@ from coinmill.functions.times import hour_start
 from coinmill.operators.responses import (
     CATALOG_KEYS,
     WHOLE_RESPONSE,
-    body_elements,
     body_problem,
     explode_elements,
     has_expected_shape,
     missing_catalog_keys,
     usable,
+    with_elements,
 )
 from coinmill.registry import job
 from coinmill.schemas import CATALOG_ENDPOINT, MARKET_FIELDS, MARKETS_ENDPOINT, service_key
@@ -34,11 +34,7 @@ def _is_catalog() -> Column:
 
 def find_rejects(responses: DataFrame) -> DataFrame:
     """One row per unusable response (``pos`` -1) or bad element, with its text as ``rejected``."""
-    # An unusable response is exploded as its own single element, so each body is parsed once.
-    parsed = _data_responses(responses).withColumn("parsed", body_elements())
-    parts = parsed.withColumns(
-        {"unusable": F.isnull("parsed"), "elements": F.coalesce("parsed", F.array("body"))}
-    )
+    parts = with_elements(_data_responses(responses))
     element, unusable = F.col("element"), F.col("unusable")
     is_entry = ~unusable & _is_catalog() & is_object(element)
     reason = (

@@ -1,5 +1,6 @@
 """Running a stream as micro-batches that can safely be replayed."""
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,9 @@ def run_stream(
         .start()
     )
     try:
+        # Waiting here rather than in the JVM lets an interrupt stop the query cleanly.
+        while every and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()

@@ -76,6 +76,8 @@ def test_published_responses_are_merged_into_a_keyed_table(spark, run, tmp_path)
     run("merge catalog --start-from ~/catalog_history.parquet --table ~/catalog --log ~/log")
     catalog = KeyedTable(spark, tmp_path / "catalog", ["gecko_id"])
     assert values(catalog.read_with_outcome(), "name", "outcome") == [("A", "updated")]
+    run("export catalog --table ~/catalog --output ~/current")
+    assert values(spark.read.parquet(str(tmp_path / "current")), "name") == ["A"]
 
 
 def test_files_are_downloaded_loaded_and_backfilled(spark, run, tmp_path):

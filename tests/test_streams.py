@@ -4,7 +4,9 @@ Each stream gets the odd rows in three deliveries in random order, with some row
 During the second delivery it is killed after every single write, and started anew.
 """
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,7 @@ from coinmill.sql import sql_for
 from coinmill.streaming import aggregates, alerts, ingest, matching, publishing, sessions
 from tests.expected_messages import comparable, healthy_runs, messages_of, usable_responses
 from tests.support import (
+    LARGE_DATA_SETTINGS,
     assert_same_rows,
     at,
     deliver,
@@ -27,6 +30,7 @@ from tests.support import (
     message,
     run_each,
     run_sql,
+    settings,
     values,
 )
 
@@ -142,7 +146,7 @@ def after_rough_ride(spark, rough_dir, root):
         result, _ = drain()
         return result.toArrow()
 
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, settings(spark, LARGE_DATA_SETTINGS):
         patch.setattr(Storage, "rename", rename_then_die)
         return run_each([PUBLISHING, *LOG_STREAMS], ride)
 
@@ -213,6 +217,26 @@ def test_a_backlog_is_drained_in_batches_of_bounded_size(spark, tmp_path):
     assert len(list((tmp_path / "markets").glob("commit=*"))) == 3
 
 
+def test_a_running_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    log, table = FolderLog(spark, str(tmp_path / "log")), Table(spark, tmp_path / "lists")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest.ingest_topic, log, "lists", table, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for count in (1, 2):
+                log.publish(spark.sql("SELECT '{}' AS message"), "lists")
+                deadline = time.monotonic() + 120
+                while not (table.exists() and table.read().count() == count):
+                    assert time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            query.stop()
+    running.result()
+
+
 def test_a_log_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "log").mkdir()
     table = Table(spark, tmp_path / "lists")
