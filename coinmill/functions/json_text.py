@@ -1,9 +1,11 @@
 """Strict reading of JSON text, on top of ``from_json``.
 
-Two gaps in ``from_json`` are closed here:
+Three gaps in ``from_json`` are closed here:
 
 * It stops after the first value and ignores what follows. So a text is parsed as the first item
   of an array whose second item is an end mark, and counts only if that mark comes out again.
+* It takes a syntax error within a text or map field for a mistyped value, and may read on. So an
+  object in which such a field is null is checked once more as a whole.
 * Read as text, the string ``"7"`` and the number ``7`` look the same. So a space is put after
   every quote first. Then strings, and only strings, begin with a space, and taking the spaces out
   again restores any value.
@@ -14,7 +16,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType
 
 from coinmill.schemas import record
 
@@ -31,13 +33,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_whole(
-    text: Column, data_type: DataType, end_mark: object, is_end: Callable[[Column], Column]
+    text: Column, data_type: DataType, end_mark: object, sound: Callable[[Column, Column], Column]
 ) -> Column:
+    """The parsed text, if it and the parsed end mark are ``sound``."""
+
+    def checked(items: Column) -> Column:
+        value, end = F.get(items, 0), F.get(items, 1)
+        return F.when((F.size(items) == 2) & sound(value, end), value)
+
     wrapped = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end_mark)}]"))
-    return let(
-        F.from_json(wrapped, ArrayType(data_type), _STRICT),
-        lambda items: F.when((F.size(items) == 2) & is_end(F.get(items, 1)), F.get(items, 0)),
-    )
+    return let(F.from_json(wrapped, ArrayType(data_type), _STRICT), checked)
 
 
 def _spaced(text: Column) -> Column:
@@ -95,12 +100,17 @@ def parse_object(text: Column, fields: Mapping[str, DataType]) -> Column:
 
     Keys match by exact case. A missing or mistyped value nulls only its own field.
     """
-    schema = record(**fields, **{_END: BooleanType()})
-    return _parse_whole(text, schema, {_END: True}, lambda last: last[_END])
+    lenient = [name for name, kind in fields.items() if not isinstance(kind, NumericType)]
+
+    def sound(value: Column, end: Column) -> Column:
+        doubtful = F.array_contains(F.array(*[value[name].isNull() for name in lenient]), True)
+        return end[_END] & (~doubtful | is_json(text))
+
+    return _parse_whole(text, record(**fields, **{_END: BooleanType()}), {_END: True}, sound)
 
 
 def _array_texts(text: Column) -> Column:
-    return _parse_whole(text, ArrayType(StringType()), [_END], lambda last: F.get(last, 0) == _END)
+    return _parse_whole(text, ArrayType(StringType()), [_END], lambda _, end: end == F.lit([_END]))
 
 
 def is_array(text: Column) -> Column:

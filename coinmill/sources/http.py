@@ -17,6 +17,8 @@ from coinmill.operators.python_rows import Record, map_records
 # Takes a URL and gives the status and body, or raises OSError if no answer arrives.
 Transport = Callable[[str], tuple[int, bytes]]
 
+MAX_CONNECTIONS = 1000
+
 _OUTCOME = "fetched_at timestamp, status int, content binary, error string"
 
 
@@ -50,6 +52,10 @@ class Fetcher:
     connections: int = 4
     requests_per_second: float = 5.0
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.connections <= MAX_CONNECTIONS or self.requests_per_second <= 0:
+            raise ValueError(f"give 1 to {MAX_CONNECTIONS} connections and a rate above 0")
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add ``fetched_at``, ``status``, ``content`` and ``error`` to rows that have a ``url``.
 

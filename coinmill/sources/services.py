@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coinmill.operators.responses import has_expected_shape, is_good_ping
 from coinmill.schemas import CATALOG_ENDPOINT, INPUT_TABLES, MARKETS_ENDPOINT, PING_ENDPOINT
-from coinmill.sources.http import Fetcher
+from coinmill.sources.http import MAX_CONNECTIONS, Fetcher
 from coinmill.sources.tables import Table
 
 CATALOG_QUERY = "?include_platform=true"
@@ -109,12 +109,13 @@ class LiveService:
         return responses.select(*_COLUMNS)
 
     def _attempt(self, calls: DataFrame, crawler: str, endpoint: str) -> DataFrame:
-        highest = self.landing.exists() and self.landing.read().agg(F.max("response_id")).first()[0]
+        # A connection is one task and makes one call at a time, so these ids are unique and rise.
+        response_id = F.unix_micros("fetched_at") * MAX_CONNECTIONS + F.spark_partition_id()
         return (
             self.fetcher.fetch(calls)
             .withColumns(
                 {
-                    "response_id": F.monotonically_increasing_id() + (highest or 0) + 1,
+                    "response_id": response_id,
                     "crawler": F.lit(crawler),
                     "endpoint": F.lit(endpoint),
                     "body": F.make_valid_utf8(F.col("content").cast("string")),

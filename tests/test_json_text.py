@@ -1,6 +1,7 @@
 """Strict JSON reading, against Python's own parser. The broken texts are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql.types import IntegerType
 
 from coinmill.functions import json_text
 from coinmill.operators.python_rows import small_table
+from coinmill.schemas import CATALOG_FIELDS, market_fields
 from tests.support import values
 
 TEXT = st.lists(st.sampled_from([*'" \\{}[],:a\né🚀', "u0022", "null"]), max_size=6).map("".join)
@@ -86,6 +88,28 @@ def test_nothing_but_an_object_has_fields(spark):
     assert apply(spark, field, ['{"a": 1}', *others]) == [1] + [None] * len(others)
 
 
+def test_damaged_messages_are_objects_only_if_python_agrees(spark):
+    dice = random.Random(1)
+    intact = r'{"gecko_id":"x","name":"a\"b","platforms":{"a":"b"},"ath":1.5e3,"more":[{"a":true}]}'
+
+    def damaged(text: str) -> str:
+        place, junk = dice.randrange(len(text)), dice.choice([*'{}[],:"\\ \n\t0-./', ""])
+        return text[:place] + junk + text[place + dice.randrange(2) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    def parses(text: Column) -> Column:
+        return json_text.parse_object(text, CATALOG_FIELDS | market_fields("ath")).isNotNull()
+
+    texts = [damaged(dice.choice([intact, damaged(intact)])) for _ in range(10_000)]
+    found = dict(zip(texts, apply(spark, parses, texts)))
+    assert [text for text in texts if found[text] != is_object(text)] == []
+
+
 def test_keys_are_reported_with_their_json_type(spark):
     sent = {"null": None, "boolean": False, "number": -1, "string": "7", "array": [], "object": {}}
     [found] = apply(spark, json_text.typed_keys, [json.dumps(sent)])

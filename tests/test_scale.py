@@ -81,7 +81,8 @@ def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, tmp_path, w
     rows = table_rows(FolderLog(spark, str(tmp_path)).read("markets"), "markets")
     plan = plan_of(rows.where("current_price > 0 AND days_from_ath > 0"))
     assert "Exchange" not in plan
-    assert plan.count("from_json") == 1
+    # The second parser is the strict check that only doubtful messages get.
+    assert re.findall(r"from_json\(ArrayType\((\w+)", plan) == ["StructType", "ArrayType"]
     assert "EqualTo(topic,markets)" in plan
 
 
