@@ -20,14 +20,20 @@ from coinmill.plans.store import merges
 from coinmill.plans.store.repairs import backfill_metrics
 from coinmill.registry import all_jobs
 from coinmill.runtime import build_session
-from coinmill.schemas import TOPICS
-from coinmill.sources.files import Folder, TableHost, WebHost
+from coinmill.schemas import TOPIC_HISTORIES, TOPICS
+from coinmill.sources.files import Folder, TableHost, WebHost, read_archive_files
 from coinmill.sources.http import Fetcher, HttpTransport
-from coinmill.sources.inputs import read_files, stream_files
+from coinmill.sources.inputs import input_path, read_files, stream_files
 from coinmill.sources.logs import FolderLog, KafkaLog, MessageLog
-from coinmill.sources.services import LiveService, RecordedService, Service, read_response_files
+from coinmill.sources.services import (
+    LiveService,
+    RecordedService,
+    Service,
+    new_runs,
+    read_response_files,
+)
 from coinmill.sources.stores import DocumentStore, Store
-from coinmill.sources.tables import DailyTable, KeyedTable, Table
+from coinmill.sources.tables import DailyTable, HistoryTable, KeyedTable, Table
 from coinmill.streaming import aggregates, alerts, ingest, matching, publishing, sessions
 
 Arguments = argparse.Namespace
@@ -93,13 +99,12 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Check the ping, crawl catalog and markets, and publish both topics."""
-    _workflow(spark, args).crawl(read_files(spark, args.runs, "crawl_runs"))
+    _workflow(spark, args).crawl(_runs(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Crawl, publish, and load both topics into a store."""
-    runs = read_files(spark, args.runs, "crawl_runs")
-    _workflow(spark, args).run(runs, _targets(spark, args, TOPICS))
+    _workflow(spark, args).run(_runs(spark, args), _targets(spark, args, TOPICS))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -163,7 +168,10 @@ def _download(spark: SparkSession, args: Arguments) -> None:
 def _load_archives(spark: SparkSession, args: Arguments) -> None:
     """Append the market messages inside ZIP archives that a table does not have yet."""
     table = Table(spark, args.table)
-    files = read_files(spark, args.files, "remote_files")
+    if args.folder:
+        files = read_archive_files(spark, args.folder)
+    else:
+        files = read_files(spark, args.files, "remote_files")
     load_archives(files, table, table.side_table("unreadable"))
 
 
@@ -189,6 +197,9 @@ def _log(spark: SparkSession, args: Arguments) -> MessageLog:
 def _targets(spark: SparkSession, args: Arguments, topics: Sequence[str]) -> dict[str, Store]:
     if args.store.startswith(_MONGO_SCHEMES):
         return {topic: DocumentStore(args.store, args.database, topic) for topic in topics}
+    if args.as_history:
+        paths = {topic: input_path(args.store, TOPIC_HISTORIES[topic]) for topic in topics}
+        return {topic: HistoryTable(spark, path) for topic, path in paths.items()}
     return _topic_tables(spark, args.store, topics)
 
 
@@ -203,12 +214,20 @@ def _fetcher(args: Arguments, method: str = "GET") -> Fetcher:
     return Fetcher(transport, args.connections, args.requests_per_second)
 
 
+def _runs(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.runs:
+        return read_files(spark, args.runs, "crawl_runs")
+    started = Table(spark, input_path(args.folder, "crawl_runs"))
+    return started.append(new_runs(spark, args.source, args.id), args.id)
+
+
 def _service(spark: SparkSession, args: Arguments) -> Service:
     if args.responses:
         return RecordedService(read_files(spark, args.responses, "api_responses"))
     if args.response_files:
         return RecordedService(read_response_files(spark, args.response_files))
-    return LiveService(Table(spark, f"{args.folder}/responses"), _fetcher(args), crawl_id=args.id)
+    landing = Table(spark, input_path(args.folder, "api_responses"))
+    return LiveService(landing, _fetcher(args), crawl_id=args.id)
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> Refresh:
@@ -241,6 +260,9 @@ def _log_arguments(parser: argparse.ArgumentParser) -> None:
 def _store_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="a folder, or a mongodb:// address")
     parser.add_argument("--database", default="coins", help="the database within MongoDB")
+    parser.add_argument(
+        "--as-history", action="store_true", help="fill the folder's two histories for the reports"
+    )
 
 
 def _tables_arguments(parser: argparse.ArgumentParser) -> None:
@@ -259,8 +281,10 @@ def _web_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _crawl_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--runs", required=True, help="a crawl_runs table")
-    parser.add_argument("--folder", required=True, help="where responses, outbox and rejects go")
+    runs = parser.add_mutually_exclusive_group(required=True)
+    runs.add_argument("--source", action="append", help="the root URL of a service to crawl now")
+    runs.add_argument("--runs", help="a crawl_runs table")
+    parser.add_argument("--folder", required=True, help="for runs, responses, outbox and rejects")
     replay = parser.add_mutually_exclusive_group()
     replay.add_argument("--responses", help="replay an api_responses table instead of calling")
     replay.add_argument("--response-files", help="replay a folder of saved bodies instead")
@@ -325,8 +349,10 @@ def _parser() -> argparse.ArgumentParser:
     host.add_argument("--files", help="a remote_files table to take the files from")
 
     archives = command(_load_archives)
-    archives.add_argument("--files", required=True, help="a remote_files table")
     archives.add_argument("--table", required=True)
+    origin = archives.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--folder", help="a folder with .zip files")
+    origin.add_argument("--files", help="a remote_files table")
 
     backfill = command(_backfill)
     backfill.add_argument("--history", required=True, help="a market_history table")

@@ -16,7 +16,13 @@ from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
 from coinmill.registry import job
 from coinmill.runtime import pin, together
-from coinmill.schemas import CATALOG_FIELDS, LISTS_TOPIC, MARKET_FIELDS, MARKETS_TOPIC, PUBLISH_ORDER
+from coinmill.schemas import (
+    CATALOG_FIELDS,
+    LISTS_TOPIC,
+    MARKET_FIELDS,
+    MARKETS_TOPIC,
+    PUBLISH_ORDER,
+)
 from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import KeyedTable

@@ -72,6 +72,7 @@ CATALOG_FIELDS: dict[str, DataType] = {
 }
 
 TOPIC_FIELDS = {MARKETS_TOPIC: MARKET_FIELDS, LISTS_TOPIC: CATALOG_FIELDS}
+TOPIC_HISTORIES = {MARKETS_TOPIC: "market_history", LISTS_TOPIC: "catalog_history"}
 
 
 def service_key(field: str) -> str:

@@ -12,7 +12,7 @@ from functools import cached_property
 from typing import BinaryIO, Protocol
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.paths import is_unsafe_path, normal_path
@@ -117,6 +117,13 @@ class Folder:
         return fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
 
 
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.zip`` files under a folder as ``(file_id, content)``, each with its path as its id."""
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.{zip,ZIP}")
+    return files.select(F.col("path").alias("file_id"), "content")
+
+
 def _is_file(files: fs.FileSystem, path: str) -> bool:
     try:
         return files.get_file_info(path).is_file

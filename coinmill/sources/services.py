@@ -3,6 +3,7 @@
 import threading
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -125,6 +126,14 @@ class LiveService:
         )
 
 
+def new_runs(spark: SparkSession, base_urls: Sequence[str], crawl_id: str) -> DataFrame:
+    """A row of ``crawl_runs`` for each source. The same ``crawl_id`` gives the same run ids."""
+    roots = F.lit(sorted({url.rstrip("/") + "/" for url in base_urls}))
+    sources = spark.range(1, numPartitions=1).select(F.explode(roots).alias("base_url"))
+    run_id = F.shiftrightunsigned(F.xxhash64(F.lit(crawl_id), "base_url"), 1).alias("run_id")
+    return sources.select(run_id, "base_url", F.current_timestamp().alias("started_at"))
+
+
 def _run_calls(runs: DataFrame, path: str) -> DataFrame:
     url = F.concat("base_url", F.lit(path))
     return runs.select("run_id", F.lit(None).cast("int").alias("request_no"), url.alias("url"))

@@ -110,6 +110,23 @@ class Table:
         return commit
 
 
+class HistoryTable(Table):
+    """A table that stamps new rows with ``doc_id`` and ``loaded_at``, as the reports need them."""
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows under ids above all earlier ones, so that a later correction counts."""
+        doc_id = F.monotonically_increasing_id() + self._next_id()
+        loaded_at = F.current_timestamp().alias("loaded_at")
+        return super().append(rows.select(doc_id.alias("doc_id"), "*", loaded_at), label)
+
+    def _next_id(self) -> int:
+        for commit in reversed(self._commits()):
+            highest = self._scan([commit]).agg(F.max("doc_id")).first()[0]
+            if highest is not None:
+                return highest + 1
+        return 0
+
+
 class JsonTable(Table):
     """A table of JSON documents, one per line, in the form that document stores import."""
 

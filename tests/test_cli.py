@@ -1,8 +1,10 @@
 """The commands, chained as a user would chain them. The responses and files are made up."""
 
+import json
+
 import pytest
 
-from coinmill.cli import main
+from coinmill import cli
 from coinmill.operators.responses import HEALTHY_PING, PING_KEY
 from coinmill.registry import all_jobs
 from coinmill.sources.tables import DailyTable, KeyedTable, Table
@@ -30,14 +32,14 @@ def run(spark, tmp_path):
         file_manifest=[{"entry_id": 1, "file_id": "f", "dest_path": "in/f.zip", "do_unzip": True}],
         remote_files=[{"file_id": "f", "content": zip_of(("m.jsonl", b'{"gecko_id": "a"}'))}],
     )
-    return lambda line: main(line.replace("~", str(tmp_path)).split())
+    return lambda line: cli.main(line.replace("~", str(tmp_path)).split())
 
 
 CRAWL = "--runs ~/crawl_runs.parquet --responses ~/api_responses.parquet --folder ~/crawl"
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
-    main(["list"])
+    cli.main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(all_jobs())
 
@@ -54,6 +56,26 @@ def test_a_refresh_under_the_same_id_stores_nothing_twice(spark, run, tmp_path):
     assert values(Table(spark, tmp_path / "store/lists").read(), "name") == ["A"]
 
 
+def test_live_refreshes_build_a_data_folder_for_the_reports(spark, run, tmp_path, monkeypatch):
+    def serve(price: float) -> None:
+        def transport(url: str) -> tuple[int, bytes]:
+            coins = [ENTRY | QUOTE | {"current_price": price}]
+            return 200, json.dumps(coins if "coins/" in url else {PING_KEY: HEALTHY_PING}).encode()
+
+        monkeypatch.setattr(cli, "HttpTransport", lambda method, headers: transport)
+
+    for night, price in enumerate([2, 3]):
+        serve(price)
+        run(
+            "refresh --source https://coins.example --requests-per-second 100"
+            f" --folder ~/data --log ~/log-{night} --store ~/data --as-history"
+        )
+    jobs, data_dir = all_jobs(), str(tmp_path / "data")
+    assert values(jobs["daily_candles"](spark, data_dir), "quotes", "close_price") == [(1, 3)]
+    assert values(jobs["catalog_versions"](spark, data_dir), "name", "loads") == [("A", 2)]
+    assert values(jobs["crawl_yield"](spark, data_dir), "admitted", "quotes") == [(True, 1)] * 2
+
+
 def test_what_a_crawl_publishes_feeds_every_consumer(spark, run, tmp_path):
     run(f"crawl {CRAWL} --log ~/log")
     consumers = {
@@ -84,6 +106,8 @@ def test_files_are_downloaded_loaded_and_backfilled(spark, run, tmp_path):
     run("download --manifest ~/file_manifest.parquet --files ~/remote_files.parquet --folder ~/out")
     assert (tmp_path / "out/in/m.jsonl").exists()
     run("load-archives --files ~/remote_files.parquet --table ~/markets")
-    assert values(Table(spark, tmp_path / "markets").read(), "gecko_id") == ["a"]
+    run("load-archives --folder ~/out --table ~/markets")
+    loaded = values(Table(spark, tmp_path / "markets").read(), "file_id", "gecko_id")
+    assert loaded == [("f", "a"), (f"file:{tmp_path}/out/in/f.zip", "a")]
     run("backfill --history ~/market_history.parquet --table ~/daily --day 2024-01-01")
     assert values(DailyTable(spark, tmp_path / "daily").read(), "doc_id") == [1]
