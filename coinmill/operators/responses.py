@@ -70,7 +70,9 @@ def with_elements(responses: DataFrame) -> DataFrame:
 
     The body of an ``unusable`` response stands as its only element, so it survives an explode.
     """
-    parsed = F.when(F.col("status") == 200, json_text.array_elements(F.col("body")))
+    elements = F.when(F.col("status") == 200, json_text.array_elements(F.col("body")))
+    # Behind a generator, the parse is safe from the filter that Spark infers for a later explode.
+    parsed = F.explode(F.array(elements))
     marked = {"unusable": F.isnull("parsed"), "elements": F.coalesce("parsed", F.array("body"))}
     return responses.withColumn("parsed", parsed).withColumns(marked).drop("parsed", "body")
 

@@ -11,6 +11,9 @@ import pytest
 from coinmill.operators.history import daily_closes
 from coinmill.operators.increments import unseen
 from coinmill.operators.messages import table_rows
+from coinmill.plans.crawl.crawlers import catalog_findings
+from coinmill.plans.crawl.requests import count_entries
+from coinmill.plans.quality.responses import find_rejects
 from coinmill.runtime import SHARED_FOLDER_SETTING, pin, shared_folder
 from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import FolderLog
@@ -86,6 +89,12 @@ def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, tmp_path, w
     assert "EqualTo(topic,markets)" in plan
 
 
+@pytest.mark.parametrize("unpack", [find_rejects, catalog_findings, count_entries])
+def test_a_response_body_is_split_into_elements_once(spark, rough_dir, unpack):
+    plan = plan_of(unpack(read_input(spark, rough_dir, "api_responses")))
+    assert plan.count("Contains(body") == 1
+
+
 def test_the_code_of_a_load_is_small_enough_for_the_jit_compiler(spark, tmp_path, capsys):
     deliver(tmp_path, "message_log", [])
     messages = FolderLog(spark, str(tmp_path)).read("markets")
