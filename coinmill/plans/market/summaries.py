@@ -12,6 +12,19 @@ from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
 
 
+def _sum_of_squared_shares(cap: Column) -> Column:
+    """Aggregate, in one pass. Absurd caps are first scaled to where their squares are in range."""
+
+    def scaled_by(factor: float) -> Column:
+        return F.try_divide(F.sum(F.pow(cap * factor, 2)), F.pow(F.sum(cap * factor), 2))
+
+    return (
+        F.when(F.max(cap) > 1e100, scaled_by(1e-200))
+        .when(F.max(cap) < 1e-100, scaled_by(1e200))
+        .otherwise(scaled_by(1))
+    )
+
+
 def daily_overview(history: DataFrame) -> DataFrame:
     """Per day: the market's size and volume, its rising and falling coins, its concentration."""
     closes = pin(
@@ -32,7 +45,7 @@ def daily_overview(history: DataFrame) -> DataFrame:
     }
     shares = {
         "top_share": F.max(cap) / F.sum(cap),
-        "concentration": F.sum(cap * cap) / F.sum(cap) / F.sum(cap),
+        "concentration": _sum_of_squared_shares(cap),
     }
     days = closes.groupBy("utc_day").agg(*[v.alias(name) for name, v in (totals | shares).items()])
     medians = exact_medians(closes, ["utc_day"], "change", unique="gecko_id")

@@ -96,7 +96,7 @@ def backfill_metrics(
     if days is not None:
         history = history.where(reduce(operator.or_, map(_quoted_on, days), F.lit(False)))
     rows = history.withColumns({"utc_day": utc_day("last_updated"), **snapshot_metrics()})
-    return target.replace(rows) if days is None else target.append(rows)
+    return target.replace(rows) if days is None else target.replace_days(rows, days)
 
 
 @job

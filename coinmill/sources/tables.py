@@ -9,7 +9,8 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 _COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>add|all)-(?P<label>[\w.-]*)", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
 _CHANGE = "_change"
+# What Spark calls the folder of a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
@@ -93,7 +96,9 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str = "") -> re.Match:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str = "", markers: Collection[str] = ()
+    ) -> re.Match:
         commits = self._commits()
         for commit in commits:
             if label and commit["label"] == label:
@@ -105,6 +110,8 @@ class Table:
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         self._write(rows, pending)
         self._storage.write_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
+        for marker in markers:
+            self._storage.write_text(f"{pending}/{marker}", "")
         self._storage.rename(pending, self._folder(commit))
         logger.info("wrote %s", self._folder(commit))
         return commit
@@ -143,6 +150,11 @@ class JsonTable(Table):
 class DailyTable(Table):
     """A table with one folder per ``utc_day``. Appending a day again replaces just that day."""
 
+    def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> DataFrame:
+        """Append ``rows``, and empty those of ``days`` for which there are none."""
+        markers = {f"utc_day={day or _NO_DAY}/_replaced" for day in days}
+        return self._scan([self._commit(rows, "add", markers=markers)])
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
         rows.hint("rebalance", "utc_day").write.partitionBy("utc_day").parquet(folder)

@@ -118,3 +118,5 @@ def test_redoing_a_day_leaves_the_others_alone(spark, tmp_path):
     redone = backfill_metrics(history(high_day=-10), table, days=[date(2024, 1, 2), None])
     assert values(redone, "doc_id") == [1, 3]
     assert values(table.read(), "days_from_ath") == [0, 11, 2, None]
+    backfill_metrics(history(high_day=0).where("doc_id < 2"), table, days=[date(2024, 1, 3), None])
+    assert values(table.read(), "days_from_ath") == [0, 11]
