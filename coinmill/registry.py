@@ -10,10 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import coinmill
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("coinmill.plans", "coinmill.streaming", "coinmill.models")
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,8 +23,8 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(coinmill.__path__, "coinmill."):
-        if not module.name.endswith("__main__"):
+    """Every job on coin-market data, by name."""
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
