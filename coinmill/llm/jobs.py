@@ -1,15 +1,20 @@
 """Each operator applied to the whole tables of a data folder, as a report per document or piece."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.llm.corpus import read_table
+from coinmill.llm.corpus import in_fold, read_table
+from coinmill.llm.decontamination import benchmark_hits
 from coinmill.llm.encoding import Encoder
 from coinmill.llm.exact_dedup import exact_duplicates
+from coinmill.llm.jaccard_join import jaccard_components
+from coinmill.llm.kneser_ney import train_kneser_ney
 from coinmill.llm.packing import pack_documents
+from coinmill.llm.quality import text_signals, train_quality
 from coinmill.llm.sharding import SlotMaps, record_size, shard_records
 from coinmill.llm.token_files import read_token_files, write_token_files
-from coinmill.runtime import work_folder
+from coinmill.llm.toxicity import learn_lexicon, toxicity_scores
+from coinmill.runtime import pin_measured, work_folder
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +34,60 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count in every document the words within ten-word passages of benchmark items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_hits(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays among those equal but for whitespace."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, n_folds=5)
+    model = train_kneser_ney(docs.where(~held_out), work_folder(spark, "language-model"), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, trusting three quarters of those labelled good."""
+    signals = pin_measured(text_signals(read_table(spark, data_dir, "documents")))
+    held_out = in_fold(2, n_folds=4)
+    trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    return _predictions(train_quality(signals, trusted).score(signals), held_out, threshold=0.7)
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a lexicon learnt from four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, n_folds=5)
+    lexicon = learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity_scores(docs, lexicon), held_out, threshold=0.5)
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 ids, and list where every piece lies."""
     return piece_report(pack_documents(read_table(spark, data_dir, "documents"), Encoder(spark)))
@@ -46,6 +100,11 @@ def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, *places, *more)
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' ids to Arrow files, and list what the files hold for each document."""
     folder = work_folder(spark, "token-files")

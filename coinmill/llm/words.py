@@ -61,9 +61,9 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return hashes[ranges(self.offsets[:-1], counts)], offsets_of(counts)
 
-    def spelled(self, first: int, end: int) -> list[bytes]:
-        """The lower-cased words from place ``first`` up to ``end``, of which there is some."""
-        return self._folded[self._starts[first] : self._ends[end - 1]].split()
+    def spelled(self, first: int, end: int) -> str:
+        """The lower-cased words from place ``first`` up to ``end``, between single spaces."""
+        return b" ".join(self._folded[self._starts[first] : self._ends[end - 1]].split()).decode()
 
 
 def sequence_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
