@@ -21,8 +21,10 @@ from coinmill.runtime import pin_measured
 
 # The most terms and exceptions of a lexicon, which every task is sent.
 MAX_PHRASES = 1_000_000
-# In how many examples a term or an exception must occur before it is believed.
-_MIN_TOXIC_EXAMPLES, _MIN_CLEAN_EXAMPLES = 2, 5
+# The log likelihood ratio that a word's lean to toxic examples reaches by chance once in 10,000.
+_MIN_SURPRISE = 7.5
+# In how many examples an exception must occur before it is believed.
+_MIN_CLEAN_EXAMPLES = 5
 # What a unit of weight, and of its square, must save in log loss over all examples.
 _LASSO, _RIDGE = 0.02, 0.01
 _HITS = pa.schema(
@@ -168,7 +170,7 @@ def _candidates(examples: DataFrame, toxic_share: float, max_terms: int) -> list
     leaning = toxic / toxic_share >= 3 * clean / (1 - toxic_share)
     surprise = toxic * F.log(toxic / n / toxic_share)
     surprise += clean * F.log(F.greatest(clean, F.lit(1)) / n / (1 - toxic_share))
-    surest = words.where(leaning & (toxic >= _MIN_TOXIC_EXAMPLES)).orderBy(surprise.desc(), "term")
+    surest = words.where(leaning & (surprise >= _MIN_SURPRISE)).orderBy(surprise.desc(), "term")
     return [row.term for row in surest.take(max_terms)]
 
 
@@ -219,4 +221,5 @@ def _fit(
     no_weights = np.zeros(len(terms))
     start = np.append(no_weights, math.log(n_toxic / n_clean))
     *weights, bias = minimise(gradient, start, np.append(no_weights, -np.inf), rate=0.3).tolist()
-    return {term: weight for term, weight in zip(terms, weights) if weight > 0}, bias
+    # A text without any hit is never rejected, even if most examples were toxic.
+    return {term: weight for term, weight in zip(terms, weights) if weight > 0}, min(bias, -1.0)
