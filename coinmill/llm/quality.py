@@ -108,20 +108,33 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good rows among the unlabelled, from the rows that look most like trusted ones.
 
     Hardly any bad row is among those, so there the unlabelled rows are as much rarer than the
-    trusted as the prior says. The threshold is the one with the lowest upper confidence bound.
+    trusted as the prior says. Either half of the rows is ranked by a model of the other half.
     """
-
+    dice = np.random.default_rng(0)
+    halves = list(zip(*(np.array_split(dice.permutation(rows), 2) for rows in (good, unlabelled))))
+    if not all(map(len, halves[1])):
+        return 0.5
+    estimates = []
+    for training, held_out in (halves, halves[::-1]):
+        weights = _tell_apart(*training)
+        estimates.append(_best_bin(*(np.sort(rows @ weights) for rows in held_out)))
+    return min(np.mean(estimates), 1.0)
+
+
+def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = unlabelled.T @ sigmoid(unlabelled @ weights) / len(unlabelled)
         return pull - good.T @ sigmoid(-good @ weights) / len(good) + _RIDGE * weights
 
-    weights = minimise(gradient, np.zeros(good.shape[1]))
-    thresholds, margins = np.sort(good @ weights), np.sort(unlabelled @ weights)
-    of_good = 1 - np.searchsorted(thresholds, thresholds) / len(good)
-    of_unlabelled = 1 - np.searchsorted(margins, thresholds) / len(unlabelled)
+    return minimise(gradient, np.zeros(good.shape[1]))
+
+
+def _best_bin(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The ratio of the two shares above the sorted margin that gives it the lowest upper bound."""
+    of_good, of_all = (1 - np.searchsorted(rows, good) / len(rows) for rows in (good, unlabelled))
     doubt = sum(math.sqrt(math.log(4 / 0.1) / (2 * len(rows))) for rows in (good, unlabelled))
-    best = ((of_unlabelled + doubt) / of_good).argmin()
-    return min(of_unlabelled[best] / of_good[best], 1.0)
+    best = ((of_all + doubt) / of_good).argmin()
+    return of_all[best] / of_good[best]
 
 
 def minimise_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
