@@ -1,7 +1,9 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library, for whole columns of text."""
 
+import codecs
 import json
 import os
+import re
 import string
 from array import array
 from pathlib import Path
@@ -33,6 +35,14 @@ _VISIBLE = _byte_set(bytes(range(0x21, 0x7F)))
 # Bytes that begin no whitespace character; those outside ASCII begin with C2, E1, E2 or E3.
 _SOLID = _VISIBLE | _byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
+# Latin letters after at most one space: nothing that the byte-level pattern would split.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 onwards.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
 
 class Encoder:
     """A tokenizer that tasks can use. Its file, a few megabytes, is read on the driver only.
@@ -58,17 +68,16 @@ class Encoder:
         return state["loaded"].encode(texts, end_id)
 
 
-class _WordEncoder:
-    """Asks the tokenizer once per distinct word, where that gives the ids of the whole text."""
+class _WordEncoder(dict):
+    """The ids of the words seen so far, where encoding word by word equals encoding whole texts."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_like_byte_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
 
     def encode(
         self, texts: pa.Array | pa.ChunkedArray, end_id: int
@@ -79,24 +88,22 @@ class _WordEncoder:
         cuts[text_offsets] = cuts[text_offsets[1:] - 1] = True
         word_offsets = np.flatnonzero(cuts)
         words = to_binary(data, word_offsets).dictionary_encode()
-        self._known[_END] = array("I", [end_id]).tobytes()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        self[_END] = array("I", [end_id]).tobytes()
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self.__getitem__, spellings)), pa.large_binary())
         ids, id_offsets = from_binary(encoded.take(words.indices), np.uint32)
         return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 1024):
-            places = missing[start : start + 1024]
-            texts = [words[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = found[place]
-        return found
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            tokens = self._merge(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
+            self[word] = ids
+        return ids
 
 
 def _splits_like_byte_level(definition: dict) -> bool:
