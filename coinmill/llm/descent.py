@@ -17,7 +17,7 @@ def minimise(
     steps: int = 400,
     rate: float = 0.1,
 ) -> np.ndarray:
-    """Follow ``gradient`` with Adam at a fading rate, keeping the weights at ``lowest`` or above."""
+    """Follow ``gradient`` with Adam at a fading rate, keeping weights at ``lowest`` or above."""
     weights, mean, square = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, steps + 1):
         slope = gradient(weights)

@@ -42,7 +42,7 @@ def brute_force(docs: list[Doc], width: int, threshold: float) -> list[dict]:
 def family_tree(n_docs: int) -> list[Doc]:
     """Texts edited from one another, so that chains form and many pairs lie near any threshold."""
     dice = random.Random(0)
-    texts = [prose(seed, n_words, vocabulary=50).split() for seed, n_words in enumerate([3, 30, 90])]
+    texts = [prose(seed, size, vocabulary=50).split() for seed, size in enumerate([3, 30, 90])]
     while len(texts) < n_docs:
         words = list(dice.choice(texts))
         for _ in range(dice.randrange(4)):

@@ -26,7 +26,8 @@ def shard_bytes(rows: list[dict]) -> Counter:
 def test_the_sample_is_dealt_into_even_shards(spark, sample_dir, sample_docs):
     rows = records(shard_assignments(spark, sample_dir))
     found = sorted((row["doc_id"], row["size"], row["text_crc32"]) for row in rows)
-    assert found == sorted((i, len(t.encode()) + 16, zlib.crc32(t.encode())) for i, t in sample_docs)
+    encoded = [(doc_id, text.encode()) for doc_id, text in sample_docs]
+    assert found == sorted((doc_id, len(data) + 16, zlib.crc32(data)) for doc_id, data in encoded)
     assert_gapless(rows, "slot")
     sizes = np.bincount([row["shard"] for row in rows], [row["size"] for row in rows])
     assert len(sizes) == 40
