@@ -4,49 +4,52 @@ Adaptive execution splits a skewed join only when both sides come straight from
 side is usually an aggregate, so the jobs handle hot keys themselves.
 """
 
-import math
 import re
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.runtime import fair_share, pin
 
 SALT = "_salt"
-# Every key with more than a thousandth of the rows is among this many most frequent ones.
-MAX_HOT_KEYS = 1000
+_SALTS = "_salts"
 
 
 class HotKeys:
     """The keys of a table that exceed a task's fair share, and a way to cut them into such shares.
 
-    Salts are hashes of the rows, never random, so a recomputed task sends each row the same way.
+    At most two keys per shuffle partition can be that large, which bounds the table of them that is
+    broadcast. Salts are hashes of the rows, never random, so a recomputed task sends each row the
+    same way.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self.key, self._key_hash = list(key), F.xxhash64(*key)
-        counts = rows.select(self._key_hash.alias("key_hash")).rollup("key_hash").count()
-        largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        share = fair_share(rows.sparkSession, total_rows=largest.pop(None, 0))
-        self.parts = {key: math.ceil(n / share) for key, n in largest.items() if n > share}
+        self.key = list(key)
+        counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
+        share = fair_share(rows.sparkSession, counts.agg(F.sum("count")).scalar())
+        salts = F.ceil(F.col("count") / share).cast("int").alias(_SALTS)
+        hot = counts.select("_key_hash", salts).where(F.col(_SALTS) > 1).toArrow()
+        self.n_keys, self._hot = len(hot), hot
 
-    def _parts_of_key(self) -> Column:
-        parts = F.create_map(*map(F.lit, chain.from_iterable(self.parts.items())))
-        return F.when(self._key_hash.isin(*self.parts), parts[self._key_hash]).otherwise(1)
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        hot = F.broadcast(rows.sparkSession.createDataFrame(self._hot))
+        marked = rows.join(hot, F.xxhash64(*self.key) == F.col("_key_hash"), "left")
+        return marked.withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1))).drop("_key_hash")
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts, chosen by columns that vary within the key."""
-        return rows.withColumn(SALT, F.pmod(F.hash(F.xxhash64(*spread_by)), self._parts_of_key()))
+        salt = F.pmod(F.hash(F.xxhash64(*spread_by)), F.col(_SALTS))
+        return self._with_salt_counts(rows).withColumn(SALT, salt).drop(_SALTS)
 
     def join(
         self, rows: DataFrame, other: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join ``rows``, whose keys these are, to ``other``, whose rows repeat for each salt."""
-        if not self.parts:
+        if not self.n_keys:
             return rows.join(other, self.key, how)
-        copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_key() - 1)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        copies = self._with_salt_counts(other).withColumn(SALT, every_salt).drop(_SALTS)
         return self.scatter(rows, spread_by).join(copies, [*self.key, SALT], how).drop(SALT)
 
 
@@ -83,9 +86,14 @@ class Lookup:
         """Whether the table has no rows."""
         return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= _broadcast_limit(self.rows.sparkSession)
+
     def join_to(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to this table on its key; ``spread_by`` as in `salted_join`."""
-        if self.size_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key, how)
         return salted_join(rows, self.rows, self.key, spread_by, how)
 

@@ -1,5 +1,7 @@
 """The session, the cluster's shared folder, and keeping results safe from lost executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -7,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -40,7 +43,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which
+    lasts until the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -48,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coinmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -58,10 +63,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/coinmill/{name}-{uuid.uuid4().hex}"
 
 
-def fair_share(spark: SparkSession, total_rows: int) -> float:
+def fair_share(spark: SparkSession, total_rows: int | Column) -> float | Column:
     """How many of a table's rows one key may send to one task before it is split."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(total_rows / (2 * tasks), int(spark.conf.get(MIN_SHARE_SETTING, "10000")))
+    share = total_rows / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    least = int(spark.conf.get(MIN_SHARE_SETTING, "10000"))
+    return F.greatest(share, F.lit(least)) if isinstance(share, Column) else max(share, least)
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -41,12 +41,21 @@ def test_hot_and_null_keys_are_cut_into_fair_shares(rows):
     assert {key for key, salt in sizes if salt} == {0, None}
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(60_000).select("id", (F.col("id") % 1500).alias("key"))
+    many_tasks = {"spark.sql.shuffle.partitions": "3000"}
+    with settings(spark, many_tasks | {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        hot = HotKeys(rows, ["key"])
+    salts = hot.scatter(rows, ["id"]).groupBy("key").agg(F.count_distinct(SALT).alias("salts"))
+    assert salts.where("salts > 1").count() == 1500
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, names):
     lookup = Lookup(names, ["key"])
     for limit, is_broadcast in [("1MB", True), ("1k", False)]:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             plan = plan_of(lookup.join_to(rows, spread_by=["id"]))
-        assert ("BroadcastHashJoin" in plan) == is_broadcast
+        assert ("BroadcastHashJoin [key" in plan) == is_broadcast
         assert (SALT in plan) != is_broadcast
 
 
