@@ -1,6 +1,6 @@
 """Strict reading of JSON text, on top of ``from_json``.
 
-Three gaps in ``from_json`` are closed here:
+Four gaps in ``from_json`` are closed here:
 
 * It stops after the first value and ignores what follows. So a text is parsed as the first item
   of an array whose second item is an end mark, and counts only if that mark comes out again.
@@ -9,23 +9,37 @@ Three gaps in ``from_json`` are closed here:
 * Read as text, the string ``"7"`` and the number ``7`` look the same. So a space is put after
   every quote first. Then strings, and only strings, begin with a space, and taking the spaces out
   again restores any value.
+* Read as text, a fraction goes through a double, and ``1.10`` comes out as ``1.1``. So such numbers
+  are put in quotes first, and pass as the characters they were sent in.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType
 
 from coinmill.schemas import record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "coinmill_end_of_text"
+# Drawn anew by every program, so that no text can forge its own end.
+_END = f"end_{uuid.uuid4().hex[-12:]}"
 _FAULT = "coinmill_faulty_text"
 # A quote that is spelled by its number, after any escaped backslashes.
 _NUMBERED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
+# A number that a double might not spell the same way, where a value can end.
+_FRACTION = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*+[,\]}])"
+# The next such number outside strings, and all that lies between it and the one before.
+_NEXT_FRACTION = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\w.+-]++|(?!{_FRACTION})[\w.+-]++)*+)({_FRACTION})'
+)
+# How ``from_json`` spells those numbers, each on a line of its own.
+_RESPELLED = r'(?m)^(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)$'
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
@@ -51,14 +65,20 @@ def _spaced(text: Column) -> Column:
     return F.replace(plain_quotes, F.lit('"'), F.lit('" '))
 
 
-def _unspaced(spaced_json: Column) -> Column:
-    return F.replace(spaced_json, F.lit('" '), F.lit('"'))
+def _marked(text: Column) -> Column:
+    """The spaced text, with its fractions as strings that begin with a number sign."""
+    return F.regexp_replace(_spaced(text), _NEXT_FRACTION, '$1"#$2"')
+
+
+def _unmarked(marked_json: Column) -> Column:
+    return F.replace(F.regexp_replace(marked_json, '"#([^"]++)"', "$1"), F.lit('" '), F.lit('"'))
 
 
-def _as_json(spaced_value: Column) -> Column:
-    """The spaced JSON text of a value that ``from_json`` has read as a string."""
-    quoted = F.btrim(F.to_json(F.array(spaced_value)), F.lit("[]"))
-    return F.coalesce(F.when(spaced_value.startswith(" "), quoted), spaced_value, F.lit("null"))
+def _as_json(marked_value: Column) -> Column:
+    """The marked JSON text of a value that ``from_json`` has read as a string."""
+    quoted = F.btrim(F.to_json(F.array(marked_value)), F.lit("[]"))
+    bare = F.btrim(marked_value, F.lit("#"))
+    return F.coalesce(F.when(marked_value.startswith(" "), quoted), bare, F.lit("null"))
 
 
 def _type_of(spaced_value: Column) -> Column:
@@ -77,10 +97,10 @@ def _texts(text: Column, keys: Iterable[str]) -> Column:
     return F.from_json(text, record(**dict.fromkeys(keys, StringType())), _STRICT)
 
 
-def _spaced_values(json_object: Column, keys: Iterable[str]) -> Column:
-    """An array with the spaced value under each key."""
+def _marked_values(json_object: Column, keys: Iterable[str]) -> Column:
+    """An array with the marked value under each key."""
     keys = [f" {key}" for key in keys]
-    parsed = _texts(_spaced(json_object), keys)
+    parsed = _texts(_marked(json_object), keys)
     return let(parsed, lambda values: F.array(*map(values.getField, keys)))
 
 
@@ -98,15 +118,41 @@ def opens_object(text: Column) -> Column:
 def parse_object(text: Column, fields: Mapping[str, DataType]) -> Column:
     """A struct holding ``fields``, or null unless the text is exactly one valid JSON object.
 
-    Keys match by exact case. A missing or mistyped value nulls only its own field.
+    Keys match by exact case. A missing or mistyped value nulls only its own field. A number in a
+    text or map field becomes the text it was sent as.
     """
-    lenient = [name for name, kind in fields.items() if not isinstance(kind, NumericType)]
+    lenient = {name: kind for name, kind in fields.items() if not isinstance(kind, NumericType)}
 
     def sound(value: Column, end: Column) -> Column:
         doubtful = F.array_contains(F.array(*[value[name].isNull() for name in lenient]), True)
         return end[_END] & (~doubtful | is_json(text))
 
-    return _parse_whole(text, record(**fields, **{_END: BooleanType()}), {_END: True}, sound)
+    parsed = _parse_whole(text, record(**fields, **{_END: BooleanType()}), {_END: True}, sound)
+    return let(parsed, lambda value: _as_sent(value, text, lenient))
+
+
+def _as_sent(parsed: Column, text: Column, fields: Mapping[str, DataType]) -> Column:
+    """The struct with the numbers in its text and map ``fields`` spelled as in ``text``.
+
+    Only the rare text that seems to have such a number is parsed again.
+    """
+    maps = [name for name, kind in fields.items() if isinstance(kind, MapType)]
+
+    def mend(value: Column, sent: Column) -> Column:
+        return F.when(value.rlike(_RESPELLED), sent).otherwise(value)
+
+    def mend_field(name: str, sent: Column) -> Column:
+        if name in maps:
+            return F.transform_values(parsed[name], lambda key, value: mend(value, sent[name][key]))
+        return mend(parsed[name], sent[name])
+
+    def mend_all(sent: Column) -> Column:
+        return reduce(lambda row, name: row.withField(name, mend_field(name, sent)), fields, parsed)
+
+    texts = [F.map_values(parsed[name]) if name in maps else parsed[name] for name in fields]
+    again = F.from_json(F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"'), record(**fields), _STRICT)
+    suspect = F.concat_ws("\n", *texts).rlike(_RESPELLED)
+    return F.when(suspect, let(again, mend_all)).otherwise(parsed)
 
 
 def _array_texts(text: Column) -> Column:
@@ -120,7 +166,7 @@ def is_array(text: Column) -> Column:
 
 def array_elements(text: Column) -> Column:
     """The JSON text of each element, or null unless the text is exactly one valid JSON array."""
-    return F.transform(_array_texts(_spaced(text)), lambda value: _unspaced(_as_json(value)))
+    return F.transform(_array_texts(_marked(text)), lambda value: _unmarked(_as_json(value)))
 
 
 def is_object(element: Column) -> Column:
@@ -130,7 +176,8 @@ def is_object(element: Column) -> Column:
 
 def text_field(element: Column, key: str) -> Column:
     """One value of an element as text; null if it is null, absent, or the element is no object."""
-    return F.when(is_object(element), _texts(element, [key])[key])
+    sent = let(_texts(element, [key]), lambda value: _as_sent(value, element, {key: StringType()}))
+    return F.when(is_object(element), sent[key])
 
 
 def absent_keys(json_object: Column, keys: Iterable[str]) -> Column:
@@ -140,7 +187,7 @@ def absent_keys(json_object: Column, keys: Iterable[str]) -> Column:
 
 def value_type(json_object: Column, key: str) -> Column:
     """The JSON type of the value under a key; 'null' also if it is absent."""
-    return F.transform(_spaced_values(json_object, [key]), _type_of)[0]
+    return F.transform(_marked_values(json_object, [key]), _type_of)[0]
 
 
 def has_mistyped_value(json_object: Column, fields: Mapping[str, DataType]) -> Column:
@@ -168,7 +215,7 @@ def project_object(json_object: Column, sources: Mapping[str, str]) -> Column:
     """
     members = F.zip_with(
         F.lit([f"{json.dumps(name)}:" for name in sources]),
-        _spaced_values(json_object, sources.values()),
+        _marked_values(json_object, sources.values()),
         lambda label, value: F.concat(label, _as_json(value)),
     )
-    return _unspaced(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))
+    return _unmarked(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")))

@@ -8,9 +8,14 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 _COMPLETE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-# The start of a text that lacks its time, its seconds or its offset, with what is to follow it.
-_DEFAULTS = {r"^.{10}\z": "T00:00", r"^.{16}(?!:)": ":00", r"^.{11}[^Z+-]*\z": "Z"}
+# With or without separators, and with a time that may end after any of its fields.
+_ISO_TIME = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+# Every optional field followed by its default, and what to strike out: the defaults not needed.
+_WITH_DEFAULTS = "$1-$3-$4T$5_00:$6_00:$7_00.$8_00 $9_Z"
+_NEEDLESS = r"(?<=[\dZ])_(?:00|Z)|[_ ]"
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -18,9 +23,7 @@ def parse_iso_time(text: Column) -> Column:
 
     A plain cast would use the session time zone, and take "2024" or "12:30" for a time too.
     """
-    completed = text
-    for incomplete, default in _DEFAULTS.items():
-        completed = F.regexp_replace(completed, incomplete, f"$0{default}")
+    completed = F.regexp_replace(F.regexp_replace(text, _ISO_TIME, _WITH_DEFAULTS), _NEEDLESS, "")
     spelled_out = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ISO_TIME), completed)
     return spelled_out.try_cast("timestamp")
 

@@ -11,14 +11,21 @@ FROM (
     SELECT
         *,
         [
-            CASE WHEN regexp_full_match(
-                t, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?'
-            ) THEN try_cast(
-                regexp_replace(regexp_replace(regexp_replace(
-                    t, '^(.{10})$', '\1T00:00'), '^(.{16})($|[Z+-])', '\1:00\2'), '^(.{11}[^Z+-]*)$', '\1Z'
-                ) AS TIMESTAMPTZ
+            CASE WHEN f.date != '' AND f.hour < '24' THEN try_cast(
+                regexp_replace(f.date, '^(\d{4})(\d\d)', '\1-\2-')
+                || 'T' || lpad(f.hour, 2, '0') || ':' || lpad(f.minute, 2, '0')
+                || ':' || lpad(f.second, 2, '0') || '.' || f.fraction || '0'
+                || if(f.zone = '', 'Z', f.zone) AS TIMESTAMPTZ
             ) END
-            FOR t IN [ath_date, atl_date, last_updated]
+            FOR f IN [
+                regexp_extract(
+                    t,
+                    '^(\d{4}-\d\d-\d\d|\d{8})(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?'
+                    || '(Z|[+-]\d\d(?::?\d\d)?)?)?$',
+                    ['date', 'hour', 'minute', 'second', 'fraction', 'zone']
+                )
+                FOR t IN [ath_date, atl_date, last_updated]
+            ]
         ] AS times,
         [
             coalesce(try_cast(x AS FLOAT), sign(x) * 'infinity'::FLOAT)

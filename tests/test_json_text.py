@@ -31,6 +31,7 @@ FEW_LARGE_EXAMPLES = settings(
 )
 NOT_JSON = ["", " ", "{", '{"a": 1} x', '{"a": 1}{"a": 2}', "1,2", "[1],[2]", "[1]]", "{'a': 1}"]
 NOT_JSON += ['{"a": NaN}', "[1,]", "tru", '"open', None]
+NOT_JSON += ['{"a": 1},{"coinmill_end_of_text":true}] junk', '[1],["coinmill_end_of_text"]] junk']
 
 
 def apply(spark, function, texts: list[str | None]) -> list:
@@ -63,6 +64,25 @@ def test_projection_keeps_value_and_type(spark, originals):
     assert spelled(found) == spelled([{"new": v, "again": v, "absent": None} for v in originals])
 
 
+def test_numbers_pass_as_they_were_spelled(spark):
+    numbers = ["1.10", "0.00001", "1e400", "-1E+2", "12345678.5", "420690000000000.123456", "-0"]
+    elements = [*numbers, '"1.10"', '"#1.10"', '{"#":[1.10,"a, 2.50]",{"b\\"":-0.0}]}']
+    assert apply(spark, json_text.array_elements, [f"[{' , '.join(elements)} ]"]) == [elements]
+    objects = [f'{{"a":{element}}}' for element in elements]
+    assert apply(spark, lambda text: json_text.project_object(text, {"a": "a"}), objects) == objects
+    assert apply(spark, lambda text: json_text.text_field(text, "a"), objects[:7]) == numbers
+
+    sent = [f'{{"symbol": "7.0", "name": {n}, "platforms": {{"main": {n}}}}}' for n in numbers]
+    parsed = apply(spark, lambda text: json_text.parse_object(text, CATALOG_FIELDS), sent)
+    found = [(row["symbol"], row["name"], row["platforms"]) for row in parsed]
+    assert found == [("7.0", number, {"main": number}) for number in numbers]
+
+
+def test_quoting_numbers_mends_no_broken_text(spark):
+    broken = ["[01.5]", "[1.]", "[1.5.5]", "[.5]", "[1e]", "[{1.5: 2}]", "[--1.5]", '["a"1.5]']
+    assert apply(spark, json_text.array_elements, broken) == [None] * len(broken)
+
+
 def test_quotes_spelled_by_number_survive(spark):
     body = r'["\u0022 a", "\\u0022 b", "\\\u0022 c", {"\u0022 ": "\u0022\u0022 "}, "\u007b}"]'
     [found] = apply(spark, json_text.array_elements, [body])

@@ -57,6 +57,12 @@ def test_only_iso_dates_are_times(spark):
         "2024-01-02": at(days=1),
         "2024-01-02T03:04": at(days=1, hours=3, minutes=4),
         "2024-01-01T05:30:00.000001+0530": at(microseconds=1),
+        "20240301": at(days=60),
+        "20240301T120000Z": at(days=60, hours=12),
+        "2024-03-01T12Z": at(days=60, hours=12),
+        "2024-03-01T12:00:00,5Z": at(days=60, hours=12, seconds=0.5),
+        "20240301T1230-01": at(days=60, hours=13.5),
+        **dict.fromkeys(["2024-0301", "20240230", "1709251200", "2024-03-01T"]),
         **dict.fromkeys(["", "2024", "12:30:00", "today", "2024-01-02T25:00:00Z", "2024-1-2"]),
     }
     rows = loaded(spark, [{"last_updated": text} for text in cases])
