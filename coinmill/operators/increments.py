@@ -1,18 +1,18 @@
 """Comparing new rows with a large table at a cost that follows the new rows, not the table."""
 
-import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import utc_day
+from coinmill.functions.times import period_no, utc_day
+from coinmill.operators.joins import Lookup
+from coinmill.runtime import pin
 from coinmill.schemas import POSITION
-from coinmill.sources.tables import Table
+from coinmill.sources.tables import PART, Table
 
-MAX_CELLS = 20_000
 OFFSET_BAND_BITS = 24
 
 # Whole-number or time columns, each with an expression that is equal for values close together.
@@ -24,6 +24,16 @@ def by_day(time: str) -> Bands:
     return {time: utc_day(time)}
 
 
+def in_daily_parts(rows: DataFrame, time: str) -> DataFrame:
+    """Give every row the UTC day of a non-null ``time`` as the `PART` it is stored in."""
+    return rows.withColumn(PART, period_no(time, hours=24).cast("int"))
+
+
+def parts_of(rows: DataFrame) -> list[int]:
+    """The parts that rows lie in: days or buckets, so few however many the rows are."""
+    return rows.agg(F.collect_set(PART)).first()[0]
+
+
 def covering_ranges(rows: DataFrame, bands: Bands, limit: int = 64) -> Column:
     """A filter of at most ``limit`` ranges that all ``rows`` pass, for Parquet scans to skip by.
 
@@ -32,22 +42,23 @@ def covering_ranges(rows: DataFrame, bands: Bands, limit: int = 64) -> Column:
     """
     times = {name for name, kind in rows.dtypes if kind == "timestamp"}
 
-    def extent(name: str) -> Column:
-        number = F.unix_micros(name) if name in times else F.col(name)
-        return F.array(F.min(number), F.max(number)).alias(name)
+    def extents(cells: GroupedData) -> DataFrame:
+        ends = {name: (F.min(F.col(name)[0]), F.max(F.col(name)[1])) for name in bands}
+        return cells.agg(*[F.array(*ends[name]).alias(name) for name in bands])
+
+    def as_extent(name: str) -> Column:
+        return F.array_repeat(F.unix_micros(name) if name in times else F.col(name), 2).alias(name)
 
-    def within(name: str, cells: list[Row]) -> Column:
-        ends = [end for cell in cells for end in cell[name]]
-        bounds = F.lit(min(ends)), F.lit(max(ends))
+    def within(name: str, cell: Row) -> Column:
+        bounds = map(F.lit, cell[name])
         return F.col(name).between(*(map(F.timestamp_micros, bounds) if name in times else bounds))
 
-    grouped = rows.dropna(subset=list(bands)).groupBy(F.xxhash64(*bands.values()))
-    found = grouped.agg(*map(extent, bands)).orderBy(*bands).take(MAX_CELLS + 1)
-    if len(found) > MAX_CELLS:
-        return F.lit(True)
-    size = math.ceil(len(found) / limit) or 1
-    merged = (found[start : start + size] for start in range(0, len(found), size))
-    ranges = (reduce(operator.and_, [within(name, cells) for name in bands]) for cells in merged)
+    cell = F.xxhash64(*bands.values()).alias("_cell")
+    cells = extents(rows.dropna(subset=list(bands)).select(cell, *map(as_extent, bands)).groupBy(1))
+    if len(found := cells.take(limit + 1)) > limit:
+        found = extents(cells.repartitionByRange(limit, *bands).groupBy(F.spark_partition_id()))
+        found = found.take(limit)
+    ranges = (reduce(operator.and_, [within(name, cell) for name in bands]) for cell in found)
     return reduce(operator.or_, ranges, F.lit(False))
 
 
@@ -56,21 +67,39 @@ def not_yet_stored(
 ) -> DataFrame:
     """One of ``rows`` for each ``key`` that the table lacks; null equals null.
 
-    Given bands of non-null key columns, only the part of the table ``near`` these rows is read.
+    ``rows`` are computed once. If they have a `PART`, which the key must decide, only those parts
+    of the table are read; and given bands of non-null key columns, only what is ``near`` the rows.
     """
     distinct = rows.dropDuplicates(list(key))
     if not table.exists():
         return distinct
-    stored = table.read().where(covering_ranges(rows, near) if near else F.lit(True))
-    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
+    distinct = pin(distinct)
+    stored = table.read(parts_of(distinct) if PART in rows.columns else None)
+    nearby = stored.where(covering_ranges(distinct, near) if near else F.lit(True))
+    known = nearby.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
     same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
     return distinct.join(known, same, "left_anti")
 
 
-def unseen(messages: DataFrame, table: Table, position: Sequence[str] = POSITION) -> DataFrame:
-    """The messages whose position the table lacks, redelivered ones once."""
-    near = {
+def by_position() -> Bands:
+    """Messages are close if they share a partition and a long run of offsets."""
+    return {
         "msg_partition": F.col("msg_partition"),
         "msg_offset": F.shiftright("msg_offset", OFFSET_BAND_BITS),
     }
-    return not_yet_stored(messages, table, position, near)
+
+
+def unseen(messages: DataFrame, table: Table) -> DataFrame:
+    """The messages whose position the table lacks, redelivered ones once.
+
+    Positions alone are compared, so the values of stored messages are not shuffled for it.
+    """
+    key = list(POSITION)
+    if not table.exists():
+        return messages.dropDuplicates(key)
+    positions = messages.select(*[name for name in messages.columns if name in (*key, PART)])
+    missing = Lookup(not_yet_stored(positions, table, key, by_position()).drop(PART), key)
+    if missing.is_small:
+        return missing.join_to(messages, spread_by=key, how="left_semi").dropDuplicates(key)
+    nearby = messages.where(covering_ranges(missing.rows, by_position()))
+    return nearby.dropDuplicates(key).join(missing.rows, key, "left_semi")

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,29 +54,28 @@ def validate(messages: DataFrame, fields: Fields) -> DataFrame:
 def quarantine_messages(log: MessageLog, fit: Mapping[str, Table], quarantine: Table) -> DataFrame:
     """Write each topic's fit messages decoded to its table, and the unfit ones as they came.
 
-    Returns the quarantine, after checking that the tables hold every distinct message.
+    Returns the quarantine. No table changes unless together they would hold every distinct message.
     """
-    spark = quarantine.spark
-    is_fit = F.col("reason").isNull()
+    spark, is_fit = quarantine.spark, F.col("reason").isNull()
 
-    def sort_out(topic: str) -> tuple[DataFrame, int]:
+    def check(topic: str) -> DataFrame:
         distinct = log.read(topic).dropDuplicates(["topic", *POSITION])
         checked = validate(distinct, TOPIC_FIELDS[topic])
-        checked = pin(checked.withColumn("msg_value", F.when(~is_fit, F.col("msg_value"))))
-        rows = checked.where(is_fit).drop("topic", "msg_value", "reason")
-        stored = fit[topic].replace(with_metrics(rows, topic))
-        set_aside = checked.where(~is_fit).select("topic", *POSITION, "reason", "msg_value")
-        return set_aside, stored.count()
+        return pin(checked.withColumn("msg_value", F.when(~is_fit, F.col("msg_value"))))
 
     positions = log.read(*fit).select("topic", *POSITION).distinct()
-    sortings = [partial(sort_out, topic) for topic in fit]
-    expected, *topics = together(spark, positions.count, *sortings)
-    unfit = reduce(DataFrame.union, [rows for rows, _ in topics])
-    stored = quarantine.replace(unfit.withColumn("value_bytes", F.octet_length("msg_value")))
-    found = stored.count() + sum(count for _, count in topics)
-    if found != expected:
-        raise RuntimeError(f"the tables hold {found} messages, but the log has {expected}")
-    return stored
+    expected, *checked = together(spark, positions.count, *[partial(check, topic) for topic in fit])
+    size = F.octet_length("msg_value").alias("value_bytes")
+    shown = "topic", *POSITION, "reason", "msg_value", size
+    unfit = reduce(DataFrame.union, [rows.where(~is_fit).select(*shown) for rows in checked])
+    with ExitStack() as writes:
+        found = writes.enter_context(quarantine.replacing(unfit)).count()
+        for (topic, table), rows in zip(fit.items(), checked):
+            decoded = with_metrics(rows.where(is_fit).drop("topic", "msg_value", "reason"), topic)
+            found += writes.enter_context(table.replacing(decoded)).count()
+        if found != expected:
+            raise RuntimeError(f"the tables would hold {found} messages of the log's {expected}")
+    return quarantine.read()
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coinmill.functions.catalog import entry_content
 from coinmill.functions.metrics import snapshot_metrics
 from coinmill.operators.history import QUOTE_KEY, current_entries, is_keyed, latest_snapshots
-from coinmill.operators.increments import by_day, covering_ranges, unseen
+from coinmill.operators.increments import in_daily_parts, parts_of, unseen
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
 from coinmill.registry import job
@@ -35,9 +35,14 @@ def _start(table: KeyedTable, rows: DataFrame) -> None:
         table.replace(rows)
 
 
+def _as_stored(snapshots: DataFrame) -> DataFrame:
+    return in_daily_parts(snapshots.withColumns(snapshot_metrics()), "last_updated")
+
+
 def merge_history(history: DataFrame, log: MessageLog, table: KeyedTable) -> DataFrame:
     """Keep one row per coin and quote time; its last message replaces the stored version whole.
 
+    The table has a part per UTC day, and a merge reads and writes only the days of its messages.
     Rows and messages without a key go to the side tables 'keyless_rows' and 'keyless_messages'.
     """
     keyless_rows, keyless_messages = map(table.side_table, ("keyless_rows", "keyless_messages"))
@@ -45,16 +50,16 @@ def merge_history(history: DataFrame, log: MessageLog, table: KeyedTable) -> Dat
     logged, *_ = together(
         table.spark,
         lambda: pin(decode(log.read(MARKETS_TOPIC), MARKET_FIELDS, keep=PUBLISH_ORDER)),
-        lambda: _start(table, stored.withColumns(snapshot_metrics())),
+        lambda: _start(table, _as_stored(stored)),
         lambda: keyless_rows.append(history.where(~is_keyed()), label="start"),
     )
     versions = last_per_key(logged.where(is_keyed()), QUOTE_KEY, PUBLISH_ORDER, MARKET_FIELDS)
-    nearby = table.read().where(covering_ranges(logged, by_day("last_updated")))
+    nearby = table.read(parts_of(_as_stored(logged.where(is_keyed()))))
     known = nearby.select(*QUOTE_KEY, F.lit("replaced").alias("outcome"))
     changes = versions.join(known, list(QUOTE_KEY), "left").fillna({"outcome": "inserted"})
     together(
         table.spark,
-        lambda: table.upsert(changes.withColumns(snapshot_metrics())),
+        lambda: table.upsert(_as_stored(changes)),
         lambda: keyless_messages.append(unseen(logged.where(~is_keyed()), keyless_messages)),
     )
     return table.read_with_outcome()

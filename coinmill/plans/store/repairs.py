@@ -13,7 +13,6 @@ from coinmill.functions.metrics import snapshot_metrics
 from coinmill.functions.numbers import is_finite, is_positive
 from coinmill.functions.times import utc_day
 from coinmill.registry import job
-from coinmill.runtime import together
 from coinmill.schemas import MARKET_FIELDS, METRICS
 from coinmill.sources.inputs import read_input
 from coinmill.sources.tables import DailyTable, Table
@@ -49,14 +48,12 @@ def collapse_copies(history: DataFrame) -> DataFrame:
 
 
 def compact_history(history: DataFrame, target: Table) -> DataFrame:
-    """Write the history without its copies, and check that every input row is accounted for."""
-    compacted, rows = together(
-        history.sparkSession, lambda: target.replace(collapse_copies(history)), history.count
-    )
-    copies = compacted.agg(F.zeroifnull(F.sum("copies"))).first()[0]
-    if copies != rows:
-        raise RuntimeError(f"{target.path} accounts for {copies} rows, but the input has {rows}")
-    return compacted
+    """Write the history without its copies, unless some input row is not accounted for."""
+    with target.replacing(collapse_copies(history)) as written:
+        copies, rows = written.agg(F.zeroifnull(F.sum("copies"))).first()[0], history.count()
+        if copies != rows:
+            raise RuntimeError(f"the new table accounts for {copies} rows of the input's {rows}")
+    return target.read()
 
 
 def repair_lows(history: DataFrame) -> DataFrame:

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinmill.schemas import INPUT_TABLES
 from coinmill.sources.storage import Storage
+from coinmill.sources.tables import Table
 
 # A backlog is worked off in micro-batches of this size, so a failure loses minutes, not hours.
 BATCH_BYTES_PER_CORE = 512 << 20
 
-# The tables whose rows take far longer to parse than to shuffle.
-_JSON_TABLES = ("message_log", "api_responses")
-
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a table lies within a data folder."""
@@ -25,17 +23,18 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
-    """Read a Parquet file or folder by a table's declared schema."""
-    schema = INPUT_TABLES[table]
-    rows = spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
-    return _spread(rows, table) if Storage(spark, path).is_file(path) else rows
+    """Read a Parquet file or folder, or the present rows of a `Table`, by a declared schema."""
+    schema, stored = INPUT_TABLES[table], Table(spark, path)
+    paths = stored.folders() if stored.exists() else [path]
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
 
 def stream_files(
     spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet file, or the files that appear under a folder, by a table's schema."""
-    batch_bytes = max_bytes_per_batch or BATCH_BYTES_PER_CORE * _cores(spark)
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = max_bytes_per_batch or BATCH_BYTES_PER_CORE * cores
     reader = spark.readStream.schema(INPUT_TABLES[table]).options(
         recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
     )
@@ -43,13 +42,4 @@ def stream_files(
         # By default, Spark would pass over a file that is a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(path)
     # A file stream takes folders and patterns only, so spell the file as a pattern.
-    return _spread(reader.parquet(re.sub(r"(.)\Z", r"[\1]", path)), table)
-
-
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def _spread(rows: DataFrame, table: str) -> DataFrame:
-    """Deal the JSON of a lone file, which may be one row group and so one task, to all cores."""
-    return rows.repartition(_cores(rows.sparkSession)) if table in _JSON_TABLES else rows
+    return reader.parquet(re.sub(r"(.)\Z", r"[\1]", path))

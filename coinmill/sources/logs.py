@@ -32,13 +32,12 @@ class MessageLog(Protocol):
         """Send the text in the column ``message`` of every row as a keyless UTF-8 message."""
 
 
-@dataclass(frozen=True)
 class FolderLog:
     """A log kept as Parquet, for working without a broker. A labelled publish happens once."""
 
-    spark: SparkSession
-    path: str
-    max_bytes_per_batch: int | None = None
+    def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int | None = None):
+        self.spark, self.path, self.max_bytes_per_batch = spark, path, max_bytes_per_batch
+        self._table = Table(spark, path)
 
     def read(self, *topics: str) -> DataFrame:
         messages = read_files(self.spark, self.path, "message_log", recursiveFileLookup=True)
@@ -61,7 +60,7 @@ class FolderLog:
             F.current_timestamp().alias("msg_time"),
             F.lit(0).alias("msg_time_type"),
         )
-        Table(self.spark, self.path).append(records, label and f"{label}.{topic}")
+        self._table.append(records, label and f"{label}.{topic}")
 
 
 @dataclass(frozen=True)

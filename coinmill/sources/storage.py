@@ -1,5 +1,7 @@
 """Listing and renaming through Hadoop's file systems, with the same credentials as Spark itself."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,13 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths within a folder that match a glob, sorted. No others leave the JVM."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+        found = self._files.globStatus(self._path(f"{literal}/{pattern}")) or []
+        depth = len(pattern.split("/"))
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
     def rename(self, source: str, target: str) -> None:
         """Give a folder a name that is still free."""
         new_path = self._path(target)
@@ -28,8 +37,8 @@ class Storage:
             raise OSError(f"could not rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small text file."""
-        stream = self._files.create(self._path(path), False)
+        """Write a small text file."""
+        stream = self._files.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:

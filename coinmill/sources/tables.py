@@ -3,13 +3,19 @@
 Every write goes to a hidden folder, which is then renamed to ``commit=<number>-<kind>-<label>``.
 Readers see a write whole or not at all, and stored files are never changed or removed. This needs
 one writer per table and a file system with atomic renames, as streaming checkpoints do.
+
+Rows that come with an integer column `PART`, usually their day, get one folder per value within the
+commit. A job that reads just the parts it touches pays for those, however old the table is.
 """
 
 import json
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,37 +28,52 @@ from coinmill.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
 
-_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>add|all)-(?P<label>[\w.-]*)", re.ASCII)
+PART = "part"
+
+# A commit adds rows, replaces the parts that it holds, or replaces all.
+_COMMIT = re.compile(r"commit=(?P<number>\d+)-(?P<kind>add|parts|all)-(?P<label>[\w.-]*)", re.ASCII)
 _SCHEMA_FILE = "_schema.json"
 _CHANGE = "_change"
 # What Spark calls the folder of a null partition value.
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+# A commit and the name of a folder in it, which is empty if the commit has no parts.
+Piece = tuple[re.Match, str]
 
 
 class Table:
     """A table that rows are added to, or that is replaced as a whole."""
 
+    _part_column = PART
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._storage = Storage(spark, self.path)
+        self._listed: dict[str, tuple[re.Match, list[str]]] = {}
+        self._lock = threading.RLock()
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, **options):
         """A new table in the cluster's shared folder."""
         return cls(spark, work_folder(spark, name), **options)
 
-    def side_table(self, name: str) -> "Table":
+    def side_table(self, name: str, key: Sequence[str] = ()) -> "Table":
         """A table within this one's folder for a job's own records; readers of this one skip it."""
-        return Table(self.spark, f"{self.path}/_{name}")
+        path = f"{self.path}/_{name}"
+        return KeyedTable(self.spark, path, key) if key else Table(self.spark, path)
 
     def exists(self) -> bool:
         """Whether anything has been committed, be it zero rows."""
         return bool(self._commits())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the result."""
-        return self._scan(self._live())
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of all or some ``parts`` as they are now; later writes do not change them."""
+        return self._scan(self._pieces(parts))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's present rows."""
+        return self._folders(self._pieces())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows, and return them as stored.
@@ -60,61 +81,129 @@ class Table:
         A ``label`` names the write: if the table already has a commit of that name, nothing is
         written and that commit's rows are returned. So a labelled write can be retried freely.
         """
-        return self._scan([self._commit(rows, "add", label)])
+        return self._scan(self._pieces_of(self._commit(rows, "add", label)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it. They may be computed from the table."""
         self._commit(rows, "all")
         return self.read()
 
+    def appending(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Like `append`, but the block sees the written rows first, and can raise to stop it."""
+        return self._pending(rows, "add")
+
+    def replacing(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Like `replace`, but the block sees the written rows first, and can raise to stop it."""
+        return self._pending(rows, "all")
+
     def superseded(self) -> list[str]:
         """The folders that no new read uses. Removing them is left to the table's owner."""
-        live = {commit[0] for commit in self._live()}
-        return [self._folder(commit) for commit in self._commits() if commit[0] not in live]
+        live = set(self._pieces())
+        pieces = (piece for commit in self._commits() for piece in self._pieces_of(commit))
+        return self._folders([piece for piece in pieces if piece not in live])
 
     def _commits(self) -> list[re.Match]:
-        return list(filter(None, map(_COMMIT.fullmatch, self._storage.names(self.path))))
-
-    def _live(self) -> list[re.Match]:
-        commits = self._commits()
-        if not commits:
+        """All commits. The folder is listed again only once someone else has begun the next one."""
+        with self._lock:
+            if not self._listed or self._storage.is_file(self._next_mark()):
+                found = map(_COMMIT.fullmatch, self._storage.matching(self.path, "commit=*"))
+                listed = {commit[0]: (commit, []) for commit in found if commit}
+                for piece in self._storage.matching(self.path, f"commit=*/{self._part_column}=*"):
+                    commit, part = piece.split("/")
+                    if commit in listed:
+                        listed[commit][1].append(part)
+                self._listed = {name: self._listed.get(name, new) for name, new in listed.items()}
+            return [commit for commit, _ in self._listed.values()]
+
+    def _next_number(self) -> int:
+        return int(next(reversed(self._listed.values()))[0]["number"]) + 1 if self._listed else 0
+
+    def _next_mark(self) -> str:
+        return f"{self.path}/_begun/{self._next_number()}"
+
+    def _pieces_of(self, commit: re.Match) -> list[Piece]:
+        return [(commit, part) for part in self._listed[commit[0]][1] or [""]]
+
+    def _pieces(self, parts: Collection[int] | None = None) -> list[Piece]:
+        """The live pieces in the order of their commits. Rows without a part are in every part."""
+        if not (commits := self._commits()):
             raise FileNotFoundError(f"no table at {self.path}")
-        start = max((i for i, commit in enumerate(commits) if commit["kind"] == "all"), default=0)
-        return commits[start:]
-
-    def _folder(self, commit: re.Match) -> str:
-        return f"{self.path}/{commit[0]}"
-
-    def _schema(self, commit: re.Match) -> StructType:
-        text = self._storage.read_text(f"{self._folder(commit)}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(commits[-1]))
-        return reader.parquet(*map(self._folder, commits))
+        wanted = {"", *(f"{self._part_column}={part}" for part in parts or ())}
+        live, replaced = [], set()
+        for commit in reversed(commits):
+            pieces = [piece for piece in self._pieces_of(commit) if piece[1] not in replaced]
+            live += [piece for piece in pieces if parts is None or piece[1] in wanted]
+            if commit["kind"] == "all":
+                break
+            if self._replaces_parts(commit):
+                replaced.update(part for _, part in pieces if part)
+        return live[::-1]
+
+    def _replaces_parts(self, commit: re.Match) -> bool:
+        return commit["kind"] == "parts"
+
+    def _folders(self, pieces: Sequence[Piece]) -> list[str]:
+        """Where the pieces lie, naming a commit's own folder if all its parts are among them."""
+        counts = Counter(commit[0] for commit, _ in pieces)
+        whole = {name for name, count in counts.items() if count >= len(self._listed[name][1])}
+        names = (c[0] if c[0] in whole else f"{c[0]}/{part}" for c, part in pieces)
+        return [f"{self.path}/{name}" for name in dict.fromkeys(names)]
+
+    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
+        newest = pieces[-1][0] if pieces else self._commits()[-1]
+        described = self._storage.read_text(f"{self.path}/{newest[0]}/{_SCHEMA_FILE}")
+        return self._load(self._folders(pieces), StructType.fromJson(json.loads(described)))
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        stored = StructType([field for field in schema if field.name != PART])
+        return self.spark.read.schema(stored).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        parts = [name for name in rows.columns if name == self._part_column]
+        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
+        gathered = rows.hint("rebalance", *parts) if parts else rows
+        gathered.write.partitionBy(*parts).parquet(folder)
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str = "", markers: Collection[str] = ()
+        self, rows: DataFrame, kind: str, label: str = "", emptied: Collection[str] = ()
     ) -> re.Match:
-        commits = self._commits()
-        for commit in commits:
-            if label and commit["label"] == label:
-                return commit
-        number = int(commits[-1]["number"]) + 1 if commits else 0
-        commit = _COMMIT.fullmatch(f"commit={number:09d}-{kind}-{label}")
-        if not commit:
-            raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        self._write(rows, pending)
-        self._storage.write_text(f"{pending}/{_SCHEMA_FILE}", rows.schema.json())
-        for marker in markers:
-            self._storage.write_text(f"{pending}/{marker}", "")
-        self._storage.rename(pending, self._folder(commit))
-        logger.info("wrote %s", self._folder(commit))
-        return commit
+        """Write the rows, unless their label is there; ``emptied`` parts are replaced even so."""
+
+        def labelled() -> re.Match | None:
+            return next((c for c in reversed(self._commits()) if c["label"] == label), None)
+
+        if not (label and labelled()):
+            self._publish(self._stage(rows, emptied), kind, label)
+        return labelled()
+
+    @contextmanager
+    def _pending(self, rows: DataFrame, kind: str) -> Iterator[DataFrame]:
+        folder = self._stage(rows)
+        yield self._load([folder], rows.schema)
+        self._publish(folder, kind)
+
+    def _stage(self, rows: DataFrame, emptied: Collection[str] = ()) -> str:
+        folder = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        self._write(rows, folder)
+        self._storage.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        if PART in rows.columns and not self._storage.matching(folder, f"{PART}=*"):
+            # Without any part, every later read of a part would have to look into this commit.
+            emptied = emptied or [f"{PART}={_NULL_PART}"]
+        for part in emptied:
+            self._storage.write_text(f"{folder}/{part}/_replaced", "")
+        return folder
+
+    def _publish(self, folder: str, kind: str, label: str = "") -> None:
+        with self._lock:
+            self._commits()
+            commit = _COMMIT.fullmatch(f"commit={self._next_number():09d}-{kind}-{label}")
+            if not commit:
+                raise ValueError(f"a label may hold letters, digits, '_', '.' and '-': {label!r}")
+            parts = self._storage.matching(folder, f"{self._part_column}=*")
+            self._storage.write_text(self._next_mark(), "")
+            self._storage.rename(folder, f"{self.path}/{commit[0]}")
+            self._listed[commit[0]] = commit, parts
+        logger.info("wrote %s/%s", self.path, commit[0])
 
 
 class HistoryTable(Table):
@@ -128,7 +217,7 @@ class HistoryTable(Table):
 
     def _next_id(self) -> int:
         for commit in reversed(self._commits()):
-            highest = self._scan([commit]).agg(F.max("doc_id")).first()[0]
+            highest = self._scan(self._pieces_of(commit)).agg(F.max("doc_id")).first()[0]
             if highest is not None:
                 return highest + 1
         return 0
@@ -142,41 +231,33 @@ class JsonTable(Table):
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**self._OPTIONS).json(folder, ignoreNullFields=False)
 
-    def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(commits[-1])).options(**self._OPTIONS)
-        return reader.json(list(map(self._folder, commits)))
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).options(**self._OPTIONS).json(list(folders))
 
 
 class DailyTable(Table):
-    """A table with one folder per ``utc_day``. Appending a day again replaces just that day."""
+    """A table whose parts are its ``utc_day``. Appending a day again replaces just that day."""
+
+    _part_column = "utc_day"
 
     def replace_days(self, rows: DataFrame, days: Collection[date | None]) -> DataFrame:
         """Append ``rows``, and empty those of ``days`` for which there are none."""
-        markers = {f"utc_day={day or _NO_DAY}/_replaced" for day in days}
-        return self._scan([self._commit(rows, "add", markers=markers)])
+        emptied = {f"utc_day={day or _NULL_PART}" for day in days}
+        return self._scan(self._pieces_of(self._commit(rows, "add", emptied=emptied)))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", "utc_day").write.partitionBy("utc_day").parquet(folder)
-
-    def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
-        newest = {
-            name: f"{self._folder(commit)}/{name}"
-            for commit in commits
-            for name in self._storage.names(self._folder(commit))
-            if name.startswith("utc_day=")
-        }
-        schema = self._schema(commits[-1])
+    def _replaces_parts(self, commit: re.Match) -> bool:
+        return True
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null ``key``.
+    """A table with one row per non-null ``key``. If rows have a `PART`, a key's never changes.
 
-    An upsert writes only the rows that change. Reading lays them over the last full version, and
-    after ``max_upserts`` of them a new full version is written, sorted by the last key column so
-    that filters on it skip most files.
+    An upsert writes only the rows that change. Reading lays them over the last full version of
+    their part, and a part that has had ``max_upserts`` of them is written anew, alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 50):
@@ -184,15 +265,15 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_upserts = max_upserts
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on the key reach the files."""
-        return self._current().drop("commit", _CHANGE)
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key in all or some ``parts``."""
+        return self._current(parts).drop("commit", _CHANGE, PART)
 
     def read_with_outcome(self) -> DataFrame:
         """The current rows with the ``outcome`` the newest upsert gave them, or else 'kept'."""
-        newest = self._live()[-1][0].removeprefix("commit=")
+        newest = self._commits()[-1][0].removeprefix("commit=")
         outcome = F.coalesce(F.when(F.col("commit") == newest, F.col(_CHANGE)), F.lit("kept"))
-        return self._current().withColumn("outcome", outcome).drop("commit", _CHANGE)
+        return self._current().withColumn("outcome", outcome).drop("commit", _CHANGE, PART)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, one per key, the whole table, and return it."""
@@ -204,28 +285,38 @@ class KeyedTable(Table):
         A column ``outcome`` is no part of a row; it is kept for `read_with_outcome`. It is never
         null, and 'inserted' only for a key that the table lacks.
         """
-        exists = self.exists()
-        if exists and len(self._live()) > self.max_upserts:
-            self.replace(self.read().orderBy(self.key[-1]))
+        if exists := self.exists():
+            self._fold_crowded_parts(has_parts=PART in rows.columns)
         outcome = F.col("outcome") if "outcome" in rows.columns else F.lit("written")
         changes = rows.withColumn(_CHANGE, outcome).drop("outcome")
         if withdrawn is not None:
-            marks = withdrawn.select(*self.key, F.lit("withdrawn").alias(_CHANGE))
+            address = [name for name in rows.columns if name in (*self.key, PART)]
+            marks = withdrawn.select(*address, F.lit("withdrawn").alias(_CHANGE))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         self._commit(changes, "add" if exists else "all", label)
 
-    def _current(self) -> DataFrame:
-        base, *upserts = self._live()
-        rows = self._scan(commits=[base])
-        if upserts:
-            changed = last_per_key(self._scan(upserts), self.key, ["commit"], rows.columns)
+    def _fold_crowded_parts(self, has_parts: bool) -> None:
+        upserts = Counter(part for commit, part in self._pieces() if commit["kind"] == "add")
+        del upserts[f"{PART}={_NULL_PART}"]
+        crowded = [part for part, count in upserts.items() if part and count >= self.max_upserts]
+        if crowded:
+            rows = self._current([int(part.partition("=")[2]) for part in crowded]).drop("commit")
+            self._commit(rows.withColumn(_CHANGE, F.lit("kept")), "parts", emptied=crowded)
+        elif not has_parts and upserts[""] >= self.max_upserts:
+            self.replace(self.read().orderBy(self.key[-1]))
+
+    def _current(self, parts: Collection[int] | None = None) -> DataFrame:
+        pieces = self._pieces(parts)
+        rows = self._scan([piece for piece in pieces if piece[0]["kind"] != "add"])
+        if added := [piece for piece in pieces if piece[0]["kind"] == "add"]:
+            upserts = self._scan(added)
+            changed = last_per_key(upserts, self.key, ["commit"], rows.columns)
             # Newly inserted keys, usually the most by far, cannot hide a row of the full version.
-            hiding = self._scan(upserts).where(F.col(_CHANGE) != "inserted").select(*self.key)
+            hiding = upserts.where(F.col(_CHANGE) != "inserted").select(*self.key)
             untouched = rows.join(hiding, self.key, "left_anti")
             rows = untouched.unionByName(changed).select(*rows.columns)
         return rows.where(~F.col(_CHANGE).eqNullSafe("withdrawn"))
 
-    def _scan(self, commits: Sequence[re.Match]) -> DataFrame:
-        schema = self._schema(commits[-1]).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema.add("commit", "string"))
+        return reader.option("basePath", self.path).parquet(*folders)

@@ -2,7 +2,7 @@
 
 No message is too late for these jobs, so they cannot forget anything behind a watermark. Instead of
 a state store that would grow with every message, they keep what they must remember in Parquet
-tables beside their target, and each micro-batch reads only the ranges that it touches.
+tables beside their target, and each micro-batch reads and writes only the days that it touches.
 
 A job drains what is available and returns. Given ``every``, such as "1 minute", it keeps running.
 """

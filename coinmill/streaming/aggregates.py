@@ -61,11 +61,13 @@ def track_hourly_candles(log: MessageLog, target: KeyedTable, every: str | None
         "last": (F.max, quote),
         "messages": (F.sum, F.lit(1)),
     }
+    journal = target.side_table("journal")
 
     def step(batch: DataFrame, label: str) -> None:
         quotes = decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced())
-        new = record_new(quotes, target, label).withColumn("hour_start", hour_start("last_updated"))
-        fold_into(target, new, aggregates, label)
+        new = record_new(quotes, "last_updated", journal, label)
+        hourly = new.withColumn("hour_start", hour_start("last_updated"))
+        fold_into(target, hourly, aggregates, label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)
 
@@ -91,11 +93,12 @@ def track_turnover(log: MessageLog, target: KeyedTable, every: str | None = None
         "max_movement": (F.max, movement),
     }
     period = F.window("last_updated", f"{PERIOD_HOURS} hours", f"{PERIOD_STEP_HOURS} hours")
+    journal = target.side_table("journal")
 
     def step(batch: DataFrame, label: str) -> None:
         quotes = decode(batch, TURNOVER_FIELDS, POSITION).where(is_keyed())
         movements = quotes.select(*POSITION, *QUOTE_KEY, supply_traded().alias("movement"))
-        new = record_new(movements.where(is_non_negative(movement)), target, label)
+        new = record_new(movements.where(is_non_negative(movement)), "last_updated", journal, label)
         fold_into(target, new.withColumn("period_start", period["start"]), aggregates, label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)

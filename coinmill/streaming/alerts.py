@@ -1,12 +1,11 @@
 """Alerts for sudden price moves, withdrawn again when a late quote or a correction undoes them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import relative_change
-from coinmill.functions.times import add_hours, period_start
 from coinmill.operators.history import QUOTE_KEY, is_priced
-from coinmill.operators.increments import by_day, covering_ranges, not_yet_stored
+from coinmill.operators.increments import in_daily_parts, parts_of
 from coinmill.operators.joins import Lookup
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.messages import decode
@@ -15,13 +14,13 @@ from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.schemas import MARKETS_TOPIC, POSITION, PRICE_FIELDS, PUBLISH_ORDER
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import KeyedTable
-from coinmill.streaming.batches import journal, record_new, run_stream
+from coinmill.sources.tables import PART, KeyedTable
+from coinmill.streaming.batches import record_new, run_stream
 
 ALERT_KEY = QUOTE_KEY
 ALERT_SHARE = 0.1
 
-_COIN_DAY = ["gecko_id", "day_start"]
+_COIN_DAY = ["gecko_id", PART]
 
 
 def price_jumps(messages: DataFrame) -> DataFrame:
@@ -34,61 +33,72 @@ def price_jumps(messages: DataFrame) -> DataFrame:
     return changes.where(F.abs("change_share") > ALERT_SHARE)
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day_start", period_start("last_updated", hours=24))
+def _with_day(quotes: DataFrame) -> DataFrame:
+    return in_daily_parts(quotes, "last_updated")
 
 
-def _day_ends() -> Column:
-    """Generates the first and the last quote time that a day can have."""
-    last = F.timestamp_micros(F.unix_micros(add_hours("day_start", 24)) - 1)
-    return F.explode(F.array("day_start", last)).alias("last_updated")
+def _update_calendars(calendars: KeyedTable, new: DataFrame, label: str) -> DataFrame:
+    """Per coin with ``new`` quotes: the days they have ``touched``, and all its quoted ``days``.
+
+    The table holds one row per coin, with the ends of its unbroken runs of days. So it does not
+    grow while a coin is quoted daily.
+    """
+    coins = _with_day(new).groupBy("gecko_id").agg(F.collect_set(PART).alias("touched"))
+    known = F.array().cast("array<int>")
+    if calendars.exists():
+        coins = coins.join(calendars.read(), "gecko_id", "left")
+        runs = F.zip_with("firsts", "lasts", lambda first, last: F.sequence(first, last))
+        known = F.coalesce(F.flatten(runs), known)
+    days = F.sort_array(F.array_union(known, "touched")).alias("days")
+    coins = pin(coins.select("gecko_id", "touched", days, F.size(known).alias("n_known")))
+
+    def without_neighbour(step: int) -> Column:
+        return F.array_except("days", F.transform("days", lambda day: day - step))
+
+    ends = without_neighbour(-1).alias("firsts"), without_neighbour(+1).alias("lasts")
+    grown = coins.where(F.size("days") > F.col("n_known"))
+    calendars.upsert(grown.select("gecko_id", *ends), label=label)
+    return coins
 
 
-def _days_to_read(all_days: DataFrame, touched: DataFrame) -> DataFrame:
+def _days_to_read(coins: DataFrame) -> DataFrame:
     """The touched days of each coin, and the quoted day on either side of them, however far off.
 
     Alerts can change on a touched day and on the next; those are marked ``redo``. The day before
     only supplies the preceding quote.
     """
-    coin = Window.partitionBy("gecko_id").orderBy("day_start")
-    is_touched = F.col("touched").isNotNull()
+    place = F.array_position("days", F.col("day")).cast("int") - 1
     return (
-        all_days.join(touched.select("gecko_id"), "gecko_id", "left_semi")
-        .join(touched.withColumn("touched", F.lit(True)), _COIN_DAY, "left")
-        .select(
-            *_COIN_DAY,
-            (is_touched | F.lag(is_touched, default=False).over(coin)).alias("redo"),
-            F.lead(is_touched).over(coin).alias("precedes"),
-        )
-        .where(F.col("redo") | F.col("precedes"))
-        .drop("precedes")
+        coins.withColumn("day", F.explode("touched"))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("gecko_id", F.get("days", place + F.col("step")).alias(PART))
+        .agg((F.max("step") >= 0).alias("redo"))
+        .dropna()
     )
 
 
 def track_alerts(log: MessageLog, target: KeyedTable, every: str | None = None) -> None:
     """Keep the standing alerts in ``target``, which is keyed by `ALERT_KEY`."""
-    quoted_days = target.side_table("quoted_days")
+    journal, calendars = target.side_table("journal"), target.side_table("calendars", ["gecko_id"])
 
     def step(batch: DataFrame, label: str) -> None:
-        messages = _with_day(decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced()))
-        new = record_new(messages, target, label)
-        touched = new.select(*_COIN_DAY).distinct()
-        first_quoted = not_yet_stored(touched, quoted_days, _COIN_DAY, by_day("day_start"))
-        quoted_days.append(first_quoted, label)
+        messages = decode(batch, PRICE_FIELDS, PUBLISH_ORDER).where(is_priced())
+        new = record_new(messages, "last_updated", journal, label)
+        coins = _update_calendars(calendars, new, label)
         if not target.exists():
-            target.upsert(price_jumps(new), label=label)
+            target.upsert(_with_day(price_jumps(new)), label=label)
             return
 
-        days = Lookup(_days_to_read(quoted_days.read(), touched), _COIN_DAY)
+        days = Lookup(_days_to_read(coins), _COIN_DAY)
 
         def on_redone_days(alerts: DataFrame) -> DataFrame:
             dated = days.join_to(_with_day(alerts), spread_by=["last_updated"])
-            return dated.where("redo").select(*alerts.columns)
+            return dated.where("redo").select(*alerts.columns, PART)
 
-        nearby = covering_ranges(days.rows.select(_day_ends()), by_day("last_updated"))
-        needed = pin(days.join_to(journal(target).read().where(nearby), POSITION, "left_semi"))
+        nearby = parts_of(days.rows)
+        needed = pin(days.join_to(_with_day(journal.read(nearby)), POSITION, "left_semi"))
         standing = on_redone_days(pin(price_jumps(needed)))
-        before = on_redone_days(target.read().where(nearby))
+        before = on_redone_days(target.read(nearby))
         target.upsert(standing, before.join(standing, list(ALERT_KEY), "left_anti"), label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.operators.increments import by_day, covering_ranges, unseen
+from coinmill.operators.increments import by_position, in_daily_parts, not_yet_stored, parts_of
 from coinmill.operators.series import Aggregates
 from coinmill.schemas import POSITION
 from coinmill.sources.tables import KeyedTable, Table
@@ -50,26 +50,26 @@ def run_stream(
 
 
 def record_new(
-    rows: DataFrame, target: Table, label: str, position: Sequence[str] = POSITION
+    rows: DataFrame, day_of: str, journal: Table, label: str, position: Sequence[str] = POSITION
 ) -> DataFrame:
-    """Add the rows at positions no earlier batch had to the target's `journal`, and return them."""
-    return journal(target).append(unseen(rows, journal(target), position), label)
+    """Add the rows at positions no earlier batch had to a journal, and return them.
 
-
-def journal(target: Table) -> Table:
-    """The messages that a job has counted so far, each once."""
-    return target.side_table("journal")
+    The journal has a part for each day of the time ``day_of``, and only the batch's days are read.
+    """
+    new = not_yet_stored(in_daily_parts(rows, day_of), journal, position, by_position())
+    return journal.append(new, label)
 
 
 def fold_into(target: KeyedTable, rows: DataFrame, aggregates: Aggregates, label: str) -> None:
     """Aggregate new rows by the target's key, which ends in a time, and revise those keys."""
+    time = target.key[-1]
     revised = rows.groupBy(*target.key).agg(
         *[aggregate(value).alias(name) for name, (aggregate, value) in aggregates.items()]
     )
     if target.exists():
-        nearby = target.read().where(covering_ranges(rows, by_day(target.key[-1])))
+        nearby = target.read(parts_of(in_daily_parts(rows, time)))
         both = nearby.join(revised, target.key, "left_semi").unionByName(revised)
         revised = both.groupBy(*target.key).agg(
             *[aggregate(F.col(name)).alias(name) for name, (aggregate, _) in aggregates.items()]
         )
-    target.upsert(revised, label=label)
+    target.upsert(in_daily_parts(revised, time), label=label)

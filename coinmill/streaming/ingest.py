@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from coinmill.functions.metrics import snapshot_metrics, supply_traded
 from coinmill.functions.times import MICROS_PER_SECOND, micros_between
 from coinmill.operators.history import current_entries, is_keyed
-from coinmill.operators.increments import by_day, not_yet_stored, unseen
+from coinmill.operators.increments import (
+    by_day,
+    by_position,
+    in_daily_parts,
+    not_yet_stored,
+    unseen,
+)
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import decode, table_rows
 from coinmill.registry import job
@@ -27,7 +33,7 @@ from coinmill.schemas import (
 )
 from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import Table
+from coinmill.sources.tables import PART, Table
 from coinmill.streaming.batches import run_stream
 
 LATE_SECONDS = 3600
@@ -38,7 +44,8 @@ def ingest_topic(log: MessageLog, topic: str, target: Table, every: str | None =
     """Append the topic's new messages to ``target`` as a load would, each with its position."""
 
     def step(batch: DataFrame, label: str) -> None:
-        target.append(table_rows(unseen(batch, target), topic, keep=POSITION), label)
+        new = unseen(in_daily_parts(batch, "msg_time"), target)
+        target.append(table_rows(new, topic, keep=[*POSITION, PART]), label)
 
     run_stream(log.stream(topic), target, step, every)
 
@@ -47,7 +54,7 @@ def ingest_distinct_snapshots(log: MessageLog, target: Table, every: str | None
     """Append each keyed snapshot once, however it is spelled and wherever in the log it is."""
 
     def step(batch: DataFrame, label: str) -> None:
-        snapshots = decode(batch, MARKET_FIELDS).where(is_keyed())
+        snapshots = in_daily_parts(decode(batch, MARKET_FIELDS).where(is_keyed()), "last_updated")
         new = not_yet_stored(snapshots, target, list(MARKET_FIELDS), by_day("last_updated"))
         target.append(new.withColumns(snapshot_metrics()), label)
 
@@ -73,12 +80,14 @@ def route_by_timeliness(
 
     def step(batch: DataFrame, label: str) -> None:
         rows = table_rows(batch, MARKETS_TOPIC, keep=[*POSITION, "msg_time"])
-        routed, on_time = pin(rows.withColumns(timeliness())), F.col("route") == "on_time"
-        together(
-            live.spark,
-            lambda: live.append(unseen(routed.where(on_time), live), label),
-            lambda: aside.append(unseen(routed.where(~on_time), aside), label),
-        )
+        routed = pin(in_daily_parts(rows.withColumns(timeliness()), "msg_time"))
+
+        def append(table: Table, belongs: Column) -> None:
+            new = not_yet_stored(routed.where(belongs), table, POSITION, by_position())
+            table.append(new, label)
+
+        on_time = F.col("route") == "on_time"
+        together(live.spark, partial(append, live, on_time), partial(append, aside, ~on_time))
 
     run_stream(log.stream(MARKETS_TOPIC), live, step, every)
 
@@ -91,7 +100,8 @@ def enrich_from_catalog(
     entries = Lookup(current.withColumn("in_catalog", F.lit(True)), ["gecko_id"])
 
     def step(batch: DataFrame, label: str) -> None:
-        quotes = decode(unseen(batch, target), TURNOVER_FIELDS, POSITION).dropna(subset="gecko_id")
+        new = unseen(in_daily_parts(batch, "msg_time"), target)
+        quotes = decode(new, TURNOVER_FIELDS, [*POSITION, PART]).dropna(subset="gecko_id")
         enriched = entries.join_to(quotes, spread_by=POSITION, how="left").select(
             *POSITION,
             "gecko_id",
@@ -101,6 +111,7 @@ def enrich_from_catalog(
             F.isnotnull("in_catalog").alias("in_catalog"),
             F.col("name").alias("catalog_name"),
             "platforms",
+            PART,
         )
         target.append(enriched, label)
 

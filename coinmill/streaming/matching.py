@@ -7,8 +7,8 @@ is written at once, matched or not, and revised if a better catalog message turn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import add_hours, period_no
-from coinmill.operators.increments import covering_ranges
+from coinmill.functions.times import add_hours
+from coinmill.operators.increments import in_daily_parts, parts_of
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import decode
 from coinmill.operators.series import as_of_join
@@ -23,8 +23,8 @@ from coinmill.schemas import (
     market_fields,
 )
 from coinmill.sources.logs import MessageLog, recorded_log
-from coinmill.sources.tables import KeyedTable
-from coinmill.streaming.batches import journal, record_new, run_stream
+from coinmill.sources.tables import PART, KeyedTable, Table
+from coinmill.streaming.batches import record_new, run_stream
 
 MATCH_KEY = POSITION
 MATCH_HOURS = 24
@@ -52,29 +52,28 @@ def match_listings(markets: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, messages: DataFrame, direction: int) -> DataFrame:
-    """The stored rows of the same coins as ``messages``, in their period or the adjacent one."""
-    period = F.col("period")
-    reach = F.explode(F.array(period, period + direction)).alias("period")
-    periods = Lookup(messages.select("gecko_id", reach).distinct(), ["gecko_id", "period"])
-    nearby = stored.where(covering_ranges(periods.rows, {"period": period}))
-    return periods.join_to(nearby, spread_by=POSITION, how="left_semi")
+def _within_reach(journal: Table, topic: str, messages: DataFrame, direction: int) -> DataFrame:
+    """A topic's stored rows of the same coins as ``messages``, on their day or the adjacent one."""
+    reach = F.explode(F.array(F.col(PART), F.col(PART) + direction)).alias(PART)
+    coin_days = in_daily_parts(messages, "msg_time").select("gecko_id", reach).distinct()
+    days = Lookup(coin_days, ["gecko_id", PART])
+    nearby = in_daily_parts(_of_topic(journal.read(parts_of(days.rows)), topic), "msg_time")
+    return days.join_to(nearby, spread_by=POSITION, how="left_semi").drop(PART)
 
 
 def track_matches(log: MessageLog, target: KeyedTable, every: str | None = None) -> None:
     """Keep every market message with its best match so far in ``target``, keyed by `MATCH_KEY`."""
+    journal = target.side_table("journal")
 
     def step(batch: DataFrame, label: str) -> None:
         decoded = decode(batch, _FIELDS, keep=["topic", *PUBLISH_ORDER]).dropna(subset="gecko_id")
-        dated = decoded.withColumn("period", period_no("msg_time", MATCH_HOURS))
-        new = record_new(dated, target, label, position=["topic", *POSITION])
+        new = record_new(decoded, "msg_time", journal, label, position=["topic", *POSITION])
         markets, lists = _of_topic(new, MARKETS_TOPIC), _of_topic(new, LISTS_TOPIC)
         if target.exists():
-            stored = journal(target).read()
-            reopened = _within_reach(_of_topic(stored, MARKETS_TOPIC), lists, +1)
+            reopened = _within_reach(journal, MARKETS_TOPIC, lists, +1)
             markets = pin(markets.unionByName(reopened).dropDuplicates(list(POSITION)))
-            lists = _within_reach(_of_topic(stored, LISTS_TOPIC), markets, -1)
-        target.upsert(match_listings(markets, lists), label=label)
+            lists = _within_reach(journal, LISTS_TOPIC, markets, -1)
+        target.upsert(in_daily_parts(match_listings(markets, lists), "msg_time"), label=label)
 
     run_stream(log.stream(*TOPICS), target, step, every)
 

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.json_text import is_object
-from coinmill.operators.increments import covering_ranges, not_yet_stored
+from coinmill.operators.increments import parts_of
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import catalog_message, market_message
 from coinmill.operators.responses import element_id, explode_elements, usable
 from coinmill.plans.crawl.crawlers import catalog_element_problem
 from coinmill.plans.crawl.gate import healthy_run_ids
 from coinmill.registry import job
-from coinmill.runtime import together, work_folder
+from coinmill.runtime import pin, together, work_folder
 from coinmill.schemas import CATALOG_ENDPOINT, LISTS_TOPIC, MARKETS_ENDPOINT, MARKETS_TOPIC, TOPICS
 from coinmill.sources.inputs import input_path, stream_files
 from coinmill.sources.logs import FolderLog, MessageLog
-from coinmill.sources.tables import Table
+from coinmill.sources.tables import PART, Table
 from coinmill.streaming.batches import run_stream
 
-_RUN_BAND_BITS = 20
+# What is remembered about runs is hashed into this many parts, of which a batch reads only its own.
+RUN_BUCKETS = 32
 
 
-def _near_runs(table: Table, rows: DataFrame) -> DataFrame:
-    """The part of a table in which the runs of ``rows`` can be."""
-    band = F.shiftright("run_id", _RUN_BAND_BITS)
-    return table.read().where(covering_ranges(rows, {"run_id": band}))
+def _in_run_buckets(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PART, F.pmod(F.hash("run_id"), RUN_BUCKETS))
 
 
 def _publishable(responses: DataFrame) -> DataFrame:
@@ -60,28 +59,25 @@ def publish_responses(
 ) -> None:
     """Publish the records of a stream of landed responses, and keep each in ``outbox``.
 
-    Responses that arrive before their run's good ping wait in a table, and go out with the batch
+    Responses that arrive before their run's good ping wait in a table, and leave it with the batch
     that brings the ping.
     """
-    admitted, waiting = outbox.side_table("admitted_runs"), outbox.side_table("waiting")
+    admitted = outbox.side_table("admitted_runs", key=["run_id"])
+    waiting = outbox.side_table("waiting", key=["response_id"])
 
     def step(batch: DataFrame, label: str) -> None:
-        healthy = not_yet_stored(healthy_run_ids(batch), admitted, ["run_id"])
-        just_admitted = admitted.append(healthy, label)
-        gate = Lookup(_near_runs(admitted, batch), ["run_id"])
+        healthy = pin(_in_run_buckets(healthy_run_ids(batch)))
+        admitted.upsert(healthy, label=label)
+        gate = Lookup(admitted.read(parts_of(_in_run_buckets(batch))), ["run_id"])
         ready, held = (
             gate.join_to(_publishable(batch), ["response_id"], how)
             for how in ("left_semi", "left_anti")
         )
-        if waiting.exists():
-            released = Lookup(just_admitted, ["run_id"])
-            earlier = _near_runs(waiting, just_admitted)
-            ready = ready.union(released.join_to(earlier, ["response_id"], "left_semi"))
-        records, _ = together(
-            outbox.spark,
-            lambda: outbox.append(_records(ready), label),
-            lambda: waiting.append(held, label),
-        )
+        earlier = waiting.read(parts_of(healthy)) if waiting.exists() else held.limit(0)
+        released = gate.join_to(earlier, ["response_id"], "left_semi")
+        # Only once the outbox has them may the released responses stop waiting.
+        records = outbox.append(_records(ready.unionByName(released)), label)
+        waiting.upsert(_in_run_buckets(held), _in_run_buckets(released), label)
 
         def publish(topic: str) -> None:
             log.publish(records.where(F.col("topic") == topic), topic, label)

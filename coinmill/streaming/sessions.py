@@ -1,37 +1,26 @@
 """The unbroken stretches in which a coin's quotes kept coming.
 
 Spark's ``session_window`` sends all of a coin's messages to one task and, without a watermark,
-writes every session again in each batch. Here messages are first reduced to one span per coin and
-six-hour slot, and only the sessions that those spans reach are rewritten.
+writes every session again in each batch. Here the stream keeps one span per coin and six-hour slot,
+so that a late quote revises one row, however long its session. Reading unites the spans.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coinmill.functions.times import add_hours, period_no
+from coinmill.functions.times import add_hours, period_start
 from coinmill.operators.history import QUOTE_KEY, is_keyed
 from coinmill.operators.messages import decode
 from coinmill.registry import job
-from coinmill.runtime import pin
 from coinmill.schemas import MARKETS_TOPIC, POSITION, market_fields
 from coinmill.sources.logs import MessageLog, recorded_log
 from coinmill.sources.tables import KeyedTable
-from coinmill.streaming.batches import record_new, run_stream
+from coinmill.streaming.batches import fold_into, record_new, run_stream
 
-SESSION_KEY = ("gecko_id", "session_start")
+SPAN_KEY = ("gecko_id", "slot_start")
 MAX_PAUSE_HOURS = 6
 
 
-def slot_spans(quotes: DataFrame) -> DataFrame:
-    """One span per coin and slot. A slot is too short to hold a pause that ends a session."""
-    slots = quotes.groupBy("gecko_id", period_no("last_updated", MAX_PAUSE_HOURS).alias("slot"))
-    return slots.agg(
-        F.min("last_updated").alias("session_start"),
-        F.max("last_updated").alias("session_end"),
-        F.count("*").alias("messages"),
-    ).drop("slot")
-
-
 def unite(spans: DataFrame) -> DataFrame:
     """Join a coin's spans that overlap or lie at most the longest pause apart."""
     coin = Window.partitionBy("gecko_id").orderBy("session_start")
@@ -50,35 +39,33 @@ def unite(spans: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(sessions: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sessions that had not ended for good before the earliest of their coin's ``spans``."""
-    earliest = add_hours(F.min("session_start"), -MAX_PAUSE_HOURS).alias("earliest")
-    reach = spans.groupBy("gecko_id").agg(earliest)
-    # A plain bound lets the scan skip the old sessions, which the join alone would have to read.
-    bound = F.timestamp_micros(F.lit(reach.agg(F.min(F.unix_micros("earliest"))).first()[0]))
-    recent = sessions.where(F.col("session_end") >= bound).join(reach, "gecko_id")
-    return recent.where(F.col("session_end") >= F.col("earliest")).drop("earliest")
-
-
 def track_sessions(log: MessageLog, target: KeyedTable, every: str | None = None) -> None:
-    """Keep each coin's sessions in ``target``, keyed by `SESSION_KEY`."""
+    """Keep one span per `SPAN_KEY` in ``target``; read it with `read_sessions`."""
+    aggregates = {
+        "session_start": (F.min, F.col("last_updated")),
+        "session_end": (F.max, F.col("last_updated")),
+        "messages": (F.sum, F.lit(1)),
+    }
+    # A slot is too short to hold a pause that ends a session.
+    slot_start = period_start("last_updated", MAX_PAUSE_HOURS)
+    journal = target.side_table("journal")
 
     def step(batch: DataFrame, label: str) -> None:
         quotes = decode(batch, market_fields(*QUOTE_KEY), POSITION).where(is_keyed())
-        spans = slot_spans(record_new(quotes, target, label))
-        if not target.exists():
-            target.upsert(unite(spans), label=label)
-            return
-        stored = pin(_within_reach(target.read(), spans))
-        sessions = unite(stored.unionByName(spans))
-        target.upsert(sessions, stored.join(sessions, list(SESSION_KEY), "left_anti"), label)
+        new = record_new(quotes, "last_updated", journal, label)
+        fold_into(target, new.withColumn("slot_start", slot_start), aggregates, label)
 
     run_stream(log.stream(MARKETS_TOPIC), target, step, every)
 
 
+def read_sessions(table: KeyedTable) -> DataFrame:
+    """The sessions that the spans of `track_sessions` add up to."""
+    return unite(table.read())
+
+
 @job
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the stretches in which each coin's quotes came at most six hours apart."""
-    target = KeyedTable.scratch(spark, "quote-sessions", key=SESSION_KEY)
+    target = KeyedTable.scratch(spark, "quote-sessions", key=SPAN_KEY)
     track_sessions(recorded_log(spark, data_dir), target)
-    return target.read()
+    return read_sessions(target)

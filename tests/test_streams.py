@@ -84,7 +84,9 @@ def publishing_responses(source, folder, _):
 LOG_STREAMS: dict[str, Start] = {
     "stream_price_alerts": tracking(alerts.track_alerts, alerts.ALERT_KEY),
     "stream_topic_match": tracking(matching.track_matches, matching.MATCH_KEY),
-    "stream_quote_sessions": tracking(sessions.track_sessions, sessions.SESSION_KEY),
+    "stream_quote_sessions": tracking(
+        sessions.track_sessions, sessions.SPAN_KEY, sessions.read_sessions
+    ),
     "stream_latest_quotes": tracking(aggregates.track_latest_quotes, aggregates.LATEST_KEY),
     "stream_hourly_candles": tracking(
         aggregates.track_hourly_candles, aggregates.CANDLE_KEY, aggregates.read_candles

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from coinmill.operators.increments import covering_ranges, not_yet_stored
 from coinmill.operators.python_rows import small_table
-from coinmill.sources.tables import DailyTable, KeyedTable, Table
+from coinmill.sources.inputs import read_files
+from coinmill.sources.logs import FolderLog
+from coinmill.sources.storage import Storage
+from coinmill.sources.tables import PART, DailyTable, HistoryTable, KeyedTable, Table
 from tests.support import plan_of, values
 
 
@@ -98,6 +101,60 @@ def test_covering_ranges_skip_what_lies_between_bands(spark, limit, passed):
     assert wanted.where(ranges).count() == 4
 
 
+def test_covering_ranges_still_filter_with_very_many_cells(spark):
+    numbers = spark.range(100_000)
+    ranges = covering_ranges(numbers.where("id <= 20000"), {"id": F.col("id")})
+    assert numbers.where(ranges).count() == 20_001
+
+
+def test_gathering_small_files_doubles_no_rows(spark, tmp_path):
+    history, log = HistoryTable(spark, tmp_path / "history"), FolderLog(spark, f"{tmp_path}/log")
+    for _ in range(2):
+        history.append(spark.sql("SELECT 'a' AS gecko_id"))
+        log.publish(spark.sql("SELECT '{}' AS message"), "lists")
+    for table in (history, Table(spark, log.path)):
+        table.replace(table.read())
+    assert read_files(spark, history.path, "market_history").count() == 2
+    assert log.read("lists").count() == 2
+
+
+def test_a_check_can_stop_a_write(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(1))
+    with pytest.raises(RuntimeError, match="3 rows"), table.replacing(spark.range(3)) as written:
+        raise RuntimeError(f"{written.count()} rows")
+    assert values(table.read(), "id") == [0]
+
+
+def test_commits_are_listed_again_only_after_another_has_written(spark, tmp_path, monkeypatch):
+    listed, glob = [], Storage.matching
+    monkeypatch.setattr(Storage, "matching", lambda *call: listed.append(call[1]) or glob(*call))
+    table = Table(spark, tmp_path)
+    table.append(spark.range(1))
+    listed.clear()
+    for label in "abb":
+        table.append(spark.range(1), label)
+    assert table.read().count() == 3
+    assert table.path not in listed
+    Table(spark, tmp_path).append(spark.range(1))
+    assert table.read().count() == 4
+
+
+def test_a_part_is_folded_alone_even_if_nothing_is_left_of_it(spark, tmp_path):
+    def parted(**entries: int):
+        return pairs(spark, **entries).withColumn(PART, F.ascii("key"))
+
+    table = KeyedTable(spark, tmp_path, ["key"], max_upserts=1)
+    table.upsert(parted(a=1, b=1, c=1))
+    table.upsert(parted(a=2), withdrawn=parted(b=0))
+    for _ in range(2):
+        table.upsert(parted())
+    assert contents(KeyedTable(spark, tmp_path, ["key"])) == {"a": 2, "c": 1}
+    superseded = [folder.rpartition("/")[2] for folder in table.superseded()]
+    assert superseded == ["part=97", "part=98", "commit=000000001-add-"]
+    assert table.read([ord("b"), ord("z")]).inputFiles() == []
+
+
 def test_rows_with_nulls_count_as_stored_too(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.append(pairs(spark, a=None, b=1))
