@@ -12,9 +12,9 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from coinmill.operators.python_rows import Record, map_records
 
@@ -37,21 +37,16 @@ _UNREADABLE = (
 MemberReader = Callable[[zipfile.ZipFile, Record], Iterator[Record]]
 
 
-def open_archive(content: bytes) -> zipfile.ZipFile:
-    """Open an archive that is held in memory."""
-    return zipfile.ZipFile(io.BytesIO(content))
-
-
 def open_member(archive: zipfile.ZipFile, entry_no: int) -> io.BufferedReader:
     """Open the entry at a 1-based place in the directory; names can repeat, places cannot."""
     return io.BufferedReader(archive.open(archive.infolist()[entry_no - 1]))
 
 
-def _verified_members(content: bytes) -> list[Record] | None:
+def verified_members(content: BinaryIO) -> list[Record] | None:
     """Describe every entry that is no folder, or give None if anything is unreadable."""
     members = []
     try:
-        with open_archive(content) as archive:
+        with zipfile.ZipFile(content) as archive:
             for entry_no, entry in enumerate(archive.infolist(), start=1):
                 digest, size = hashlib.sha256(), 0
                 for part in _parts(archive, entry_no, PART_BYTES):
@@ -78,29 +73,18 @@ def _parts(archive: zipfile.ZipFile, entry_no: int, part_bytes: int) -> Iterator
         yield from iter(partial(member.read, part_bytes), b"")
 
 
-def list_members(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the places and names of its ``members``; null if it is unreadable."""
-
-    def step(records: Iterator[Record]) -> Iterator[Record]:
-        for file in records:
-            members = _verified_members(file.pop("content"))
-            yield file | {"members": members}
-
-    members = StructType.fromDDL("members array<struct<entry_no int, member_name string>>")
-    return map_records(files, step, StructType([*files.drop("content").schema, *members]))
-
-
 def _per_member(files: DataFrame, read: MemberReader, columns: str) -> DataFrame:
     """The rows that ``read`` gives for each member; ``entry_no`` 0 marks an unreadable archive."""
 
     def step(records: Iterator[Record]) -> Iterator[Record]:
         for file in records:
             origin = {"file_id": file["file_id"]}
-            members = _verified_members(file["content"])
+            content = io.BytesIO(file["content"])
+            members = verified_members(content)
             if members is None:
                 yield origin | {"entry_no": UNREADABLE_ARCHIVE}
                 continue
-            with open_archive(file["content"]) as archive:
+            with zipfile.ZipFile(content) as archive:
                 for member in members:
                     yield from (origin | member | row for row in read(archive, member))
 

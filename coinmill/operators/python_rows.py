@@ -31,14 +31,28 @@ def map_records(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for result in step(record for batch in batches for record in batch.to_pylist()):
-            pending.append(result)
-            size += sum(len(value) for value in result.values() if isinstance(value, bytes | str))
-            if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        records = (record for batch in batches for record in batch.to_pylist())
+        return bounded_batches(step(records), arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def bounded_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches that pass `BATCH_BYTES` by less than one record."""
+    pending, size = [], 0
+    for record in records:
+        pending.append(record)
+        size += _bytes_in(record)
+        if len(pending) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending, schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _bytes_in(value: object) -> int:
+    if isinstance(value, bytes | str):
+        return 8 + len(value)
+    if isinstance(value, dict | list):
+        return sum(map(_bytes_in, value.values() if isinstance(value, dict) else value))
+    return 8

@@ -1,165 +1,221 @@
 """Carrying out a manifest of download orders.
 
 The result is that of running the orders one by one in ``entry_id`` order. They run in parallel
-instead: Spark works out which orders download, and which write is the last for each path.
+instead. Every order, and every member of its archive, is a write whose outcome depends only on
+earlier writes. All outcomes are worked out together, again and again until none changes, and a file
+is fetched only once some order turns out to need it. Then each path gets its last write alone.
 """
 
-import io
+import hashlib
 import logging
+import zipfile
 from collections.abc import Iterator
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinmill.functions.paths import beside, is_unsafe_path, normal_path
-from coinmill.operators.archives import list_members, open_archive, open_member
-from coinmill.operators.joins import HotKeys
+from coinmill.operators.archives import PART_BYTES, open_member, verified_members
+from coinmill.operators.joins import Lookup, salted_join
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.python_rows import Record, map_records
 from coinmill.registry import job
-from coinmill.runtime import pin, together, work_folder
-from coinmill.sources.files import FileHost, Folder, TableHost
+from coinmill.runtime import pin, work_folder
+from coinmill.sources.files import FileHost, Folder, TableHost, open_fetched
 from coinmill.sources.inputs import read_input
 
 logger = logging.getLogger(__name__)
 
-_DOWNLOADED = ("saved", "unzipped", "bad_zip")
+_WRITTEN = ("saved", "unzipped", "bad_zip")
+_TURN = ["entry_id", "entry_no"]
 _WHOLE_FILE = 0
+# What is learned about an order by asking the host for its file.
+_FACTS = {"asked": "boolean", "size_bytes": "bigint", "sha256": "string", "members": "int"}
 
 
-def download(
-    manifest: DataFrame, host: FileHost, folder: Folder, landed: DataFrame | None = None
-) -> DataFrame:
+def download(manifest: DataFrame, host: FileHost, folder: Folder) -> DataFrame:
     """Fetch the files that are absent or marked for overwriting, and unpack archives beside them.
 
-    ``landed`` may list the folder's ``file_path`` values, from a storage inventory for instance;
-    without it the ordered paths are looked up. Returns each order's ``outcome``: 'refused' (unsafe
-    path), 'skipped', 'missing' (not on the host), 'saved', 'unzipped' or 'bad_zip'.
+    Returns each order's ``outcome``: 'refused' (the path is unsafe, lies above or beneath a file,
+    or cannot be a file in this folder), 'skipped', 'missing' (not on the host), 'saved', 'unzipped'
+    or 'bad_zip'. Paths that differ only in empty and '.' segments name the same file. A fetch or a
+    write that keeps failing stops the job, and running it again makes up for what is absent.
     """
-    if landed is None:
-        paths = manifest.select(F.col("dest_path").alias("file_path"))
-        landed = folder.existing(paths.where(~is_unsafe_path(F.col("file_path"))).distinct())
-    spark = manifest.sparkSession
-    by_path, by_file = together(
-        spark, lambda: HotKeys(manifest, ["dest_path"]), lambda: HotKeys(manifest, ["file_id"])
-    )
-    orders = pin(_mark(manifest, landed, by_path))
-    files = host.fetch(orders.where("wanted").select("file_id").distinct())
-    offered = pin(by_file.join(orders, _describe(files), spread_by=["entry_id"], how="left"))
-    report = pin(_decide(offered, by_path))
-    work = by_file.join(_last_writes(report), files, spread_by=["entry_id"])
-    blocked, bad_archives = together(
-        spark, lambda: _write(work, folder), report.where(F.col("outcome") == "bad_zip").count
+    dest_path = F.col("dest_path")
+    orders = manifest.fillna(False, ["do_overwrite", "do_unzip"]).withColumns(
+        {
+            "entry_no": F.lit(_WHOLE_FILE),
+            "path": F.when(~is_unsafe_path(dest_path), normal_path(dest_path)),
+            **{name: F.lit(None).cast(kind) for name, kind in _FACTS.items()},
+        }
     )
-    if bad_archives:
-        logger.warning("%d downloads are no readable ZIP and were not unpacked", bad_archives)
-    if blocked:
-        logger.warning("%d files were left out, as their paths cannot be files here", blocked)
-    return report.select(
+    writes, fetched = pin(_as_new_writes(orders, folder)), []
+    with Folder.temporary(manifest.sparkSession) as staging:
+        while True:
+            writes, progress = _revise(writes)
+            if progress["unasked"]:
+                writes, files = _ask_host(writes, host, folder, staging)
+                fetched.append(files)
+            elif not progress["changed"]:
+                break
+        if fetched:
+            _write(writes, reduce(DataFrame.union, fetched), folder, staging)
+    if progress["bad_zips"]:
+        logger.warning("%d downloads are no readable ZIP and stay packed", progress["bad_zips"])
+    return writes.where(_is_order()).select(
         "entry_id",
         "dest_path",
         "outcome",
-        "size_bytes",
-        "sha256",
-        F.array_size(F.array_distinct("members.member_name")).alias("members"),
+        *[F.when(_is_written(), F.col(name)).alias(name) for name in ("size_bytes", "sha256")],
+        F.when(F.col("outcome") == "unzipped", F.col("members")).alias("members"),
     )
 
 
-def _mark(manifest: DataFrame, landed: DataFrame, by_path: HotKeys) -> DataFrame:
-    """The orders, marked as ``safe`` and as ``wanted`` given the files landed at the start."""
-    orders = manifest.fillna(False, ["do_overwrite", "do_unzip"]).withColumn(
-        "safe", ~is_unsafe_path(F.col("dest_path"))
-    )
-    present = landed.select(F.col("file_path").alias("dest_path"), F.lit(True).alias("landed"))
-    marked = by_path.join(orders, present, spread_by=["entry_id"], how="left")
-    return marked.withColumn("wanted", F.col("safe") & (F.col("do_overwrite") | F.isnull("landed")))
+def _is_order() -> Column:
+    return F.col("entry_no") == _WHOLE_FILE
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    """Each file's size and checksum, and its safe ``members`` if it is a readable archive."""
-    described = files.withColumns(
-        {"size_bytes": F.octet_length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
-    )
-    safe = F.filter("members", lambda member: ~is_unsafe_path(member["member_name"]))
-    return list_members(described).withColumn("members", safe)
+def _is_written(outcome: str = "outcome") -> Column:
+    return F.col(outcome).isin(*_WRITTEN)
 
 
-def _decide(offered: DataFrame, by_path: HotKeys) -> DataFrame:
-    """Each order's outcome, given what the host offers and what earlier orders do."""
-    on_host = F.col("sha256").isNotNull()
-    firsts = (
-        offered.where(F.col("wanted") & on_host)
-        .groupBy("dest_path")
-        .agg(F.min("entry_id").alias("first_download"))
-    )
-    ordered = by_path.join(offered, firsts, spread_by=["entry_id"], how="left")
-    already_there = ~F.col("do_overwrite") & (F.col("first_download") < F.col("entry_id"))
-    outcome = (
-        F.when(~F.col("safe"), "refused")
-        .when(~F.col("wanted") | already_there, "skipped")
-        .when(~on_host, "missing")
+def _outcome(clashes: Column | bool = False, is_there: Column | bool = False) -> Column:
+    """A write's outcome, given what earlier ones did. The host has a file until it is asked."""
+    state = F.col("state")
+    return (
+        F.when((state == "blocked") | clashes, "refused")
+        .when(~F.col("do_overwrite") & ((state == "present") | is_there), "skipped")
+        .when(F.col("asked") & F.isnull("sha256"), "missing")
         .when(~F.col("do_unzip"), "saved")
-        .when(F.col("members").isNotNull(), "unzipped")
+        .when(F.isnotnull("members"), "unzipped")
         .otherwise("bad_zip")
     )
-    downloaded = F.col("outcome").isin(*_DOWNLOADED)
-    return ordered.withColumn("outcome", outcome).select(
-        "entry_id",
-        "file_id",
-        "dest_path",
-        "outcome",
-        F.when(downloaded, F.col("size_bytes")).alias("size_bytes"),
-        F.when(downloaded, F.col("sha256")).alias("sha256"),
-        F.when(F.col("outcome") == "unzipped", F.col("members")).alias("members"),
-    )
 
 
-def _last_writes(report: DataFrame) -> DataFrame:
-    """Per order, the ``writes`` that no later order or member replaces."""
-    downloads = report.where(F.col("outcome").isin(*_DOWNLOADED))
-    dest_path = F.col("dest_path")
-    whole = downloads.select(
-        "entry_id", "file_id", F.lit(_WHOLE_FILE).alias("entry_no"), normal_path(dest_path)
-    )
-    unpacked = downloads.select("entry_id", "file_id", "dest_path", F.inline("members")).select(
-        "entry_id", "file_id", "entry_no", beside(dest_path, F.col("member_name")).alias("path")
-    )
-    order = ["entry_id", "entry_no"]
-    last = last_per_key(unpacked.union(whole), ["path"], order, ["file_id", *order])
-    # An order's list is no longer than the directory of its one archive.
-    writes = F.collect_list(F.struct("entry_no", "path"))
-    return last.groupBy("entry_id", "file_id").agg(writes.alias("writes"))
+def _as_new_writes(rows: DataFrame, folder: Folder) -> DataFrame:
+    return folder.with_states(rows).withColumn("outcome", _outcome())
 
 
-def _write(work: DataFrame, folder: Folder) -> int:
-    """Carry out the writes, and count those whose path could not be used."""
-    location = folder.location
+def _revise(writes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Judge every write by the present outcomes of earlier ones, and count what is unsettled."""
+    segments, turn = F.split("path", "/"), F.struct(*_TURN)
+    steps = F.transform(segments, lambda _, n: F.array_join(F.slice(segments, 1, n + 1), "/"))
+    claims = writes.withColumn("step", F.explode_outer(steps))
+    as_file = F.col("step") == F.col("path")
+    firsts = (
+        claims.where(_is_written())
+        .groupBy("step")
+        .agg(
+            F.min(F.when(as_file, turn)).alias("file_since"),
+            F.min(F.when(~as_file, turn)).alias("folder_since"),
+        )
+    )
+    in_the_way = F.when(as_file, F.col("folder_since")).otherwise(F.col("file_since")) < turn
+    # An order has no more rows here than the directory of its one archive has path segments.
+    write, order = Window.partitionBy(*_TURN), Window.partitionBy("entry_id")
+    own = _outcome(F.bool_or(in_the_way).over(write), F.col("file_since") < turn)
+    unpacked = F.bool_or(_is_order() & (F.col("own") == "unzipped")).over(order)
+    progress = Observation()
+    revised = (
+        Lookup(firsts, ["step"])
+        .join_to(claims, spread_by=_TURN, how="left")
+        .repartition("entry_id")
+        .withColumns({"own": own, "before": F.col("outcome")})
+        .where(F.col("step").eqNullSafe(F.col("path")))
+        .withColumn("outcome", F.when(_is_order() | unpacked, F.col("own")).otherwise("skipped"))
+        .observe(
+            progress,
+            F.count_if(_is_written() != _is_written("before")).alias("changed"),
+            F.count_if(_is_order() & _is_written() & F.isnull("asked")).alias("unasked"),
+            F.count_if(F.col("outcome") == "bad_zip").alias("bad_zips"),
+        )
+    )
+    return pin(revised.select(*writes.columns)), progress.get
+
+
+def _ask_host(
+    writes: DataFrame, host: FileHost, folder: Folder, staging: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch the files now needed. Returns the writes, their members among them, and the files."""
+    may_unpack = F.col("do_unzip") & _outcome().isin(*_WRITTEN)
+    needs = F.bool_or(_is_written()).alias("needed"), F.bool_or(may_unpack).alias("unpack")
+    unasked = writes.where(_is_order() & F.isnull("asked"))
+    wanted = Lookup(unasked.groupBy("file_id").agg(*needs).where("needed"), ["file_id"])
+    files = host.fetch(wanted, staging)
+    described = _describe(wanted.join_to(files, spread_by=["file_id"]), staging)
+    answers = Lookup(wanted.rows.join(described, "file_id", "left"), ["file_id"])
+
+    safe = F.filter("found.entries", lambda entry: ~is_unsafe_path(entry["member_name"]))
+    news = {
+        "asked": F.col("needed"),
+        "size_bytes": F.col("found.size_bytes"),
+        "sha256": F.col("found.sha256"),
+        "members": F.array_size(F.array_distinct(safe["member_name"])),
+    }
+    answered = answers.join_to(writes, spread_by=_TURN, how="left").withColumns(
+        {name: F.coalesce(name, new) for name, new in news.items()}
+    )
+    as_member = {
+        "entry_no": F.col("entry.entry_no"),
+        "path": beside(F.col("path"), F.col("entry.member_name")),
+        "do_overwrite": F.lit(True),
+        "do_unzip": F.lit(False),
+    }
+    members = answered.where(may_unpack).withColumn("entry", F.explode(safe)).withColumns(as_member)
+    members = _as_new_writes(members.select(*writes.drop("state", "outcome").columns), folder)
+    outcome = F.when(_is_written(), _outcome()).otherwise(F.col("outcome"))
+    known = answered.withColumn("outcome", outcome).select(*writes.columns)
+    return pin(known.unionByName(members)), files
+
+
+def _describe(files: DataFrame, staging: Folder) -> DataFrame:
+    """Each file's size and checksum, and its ``entries`` if it is to unpack and a sound archive."""
+
+    def step(records: Iterator[Record]) -> Iterator[Record]:
+        for file in records:
+            with open_fetched(file, staging) as content:
+                digest = hashlib.sha256()
+                for part in iter(partial(content.read, PART_BYTES), b""):
+                    digest.update(part)
+                found = {"size_bytes": content.tell(), "sha256": digest.hexdigest()}
+                found["entries"] = verified_members(content) if file["unpack"] else None
+            yield {"file_id": file["file_id"], "found": found}
+
+    entries = "entries array<struct<entry_no int, member_name string>>"
+    schema = f"file_id string, found struct<size_bytes bigint, sha256 string, {entries}>"
+    return map_records(files, step, schema)
+
+
+def _write(writes: DataFrame, files: DataFrame, folder: Folder, staging: Folder) -> None:
+    """Carry out the last write of every path."""
 
     def step(orders: Iterator[Record]) -> Iterator[Record]:
-        target = Folder(location)
         for order in orders:
-            archive = None
-            for write in order["writes"]:
-                if write["entry_no"] == _WHOLE_FILE:
-                    source = io.BytesIO(order["content"])
-                else:
-                    archive = archive or open_archive(order["content"])
-                    source = open_member(archive, write["entry_no"])
-                with source:
-                    if not target.save(write["path"], source):
-                        yield {"path": write["path"]}
-
-    return map_records(work.select("writes", "content"), step, "path string").count()
+            paths = {write["entry_no"]: write["path"] for write in order["writes"]}
+            with open_fetched(order, staging) as content:
+                if _WHOLE_FILE in paths:
+                    folder.save(paths.pop(_WHOLE_FILE), content)
+                archive = zipfile.ZipFile(content) if paths else None
+                for entry_no, path in paths.items():
+                    with open_member(archive, entry_no) as member:
+                        folder.save(path, member)
+            yield {}
+
+    last = last_per_key(writes.where(_is_written()), ["path"], _TURN, ["file_id", *_TURN])
+    own = F.collect_list(F.struct("entry_no", "path")).alias("writes")
+    orders = pin(last.groupBy("entry_id", "file_id").agg(own))
+    work = salted_join(orders, files, ["file_id"], spread_by=["entry_id"])
+    map_records(work, step, "entry_id bigint").count()
 
 
 @job
 def file_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the download orders on a copy of the landed files, and report each outcome."""
     folder = Folder(work_folder(spark, "downloads"))
-    landed = read_input(spark, data_dir, "landed_files")
-    folder.save_all(landed)
+    folder.save_all(read_input(spark, data_dir, "landed_files"))
     host = TableHost(read_input(spark, data_dir, "remote_files"))
-    return download(read_input(spark, data_dir, "file_manifest"), host, folder, landed)
+    return download(read_input(spark, data_dir, "file_manifest"), host, folder)
 
 
 @job
@@ -167,5 +223,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the safe orders whose file is not landed yet or is marked for overwriting."""
     manifest = read_input(spark, data_dir, "file_manifest")
     landed = read_input(spark, data_dir, "landed_files")
-    orders = _mark(manifest, landed, HotKeys(manifest, ["dest_path"]))
-    return orders.where("wanted").select(*manifest.columns)
+    present = landed.select(F.col("file_path").alias("dest_path"), F.lit(True).alias("landed"))
+    marked = salted_join(manifest, present, ["dest_path"], spread_by=["entry_id"], how="left")
+    orders = marked.fillna(False, ["do_overwrite", "do_unzip"])
+    wanted = ~is_unsafe_path(F.col("dest_path")) & (F.col("do_overwrite") | F.isnull("landed"))
+    return orders.where(wanted).select(*manifest.columns)

@@ -5,30 +5,41 @@ import io
 import os
 import posixpath
 import shutil
+import time
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import BinaryIO, Protocol
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinmill.functions.paths import is_unsafe_path, normal_path
+from coinmill.operators.joins import Lookup
 from coinmill.operators.python_rows import Record, map_records
-from coinmill.sources.http import Fetcher, HttpTransport
-from coinmill.sources.tables import Table
+from coinmill.runtime import pin_measured, work_folder
+from coinmill.sources.http import Connection, Fetcher
 
 # Failures that lie in the path itself, such as a file standing where a folder is needed.
-_BAD_PATH = {errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENOTEMPTY, errno.ENAMETOOLONG}
+_BAD_PATH = {errno.ELOOP, errno.ENOTDIR, errno.ENAMETOOLONG}
+_MAX_NAME_BYTES = 255
+# The statuses with which a host says that it lacks a file.
+_NO_SUCH_FILE = (404, 410)
 
 
 class FileHost(Protocol):
     """Serves files by id."""
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """``(file_id, content)`` for those of the distinct ``file_id`` values that the host has."""
+    def fetch(self, wanted: Lookup, staging: "Folder") -> DataFrame:
+        """A row for each wanted ``file_id`` that the host has; `open_fetched` reads it.
+
+        It holds the ``content``, or else the path at which the file is ``staged``.
+        """
 
 
 @dataclass(frozen=True)
@@ -37,22 +48,55 @@ class TableHost:
 
     files: DataFrame
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self.files.join(wanted, "file_id", "left_semi")
+    def fetch(self, wanted: Lookup, staging: "Folder") -> DataFrame:
+        found = wanted.join_to(self.files, spread_by=["file_id"], how="left_semi")
+        return found.select("file_id", "content", F.lit(None).cast("string").alias("staged"))
 
 
 @dataclass(frozen=True)
 class WebHost:
-    """Downloads each file once from ``url``, in which ``{file_id}`` stands for its id."""
+    """Streams each file, of any size, from ``url``, in which ``{file_id}`` stands for its id.
+
+    Any failure other than a missing file is tried again after a pause that doubles each time. If
+    all ``attempts`` fail, so does the job.
+    """
 
     url: str
-    fetcher: Fetcher = Fetcher(HttpTransport())
+    fetcher: Fetcher = Fetcher()
+    attempts: int = 5
+    retry_seconds: float = 5
+
+    def fetch(self, wanted: Lookup, staging: "Folder") -> DataFrame:
+        def step(records: Iterator[Record]) -> Iterator[Record]:
+            connection = Connection(self.fetcher)
+            for file in records:
+                if self._download(connection, file["url"], staging, file["staged"]):
+                    yield file
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
         url = F.replace(F.lit(self.url), F.lit("{file_id}"), F.url_encode("file_id"))
-        attempts = self.fetcher.fetch(wanted.select("file_id", url.alias("url")))
-        landed = Table.scratch(wanted.sparkSession, "downloads").append(attempts)
-        return landed.where(F.col("status") == 200).select("file_id", "content")
+        requests = wanted.rows.withColumns({"url": url, "staged": F.sha2("file_id", 256)})
+        dealt = requests.repartition(self.fetcher.connections, "file_id")
+        fetched = map_records(dealt, step, "file_id string, content binary, staged string")
+        return pin_measured(fetched)
+
+    def _download(self, connection: Connection, url: str, folder: "Folder", path: str) -> bool:
+        for attempt in range(self.attempts):
+            time.sleep(self.retry_seconds * (2**attempt // 2))
+            try:
+                with connection.open(url) as (status, body):
+                    if status == 200:
+                        folder.save(path, body)
+                    elif status not in _NO_SUCH_FILE:
+                        raise OSError(f"status {status}")
+                return status == 200
+            except OSError as error:
+                failure = error
+        raise OSError(f"{self.attempts} attempts at {url} failed, the last with: {failure}")
+
+
+def open_fetched(file: Record, staging: "Folder") -> BinaryIO:
+    """Open a row from `FileHost.fetch` for reading and seeking."""
+    return staging.open(file["staged"]) if file["staged"] else io.BytesIO(file["content"])
 
 
 @dataclass(frozen=True)
@@ -61,55 +105,84 @@ class Folder:
 
     location: str
 
-    def existing(self, paths: DataFrame) -> DataFrame:
-        """Those ``file_path`` values that are files here. Tasks look them up; nothing is listed."""
-        location = self.location
+    def with_states(self, rows: DataFrame) -> DataFrame:
+        """Add the `state` of each row's ``path``. Tasks look them up; nothing is listed."""
 
         def step(records: Iterator[Record]) -> Iterator[Record]:
-            files, root = Folder(location)._file_system
-            for record in records:
-                path = record["file_path"]
-                if "\0" not in path and _is_file(files, f"{root}/{path}"):
-                    yield record
+            return (record | {"state": self.state(record["path"])} for record in records)
 
-        return map_records(paths.select("file_path"), step, "file_path string")
+        return map_records(rows, step, StructType([*rows.schema]).add("state", "string"))
+
+    def state(self, path: str | None) -> str:
+        """Whether a path is a 'present' file, 'absent', or 'blocked' in that no file can have it.
+
+        That is so for a folder, beneath a file, beyond a link that leads out, or for a bad name.
+        """
+        files, root = self._file_system
+        if not path or "\0" in path or max(map(len, path.encode().split(b"/"))) > _MAX_NAME_BYTES:
+            return "blocked"
+        if not _lies_within(files, root, posixpath.dirname(f"{root}/{path}")):
+            return "blocked"
+        try:
+            steps = list(accumulate(path.split("/"), "{}/{}".format, initial=root))
+            *folders, own = (found.type for found in files.get_file_info(steps))
+        except OSError as error:
+            if error.errno not in _BAD_PATH:
+                raise
+            return "blocked"
+        if fs.FileType.File in folders or own == fs.FileType.Directory:
+            return "blocked"
+        return "absent" if own == fs.FileType.NotFound else "present"
 
     def save_all(self, files: DataFrame) -> int:
         """Write each row's ``content`` to its ``file_path``; give the number of files written."""
-        location = self.location
 
         def step(records: Iterator[Record]) -> Iterator[Record]:
-            folder = Folder(location)
             for file in records:
-                if folder.save(file["path"], io.BytesIO(file["content"])):
+                if self.state(file["path"]) != "blocked":
+                    self.save(file["path"], io.BytesIO(file["content"]))
                     yield {"path": file["path"]}
 
         safe = files.where(~is_unsafe_path(F.col("file_path")))
         named = safe.select(normal_path(F.col("file_path")).alias("path"), "content")
         return map_records(named, step, "path string").count()
 
-    def save(self, path: str, source: BinaryIO) -> bool:
-        """Write one file, creating its folders; False if no file can have that path here.
+    def save(self, path: str, source: BinaryIO) -> None:
+        """Stream one file to a path that is not blocked, creating its folders.
 
         The file appears whole or not at all, so a lost task leaves no fragment under its name.
         """
         files, root = self._file_system
-        target = f"{root}/{path}"
-        if not path or "\0" in path or not _lies_within(files, root, posixpath.dirname(target)):
-            return False
-        partial = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
+        folder = posixpath.dirname(f"{root}/{path}")
+        if not _lies_within(files, root, folder):
+            raise OSError(f"{path} leads out of {self.location}")
+        partial = f"{folder}/.{uuid.uuid4().hex}.part"
+        files.create_dir(folder)
         try:
-            files.create_dir(posixpath.dirname(target))
             with files.open_output_stream(partial, compression=None) as sink:
                 shutil.copyfileobj(source, sink)
-            files.move(partial, target)
-        except OSError as error:
-            if _is_file(files, partial):
+            files.move(partial, f"{root}/{path}")
+        except Exception:
+            with suppress(FileNotFoundError):
                 files.delete_file(partial)
-            if error.errno not in _BAD_PATH:
-                raise
-            return False
-        return True
+            raise
+
+    def open(self, path: str) -> BinaryIO:
+        """Open one file for reading and seeking."""
+        files, root = self._file_system
+        return files.open_input_file(f"{root}/{path}")
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
+        """A new folder within the cluster's shared one, which is removed when the block ends."""
+        folder = cls(work_folder(spark, "staging"))
+        files, root = folder._file_system
+        files.create_dir(root)
+        try:
+            yield folder
+        finally:
+            files.delete_dir(root)
 
     @cached_property
     def _file_system(self) -> tuple[fs.FileSystem, str]:
@@ -124,15 +197,6 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("file_id"), "content")
 
 
-def _is_file(files: fs.FileSystem, path: str) -> bool:
-    try:
-        return files.get_file_info(path).is_file
-    except OSError as error:
-        if error.errno not in _BAD_PATH:
-            raise
-        return False
-
-
 def _lies_within(files: fs.FileSystem, root: str, path: str) -> bool:
     """Whether ``path`` is inside ``root``, also once symbolic links are followed."""
     resolve = os.path.realpath if isinstance(files, fs.LocalFileSystem) else posixpath.normpath

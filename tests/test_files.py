@@ -3,13 +3,17 @@
 import hashlib
 import io
 import posixpath
+import random
 import zipfile
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from coinmill.operators.archives import member_lines, member_parts
+from coinmill.operators.python_rows import BATCH_BYTES, bounded_batches
 from coinmill.plans.files.archives import archive_backfill, archive_expand, load_archives
 from coinmill.plans.files.downloads import download, file_download
 from coinmill.sources.files import Folder, TableHost, WebHost
@@ -56,22 +60,26 @@ def one_by_one(data_dir: str) -> tuple[list[dict], dict[str, bytes]]:
     """The report and the final folder."""
     host, report = hosted(data_dir), []
     folder = {file["file_path"]: file["content"] for file in input_rows(data_dir, "landed_files")}
-    present = set(folder)
+
+    def clashes(path: str) -> bool:
+        return any(path.startswith(f"{file}/") or file.startswith(f"{path}/") for file in folder)
+
     for order in sorted(input_rows(data_dir, "file_manifest"), key=lambda order: order["entry_id"]):
         path, content, members = order["dest_path"], None, None
-        if is_unsafe(path):
+        if is_unsafe(path) or clashes(path):
             outcome = "refused"
-        elif path in present and not order["do_overwrite"]:
+        elif path in folder and not order["do_overwrite"]:
             outcome = "skipped"
         elif order["file_id"] not in host:
             outcome = "missing"
         else:
             folder[path] = content = host[order["file_id"]]
-            present.add(path)
             outcome = "bad_zip" if order["do_unzip"] else "saved"
             if order["do_unzip"] and (entries := unzipped(content)) is not None:
                 safe = {name: data for _, name, data in entries if not is_unsafe(name)}
-                folder |= {posixpath.join(posixpath.dirname(path), n): safe[n] for n in safe}
+                for name, data in safe.items():
+                    if not clashes(member := posixpath.join(posixpath.dirname(path), name)):
+                        folder[member] = data
                 outcome, members = "unzipped", len(safe)
         line = {"entry_id": order["entry_id"], "dest_path": path, "outcome": outcome}
         report.append(line | described(content) | {"members": members})
@@ -108,6 +116,55 @@ def test_the_folder_is_that_of_running_orders_in_turn(spark, rough_dir, tmp_path
     assert "no readable ZIP" in caplog.text
 
 
+def test_tangled_paths_are_settled_in_turn(spark, tmp_path):
+    dice = random.Random(3)
+
+    def path() -> str:
+        return "/".join(dice.choices("abc", k=dice.choice([1, 2, 2, 3])))
+
+    files = [zip_of(*[(path(), b"%d" % n) for n in range(size)]) for size in range(6)] + [b"text"]
+    manifest = [
+        {"entry_id": n, "file_id": str(dice.randrange(9)), "dest_path": f"{n % 12}/{path()}"}
+        | {"do_overwrite": dice.random() < 0.3, "do_unzip": dice.random() < 0.7}
+        for n in range(150)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        file_manifest=manifest,
+        remote_files=[{"file_id": str(n), "content": file} for n, file in enumerate(files)],
+        landed_files=[{"file_path": f"{n}/{path()}", "content": b"old"} for n in range(6)],
+    )
+    folder = Folder(str(tmp_path / "target"))
+    folder.save_all(read_input(spark, data_dir, "landed_files"))
+    host = TableHost(read_input(spark, data_dir, "remote_files"))
+    report, final_files = one_by_one(data_dir)
+    assert_same_rows(download(frame(spark, "file_manifest", manifest), host, folder), report)
+    assert files_under(tmp_path / "target") == final_files
+
+
+def test_passing_failures_are_retried_and_lasting_ones_stop_the_job(spark, tmp_path):
+    def transport(url: str):
+        name = url.rpartition("/")[2]
+        first_time = not (tmp_path / name).exists()
+        (tmp_path / name).touch()
+        body = io.BytesIO(b"who" if first_time else b"whole")
+        body.length = 2 if first_time else 0
+        if name == "silent":
+            raise OSError("timed out")
+        return 429 if name == "busy" and first_time else 200, body
+
+    host = WebHost("https://files.example/{file_id}", Fetcher(transport, 1, 1000), 2, 0)
+    folder = Folder(str(tmp_path / "target"))
+    wanted = [("busy", "a"), ("unneeded", "a/b"), ("unneeded", "a"), ("cut", "c")]
+    manifest = orders(spark, *[{"file_id": file, "dest_path": path} for file, path in wanted])
+    outcomes = values(download(manifest, host, folder), "outcome")
+    assert outcomes == ["saved", "refused", "skipped", "saved"]
+    assert files_under(tmp_path / "target") == {"a": b"whole", "c": b"whole"}
+    assert not (tmp_path / "unneeded").exists()
+    with pytest.raises(PythonException, match="2 attempts.*timed out"):
+        download(orders(spark, {"file_id": "silent", "dest_path": "d"}), host, folder)
+
+
 def test_a_rerun_fetches_only_what_is_absent_or_to_be_overwritten(spark, tmp_path):
     calls = tmp_path / "calls"
 
@@ -129,17 +186,17 @@ def test_a_rerun_fetches_only_what_is_absent_or_to_be_overwritten(spark, tmp_pat
     assert sorted(calls.read_text().split()) == ["a%26b", "fresh", "fresh", "lost", "lost"]
 
 
-def test_nothing_is_written_through_a_link_or_over_a_folder(spark, tmp_path, caplog):
+def test_nothing_is_written_through_a_link_or_over_a_folder(spark, tmp_path):
     target, outside = tmp_path / "target", tmp_path / "outside"
     (target / "kept").mkdir(parents=True)
     (target / "kept" / "file").write_bytes(b"old")
     outside.mkdir()
     (target / "link").symlink_to(outside)
-    paths = ["link/escaped", "kept", "kept/file/below", "fine"]
+    paths = ["link/escaped", "kept", "kept/file/below", "new/" + "long" * 99, "fine"]
     manifest = orders(spark, *[{"file_id": "a", "dest_path": path} for path in paths])
-    download(manifest, TableHost(archives(spark, a=b"new")), Folder(str(target)))
+    report = download(manifest, TableHost(archives(spark, a=b"new")), Folder(str(target)))
     assert files_under(tmp_path) == {"target/kept/file": b"old", "target/fine": b"new"}
-    assert "3 files were left out" in caplog.text
+    assert values(report, "outcome") == ["refused"] * 4 + ["saved"]
 
 
 def test_members_are_listed_with_their_checksums(spark, data_dir):
@@ -180,6 +237,13 @@ def test_large_members_come_in_pieces_that_add_up(spark):
     assert [line for _, lines in runs for line in lines] == content.splitlines()
 
 
+def test_a_hundred_mebibytes_of_lines_leave_in_bounded_batches():
+    runs = ({"lines": [b"x" * 1024] * 1024} for _ in range(100))
+    batches = list(bounded_batches(runs, pa.schema({"lines": pa.list_(pa.binary())})))
+    assert sum(map(len, batches)) == 100
+    assert max(batch.nbytes for batch in batches) <= BATCH_BYTES + (1 << 20)
+
+
 def test_archives_are_loaded_and_reported_once(spark, tmp_path):
     markets, unreadable = Table(spark, tmp_path / "markets"), Table(spark, tmp_path / "unreadable")
     good = zip_of(("m.jsonl", b"{}\n{}"))
