@@ -1,12 +1,16 @@
 """The health check that a run must pass before it is crawled."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinmill.operators.joins import Lookup
 from coinmill.operators.responses import is_good_ping
 from coinmill.registry import job
 from coinmill.schemas import PING_ENDPOINT
 from coinmill.sources.inputs import read_input
+from coinmill.sources.services import Service
 
 
 def healthy_run_ids(responses: DataFrame) -> DataFrame:
@@ -14,6 +18,26 @@ def healthy_run_ids(responses: DataFrame) -> DataFrame:
     return responses.where(is_good_ping()).select("run_id").distinct()
 
 
+@dataclass(frozen=True)
+class Admission:
+    """Some ``runs`` with a good ping. It answers like ``service``, but for those runs only."""
+
+    runs: Lookup
+    service: Service
+    label: str
+
+    def catalogs(self, runs: DataFrame, crawler: str) -> DataFrame:
+        """As `Service.catalogs`."""
+        return self._gated(self.service.catalogs(runs, crawler))
+
+    def market_pages(self, requests: DataFrame) -> DataFrame:
+        """As `Service.market_pages`."""
+        return self._gated(self.service.market_pages(requests))
+
+    def _gated(self, responses: DataFrame) -> DataFrame:
+        return self.runs.join_to(responses, spread_by=["response_id"], how="left_semi")
+
+
 def gate_report(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: its pings, whether and when one admitted it, and the responses that lets through."""
     is_ping = F.col("endpoint") == PING_ENDPOINT

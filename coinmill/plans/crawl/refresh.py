@@ -2,9 +2,10 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from itertools import count, islice
 from time import sleep
 from typing import TypeVar
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from coinmill.operators.joins import Lookup
 from coinmill.operators.messages import value_text
 from coinmill.plans.crawl.crawlers import Publisher, crawl_catalog, crawl_markets
-from coinmill.plans.crawl.gate import healthy_run_ids
+from coinmill.plans.crawl.gate import Admission, healthy_run_ids
 from coinmill.plans.crawl.requests import Batching, recorded_crawl
 from coinmill.plans.ingest.loads import load_topic
 from coinmill.registry import job
@@ -29,6 +30,15 @@ logger = logging.getLogger(__name__)
 T = TypeVar("T")
 
 
+@dataclass(frozen=True)
+class Crawled:
+    """The runs that were ``admitted`` and ``refused``, and what was ``published`` to each topic."""
+
+    admitted: DataFrame
+    refused: DataFrame
+    published: Mapping[str, DataFrame]
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One pass from ``service`` through the publisher's log into the tables.
@@ -45,46 +55,67 @@ class Refresh:
     retry_seconds: float = 120
     refresh_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    def crawl(self, runs: DataFrame) -> dict[str, DataFrame]:
-        """Crawl the runs whose ping is good, and return what was published to each topic."""
-        admitted = self._step("ping", self._admit, runs)
-        crawls = [partial(self._crawl_step, topic, admitted) for topic in TOPICS]
-        return dict(zip(TOPICS, together(runs.sparkSession, *crawls), strict=True))
-
-    def run(self, runs: DataFrame, targets: Mapping[str, Store]) -> None:
+    def crawl(self, runs: DataFrame) -> Crawled:
+        """Crawl each run as soon as its ping is good, so that a dead source holds up no other."""
+        admitted, sent = [], []
+        for admission in self._admissions(runs):
+            crawls = [partial(self._crawl_step, topic, admission) for topic in TOPICS]
+            sent.append(together(runs.sparkSession, *crawls))
+            admitted.append(admission.runs.rows)
+        passed = reduce(DataFrame.union, admitted)
+        published = {topic: reduce(DataFrame.union, own) for topic, own in zip(TOPICS, zip(*sent))}
+        return Crawled(passed, runs.join(passed.select("run_id"), "run_id", "left_anti"), published)
+
+    def run(self, runs: DataFrame, targets: Mapping[str, Store]) -> Crawled:
         """Crawl, then append each topic to its target. Returns only when both loads are done.
 
         A load takes the whole topic, so give every refresh a fresh log. With a lasting log, call
         `crawl` and let `coinmill.streaming.ingest` pick up the new messages.
         """
-        admitted = self._step("ping", self._admit, runs)
 
-        def branch(topic: str) -> None:
-            self._crawl_step(topic, admitted)
+        def load(topic: str) -> None:
             log, target = self.publisher.log, targets[topic]
             self._step(f"load of {topic}", load_topic, log, topic, target, self.refresh_id)
 
-        together(runs.sparkSession, *[partial(branch, topic) for topic in TOPICS])
-        logger.info("refresh %s has loaded both tables", self.refresh_id)
-
-    def _admit(self, runs: DataFrame) -> Lookup:
-        return Lookup(runs.join(healthy_run_ids(self.service.pings(runs)), "run_id"), ["run_id"])
-
-    def _crawl_step(self, topic: str, admitted: Lookup) -> DataFrame:
+        crawled = self.crawl(runs)
+        together(runs.sparkSession, *[partial(load, topic) for topic in TOPICS])
+        return crawled
+
+    def _admissions(self, runs: DataFrame) -> Iterator[Admission]:
+        """The runs that the first poll admits, be there none, and those of any later poll."""
+        waves = self.service.waves(runs)
+
+        def admit(number: int) -> Admission | None:
+            nonlocal waves
+            # Should this poll fail, the next try reads the earlier ones back and makes it again.
+            polling, waves = waves, islice(self.service.waves(runs), number, None)
+            pings, service = next(polling, (None, None))
+            if pings is None:
+                return None
+            healthy = Lookup(runs.join(healthy_run_ids(pings), "run_id"), ["run_id"])
+            waves = polling
+            return Admission(healthy, service, f"{self.refresh_id}.{number}")
+
+        for number in count():
+            if not (admission := self._step("ping", admit, number)):
+                return
+            if number == 0 or not admission.runs.is_empty:
+                yield admission
+
+    def _crawl_step(self, topic: str, admission: Admission) -> DataFrame:
         crawl = self._crawl_catalog if topic == LISTS_TOPIC else self._crawl_markets
-        return self._step(f"crawl of {topic}", crawl, admitted)
+        return self._step(f"crawl of {topic}", crawl, admission)
 
-    def _crawl_catalog(self, admitted: Lookup) -> DataFrame:
-        responses = self.service.catalogs(admitted.rows, "lists")
-        gated = admitted.join_to(responses, spread_by=["response_id"], how="left_semi")
-        return crawl_catalog(gated, self.publisher, self.refresh_id)
+    def _crawl_catalog(self, admission: Admission) -> DataFrame:
+        responses = admission.catalogs(admission.runs.rows, "lists")
+        return crawl_catalog(responses, self.publisher, admission.label)
 
-    def _crawl_markets(self, admitted: Lookup) -> DataFrame:
+    def _crawl_markets(self, admission: Admission) -> DataFrame:
         return crawl_markets(
-            admitted.rows,
-            self.service,
+            admission.runs.rows,
+            admission,
             self.publisher,
-            self.refresh_id,
+            admission.label,
             batching=self.batching,
             legacy_atl=self.legacy_atl,
         )

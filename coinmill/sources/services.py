@@ -3,8 +3,9 @@
 import threading
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,9 @@ class Service(Protocol):
     def pings(self, runs: DataFrame) -> DataFrame:
         """The health checks of the runs."""
 
+    def waves(self, runs: DataFrame) -> Iterator[tuple[DataFrame, "Service"]]:
+        """The same checks poll by poll, each with the service for the runs that it admits."""
+
     def catalogs(self, runs: DataFrame, crawler: str) -> DataFrame:
         """The coin catalog of each run, as fetched for one crawler."""
 
@@ -52,6 +56,9 @@ class RecordedService:
     def pings(self, runs: DataFrame) -> DataFrame:
         return self.responses.where(F.col("endpoint") == PING_ENDPOINT)
 
+    def waves(self, runs: DataFrame) -> Iterator[tuple[DataFrame, Service]]:
+        yield self.pings(runs), self
+
     def catalogs(self, runs: DataFrame, crawler: str) -> DataFrame:
         return catalog_responses(self.responses, crawler)
 
@@ -78,8 +85,13 @@ class LiveService:
     _turn: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     def pings(self, runs: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (pings for pings, _ in self.waves(runs)))
+
+    def waves(self, runs: DataFrame) -> Iterator[tuple[DataFrame, Service]]:
         calls, healthy = _run_calls(runs, PING_ENDPOINT), is_good_ping()
-        return self._call(calls, "gate", PING_ENDPOINT, healthy, self.polls, self.poll_seconds)
+        polls = self._call(calls, "gate", PING_ENDPOINT, healthy, self.polls, self.poll_seconds)
+        for number, pings in enumerate(polls):
+            yield pings, replace(self, crawl_id=f"{self.crawl_id}.{number}")
 
     def catalogs(self, runs: DataFrame, crawler: str) -> DataFrame:
         calls = _run_calls(runs, CATALOG_ENDPOINT + CATALOG_QUERY)
@@ -91,23 +103,22 @@ class LiveService:
 
     def _call_for_data(self, calls: DataFrame, crawler: str, endpoint: str) -> DataFrame:
         answered = F.col("status").eqNullSafe(200) & has_expected_shape()
-        return self._call(calls, crawler, endpoint, answered, self.attempts, self.retry_seconds)
+        tries = self._call(calls, crawler, endpoint, answered, self.attempts, self.retry_seconds)
+        return reduce(DataFrame.union, tries)
 
     def _call(
         self, calls: DataFrame, crawler: str, endpoint: str, done: Column, tries: int, pause: float
-    ) -> DataFrame:
-        responses = None
+    ) -> Iterator[DataFrame]:
         for attempt in range(tries):
             if attempt:
                 time.sleep(pause)
             label = f"{self.crawl_id}.{crawler}.{endpoint.replace('/', '-')}.{attempt}"
             with self._turn:
                 landed = self.landing.append(self._attempt(calls, crawler, endpoint), label)
-            responses = landed if responses is None else responses.unionByName(landed)
+            yield landed.select(*_COLUMNS)
             calls = landed.where(~done).select(*calls.columns)
             if calls.isEmpty():
                 break
-        return responses.select(*_COLUMNS)
 
     def _attempt(self, calls: DataFrame, crawler: str, endpoint: str) -> DataFrame:
         # A connection is one task and makes one call at a time, so these ids are unique and rise.

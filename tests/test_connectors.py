@@ -5,6 +5,7 @@ All addresses and credentials here are made up for the tests.
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 
@@ -17,8 +18,8 @@ from coinmill.plans.crawl.crawlers import Publisher
 from coinmill.plans.crawl.refresh import Refresh
 from coinmill.plans.crawl.requests import Batching
 from coinmill.plans.ingest.loads import load_topic
-from coinmill.sources.http import Fetcher, HttpTransport
-from coinmill.sources.logs import KafkaLog
+from coinmill.sources.http import Connection, Fetcher, HttpTransport
+from coinmill.sources.logs import FolderLog, KafkaLog
 from coinmill.sources.services import LiveService
 from coinmill.sources.stores import DocumentStore
 from coinmill.sources.tables import Table
@@ -56,7 +57,8 @@ def test_a_live_crawl_polls_retries_and_asks_nothing_twice(spark, tmp_path):
     service = LiveService(landing, fetcher, retry_seconds=0, polls=2, poll_seconds=0)
     sent = Refresh(service, Publisher.scratch(spark), Batching(size=2), retries=0).crawl(runs)
 
-    for messages in sent.values():
+    assert (values(sent.admitted, "run_id"), values(sent.refused, "run_id")) == ([0], [1])
+    for messages in sent.published.values():
         coins = [json.loads(text)["gecko_id"] for text in values(messages, "message")]
         assert sorted(coins) == ["a", "b", "c"]
     landed = records(landing.read())
@@ -67,6 +69,38 @@ def test_a_live_crawl_polls_retries_and_asks_nothing_twice(spark, tmp_path):
     assert failures == {(None, "timed out")}
 
 
+def test_a_healthy_source_is_published_while_a_dead_one_is_still_polled(spark, tmp_path):
+    def transport(url: str) -> tuple[int, bytes]:
+        if "down.example" in url:
+            raise OSError(f"{len(list(tmp_path.glob('log/commit=*')))} topics were published")
+        coins = [{"id": "a", "symbol": "", "name": "", "platforms": {}}]
+        return 200, json.dumps(coins if "coins/" in url else {PING_KEY: HEALTHY_PING}).encode()
+
+    sources = ["https://up.example/", "https://down.example/"]
+    runs = frame(spark, "crawl_runs", [{"run_id": n, "base_url": u} for n, u in enumerate(sources)])
+    landing, log = Table(spark, tmp_path / "responses"), FolderLog(spark, str(tmp_path / "log"))
+    service = LiveService(landing, Fetcher(transport, 1, 1000), polls=2, poll_seconds=0)
+    Refresh(service, Publisher(spark, log, str(tmp_path / "crawl")), retries=0).crawl(runs)
+    polls = values(landing.read().where("run_id = 1"), "error")
+    assert polls == ["0 topics were published", "2 topics were published"]
+    assert log.read("lists", "markets").count() == 2
+
+
+def test_a_host_that_asks_for_a_pause_gets_it_and_holds_up_no_other(monkeypatch):
+    def transport(url: str):
+        body = io.BytesIO()
+        body.headers = {"Retry-After": "30"}
+        return 429, body
+
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    connection = Connection(Fetcher(transport, connections=1, requests_per_second=0.1))
+    for host in ("a", "b", "a"):
+        with connection.open(f"https://{host}.example/page"):
+            pass
+    assert pauses == pytest.approx([0, 0, 40], abs=1)
+
+
 def test_requests_keep_to_the_rate(spark):
     requests = small_table(spark, [{"url": str(number)} for number in range(12)], "url string")
     fetcher = Fetcher(lambda url: (200, b""), connections=2, requests_per_second=10)
@@ -83,7 +117,8 @@ def test_http_errors_are_answers_and_only_web_addresses_are_opened(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     transport = HttpTransport("POST", {"X-Key": "secret"})
-    assert transport("https://coins.example/m?ids=a b,é#&page=1") == (429, b"later")
+    status, body = transport("https://coins.example/m?ids=a b,é#&page=1")
+    assert (status, body.read()) == (429, b"later")
     assert sent == [("POST", "https://coins.example/m?ids=a%20b,%C3%A9%23&page=1", "secret")]
     assert "secret" not in repr(transport)
     with pytest.raises(OSError, match="not a web address"):
