@@ -1,16 +1,18 @@
 """Scoring every stored snapshot by how far it lies from normal ones.
 
 A snapshot is described by signals that do not depend on the size of its coin: its price, volume and
-supply against the coin's median for the week, and how well its figures agree with each other. What
-is normal for each signal is learned from quantiles, which the anomalies themselves hardly move.
+supply against the median of the coin's neighbouring quotes, and how well its figures agree with
+each other. What is normal for each signal is learned from quantiles, which anomalies hardly move.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import if_positive, is_non_negative
-from coinmill.functions.times import utc_day, week_start
-from coinmill.operators.joins import Lookup
+from coinmill.operators.history import QUOTE_KEY, is_keyed
+from coinmill.operators.joins import salted_join
+from coinmill.operators.latest import last_per_key
+from coinmill.operators.series import quote_series, with_neighbours
 from coinmill.registry import job
 from coinmill.runtime import pin
 from coinmill.sources.inputs import read_input
@@ -30,20 +32,33 @@ _JUMPS = {
     "volume_jump": "total_volume",
     "supply_jump": "circulating_supply",
 }
-_COIN_WEEK = ["gecko_id", "week"]
+# How many quotes on either side count as neighbours, and how many values it takes to outvote one.
+_REACH, _QUORUM = 3, 3
 
 
 def _log(figure: str) -> Column:
     return F.log(if_positive(figure))
 
 
+def _baselines(history: DataFrame) -> DataFrame:
+    """Per coin and quote time, the median logarithm of each figure there and at its neighbours."""
+
+    def nearby(window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(-_REACH, _REACH)
+        return {name: F.collect_list(_log(figure)).over(frame) for name, figure in _JUMPS.items()}
+
+    def median(name: str) -> Column:
+        count, ordered = F.size(name), F.sort_array(name)
+        lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (count - 1, count))
+        return F.when(count >= _QUORUM, (lower + upper) / 2).alias(name)
+
+    quotes = last_per_key(history.where(is_keyed()), QUOTE_KEY, ["doc_id"], _JUMPS.values())
+    around = with_neighbours(quotes, quote_series(history), nearby, before=_REACH, after=_REACH)
+    return around.select(*QUOTE_KEY, *map(median, _JUMPS))
+
+
 def snapshot_signals(history: DataFrame) -> DataFrame:
     """Every snapshot with its `SIGNALS` as log ratios, null where a figure is unknown."""
-    rows = history.withColumn("week", week_start(utc_day("last_updated")))
-    medians = [
-        F.percentile_approx(_log(figure), 0.5, 100).alias(name) for name, figure in _JUMPS.items()
-    ]
-    usual = Lookup(rows.dropna(subset=_COIN_WEEK).groupBy(*_COIN_WEEK).agg(*medians), _COIN_WEEK)
     price, cap = _log("current_price"), _log("market_cap")
     outside_range = F.greatest(price - _log("high_24h"), _log("low_24h") - price, F.lit(0.0))
     amounts = F.array("total_volume", "market_cap", "circulating_supply")
@@ -52,7 +67,7 @@ def snapshot_signals(history: DataFrame) -> DataFrame:
         | F.exists(amounts, lambda amount: ~is_non_negative(amount))
         | (_log("low_24h") > _log("high_24h"))
     )
-    return usual.join_to(rows, spread_by=["doc_id"], how="left").select(
+    return salted_join(history, _baselines(history), QUOTE_KEY, ["doc_id"], "left").select(
         "doc_id",
         "gecko_id",
         "last_updated",

@@ -9,12 +9,15 @@ from coinmill.registry import job
 from coinmill.sources.inputs import read_input
 
 MIN_RETURNS = 30
+# The chance to miss a pair right at the threshold; closer pairs are missed far less often.
+MISS_RATE = 0.05
 
 
 def moving_together(history: DataFrame, min_similarity: float = 0.75) -> DataFrame:
     """Nearly all pairs of coins whose daily log returns have at least this cosine."""
     moves = F.exists("values", lambda value: value != 0)
-    pairs = similar_pairs(return_vectors(history, MIN_RETURNS).where(moves), min_similarity)
+    vectors = return_vectors(history, MIN_RETURNS).where(moves)
+    pairs = similar_pairs(vectors, min_similarity, MISS_RATE)
     return pairs.toDF("gecko_id_a", "gecko_id_b", "similarity", "shared_days")
 
 

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.operators.joins import Lookup
+from coinmill.operators.joins import HotKeys, Lookup
 from coinmill.runtime import pin
 
 MIN_BITS = 4
+# A signature holds the sides of this many hyperplanes, in 32 bytes however long the vector is.
+SIGNATURE_BITS = 256
 
 
 def _dense(indexes: pa.Array, values: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -61,18 +63,23 @@ class Bands:
 
 
 def _with_buckets(vectors: DataFrame, bands: Bands) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def buckets(indexes: pa.Array, values: pa.Array) -> pa.Array:
+    """A row of ``(id, signature, bucket)`` per vector and band."""
+
+    @F.arrow_udf("signature array<bigint>, buckets array<bigint>")
+    def hashes(indexes: pa.Array, values: pa.Array) -> pa.Array:
         axis, matrix = _dense(indexes, values)
         # Seeding by index gives every task the same hyperplanes without shipping them.
         draws = (np.random.default_rng(int(index) % 2**32) for index in axis)
-        planes = np.array([draw.standard_normal(bands.count * bands.bits) for draw in draws])
-        sides = (matrix @ planes > 0).reshape(len(matrix), bands.count, bands.bits)
-        codes = sides @ (1 << np.arange(bands.bits)) + (np.arange(bands.count) << bands.bits)
-        return pa.array(list(codes), pa.list_(pa.int64()))
+        n_planes = SIGNATURE_BITS + bands.count * bands.bits
+        sides = matrix @ np.array([draw.standard_normal(n_planes) for draw in draws]) > 0
+        signatures = np.packbits(sides[:, :SIGNATURE_BITS], axis=1).view(np.int64)
+        banded = sides[:, SIGNATURE_BITS:].reshape(len(matrix), bands.count, bands.bits)
+        codes = banded @ (1 << np.arange(bands.bits)) + (np.arange(bands.count) << bands.bits)
+        columns = [pa.array(list(rows), pa.list_(pa.int64())) for rows in (signatures, codes)]
+        return pa.StructArray.from_arrays(columns, ["signature", "buckets"])
 
-    hashed = pin(vectors.withColumn("buckets", buckets("indexes", "values")))
-    return hashed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    hashed = pin(vectors.select("id", hashes("indexes", "values").alias("hashes")))
+    return hashed.select("id", "hashes.signature", F.explode("hashes.buckets").alias("bucket"))
 
 
 def _with_tiles(members: DataFrame, bucket_size: int) -> DataFrame:
@@ -89,43 +96,48 @@ def _with_tiles(members: DataFrame, bucket_size: int) -> DataFrame:
 
 
 def similar_pairs(
-    vectors: DataFrame, threshold: float, miss_rate: float = 0.01, bucket_size: int = 1000
+    vectors: DataFrame, threshold: float, miss_rate: float = 0.01, bucket_size: int = 500
 ) -> DataFrame:
     """The pairs of vectors whose cosine is at least ``threshold``, without comparing every pair.
 
     Vectors are hashed by the side they lie on of random hyperplanes (Charikar, "Similarity
-    estimation techniques from rounding algorithms", 2002). Those that share a bucket in any band
-    are compared exactly, and only the pairs that pass leave the task.
+    estimation techniques from rounding algorithms", 2002). Only ids and short signatures go to the
+    buckets of the bands. The vectors are fetched for the pairs whose signatures are close.
 
     No vector may be all zero. Each pair comes once, as ``id_a < id_b`` with its exact
     ``similarity`` and the number of ``shared`` indexes; it is missed at most with ``miss_rate``.
     """
+    # Three and a half standard deviations more than signatures differ by at the threshold.
+    flip = math.acos(threshold) / math.pi
+    max_distance = SIGNATURE_BITS * flip + 3.5 * math.sqrt(SIGNATURE_BITS * flip * (1 - flip))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        _, matrix = _dense(tile["indexes"], tile["values"])
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    def screen(tile: pa.Table) -> pa.Table:
+        words = pc.list_flatten(tile["signature"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
         shards = tile["shard"].to_numpy()
         left, right = (np.flatnonzero(shards == tile[end].to_numpy()) for end in ("low", "high"))
-        cosines = matrix[left] @ matrix[right].T
-        passes = cosines >= threshold
-        rows, columns = np.nonzero(np.triu(passes, 1) if np.array_equal(left, right) else passes)
-        _, given = _dense(tile["indexes"])
-        matched, among_matched = np.unique(rows, return_inverse=True)
-        shared = (given[left[matched]] @ given[right].T)[among_matched, columns]
-        return pa.table(
-            {
-                "id": tile["id"].take(left[rows]),
-                "other": tile["id"].take(right[columns]),
-                "similarity": np.minimum(cosines[rows, columns], 1.0),
-                "shared": shared.astype("int32"),
-            }
-        )
+        close = np.bitwise_count(words[left, None] ^ words[right]).sum(axis=2) <= max_distance
+        rows, columns = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
+        return pa.table({"a": tile["id"].take(left[rows]), "b": tile["id"].take(right[columns])})
 
     vectors = pin(vectors)
-    bands = Bands.plan(vectors.count(), bucket_size, threshold, miss_rate)
+    bands = Bands.plan(vectors.count(), bucket_size // 2, threshold, miss_rate)
     tiles = _with_tiles(_with_buckets(vectors, bands), bucket_size).groupBy("bucket", "low", "high")
-    found = tiles.applyInArrow(compare, "id string, other string, similarity double, shared int")
-    ends = F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")
-    return found.groupBy(*ends).agg(
-        F.max("similarity").alias("similarity"), F.max("shared").alias("shared")
-    )
+    ends = F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b")
+    candidates = pin(tiles.applyInArrow(screen, "a string, b string").select(*ends).distinct())
+    return _with_cosines(candidates, vectors).where(F.col("similarity") >= threshold)
+
+
+def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    length = F.sqrt(total(F.transform("values", lambda value: value * value)))
+    entries = vectors.select("id", F.map_from_arrays("indexes", "values"), length)
+    loaded = pairs
+    for end in "ab":
+        own = entries.toDF(f"id_{end}", end, f"length_{end}")
+        loaded = HotKeys(pairs, [f"id_{end}"]).join(loaded, own, spread_by=pairs.columns)
+    products = F.array_compact(F.map_values(F.map_zip_with("a", "b", lambda _, a, b: a * b)))
+    cosine = F.least(total(products) / F.col("length_a") / F.col("length_b"), F.lit(1.0))
+    shared = F.size(products).alias("shared")
+    return loaded.select("id_a", "id_b", cosine.alias("similarity"), shared)

@@ -15,7 +15,7 @@ from coinmill.operators.python_rows import small_table
 from coinmill.plans.market import estimates
 from coinmill.sources.inputs import read_input
 from coinmill.sources.tables import Table
-from tests.support import assert_same_rows, at, records, run_sql, values
+from tests.support import assert_same_rows, at, frame, records, run_sql, values
 
 TEST_START = at(days=45)
 
@@ -221,6 +221,18 @@ def test_planted_errors_stand_out_from_normal_snapshots(history):
     assert rows.is_anomaly[~planted].mean() < 0.05
 
 
+def test_a_sparse_coins_good_quote_is_not_flagged_beside_a_bad_tick(spark, history):
+    prices = {0: 100.0, 7: 100.0, 14: 100.0, 15: 1.0, 21: 100.0, 28: 100.0}
+    rows = [
+        {"doc_id": day, "gecko_id": "a", "last_updated": at(days=day), "current_price": price}
+        for day, price in prices.items()
+    ]
+    signals = anomalies.snapshot_signals(frame(spark, "market_history", rows))
+    norms = anomalies.learn_norms(anomalies.snapshot_signals(history))
+    flagged = anomalies.score_signals(signals, norms).where("is_anomaly")
+    assert [row["doc_id"] for row in records(flagged)] == [15]
+
+
 def test_every_odd_snapshot_gets_a_finite_score(spark, rough_dir):
     scored = anomalies.quote_anomaly_scores(spark, rough_dir)
     finite = scored.where(F.col("anomaly_score").between(0, 1000)).select("doc_id")
