@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinmill.operators.history import QUOTE_KEY
 from coinmill.plans.crawl.crawlers import Publisher
-from coinmill.plans.crawl.refresh import Refresh
+from coinmill.plans.crawl.refresh import Crawled, Refresh
 from coinmill.plans.crawl.requests import Batching
 from coinmill.plans.files.archives import load_archives
 from coinmill.plans.files.downloads import download
 from coinmill.plans.ingest.loads import load_missing, load_topics
+from coinmill.plans.prices.repricing import reprice
 from coinmill.plans.quality.messages import quarantine_messages
 from coinmill.plans.store import merges
+from coinmill.plans.store.documents import build_documents
 from coinmill.plans.store.repairs import backfill_metrics
+from coinmill.plans.store.retention import thin_history
 from coinmill.registry import all_jobs
 from coinmill.runtime import build_session
 from coinmill.schemas import TOPIC_HISTORIES, TOPICS
@@ -33,7 +36,7 @@ from coinmill.sources.services import (
     read_response_files,
 )
 from coinmill.sources.stores import DocumentStore, Store
-from coinmill.sources.tables import DailyTable, HistoryTable, KeyedTable, Table
+from coinmill.sources.tables import DailyTable, HistoryTable, JsonTable, KeyedTable, Table
 from coinmill.streaming import aggregates, alerts, ingest, matching, publishing, sessions
 
 Arguments = argparse.Namespace
@@ -46,7 +49,7 @@ _TRACKERS = {
     "latest-quotes": (aggregates.track_latest_quotes, aggregates.LATEST_KEY),
     "hourly-candles": (aggregates.track_hourly_candles, aggregates.CANDLE_KEY),
     "turnover": (aggregates.track_turnover, aggregates.PERIOD_KEY),
-    "sessions": (sessions.track_sessions, sessions.SESSION_KEY),
+    "sessions": (sessions.track_sessions, sessions.SPAN_KEY),
     "alerts": (alerts.track_alerts, alerts.ALERT_KEY),
     "matches": (matching.track_matches, matching.MATCH_KEY),
 }
@@ -57,7 +60,11 @@ _MERGES = {
     "catalog": (merges.upsert_catalog, merges.COIN_KEY, "catalog_history"),
 }
 # The keyed tables that store partial aggregates, each with the function that finishes them.
-_READERS = {"hourly-candles": aggregates.read_candles, "turnover": aggregates.read_turnover}
+_READERS = {
+    "hourly-candles": aggregates.read_candles,
+    "turnover": aggregates.read_turnover,
+    "sessions": sessions.read_sessions,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -99,12 +106,12 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Check the ping, crawl catalog and markets, and publish both topics."""
-    _workflow(spark, args).crawl(_runs(spark, args))
+    _report_gate(_workflow(spark, args).crawl(_runs(spark, args)))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Crawl, publish, and load both topics into a store."""
-    _workflow(spark, args).run(_runs(spark, args), _targets(spark, args, TOPICS))
+    _report_gate(_workflow(spark, args).run(_runs(spark, args), _targets(spark, args, TOPICS)))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -181,6 +188,33 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_metrics(history, DailyTable(spark, args.table), args.day)
 
 
+def _thin(spark: SparkSession, args: Arguments) -> None:
+    """Write a history with its older snapshots thinned out, and archive those left out."""
+    history = read_files(spark, args.history, "market_history")
+    tables = Table(spark, args.table), Table(spark, args.archive)
+    thin_history(history, *tables, args.full_days, args.hourly_days)
+
+
+def _reprice(spark: SparkSession, args: Arguments) -> None:
+    """Write a history's quotes in units of a base coin."""
+    history = read_files(spark, args.history, "market_history")
+    Table(spark, args.table).replace(reprice(history, args.base))
+
+
+def _documents(spark: SparkSession, args: Arguments) -> None:
+    """Replace a collection of JSON documents by one document per coin."""
+    catalog = read_files(spark, args.catalog, "catalog_history")
+    history = read_files(spark, args.history, "market_history")
+    JsonTable(spark, args.table).replace(build_documents(catalog, history))
+
+
+def _report_gate(crawled: Crawled) -> None:
+    n_admitted = crawled.admitted.count()
+    print(f"runs admitted: {n_admitted}, refused: {crawled.refused.count()}")
+    if not n_admitted:
+        raise SystemExit("no source answered its ping, so nothing was crawled")
+
+
 def _hand_over(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -274,6 +308,11 @@ def _stream_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
 
+def _history_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--history", required=True, help="a market_history table")
+    parser.add_argument("--table", required=True, help="the table to write")
+
+
 def _web_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=Fetcher.connections)
     parser.add_argument("--requests-per-second", type=float, default=Fetcher.requests_per_second)
@@ -354,8 +393,15 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--folder", help="a folder with .zip files")
     origin.add_argument("--files", help="a remote_files table")
 
-    backfill = command(_backfill)
-    backfill.add_argument("--history", required=True, help="a market_history table")
-    backfill.add_argument("--table", required=True)
+    backfill = command(_backfill, _history_arguments)
     backfill.add_argument("--day", type=date.fromisoformat, action="append", help="default: all")
+
+    thin = command(_thin, _history_arguments)
+    thin.add_argument("--archive", required=True, help="the table for the rows left out")
+    thin.add_argument("--full-days", type=int, default=7, help="keep all rows below this age")
+    thin.add_argument("--hourly-days", type=int, default=30, help="keep hourly rows below this age")
+    command(_reprice, _history_arguments).add_argument("--base", help="default: the most quoted")
+    command(_documents, _history_arguments).add_argument(
+        "--catalog", required=True, help="a catalog_history table"
+    )
     return parser

@@ -3,8 +3,6 @@
 Every job here has one row per delivered message, with its position, unless it says otherwise.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from coinmill.schemas import (
 )
 from coinmill.sources.logs import recorded_log
 
-logger = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 5
 
 _DELIVERIES_PER_MESSAGE = 4
@@ -61,7 +57,7 @@ def _markets(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each topic's first five messages and decoded schema, to check a feed before loading."""
     markets, lists = (first_messages(recorded_log(spark, data_dir).read(topic)) for topic in TOPICS)
-    logger.info("decoded schemas:\n%s", decoded_schemas(markets))
+    print(decoded_schemas(markets))
     sized = markets.union(lists).withColumn("value_bytes", F.octet_length("msg_value"))
     return decode(sized, _NAMING_FIELDS, keep=["topic", *POSITION, "msg_time", "value_bytes"])
 

@@ -127,4 +127,7 @@ INPUT_TABLES: dict[str, StructType] = {
     "landed_files": record(
         file_path=StringType(), modified_at=TimestampType(), content=BinaryType()
     ),
+    "source_quotes": record(
+        quote_id=LongType(), base_url=StringType(), fetched_at=TimestampType(), **PRICE_FIELDS
+    ),
 }

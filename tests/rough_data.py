@@ -60,6 +60,7 @@ def rough_tables(seed: int = 1) -> dict[str, list[dict]]:
         "crawl_runs": runs,
         "api_responses": responses,
         **_files(dice),
+        "source_quotes": _source_quotes(dice),
     }
 
 
@@ -233,6 +234,22 @@ def _crawls(dice: random.Random) -> tuple[list[dict], list[dict]]:
     return runs, responses
 
 
+def _source_quotes(dice: random.Random) -> list[dict]:
+    def quote(quote_id: int, source: int, polled: datetime) -> dict:
+        age = timedelta(hours=99 if source == 0 else dice.choice([0, 0, 0, 6, 6.001, -1]))
+        price = dice.choice([100.0] * 9 + [101.0, 106.0, dice.choice(ODD_NUMBERS)])
+        return {
+            "quote_id": quote_id,
+            "base_url": f"https://source-{source}.example/",
+            "fetched_at": polled,
+            "gecko_id": "own" if source == 2 else dice.choice([*COINS[-4:], HOT_COIN, None]),
+            "last_updated": dice.choice([polled - age] * 20 + [None]),
+            "current_price": 90.0 if source == 1 else price,
+        }
+
+    return [quote(n, dice.randrange(7), at(minutes=30 * dice.randrange(20))) for n in range(600)]
+
+
 def _files(dice: random.Random) -> dict[str, list[dict]]:
     def lines(count: int, end: bytes = b"\n") -> bytes:
         snapshots = [_flawed(dice, _snapshot(dice, 3)) for _ in range(count)]

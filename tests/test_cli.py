@@ -7,7 +7,7 @@ import pytest
 from coinmill import cli
 from coinmill.operators.responses import HEALTHY_PING, PING_KEY
 from coinmill.registry import all_jobs
-from coinmill.sources.tables import DailyTable, KeyedTable, Table
+from coinmill.sources.tables import DailyTable, JsonTable, KeyedTable, Table
 from tests.support import at, response, values, write_tables, zip_of
 
 ENTRY = {"id": "a", "symbol": "a", "name": "A", "platforms": {}}
@@ -56,6 +56,24 @@ def test_a_refresh_under_the_same_id_stores_nothing_twice(spark, run, tmp_path):
     assert values(Table(spark, tmp_path / "store/lists").read(), "name") == ["A"]
 
 
+def test_a_refresh_that_admits_no_run_fails(run, tmp_path, capsys):
+    write_tables(tmp_path, crawl_runs=[{"run_id": 1, "base_url": "https://coins.example/"}])
+    with pytest.raises(SystemExit, match="no source answered"):
+        run(f"refresh {CRAWL} --log ~/log --store ~/store")
+    assert "admitted: 0, refused: 1" in capsys.readouterr().out
+
+
+def test_a_history_is_thinned_repriced_and_published_twice_alike(spark, run, tmp_path):
+    history = "--history ~/market_history.parquet"
+    for _ in range(2):
+        run(f"thin {history} --table ~/thin --archive ~/archive --full-days 0")
+        run(f"reprice {history} --table ~/rates --base a")
+        run(f"documents {history} --catalog ~/catalog_history.parquet --table ~/coins")
+    assert values(Table(spark, tmp_path / "thin").read(), "doc_id") == [1]
+    assert Table(spark, tmp_path / "rates").exists()
+    assert values(JsonTable(spark, tmp_path / "coins").read(), "name", "candles") == [("Old", [])]
+
+
 def test_live_refreshes_build_a_data_folder_for_the_reports(spark, run, tmp_path, monkeypatch):
     def serve(price: float) -> None:
         def transport(url: str) -> tuple[int, bytes]:

@@ -3,13 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from coinmill.operators.history import QUOTE_KEY
+from coinmill.operators.increments import in_daily_parts
 from coinmill.plans.ingest.loads import load_missing, load_topic
+from coinmill.plans.ingest.stages import log_preview
 from coinmill.plans.quality.messages import quarantine_messages
 from coinmill.plans.store import merges
 from coinmill.plans.store.repairs import backfill_metrics
+from coinmill.plans.store.retention import thin_history
 from coinmill.schemas import TOPICS
 from coinmill.sources.inputs import read_input
 from coinmill.sources.logs import FolderLog, recorded_log
@@ -96,6 +100,47 @@ def test_merges_can_be_resumed_and_repeated(
     assert_same_rows(merge(stored, log, table).drop("outcome"), expected.drop_columns("outcome"))
 
 
+def test_merging_one_day_reads_and_writes_only_that_day(spark, tmp_path, monkeypatch):
+    quotes = [{"gecko_id": "a", "last_updated": at(days=n), "name": "old"} for n in range(60)]
+    history = frame(spark, "market_history", [row | {"doc_id": n} for n, row in enumerate(quotes)])
+    log = log_of(spark, tmp_path, [message(0, quotes[9] | {"name": "new"})])
+    table = KeyedTable(spark, tmp_path / "history", QUOTE_KEY)
+    merged = merges.merge_history(history, log, table).where("name = 'new'").drop("outcome")
+    correction = in_daily_parts(spark.createDataFrame(merged.toArrow()), "last_updated")
+
+    read, load, before = [], DataFrameReader.parquet, set(tmp_path.glob("history/*/part=*"))
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda *a, **k: read.extend(a) or load(*a, **k))
+        patch.setattr(KeyedTable, "read_with_outcome", lambda _: None)
+        for _ in range(table.max_upserts):
+            table.upsert(correction)
+        merges.merge_history(history, log, table)
+    written = set(tmp_path.glob("history/*/part=*")) - before
+    touched = [str(path) for path in [*read, *written] if "history/commit=" in str(path)]
+    assert {path.rpartition("/")[2] for path in touched} == {"part=19732"}
+    assert table.superseded()
+    assert sorted(values(table.read(), "name")) == ["new"] + ["old"] * 59
+
+
+def test_thinning_again_archives_nothing_twice(spark, tmp_path):
+    times = [at(days=day, minutes=minute) for day in (0, 1, 23, 24) for minute in (0, 1, 60)]
+    rows = [{"gecko_id": "a", "last_updated": time, "current_price": 1.0} for time in times]
+    rows[2]["current_price"] = 0.0
+    rows = [row | {"doc_id": n, "loaded_at": at(days=30)} for n, row in enumerate([*rows, {}])]
+    thinned, archive = Table(spark, tmp_path / "thinned"), Table(spark, tmp_path / "archive")
+    for _ in range(2):
+        thin_history(frame(spark, "market_history", rows), thinned, archive)
+    assert values(archive.read(), "doc_id") == [0, 2, 3, 6, 12]
+    assert_same_rows(thinned.read().union(archive.read()), frame(spark, "market_history", rows))
+
+
+def test_a_preview_shows_both_decoded_schemas(spark, empty_dir, capsys):
+    log_preview(spark, empty_dir)
+    markets, _, lists = capsys.readouterr().out.partition("\nlists\n")
+    assert "circulating_movement: double" in markets
+    assert "platforms: map" in lists
+
+
 def test_a_merge_sets_keyless_rows_aside_once(spark, tmp_path):
     keyed = {"gecko_id": "a", "last_updated": at()}
     history = frame(spark, "market_history", [{"doc_id": 1}, {"doc_id": 2, **keyed}])

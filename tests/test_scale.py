@@ -9,14 +9,16 @@ from types import SimpleNamespace
 import pytest
 
 from coinmill.operators.history import daily_closes
-from coinmill.operators.increments import unseen
+from coinmill.operators.increments import by_position, not_yet_stored, unseen
 from coinmill.operators.messages import table_rows
 from coinmill.plans.crawl.crawlers import catalog_findings
 from coinmill.plans.crawl.requests import count_entries
 from coinmill.plans.quality.responses import find_rejects
+from coinmill.registry import all_jobs
 from coinmill.runtime import SHARED_FOLDER_SETTING, pin, shared_folder
+from coinmill.schemas import POSITION
 from coinmill.sources.inputs import read_input
-from coinmill.sources.logs import FolderLog
+from coinmill.sources.logs import FolderLog, recorded_log
 from coinmill.sources.tables import Table
 from tests.skewed_data import skewed_tables
 from tests.support import deliver, frame, message, plan_of, settings, write_tables
@@ -43,6 +45,9 @@ EXPOSED_TO_SKEW = [
     "stream_catalog_enrich",
     "stream_quote_sessions",
     "first_non_empty",
+    "cross_rates",
+    "history_retention",
+    "quote_anomaly_scores",
 ]
 FEW_ROWS = 300
 
@@ -79,9 +84,8 @@ def whole_plans(spark):
         yield
 
 
-def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, tmp_path, whole_plans):
-    deliver(tmp_path, "message_log", [])
-    rows = table_rows(FolderLog(spark, str(tmp_path)).read("markets"), "markets")
+def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, sample_dir, whole_plans):
+    rows = table_rows(recorded_log(spark, sample_dir).read("markets"), "markets")
     plan = plan_of(rows.where("current_price > 0 AND days_from_ath > 0"))
     assert "Exchange" not in plan
     # The second parser is the strict check that only doubtful messages get.
@@ -89,6 +93,11 @@ def test_a_load_parses_each_message_once_and_does_not_shuffle(spark, tmp_path, w
     assert "EqualTo(topic,markets)" in plan
 
 
+@pytest.mark.parametrize("name", ["log_scan", "catalog_scan", "message_text"])
+def test_scans_do_not_shuffle(spark, sample_dir, name):
+    assert "Exchange" not in plan_of(all_jobs()[name](spark, sample_dir))
+
+
 @pytest.mark.parametrize("unpack", [find_rejects, catalog_findings, count_entries])
 def test_a_response_body_is_split_into_elements_once(spark, rough_dir, unpack):
     plan = plan_of(unpack(read_input(spark, rough_dir, "api_responses")))
@@ -114,11 +123,18 @@ def test_new_messages_are_compared_with_nearby_offsets_only(spark, tmp_path, who
     table = Table(spark, tmp_path)
     table.append(frame(spark, "message_log", [message(1, {})]))
     batch = frame(spark, "message_log", [message(offset, {}) for offset in (700, 900)])
-    plan = plan_of(unseen(batch, table))
+    plan = plan_of(not_yet_stored(batch, table, POSITION, by_position()))
     assert "GreaterThanOrEqual(msg_offset,700), LessThanOrEqual(msg_offset,900)" in plan
     assert "LessThanOrEqual(msg_partition,0)" in plan
 
 
+def test_stored_messages_are_dropped_before_their_values_are_shuffled(spark, tmp_path):
+    table, batch = Table(spark, tmp_path), frame(spark, "message_log", [message(1, {})])
+    table.append(batch)
+    plan = plan_of(unseen(batch, table))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     pin(spark.range(1))
     own_folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
