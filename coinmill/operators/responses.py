@@ -18,6 +18,8 @@ WHOLE_RESPONSE = -1
 
 CATALOG_KEYS = [service_key(name) for name in CATALOG_FIELDS]
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def _ping() -> Column:
     return json_text.parse_object(F.col("body"), {PING_KEY: StringType()})
@@ -57,9 +59,19 @@ def missing_catalog_keys(element: Column) -> Column:
     return json_text.let(absent, lambda keys: F.when(keys != "", keys))
 
 
+def _on_all_cores(responses: DataFrame) -> DataFrame:
+    """Deal out responses that are too few bytes to give every core a row group of its own.
+
+    A body takes far longer to parse than to shuffle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    size = responses._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return responses.repartition(cores) if size < cores * _ROW_GROUP_BYTES else responses
+
+
 def usable(responses: DataFrame) -> DataFrame:
     """The responses with an array under status 200, with its ``elements`` in place of the body."""
-    answered = responses.where(F.col("status") == 200)
+    answered = _on_all_cores(responses.where(F.col("status") == 200))
     # Exploding none or one value filters on the parse without running it a second time.
     parsed = F.explode(F.array_compact(F.array(json_text.array_elements(F.col("body")))))
     return answered.withColumn("elements", parsed).drop("body")
@@ -74,7 +86,8 @@ def with_elements(responses: DataFrame) -> DataFrame:
     # Behind a generator, the parse is safe from the filter that Spark infers for a later explode.
     parsed = F.explode(F.array(elements))
     marked = {"unusable": F.isnull("parsed"), "elements": F.coalesce("parsed", F.array("body"))}
-    return responses.withColumn("parsed", parsed).withColumns(marked).drop("parsed", "body")
+    unpacked = _on_all_cores(responses).withColumn("parsed", parsed)
+    return unpacked.withColumns(marked).drop("parsed", "body")
 
 
 def newest_usable(
