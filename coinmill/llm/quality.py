@@ -38,6 +38,9 @@ SIGNALS = (
     "brevity",
 )
 _RIDGE = 1e-4
+_SPLITS = 7
+# The chance that a bin of rows looks purer than it is, which would lower the estimated prior.
+_RISK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -108,17 +111,18 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good rows among the unlabelled, from the rows that look most like trusted ones.
 
     Hardly any bad row is among those, so there the unlabelled rows are as much rarer than the
-    trusted as the prior says. Either half of the rows is ranked by a model of the other half.
+    trusted as the prior says. Half of the rows are ranked by a model of the other half, and the
+    estimate is the median over several such splits.
     """
-    dice = np.random.default_rng(0)
-    halves = list(zip(*(np.array_split(dice.permutation(rows), 2) for rows in (good, unlabelled))))
-    if not all(map(len, halves[1])):
+    if min(len(good), len(unlabelled)) < 2:
         return 0.5
-    estimates = []
-    for training, held_out in (halves, halves[::-1]):
+    dice, estimates = np.random.default_rng(0), []
+    for _ in range(_SPLITS):
+        halves = (np.array_split(dice.permutation(rows), 2) for rows in (good, unlabelled))
+        training, held_out = zip(*halves)
         weights = _tell_apart(*training)
         estimates.append(_best_bin(*(np.sort(rows @ weights) for rows in held_out)))
-    return min(np.mean(estimates), 1.0)
+    return min(np.median(estimates), 1.0)
 
 
 def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
@@ -126,13 +130,13 @@ def _tell_apart(good: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         pull = unlabelled.T @ sigmoid(unlabelled @ weights) / len(unlabelled)
         return pull - good.T @ sigmoid(-good @ weights) / len(good) + _RIDGE * weights
 
-    return minimise(gradient, np.zeros(good.shape[1]))
+    return minimise(gradient, np.zeros(good.shape[1]), steps=100)
 
 
 def _best_bin(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """The ratio of the two shares above the sorted margin that gives it the lowest upper bound."""
     of_good, of_all = (1 - np.searchsorted(rows, good) / len(rows) for rows in (good, unlabelled))
-    doubt = sum(math.sqrt(math.log(4 / 0.1) / (2 * len(rows))) for rows in (good, unlabelled))
+    doubt = sum(math.sqrt(math.log(4 / _RISK) / (2 * len(rows))) for rows in (good, unlabelled))
     best = ((of_all + doubt) / of_good).argmin()
     return of_all[best] / of_good[best]
 
