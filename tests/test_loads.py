@@ -1,6 +1,7 @@
 """Batch loads and merges from the log: what a second run does, and what is set aside."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -116,8 +117,9 @@ def test_merging_one_day_reads_and_writes_only_that_day(spark, tmp_path, monkeyp
             table.upsert(correction)
         merges.merge_history(history, log, table)
     written = set(tmp_path.glob("history/*/part=*")) - before
-    touched = [str(path) for path in [*read, *written] if "history/commit=" in str(path)]
-    assert {path.rpartition("/")[2] for path in touched} == {"part=19732"}
+    touched = [Path(path) for path in [*read, *written] if "history/commit=" in str(path)]
+    files = [file for folder in touched for file in folder.rglob("*.parquet")]
+    assert {file.parent.name for file in files} == {"part=19732"}
     assert table.superseded()
     assert sorted(values(table.read(), "name")) == ["new"] + ["old"] * 59
 
