@@ -143,8 +143,7 @@ def _ask_host(
     unasked = writes.where(_is_order() & F.isnull("asked"))
     wanted = Lookup(unasked.groupBy("file_id").agg(*needs).where("needed"), ["file_id"])
     files = host.fetch(wanted, staging)
-    described = _describe(wanted.join_to(files, spread_by=["file_id"]), staging)
-    answers = Lookup(wanted.rows.join(described, "file_id", "left"), ["file_id"])
+    answers = Lookup(wanted.rows.join(_describe(files, staging), "file_id", "left"), ["file_id"])
 
     safe = F.filter("found.entries", lambda entry: ~is_unsafe_path(entry["member_name"]))
     news = {

@@ -36,9 +36,9 @@ class FileHost(Protocol):
     """Serves files by id."""
 
     def fetch(self, wanted: Lookup, staging: "Folder") -> DataFrame:
-        """A row for each wanted ``file_id`` that the host has; `open_fetched` reads it.
+        """The wanted rows whose ``file_id`` the host has, for `open_fetched` to read.
 
-        It holds the ``content``, or else the path at which the file is ``staged``.
+        Each gets the ``content``, or else the path at which the file is ``staged``.
         """
 
 
@@ -49,8 +49,8 @@ class TableHost:
     files: DataFrame
 
     def fetch(self, wanted: Lookup, staging: "Folder") -> DataFrame:
-        found = wanted.join_to(self.files, spread_by=["file_id"], how="left_semi")
-        return found.select("file_id", "content", F.lit(None).cast("string").alias("staged"))
+        found = wanted.join_to(self.files, spread_by=["file_id"])
+        return found.withColumn("staged", F.lit(None).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,9 @@ class WebHost:
                     yield file
 
         url = F.replace(F.lit(self.url), F.lit("{file_id}"), F.url_encode("file_id"))
-        requests = wanted.rows.withColumns({"url": url, "staged": F.sha2("file_id", 256)})
-        dealt = requests.repartition(self.fetcher.connections, "file_id")
-        fetched = map_records(dealt, step, "file_id string, content binary, staged string")
-        return pin_measured(fetched)
+        places = {"content": F.lit(None).cast("binary"), "staged": F.sha2("file_id", 256)}
+        files = wanted.rows.withColumns(places).repartition(self.fetcher.connections, "file_id")
+        return pin_measured(map_records(files.withColumn("url", url), step, files.schema))
 
     def _download(self, connection: Connection, url: str, folder: "Folder", path: str) -> bool:
         for attempt in range(self.attempts):

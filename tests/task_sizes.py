@@ -20,6 +20,8 @@ _JOB = "coinmill.test.job"
 def run_logged(data_dir: str, event_dir: str, *names: str) -> None:
     logged = {
         "spark.sql.shuffle.partitions": str(TASKS),
+        # Scaled down with the data: Spark splits the write of a day that exceeds this size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": event_dir,
         "spark.eventLog.compress": "false",
