@@ -28,9 +28,11 @@ from coinmill.llm.words import Words
 from coinmill.sources.storage import Storage
 
 _END_HASH = 1
-_UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = range(3)
+# Looking up an unknown word gives the id 0.
+_START_ID, _FIRST_WORD_ID = 1, 2
 # For counts of 1, 2 and more, where a corpus is too small or too regular to estimate discounts.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -226,4 +228,11 @@ def _count_counts(spark: SparkSession, folder: str, n_shards: int, order: int) -
 
 
 def _run(steps: DataFrame) -> None:
-    steps.write.format("noop").mode("overwrite").save()
+    """Run steps for the files they write, and have Spark free their shuffles right afterwards."""
+    settings = steps.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        steps.count()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
