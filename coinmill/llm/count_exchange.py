@@ -1,7 +1,7 @@
 """Summing counts by key through shuffles of compressed blocks instead of rows.
 
 A corpus has about as many distinct trigrams as words. As Spark rows they would shuffle to several
-times the size of the text; split into bytes and compressed column by column, one takes four bytes.
+times the size of the text; split into bytes and compressed column by column, one takes five bytes.
 
 Blocks stay large at any scale because no task sends to more than ``max_fan_out`` others. With more
 shards than that, counts travel in several hops, each of which fixes one digit of the shard's number
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coinmill.llm.arrays import mix, offsets_of, run_offsets, sort_order
+from coinmill.llm.arrays import mix, narrowed, offsets_of, run_offsets, sort_order
 from coinmill.llm.hash_arrays import shard_of
 from coinmill.llm.words import sequence_hashes
 
@@ -54,11 +54,6 @@ def key_hashes(keys: list[np.ndarray]) -> np.ndarray:
     return sequence_hashes([mix(column) for column in keys])
 
 
-def narrowed(column: np.ndarray) -> np.ndarray:
-    """The same non-negative integers in the smallest type that holds them."""
-    return column.astype(np.min_scalar_type(int(column.max(initial=0))))
-
-
 class CountExchange:
     """Delivers counts to the shards of their keys; there are at least ``min_shards`` of them."""
 
@@ -110,10 +105,13 @@ class CountExchange:
     def _blocks(self, counts: Counts, source: int, hop: int) -> pa.RecordBatch:
         fixed = self._fan_out ** (hop + 1)
         addresses = source - source % fixed + shard_of(counts.hashes(), self.n_shards) % fixed
-        # A sorted first column compresses to a third.
-        order = sort_order(addresses << 24 | counts.keys[0].astype(np.int64) & 0xFFFFFF)
-        columns = [_byte_planes(column[order]) for column in counts.keys + counts.values]
+        order = sort_order(addresses << 32 | counts.keys[0].astype(np.int64) & 0xFFFFFFFF)
         offsets = run_offsets(addresses[order])
+        first, *others = (column[order] for column in counts.keys + counts.values)
+        # Sorted and sent as gaps, the first column takes a quarter of the bytes of the others.
+        gaps = np.diff(first.astype(np.uint64), prepend=np.uint64(0))
+        gaps[offsets[:-1]] = first[offsets[:-1]]
+        columns = [_byte_planes(column) for column in (gaps, *others)]
         compress = zstandard.ZstdCompressor(level=1).compress
         planes = [
             [[compress(plane[start:end]) for plane in column] for column in columns]
@@ -141,4 +139,6 @@ def _unpack(blocks: pa.Table, n_keys: int, n_values: int) -> Counts:
             for byte, plane in enumerate(block[number]):
                 by_byte[start:end, byte] = np.frombuffer(decompress(plane), np.uint8)
         columns.append(column)
+    firsts = [np.cumsum(gaps, dtype=np.uint64) for gaps in np.split(columns[0], offsets[1:-1])]
+    columns[0] = narrowed(np.concatenate(firsts))
     return Counts(columns[:n_keys], columns[n_keys:])

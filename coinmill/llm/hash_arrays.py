@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from coinmill.llm.arrays import distinct, mix, run_offsets, sort_order
+from coinmill.llm.arrays import distinct, mix, narrowed, run_offsets, sort_order
 from coinmill.llm.shared_files import create, open_arrow
 from coinmill.llm.words import sequence_hashes
 
@@ -32,7 +32,7 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, columns: Sequence[n
     for stored, column in zip(values, columns):
         stored[codes] = column
     entries = np.sort(hashes & ~_code_mask(values) | codes.view(np.uint64))
-    arrays = {"entries": entries} | {f"column_{i}": column for i, column in enumerate(values)}
+    arrays = {"entries": entries} | {f"column_{i}": narrowed(own) for i, own in enumerate(values)}
     batch = pa.record_batch(
         {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     )

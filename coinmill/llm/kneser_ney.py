@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.llm.arrays import ranges, row_sums, text_slices
+from coinmill.llm.arrays import narrowed, ranges, row_sums, text_slices
 from coinmill.llm.corpus import texts_of
-from coinmill.llm.count_exchange import CountExchange, Counts, key_hashes, narrowed
+from coinmill.llm.count_exchange import CountExchange, Counts, key_hashes
 from coinmill.llm.hash_arrays import HashArrays, write_shard
 from coinmill.llm.words import Words
 from coinmill.sources.storage import Storage
