@@ -32,17 +32,18 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     labels, segments = _labels_and_segments("pattern")
     strictness = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
-    claim = F.struct(strictness, F.isnull("expires_at"), "expires_at", "category", "action")
-    changes = pin_measured(
-        entries.where((strictness > 0) & (F.size(labels) > 0) & F.isnotnull("effective_at"))
-        .groupBy(_pattern(labels, segments), F.col("effective_at").alias("valid_from"))
-        .agg(F.max(claim).alias("entry"))
-    )
+    lasting = F.isnull("expires_at").alias("lasting")
+    entry = F.struct(strictness.alias("strictness"), lasting, "expires_at", "category", "action")
+    sound = entries.where((strictness > 0) & (F.size(labels) > 0) & F.isnotnull("effective_at"))
+    changes = sound.select(_pattern(labels, segments), "effective_at", entry)
+    changes = _pin_numbered(changes.toDF("pattern", "valid_from", "entry"))
 
     def end(window: WindowSpec) -> dict[str, Column]:
         return {"valid_to": F.least(F.lead("valid_from").over(window), "entry.expires_at")}
 
-    ended = with_neighbours(changes, Series(changes, ["pattern"], ["valid_from"]), end, after=1)
+    # All but the last of tied entries end at the instant they begin.
+    history = Series(changes, ["pattern"], ["valid_from", "entry", "row_no"])
+    ended = with_neighbours(changes, history, end, after=1)
     lasts = F.isnull("valid_to") | (F.col("valid_to") > F.col("valid_from"))
     return ended.where(lasts & (F.col("entry.action") != "remove")).select(
         "pattern", "entry.action", "entry.category", "valid_from", "valid_to"
@@ -68,20 +69,25 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return _with_decision(captures, F.struct("*"), entries).where(~_is_blocked()).select("row.*")
 
 
+def _pin_numbered(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``row_no``, by which even equal ones can be spread over tasks."""
+    return pin_measured(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def _is_blocked() -> Column:
     return F.col("decision.action").eqNullSafe("block")
 
 
 def _with_decision(captures: DataFrame, row: Column, entries: DataFrame) -> DataFrame:
     intervals = pin_measured(validity_intervals(entries))
-    candidates = pin_measured(_candidate_patterns(captures.select("url", "fetched_at"), intervals))
+    candidates = _pin_numbered(_candidate_patterns(captures.select("url", "fetched_at"), intervals))
     latest = as_of_join(
         candidates,
         "fetched_at",
-        intervals.withColumn("url", F.lit("")),
+        intervals.withColumn("row_no", F.lit(0)),
         ["valid_from", "valid_to", "action", "category"],
         key=["pattern"],
-        spread_by=["url"],
+        spread_by=["row_no"],
     )
     valid_to = F.col("entry.valid_to")
     decisions = (
@@ -102,7 +108,7 @@ def _candidate_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     most_labels = hosts.rows.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
 
     labels, segments = _labels_and_segments("url")
-    parsed = fetches.dropna().distinct().withColumns({"labels": labels, "segments": segments})
+    parsed = fetches.dropna().withColumns({"labels": labels, "segments": segments})
     lengths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels)))
     suffixes = (
         parsed.withColumn("n_labels", F.explode(F.when(F.size("labels") > 0, lengths)))
