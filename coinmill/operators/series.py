Echo quotes after the shuffle in trailing_24h_figures

Symptom: trailing_24h_figures wrote and read 128 MB of shuffle for a 55 MB history.
Evidence: Removing copies took 28 MB; the other 100 MB were the same quotes again, each with its next-day echo, day openers and seven helper columns (1,148,526 rows for 476,780 quotes).
Fix: Shuffle quotes by coin and 30-day period and derive the rest in the task, where uncut series now reuse an existing sort; periods too busy for that are still spread by day and block.
Effect: at 1 GB of input CPU 395 -> 444 s, shuffle 1.33 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 990 -> 1004 s, shuffle 8.03 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 398 -> 471 s, shuffle 1.30 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -30,12 +30,13 @@ class Series:
     The cuts are placed as Spark places range partitions, from a draw of ``rows`` whose size depends
     only on the number of tasks. ``rows`` serves for nothing else, so give the cheapest table in
     which key and order are spread about the same: a raw history for its cleaned quotes, say.
+    For series that are known to be short, give None: nothing is then drawn or cut.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame | None, key: Sequence[str], order: Sequence[str]):
         self.key, self.order = list(key), list(order)
         self._locators = {"_key_hash": F.xxhash64(*key), "_place": F.struct(*order)}
-        self._cuts, self.most_cuts = self._place_cuts(rows)
+        self._cuts, self.most_cuts = (None, 0) if rows is None else self._place_cuts(rows)
 
     def _place_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         total = rows.count()
@@ -141,7 +142,10 @@ def with_running(
         totals = [combine(F.col(name)).alias(name) for name, (combine, _) in aggregates.items()]
         blocks = rows.where(F.isnotnull(BLOCK)).groupBy(*block).agg(*totals)
         rows = _with_carried(rows, blocks.withColumns(both_ways(series.key, [BLOCK])))
-    running = rows.withColumns(both_ways(block, series.order, F.desc(_CARRIED)))
+        running = rows.withColumns(both_ways(block, series.order, F.desc(_CARRIED)))
+    else:
+        # Even a constant among the sort keys would have Spark sort rows again that are in order.
+        running = rows.withColumns(both_ways(series.key, series.order))
     return running.where(~F.col(_CARRIED)).drop(BLOCK, _CARRIED)
 
 

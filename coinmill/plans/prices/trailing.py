@@ -3,28 +3,61 @@
 Spark recomputes a sliding frame for every row, which is quadratic for a busy coin. But a span of 24
 hours is the quote's own day up to the quote, plus the day before from the same time of day on. So
 every quote is echoed into the next day, and both parts become running aggregates within one day.
+
+A task gets a coin's quotes for a whole period of days and echoes them itself, so that the echoes
+are not shuffled. Only a period that is too busy for that is echoed first and spread day by day.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.functions.numbers import relative_change
 from coinmill.functions.times import add_hours, utc_day
 from coinmill.operators.history import COIN_DAY, QUOTE_KEY, quotes
+from coinmill.operators.joins import Lookup
 from coinmill.operators.latest import last_per_key
 from coinmill.operators.series import Aggregates, Series, with_running
 from coinmill.registry import job
-from coinmill.runtime import pin
+from coinmill.runtime import fair_share, pin
 from coinmill.sources.inputs import read_input
 
 SPAN_HOURS = 24
 REPORTED = ("high_24h", "low_24h", "price_change_percentage_24h")
+# Each period borrows the two days before it, so shorter periods would shuffle more quotes twice.
+PERIOD_DAYS = 30
+# Hashing deals periods out evenly only if each is a small part of a task's rows.
+MIN_PERIODS_PER_TASK = 10
 
+_COIN_PERIOD = ("gecko_id", "period")
 # An echo sorts before an own quote of the same time.
 _ORDER = ("time", "is_own")
 _TICK = ("last_updated", "current_price")
 
 
+def _period(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+
+def _in_periods(ticks: DataFrame) -> DataFrame:
+    """Each row in its own ``period``, and also in the next if that begins within two days."""
+    day = utc_day("last_updated")
+    periods = F.sequence(_period(day), _period(F.date_add(day, 2)))
+    return ticks.withColumn("period", F.explode(periods))
+
+
+def _own_days(rows: DataFrame) -> DataFrame:
+    """The rows whose ``utc_day`` lies within their ``period``."""
+    return rows.where(_period("utc_day") == F.col("period"))
+
+
+def busy_periods(history: DataFrame, max_rows: float) -> DataFrame:
+    """The periods in which a coin has more than ``max_rows`` snapshots, borrowed ones included."""
+    counts = _in_periods(history).groupBy(*_COIN_PERIOD).count()
+    return counts.where(F.col("count") > max_rows).drop("count")
+
+
 def _with_echoes(ticks: DataFrame) -> DataFrame:
     """Each row twice: at its own ``time`` and ``utc_day``, and as an echo 24 hours later."""
     echo_time = add_hours("last_updated", SPAN_HOURS)
@@ -43,24 +76,61 @@ def _figures(part: str, price: Column) -> Aggregates:
     }
 
 
+def _base() -> Aggregates:
+    return {"base": (F.max, F.when(~F.col("is_own"), F.struct(*_TICK)))}
+
+
+def _with_day_figures(rows: DataFrame, days: Series, more: Aggregates | None = None) -> DataFrame:
+    """Add the figures of both parts of the span, and ``more`` over the day's earlier rows."""
+    is_own, price = F.col("is_own"), F.col("current_price")
+    return with_running(
+        rows,
+        days,
+        earlier={**_figures("today", F.when(is_own, price)), **(more or {})},
+        later=_figures("yesterday", F.when(~is_own, price)),
+    )
+
+
+def _spans_by_period(ticks: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle whole periods, and then work out their echoes, bases and figures in place."""
+    rows = _with_echoes(ticks.repartition(tasks, *_COIN_PERIOD))
+    # Ordering the period by day first lets its days use the same sort.
+    periods = Series(None, _COIN_PERIOD, ["utc_day", *_ORDER])
+    days = Series(None, [*_COIN_PERIOD, "utc_day"], _ORDER)
+    return _with_day_figures(_own_days(with_running(rows, periods, _base())), days).drop("period")
+
+
+def _spans_by_day(ticks: DataFrame) -> DataFrame:
+    """Shuffle quotes and echoes by day, and in blocks where even a day is too much for a task."""
+    rows = _with_echoes(pin(ticks))
+    # A day's last echo also opens the next day, as the base of the quotes before any other echo.
+    echoes = rows.where(~F.col("is_own"))
+    openers = last_per_key(echoes, [*COIN_DAY, "period"], ["time"], [*_ORDER, *_TICK])
+    opened = rows.unionByName(openers.withColumn("utc_day", F.date_add("utc_day", 1)), True)
+    days = Series(_own_days(rows), COIN_DAY, _ORDER)
+    return _with_day_figures(_own_days(opened).drop("period"), days, _base())
+
+
+def _spans(history: DataFrame) -> DataFrame:
+    """The quotes and their echoes, each with its ``base`` and the figures of both its days."""
+    total = history.count() or 1
+    share = fair_share(history.sparkSession, total)
+    # Adaptive execution would size the tasks by the shuffle, without the echoes still to come.
+    tasks = math.ceil(total / share)
+    busy = Lookup(busy_periods(history, share / MIN_PERIODS_PER_TASK), _COIN_PERIOD)
+    ticks = _in_periods(pin(quotes(history, *REPORTED)))
+    by_period = _spans_by_period(busy.join_to(ticks, ["last_updated"], "left_anti"), tasks)
+    by_day = _spans_by_day(busy.join_to(ticks, ["last_updated"], "left_semi"))
+    return by_period.unionByName(by_day)
+
+
 def trailing_figures(history: DataFrame) -> DataFrame:
     """Each quote with the count, high and low of its last 24 hours, and its change over them.
 
     The change is measured from the latest quote that is 24 to 48 hours older.
     """
     is_own, price = F.col("is_own"), F.col("current_price")
-    rows = _with_echoes(pin(quotes(history, *REPORTED)))
-    # A day's last echo also opens the next day, as the base of the quotes before any other echo.
-    openers = last_per_key(rows.where(~is_own), COIN_DAY, ["time"], [*_ORDER, *_TICK])
-    spans = with_running(
-        rows.unionByName(openers.withColumn("utc_day", F.date_add("utc_day", 1)), True),
-        Series(_with_echoes(history), COIN_DAY, _ORDER),
-        earlier={
-            **_figures("today", F.when(is_own, price)),
-            "base": (F.max, F.when(~is_own, F.struct(*_TICK))),
-        },
-        later=_figures("yesterday", F.when(~is_own, price)),
-    )
+    spans = _spans(history)
 
     def base_within(hours: int) -> Column:
         recent = F.col("base.last_updated") >= add_hours("last_updated", -hours)

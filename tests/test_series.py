@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinmill.operators.series import BLOCK, Series, as_of_join, with_neighbours, with_running
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, plan_of, records
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,6 +70,14 @@ def test_running_aggregates_reach_across_blocks(cut_rows):
     assert_same_rows(found, expected)
 
 
+def test_uncut_series_that_are_in_order_are_not_sorted_again(rows):
+    in_order = rows.withColumn("previous", F.lag("value").over(whole_series()))
+    found = with_running(in_order, Series(None, ["key"], ["time"]), {"total": (F.sum, rows.value)})
+    earlier = whole_series().rowsBetween(Window.unboundedPreceding, -1)
+    assert plan_of(found).count("Sort [") == 1
+    assert_same_rows(found, in_order.withColumn("total", F.sum("value").over(earlier)))
+
+
 def test_as_of_join_with_most_rows_at_one_instant(spark):
     no = F.col("id")
     key = F.when(no % 50 != 0, F.when(no % 10 == 1, "other").otherwise("hot"))
